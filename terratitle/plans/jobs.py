@@ -8,7 +8,6 @@ Each job ends in an explicit projection to its published columns and types.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,12 @@ from pyspark.sql import functions as F
 
 from terratitle.functions.geography import county_rows
 from terratitle.operators import budget as bd
+from terratitle.operators import graph
+from terratitle.operators import models as ml
 from terratitle.operators import ownership as own
 from terratitle.operators import parcels as pc
 from terratitle.operators import schedule as sc
+from terratitle.operators import sketches as sk
 from terratitle.operators import titles as tt
 from terratitle.operators import units as un
 from terratitle.operators import wells as wl
@@ -36,7 +38,10 @@ from terratitle.policies import (
     ProductivityPolicy,
     WorkdayPolicy,
 )
+from terratitle.session import run_dir
 from terratitle.sources import LandTables
+from terratitle.sources import ingest
+from terratitle.streaming import jobs as streams
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -436,13 +441,66 @@ def wbco_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.review_report(_tables(spark, tables_dir), REVIEW_POLICIES["wbco"], AS_OF)
 
 
-def combined_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.combined_review(_tables(spark, tables_dir), AS_OF)
+def combined_review_rebuild(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the stored combined review table and return it as stored."""
+    rows = rv.combined_review(_tables(spark, tables_dir), AS_OF)
+    where = target or run_dir(spark, "combined_review")
+    return rv.rebuild_table(rows, where, spark.sparkContext.defaultParallelism)
 
 
 def analyst_capacity_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.analyst_capacity_plan(combined_review(spark, tables_dir))
+    return rv.analyst_capacity_plan(rv.combined_review(_tables(spark, tables_dir), AS_OF))
 
 
-def as_of_date() -> dt.date:
-    return AS_OF
+# --- sources, streams and iterative jobs ----------------------------------------------
+
+def ingest_land_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_land_tables(spark, tables_dir)
+
+
+def quarantine_bad_parcel_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.quarantine_bad_parcel_links(spark, tables_dir)
+
+
+def milestone_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.milestone_upsert(spark, tables_dir)
+
+
+def rights_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.rights_daily_stream(spark, tables_dir)
+
+
+def title_orders_weekly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.title_orders_weekly_stream(spark, tables_dir)
+
+
+def schedule_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.schedule_change_stream(spark, tables_dir)
+
+
+def unit_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.unit_clusters(_tables(spark, tables_dir).unit_parcels)
+
+
+def reporting_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.reporting_chain(_tables(spark, tables_dir).staff)
+
+
+def approx_distinct_owners_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.approx_distinct_owners(_ownership(_tables(spark, tables_dir)))
+
+
+def approx_title_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.approx_cost_quantiles(_tables(spark, tables_dir).title_orders)
+
+
+def creator_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.heavy_creators(_tables(spark, tables_dir).rights)
+
+
+def title_turnaround_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.title_turnaround_model(_tables(spark, tables_dir).title_orders)[1]
+
+
+def title_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.title_cost_model(_tables(spark, tables_dir).title_orders)[1]
