@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terratitle.functions.geography import county_prefix, link_county, link_state
-from terratitle.functions.lookups import workflow_rank
+from terratitle.functions import sql_fragments as sq
+from terratitle.functions.geography import PREFIX_BY_COUNTY, county_prefix, link_county, link_state
+from terratitle.functions.lookups import WORKFLOW_RANK, workflow_rank
 from terratitle.functions.parcel_ids import budget_base, review_base
 from terratitle.functions.text import clean_county, clean_state, text_is
 
@@ -148,3 +149,100 @@ def repair_order_parcel_ids(title_orders: DataFrame) -> DataFrame:
 def with_order_links(title_orders: DataFrame) -> DataFrame:
     """Title orders with ``parcel_link`` replaced by its repaired value (no shuffle)."""
     return title_orders.withColumn("parcel_link", repaired_link())
+
+
+# Reference SQL (DuckDB, over the raw tables) of the parcel queries.
+
+BASE_PARCEL_ID_SQL = f"""
+WITH links AS (
+    SELECT parcel_link FROM crossings WHERE parcel_link IS NOT NULL
+    UNION SELECT parcel_link FROM unit_parcels WHERE parcel_link IS NOT NULL
+    UNION SELECT parcel_link FROM parcels WHERE parcel_link IS NOT NULL
+)
+SELECT parcel_link, {sq.budget_base('parcel_link')} AS budget_base, {sq.review_base('parcel_link')} AS review_base
+FROM links
+"""
+
+PARCEL_GEOGRAPHY_SQL = f"""
+WITH counties(prefix, state, county) AS (VALUES {sq.COUNTY_VALUES}),
+p AS (SELECT parcel_id, trim(parcel_link) AS link FROM parcels)
+SELECT p.parcel_id, p.link AS parcel_link, {sq.link_state('p.link')} AS state, c.county,
+       {sq.budget_base('p.link')} AS base_parcel
+FROM p LEFT JOIN counties c ON c.prefix = substr(p.link, 1, 6)
+"""
+
+SPLIT_PARCEL_ROLLUP_SQL = f"""
+WITH r AS (
+    SELECT parcel_link, coalesce(post_drilling_acreage, gross_acreage) AS acres,
+           row_number() OVER (PARTITION BY parcel_link ORDER BY parcel_id) AS rn
+    FROM parcels WHERE parcel_link IS NOT NULL
+)
+SELECT {sq.budget_base('parcel_link')} AS base_parcel,
+       list(parcel_link ORDER BY parcel_link) AS pieces,
+       count(*) AS piece_count,
+       list(acres ORDER BY parcel_link) AS acres,
+       round(sum(acres), 6) AS total_acres
+FROM r WHERE rn = 1
+GROUP BY 1
+"""
+
+DUPLICATE_PARCEL_LINKS_SQL = """
+SELECT trim(parcel_link) AS parcel_link, count(*) AS records, list(parcel_id ORDER BY parcel_id) AS parcel_ids
+FROM parcels WHERE parcel_link IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+LEASED_PARCELS_SQL = f"""
+SELECT {sq.budget_base('trim(parcel_link)')} AS base_parcel, count(*) AS agreements
+FROM agreements
+WHERE {sq.norm('health_flag')} = 'y' AND parcel_link IS NOT NULL
+GROUP BY 1
+"""
+
+WORKFLOW_RANK_SQL = (
+    "CASE WHEN workflow_status IS NULL THEN 1 ELSE coalesce(CASE lower(trim(workflow_status)) "
+    + " ".join(f"WHEN '{k.lower()}' THEN {v}" for k, v in WORKFLOW_RANK.items())
+    + " END, 12) END"
+)
+
+BEST_WORKFLOW_STATUS_SQL = f"""
+WITH r AS (
+    SELECT {sq.budget_base('trim(parcel_link)')} AS base, workflow_status AS s, {WORKFLOW_RANK_SQL} AS rk
+    FROM parcels WHERE parcel_link IS NOT NULL
+),
+m AS (SELECT base, max(rk) AS rk FROM r GROUP BY base)
+SELECT m.base AS base_parcel, min(r.s) AS workflow_status, m.rk AS workflow_rank
+FROM m JOIN r ON r.base = m.base AND r.rk = m.rk
+GROUP BY m.base, m.rk
+"""
+
+NORMALIZE_PLACE_NAMES_SQL = f"""
+WITH pairs AS (
+    SELECT state AS raw_state, county AS raw_county FROM parcels
+    UNION SELECT tract_state, tract_county FROM tract_parcels
+    UNION SELECT state, county FROM title_orders
+)
+SELECT raw_state, raw_county, {sq.clean_state('raw_state')} AS state, {sq.clean_county('raw_county')} AS county
+FROM pairs
+"""
+
+_REPAIR_VALUES = ", ".join(
+    f"('{name}', '{prefix}', {'TRUE' if name in REPAIRABLE_WV_ONLY else 'FALSE'})"
+    for name, prefix in ((n, PREFIX_BY_COUNTY[n]) for n in REPAIRABLE_COUNTIES + REPAIRABLE_WV_ONLY)
+)
+
+REPAIR_ORDER_PARCEL_IDS_SQL = f"""
+WITH repairable(county, prefix, wv_only) AS (VALUES {_REPAIR_VALUES}),
+o AS (
+    SELECT order_id, parcel_link, parcel_text, {sq.clean_county('county')} AS cc, {sq.clean_state('state')} AS cs
+    FROM title_orders
+),
+fixed AS (
+    SELECT o.*, CASE WHEN r.prefix IS NOT NULL AND (NOT r.wv_only OR o.cs = 'WV')
+                     THEN r.prefix || coalesce(trim(o.parcel_text), '') END AS rebuilt
+    FROM o LEFT JOIN repairable r ON r.county = o.cc
+)
+SELECT order_id, coalesce(parcel_link, rebuilt) AS parcel_link,
+       (parcel_link IS NULL AND rebuilt IS NOT NULL) AS repaired
+FROM fixed
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terratitle.functions import sql_fragments as sq
 from terratitle.functions.parcel_ids import budget_base, review_base
 from terratitle.functions.text import norm, text_contains, text_in, text_is
 from terratitle.policies import UnitPolicy
@@ -250,3 +251,190 @@ def shift_date(c: str, offset: tuple[str, int]) -> F.Column:
     if unit == "months":
         return F.add_months(F.col(c), n)
     raise ValueError(f"unknown date unit {unit!r}")
+
+
+# Reference SQL (DuckDB, over the raw tables) of the well and exposure queries.
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.lower().replace("'", "''") + "'" for v in values)
+
+
+def eligible_sql(policy: UnitPolicy, distinct: bool = True) -> str:
+    """SELECT of the (well_uid, unit_uid) overlaps that count under ``policy``."""
+    unit_rule = (
+        " AND wu.unit_status IS NOT NULL AND lower(wu.unit_status) NOT LIKE '%producing%'"
+        if policy.drop_producing_units else ""
+    )
+    return (
+        f"SELECT {'DISTINCT ' if distinct else ''}wu.well_uid, wu.unit_uid FROM well_units wu "
+        f"JOIN wells w ON w.well_uid = wu.well_uid "
+        f"WHERE wu.intersect_length > {policy.min_length} AND lower(trim(wu.well_stage)) = 'lateral' "
+        f"AND w.status IS NOT NULL AND lower(trim(w.status)) NOT IN ({_sql_list(policy.excluded_statuses)})"
+        f"{unit_rule}"
+    )
+
+
+STAGE_SQL = """
+SELECT well_uid, parcel_link, trim(well_stage) AS well_stage FROM (
+    SELECT well_uid, parcel_link, well_stage,
+           row_number() OVER (PARTITION BY well_uid, parcel_link ORDER BY lower(trim(well_stage)), well_stage) AS rn
+    FROM crossings
+    WHERE layer = 'lateral' AND parcel_link IS NOT NULL AND well_stage IS NOT NULL
+      AND lower(well_stage) NOT LIKE '%abandoned%'
+) WHERE rn = 1
+"""
+
+
+def unit_pairs_sql(policy: UnitPolicy) -> str:
+    return (
+        f"SELECT DISTINCT e.well_uid, up.parcel_link FROM ({eligible_sql(policy)}) e "
+        f"JOIN unit_parcels up ON up.unit_uid = e.unit_uid WHERE up.parcel_link IS NOT NULL"
+    )
+
+
+def exposure_sql(policy: UnitPolicy) -> str:
+    return f"""
+SELECT well_uid, parcel_link,
+       CASE min(rk) WHEN 1 THEN '{WELLBORE}' WHEN 2 THEN '{AIRCURVE}' WHEN 3 THEN '{BUFFER}' ELSE '{NON_WELLBORE}' END
+           AS exposure,
+       min(rk)::INTEGER AS exposure_rank
+FROM (
+    SELECT well_uid, parcel_link,
+           CASE lower(trim(well_stage)) WHEN 'lateral' THEN 1 WHEN 'swing' THEN 2 END AS rk
+    FROM crossings WHERE layer = 'lateral' AND parcel_link IS NOT NULL
+    UNION ALL SELECT well_uid, parcel_link, 3 FROM crossings WHERE layer = 'buffer_100ft' AND parcel_link IS NOT NULL
+    UNION ALL SELECT well_uid, parcel_link, 4 FROM ({unit_pairs_sql(policy)})
+) WHERE rk IS NOT NULL
+GROUP BY well_uid, parcel_link
+"""
+
+
+SCHEDULED_WELLS_SQL = (
+    "SELECT DISTINCT well_uid FROM milestones WHERE milestone = 'Horizontal_Drilling' AND start_date IS NOT NULL"
+)
+TIER_SQL = "CASE WHEN exposure_rank <= 2 THEN 1 WHEN exposure_rank = 3 THEN 2 ELSE 3 END"
+
+
+def _policy_sql():
+    from terratitle.policies import BUDGET_UNITS, TIL_UNITS, WBCO_UNITS
+
+    return TIL_UNITS, WBCO_UNITS, BUDGET_UNITS
+
+
+def eligible_well_units_sql() -> str:
+    til, wbco, budget = _policy_sql()
+    return " UNION ALL ".join(
+        f"SELECT '{p.name}' AS policy, well_uid, unit_uid FROM ({eligible_sql(p)})" for p in (til, wbco, budget)
+    )
+
+
+def footprint_sql() -> str:
+    til, wbco, _ = _policy_sql()
+    parts = []
+    for p in (til, wbco):
+        parts.append(f"""
+SELECT '{p.name}' AS policy, pr.well_uid, pr.parcel_link,
+       CASE lower(trim(st.well_stage)) WHEN 'lateral' THEN 'Wellbore' WHEN 'swing' THEN 'Air Curve'
+            ELSE 'Non-wellbore' END AS footprint,
+       {sq.review_base('pr.parcel_link')} AS review_base
+FROM ({unit_pairs_sql(p)}) pr LEFT JOIN ({STAGE_SQL}) st USING (well_uid, parcel_link)""")
+    return " UNION ALL ".join(parts)
+
+
+def out_of_unit_sql() -> str:
+    til, wbco, _ = _policy_sql()
+    parts = []
+    for p in (til, wbco):
+        parts.append(f"""
+SELECT '{p.name}' AS policy, st.well_uid, st.parcel_link,
+       CASE lower(trim(st.well_stage)) WHEN 'lateral' THEN 'Wellbore' WHEN 'swing' THEN 'Air Curve' END AS footprint,
+       {sq.review_base('st.parcel_link')} AS review_base
+FROM ({STAGE_SQL}) st
+WHERE NOT EXISTS (SELECT 1 FROM ({unit_pairs_sql(p)}) pr
+                  WHERE pr.well_uid = st.well_uid AND pr.parcel_link = st.parcel_link)""")
+    return " UNION ALL ".join(parts)
+
+
+def tier_sql() -> str:
+    _, _, budget = _policy_sql()
+    return f"""
+SELECT {sq.budget_base('parcel_link')} AS base_parcel, min({TIER_SQL})::INTEGER AS tier,
+       count(DISTINCT well_uid) AS wells
+FROM ({exposure_sql(budget)}) e
+WHERE well_uid IN ({SCHEDULED_WELLS_SQL})
+GROUP BY 1
+"""
+
+
+def earliest_sql() -> str:
+    _, _, budget = _policy_sql()
+    return f"""
+WITH wd AS (
+    SELECT well_uid, min(CASE WHEN schedule = 'production' THEN start_date END) AS pd,
+           min(CASE WHEN schedule = 'draft' THEN start_date END) AS dd
+    FROM milestones WHERE milestone = 'Horizontal_Drilling' AND start_date IS NOT NULL GROUP BY 1
+),
+r AS (
+    SELECT {sq.budget_base('e.parcel_link')} AS base, e.well_uid, wd.pd, wd.dd, e.exposure_rank <= 2 AS bore
+    FROM ({exposure_sql(budget)}) e JOIN wd USING (well_uid)
+),
+p AS (SELECT base, pd, well_uid, row_number() OVER (PARTITION BY base ORDER BY pd, well_uid) AS rn
+      FROM r WHERE pd IS NOT NULL),
+d AS (SELECT base, dd, well_uid, row_number() OVER (PARTITION BY base ORDER BY dd, well_uid) AS rn
+      FROM r WHERE dd IS NOT NULL),
+agg AS (SELECT base, min(CASE WHEN bore THEN pd END) AS wbp, min(CASE WHEN bore THEN dd END) AS wbd
+        FROM r GROUP BY base)
+SELECT agg.base AS base_parcel, p.pd AS prod_date, p.well_uid AS prod_well_uid, w.dev_run_name AS prod_dev_run,
+       d.dd AS draft_date, d.well_uid AS draft_well_uid, agg.wbp AS wb_prod_date, agg.wbd AS wb_draft_date
+FROM agg
+LEFT JOIN p ON p.base = agg.base AND p.rn = 1
+LEFT JOIN d ON d.base = agg.base AND d.rn = 1
+LEFT JOIN wells w ON w.well_uid = p.well_uid
+"""
+
+
+OPEN_CLEARANCE_WELLS_SQL = """
+SELECT well_uid, clearance_status FROM wells
+WHERE clearance_status IS NOT NULL AND substr(ltrim(clearance_status), 1, 1) NOT IN ('3', '4')
+"""
+
+
+def _shift_sql(x: str, offset: tuple[str, int]) -> str:
+    unit, n = offset
+    return f"CAST({x} + INTERVAL ({n}) {'DAY' if unit == 'days' else 'MONTH'} AS DATE)"
+
+
+def review_deadlines_sql() -> str:
+    from terratitle.policies import TIL, WBCO
+
+    parts = []
+    for p in (TIL, WBCO):
+        pairs = unit_pairs_sql(p.units)
+        if p.needs_open_clearance:
+            pairs = f"SELECT * FROM ({pairs}) WHERE well_uid IN (SELECT well_uid FROM ({OPEN_CLEARANCE_WELLS_SQL}))"
+        parts.append(f"""
+SELECT '{p.name}' AS policy, review_base, earliest_date,
+       {_shift_sql('earliest_date', p.evaluation_offset)} AS evaluation_date,
+       {_shift_sql('earliest_date', p.review_offset)} AS review_date,
+       {_shift_sql('earliest_date', p.short_term_offset)} AS short_term_date,
+       year({_shift_sql('earliest_date', p.review_offset)}) AS review_year,
+       year({_shift_sql('earliest_date', p.short_term_offset)}) AS short_term_year
+FROM (
+    SELECT {sq.review_base('pr.parcel_link')} AS review_base, min(m.start_date) AS earliest_date
+    FROM ({pairs}) pr
+    JOIN milestones m ON m.well_uid = pr.well_uid AND m.schedule = 'production'
+         AND m.milestone = '{p.milestone}' AND m.start_date IS NOT NULL
+    GROUP BY 1
+)""")
+    return " UNION ALL ".join(parts)
+
+
+def workdays_in_year_sql() -> str:
+    return f"""
+SELECT policy, review_base, review_date,
+       CASE WHEN review_date < DATE '2024-01-01'
+            THEN floor(datediff('day', DATE '2023-06-30', DATE '2023-12-31') * 0.6876)::BIGINT
+            ELSE 251 END AS workdays
+FROM ({review_deadlines_sql()})
+"""

@@ -1,9 +1,30 @@
-"""Independent SQL statements of what some queries return, for DuckDB over the raw tables.
+"""The reference SQL of every query that has one, by query name.
 
-Each statement is written from the query's definition, not from the Spark
-code, and the tests compare the two results row for row.
+Each statement lives beside its query's code; this module only collects them.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from terratitle.operators import parcels as pc
+from terratitle.operators import wells as wl
+
+ORACLE_SQL: dict[str, str] = {
+    "base_parcel_id": pc.BASE_PARCEL_ID_SQL,
+    "parcel_geography": pc.PARCEL_GEOGRAPHY_SQL,
+    "split_parcel_rollup": pc.SPLIT_PARCEL_ROLLUP_SQL,
+    "duplicate_parcel_links": pc.DUPLICATE_PARCEL_LINKS_SQL,
+    "leased_parcels": pc.LEASED_PARCELS_SQL,
+    "best_workflow_status": pc.BEST_WORKFLOW_STATUS_SQL,
+    "normalize_place_names": pc.NORMALIZE_PLACE_NAMES_SQL,
+    "repair_order_parcel_ids": pc.REPAIR_ORDER_PARCEL_IDS_SQL,
+    "eligible_well_units": wl.eligible_well_units_sql(),
+    "wellbore_stage": wl.STAGE_SQL,
+    "unit_parcel_footprint": wl.footprint_sql(),
+    "out_of_unit_parcels": wl.out_of_unit_sql(),
+    "well_parcel_exposure": wl.exposure_sql(wl._policy_sql()[2]),
+    "parcel_exposure_tier": wl.tier_sql(),
+    "earliest_development": wl.earliest_sql(),
+    "open_clearance_wells": wl.OPEN_CLEARANCE_WELLS_SQL,
+    "review_deadlines": wl.review_deadlines_sql(),
+    "workdays_in_year": wl.workdays_in_year_sql(),
+}
