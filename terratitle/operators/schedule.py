@@ -105,3 +105,92 @@ def parcel_well_rollup(exposure: DataFrame, milestones: DataFrame, wells: DataFr
         sorted_set("parcel_link").alias("pieces"),
         F.countDistinct("well_uid").alias("well_count"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) of the schedule queries.
+
+
+def _sorted_set_sql(x: str) -> str:
+    listed = f"list_sort(list_distinct(list({x})))"
+    return f"CASE WHEN len({listed}) > 0 THEN {listed} END"
+
+
+WELL_MILESTONE_DATES_SQL = """
+SELECT well_uid, milestone, schedule, min(start_date) AS first_start,
+       count(DISTINCT start_date) AS distinct_dates, count(*) AS rows
+FROM milestones GROUP BY 1, 2, 3
+"""
+
+SCHEDULE_SLIP_SQL = """
+SELECT well_uid, milestone, production_start, draft_start,
+       datediff('day', production_start, draft_start)::INTEGER AS slip_days
+FROM (
+    SELECT well_uid, milestone,
+           min(CASE WHEN schedule = 'production' THEN start_date END) AS production_start,
+           min(CASE WHEN schedule = 'draft' THEN start_date END) AS draft_start
+    FROM milestones WHERE start_date IS NOT NULL GROUP BY 1, 2
+) WHERE production_start IS NOT NULL AND draft_start IS NOT NULL
+"""
+
+DEV_RUN_START_DATES_SQL = """
+SELECT m.dev_run_id,
+       (SELECT min(w.dev_run_name) FROM wells w WHERE w.dev_run_id = m.dev_run_id) AS dev_run_name,
+       min(m.start_date) AS first_sales_start, count(DISTINCT m.well_uid) AS wells
+FROM milestones m
+WHERE m.schedule = 'production' AND m.milestone = 'First_Sales' AND m.start_date IS NOT NULL
+  AND m.dev_run_id IS NOT NULL
+GROUP BY m.dev_run_id
+"""
+
+WELL_DEV_RUN_BY_NAME_SQL = """
+SELECT c.well_name,
+       (SELECT min(w.dev_run_name) FROM wells w
+        WHERE lower(trim(w.well_name)) = lower(trim(c.well_name)) AND w.dev_run_id IS NOT NULL) AS dev_run_name
+FROM (SELECT DISTINCT well_name FROM crossings WHERE well_name IS NOT NULL) c
+"""
+
+
+def unscheduled_exposed_wells_sql() -> str:
+    from terratitle.operators.wells import SCHEDULED_WELLS_SQL, _policy_sql, exposure_sql
+
+    return f"""
+SELECT e.well_uid, w.well_name, w.status, count(DISTINCT e.parcel_link) AS exposed_parcels
+FROM ({exposure_sql(_policy_sql()[2])}) e LEFT JOIN wells w USING (well_uid)
+WHERE e.well_uid NOT IN ({SCHEDULED_WELLS_SQL})
+GROUP BY e.well_uid, w.well_name, w.status
+"""
+
+
+def dev_run_exposure_summary_sql() -> str:
+    from terratitle.operators.wells import SCHEDULED_WELLS_SQL, TIER_SQL, _policy_sql, exposure_sql
+
+    return f"""
+WITH r AS (
+    SELECT w.dev_run_name, e.well_uid, split_part(e.parcel_link, '_', 1) AS base, {TIER_SQL} AS tier
+    FROM ({exposure_sql(_policy_sql()[2])}) e JOIN wells w USING (well_uid)
+    WHERE w.dev_run_name IS NOT NULL AND e.well_uid IN ({SCHEDULED_WELLS_SQL})
+),
+b AS (SELECT dev_run_name, base, min(tier) AS tier FROM r GROUP BY 1, 2)
+SELECT dev_run_name,
+       (SELECT count(DISTINCT well_uid) FROM r WHERE r.dev_run_name = b.dev_run_name) AS wells,
+       count(*) FILTER (WHERE tier = 1) AS tier1_parcels,
+       count(*) FILTER (WHERE tier = 2) AS tier2_parcels,
+       count(*) FILTER (WHERE tier = 3) AS tier3_parcels
+FROM b GROUP BY dev_run_name
+"""
+
+
+def parcel_well_rollup_sql() -> str:
+    from terratitle.operators.wells import SCHEDULED_WELLS_SQL, _policy_sql, exposure_sql
+
+    return f"""
+SELECT split_part(e.parcel_link, '_', 1) AS base_parcel,
+       {_sorted_set_sql('w.well_name')} AS wells,
+       {_sorted_set_sql('w.dev_run_name')} AS dev_runs,
+       {_sorted_set_sql('e.exposure')} AS exposures,
+       {_sorted_set_sql('e.parcel_link')} AS pieces,
+       count(DISTINCT e.well_uid) AS well_count
+FROM ({exposure_sql(_policy_sql()[2])}) e LEFT JOIN wells w USING (well_uid)
+WHERE e.well_uid IN ({SCHEDULED_WELLS_SQL})
+GROUP BY 1
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terratitle.functions.lookups import NON_TITLE_ORDER_TYPES, available_rank
+from terratitle.functions.lookups import AVAILABLE_RANK, NON_TITLE_ORDER_TYPES, available_rank
 from terratitle.functions.text import clean_county, clean_state, norm, text_in, text_is
 from terratitle.operators.parcels import with_order_links
 
@@ -193,3 +193,138 @@ def title_spend_by_month(title_orders: DataFrame, as_of: dt.date) -> DataFrame:
         F.coalesce(F.sum("title_cost"), F.lit(0)).cast("decimal(28,2)").alias("actual_cost"),
         F.coalesce(F.sum("estimated_cost"), F.lit(0)).cast("decimal(28,2)").alias("estimated_cost"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) of the title order queries.
+
+
+def _sql_names(values) -> str:
+    return ", ".join("'" + v.lower() + "'" for v in values)
+
+
+AVAILABLE_RANK_SQL = (
+    "(CASE "
+    + " ".join(
+        f"WHEN lower(trim(order_type)) IN ({_sql_names(names)}) THEN {rank}" for rank, names in AVAILABLE_RANK.items()
+    )
+    + " ELSE 4 END)::INTEGER"
+)
+
+
+def orders_with_links_sql() -> str:
+    from terratitle.operators.parcels import REPAIR_ORDER_PARCEL_IDS_SQL
+
+    return (
+        f"SELECT t.* EXCLUDE (parcel_link), f.parcel_link FROM title_orders t "
+        f"JOIN ({REPAIR_ORDER_PARCEL_IDS_SQL}) f USING (order_id)"
+    )
+
+
+def best_title_order_sql() -> str:
+    return f"""
+SELECT parcel_link, order_id, order_type, order_status, quality, {AVAILABLE_RANK_SQL} AS available_rank
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY parcel_link ORDER BY lower(substr(quality, 1, 1)) ASC NULLS FIRST,
+                                 date_ordered DESC NULLS LAST, order_id) AS rn
+    FROM ({orders_with_links_sql()})
+    WHERE parcel_link IS NOT NULL AND order_type IS NOT NULL
+      AND lower(trim(order_type)) NOT IN ({_sql_names(NON_TITLE_ORDER_TYPES)})
+)
+WHERE rn = 1 AND order_status IS NOT NULL AND lower(trim(order_status)) <> 'title canceled'
+"""
+
+
+def latest_title_order_sql() -> str:
+    return f"""
+SELECT parcel_link, order_id, order_type, order_status, date_ordered, quality
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY parcel_link ORDER BY date_ordered DESC, lower(quality), order_id) AS rn
+    FROM ({orders_with_links_sql()})
+    WHERE parcel_link IS NOT NULL AND quality IS NOT NULL AND order_type IS NOT NULL
+      AND lower(trim(order_type)) NOT IN ({_sql_names(NON_TITLE_ORDER_TYPES)})
+      AND date_ordered > DATE '{RECENT_SINCE}'
+) WHERE rn = 1
+"""
+
+
+def cost_stage_sql(as_of: dt.date) -> str:
+    return f"""(CASE
+    WHEN lower(trim(order_status)) IN ({_sql_names(RECEIVED_STATUSES)}) THEN
+        CASE WHEN date_received >= DATE '{as_of}' - {IN_FLIGHT_WINDOW_DAYS} AND date_invoiced IS NULL
+             THEN 'In-flight' ELSE 'Incurred' END
+    WHEN lower(trim(order_status)) = 'title ordered' THEN 'In-flight'
+    WHEN lower(trim(order_status)) = 'final review complete - limited scope' THEN 'Incurred'
+    WHEN lower(trim(order_status)) IN ({_sql_names(PROJECTED_STATUSES)}) THEN 'Projected'
+END)"""
+
+
+SPEND_DATE_SQL = (
+    f"coalesce(date_invoiced, date_received + {SPEND_LAG_DAYS}, vendor_expected + {SPEND_LAG_DAYS}, "
+    f"vendor_due + {SPEND_LAG_DAYS}, CAST(created_at AS DATE))"
+)
+
+
+def order_cost_stage_sql(as_of: dt.date) -> str:
+    return f"SELECT order_id, {SPEND_DATE_SQL} AS spend_date, {cost_stage_sql(as_of)} AS cost_stage FROM title_orders"
+
+
+def overdue_title_orders_sql(as_of: dt.date) -> str:
+    return f"""
+SELECT order_id, parcel_link, certifier, date_ordered, coalesce(vendor_due, vendor_expected) AS due_date,
+       datediff('day', coalesce(vendor_due, vendor_expected), DATE '{as_of}')::INTEGER AS days_overdue
+FROM ({orders_with_links_sql()})
+WHERE lower(trim(order_status)) = 'title ordered' AND date_received IS NULL
+  AND coalesce(vendor_due, vendor_expected) < DATE '{as_of}'
+"""
+
+
+VENDOR_TURNAROUND_SQL = """
+WITH b AS (
+    SELECT lower(trim(certifier)) AS k, trim(certifier) AS spelling, date_received - date_ordered AS days
+    FROM title_orders
+    WHERE certifier IS NOT NULL AND date_ordered IS NOT NULL AND date_received IS NOT NULL
+      AND date_received >= date_ordered
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY days) AS rn, count(*) OVER (PARTITION BY k) AS n FROM b)
+SELECT min(spelling) AS vendor, count(*) AS received_orders, avg(days) AS mean_days,
+       median(days)::DOUBLE AS median_days, min(days) FILTER (WHERE rn * 10 >= 9 * n)::INTEGER AS p90_days,
+       max(days)::INTEGER AS max_days
+FROM r GROUP BY k
+"""
+
+
+def parcel_order_history_sql() -> str:
+    types = "list_sort(list_distinct(list(trim(order_type))))"
+    return f"""
+SELECT parcel_link, count(*) AS orders, min(date_ordered) AS first_ordered, max(date_ordered) AS last_ordered,
+       CASE WHEN len({types}) > 0 THEN {types} END AS types,
+       count(*) FILTER (WHERE lower(trim(order_status)) IN ({_sql_names(CANCELED_STATUSES)})) AS canceled,
+       coalesce(sum(title_cost), 0) AS total_cost
+FROM ({orders_with_links_sql()}) WHERE parcel_link IS NOT NULL GROUP BY parcel_link
+"""
+
+
+def historic_title_cost_sql() -> str:
+    from terratitle.functions import sql_fragments as sq
+
+    canonical = " ".join(f"WHEN lower(trim(order_type)) = '{n.lower()}' THEN '{n}'" for n in HISTORIC_TYPES)
+    cents = "sum(title_cost * 100)::HUGEINT"
+    return f"""
+SELECT {sq.clean_state('state')} AS state, {sq.clean_county('county')} AS county,
+       CASE {canonical} END AS order_type,
+       count(*) AS orders, count(title_cost) AS costed,
+       CASE WHEN count(title_cost) > 0
+            THEN ((2 * {cents} + count(title_cost)) // (2 * count(title_cost))) / 100.0 END AS mean_cost
+FROM title_orders
+WHERE date_ordered > DATE '{RECENT_SINCE}' AND lower(trim(order_type)) IN ({_sql_names(HISTORIC_TYPES)})
+GROUP BY 1, 2, 3
+"""
+
+
+def title_spend_by_month_sql(as_of: dt.date) -> str:
+    return f"""
+SELECT date_trunc('month', {SPEND_DATE_SQL})::DATE AS month, {cost_stage_sql(as_of)} AS cost_stage,
+       count(*) AS orders, coalesce(sum(title_cost), 0) AS actual_cost,
+       coalesce(sum(estimated_cost), 0) AS estimated_cost
+FROM title_orders WHERE {SPEND_DATE_SQL} IS NOT NULL GROUP BY 1, 2
+"""

@@ -90,3 +90,65 @@ def unit_acreage_share(wells: DataFrame, well_units: DataFrame, unit_parcels: Da
         F.round(F.sum(F.col("percent_in_unit") * 100.0), 8).alias("percent_in_units"),
         F.round(F.sum("intersect_acreage"), 8).alias("acreage_in_units"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) of the unit queries.
+
+FEE_IN_UNIT_SQL = """
+SELECT up.unit_uid, up.unit_name, up.parcel_link, a.agreement_number, a.agreement_type, a.agreement_name,
+       a.original_lessee, a.agreement_date, a.acres_gross, a.acres_net, a.participant_name
+FROM unit_parcels up
+JOIN agreements a ON lower(rtrim(up.parcel_link)) = lower(rtrim(a.parcel_link))
+WHERE lower(trim(a.arrangement_status)) = 'active' AND lower(trim(a.agreement_type)) = 'fee'
+"""
+
+UNIT_FEE_SHARE_SQL = f"""
+WITH f AS ({FEE_IN_UNIT_SQL}),
+u AS (SELECT unit_uid, count(DISTINCT parcel_link) AS parcels FROM unit_parcels GROUP BY 1),
+fp AS (SELECT unit_uid, count(DISTINCT parcel_link) AS fee_parcels FROM f GROUP BY 1)
+SELECT u.unit_uid, u.parcels, coalesce(fp.fee_parcels, 0) AS fee_parcels,
+       CASE WHEN u.parcels > 0 THEN round(coalesce(fp.fee_parcels, 0) / u.parcels, 4) END AS fee_share
+FROM u LEFT JOIN fp USING (unit_uid)
+"""
+
+SMALL_LOT_UNITS_SQL = """
+WITH c AS (
+    SELECT unit_name, count(parcel_link) AS total_tracts,
+           count(*) FILTER (WHERE parcel_link IS NOT NULL AND gross_acre < 3) AS under_three
+    FROM (SELECT DISTINCT * FROM unit_parcels) GROUP BY unit_name
+)
+SELECT unit_name, total_tracts, under_three,
+       CASE WHEN total_tracts > 0 THEN round(under_three / total_tracts * 100.0, 2) END AS percent_under_three,
+       coalesce(total_tracts > 100 AND under_three / total_tracts * 100.0 > 80, false) AS small_lot_flag
+FROM c
+"""
+
+PARCELS_IN_MULTIPLE_UNITS_SQL = """
+WITH u AS (
+    SELECT parcel_link, count(DISTINCT unit_uid) AS unit_count, list(DISTINCT unit_uid ORDER BY unit_uid) AS unit_uids
+    FROM unit_parcels WHERE parcel_link IS NOT NULL GROUP BY 1
+),
+s AS (
+    SELECT parcel_link, sum(percent_in_unit) AS total_percent
+    FROM (SELECT DISTINCT unit_uid, parcel_link, percent_in_unit FROM unit_parcels WHERE parcel_link IS NOT NULL)
+    GROUP BY 1
+)
+SELECT u.parcel_link, u.unit_count, u.unit_uids, s.total_percent
+FROM u JOIN s USING (parcel_link) WHERE u.unit_count >= 2
+"""
+
+
+def unit_acreage_share_sql() -> str:
+    from terratitle.operators.wells import eligible_sql
+
+    rows = eligible_sql(BUDGET_UNITS, distinct=False).replace("FROM well_units wu", "FROM (SELECT DISTINCT * FROM well_units) wu")
+    return f"""
+SELECT e.well_uid, up.parcel_link,
+       string_agg(DISTINCT up.unit_name, ',' ORDER BY up.unit_name) AS units,
+       round(sum(up.percent_in_unit * 100.0), 8) AS percent_in_units,
+       round(sum(up.intersect_acreage), 8) AS acreage_in_units
+FROM ({rows}) e
+JOIN (SELECT DISTINCT * FROM unit_parcels) up ON up.unit_uid = e.unit_uid
+WHERE up.parcel_link IS NOT NULL
+GROUP BY 1, 2
+"""

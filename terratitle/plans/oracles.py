@@ -6,6 +6,10 @@ Each statement lives beside its query's code; this module only collects them.
 from __future__ import annotations
 
 from terratitle.operators import parcels as pc
+from terratitle.operators import schedule as sc
+from terratitle.operators import titles as tt
+from terratitle.operators import units as un
+from terratitle.policies import AS_OF
 from terratitle.operators import wells as wl
 
 ORACLE_SQL: dict[str, str] = {
@@ -27,4 +31,24 @@ ORACLE_SQL: dict[str, str] = {
     "open_clearance_wells": wl.OPEN_CLEARANCE_WELLS_SQL,
     "review_deadlines": wl.review_deadlines_sql(),
     "workdays_in_year": wl.workdays_in_year_sql(),
+    "well_milestone_dates": sc.WELL_MILESTONE_DATES_SQL,
+    "schedule_slip": sc.SCHEDULE_SLIP_SQL,
+    "dev_run_start_dates": sc.DEV_RUN_START_DATES_SQL,
+    "well_dev_run_by_name": sc.WELL_DEV_RUN_BY_NAME_SQL,
+    "unscheduled_exposed_wells": sc.unscheduled_exposed_wells_sql(),
+    "dev_run_exposure_summary": sc.dev_run_exposure_summary_sql(),
+    "parcel_well_rollup": sc.parcel_well_rollup_sql(),
+    "fee_in_unit": un.FEE_IN_UNIT_SQL,
+    "unit_fee_share": un.UNIT_FEE_SHARE_SQL,
+    "small_lot_units": un.SMALL_LOT_UNITS_SQL,
+    "parcels_in_multiple_units": un.PARCELS_IN_MULTIPLE_UNITS_SQL,
+    "unit_acreage_share": un.unit_acreage_share_sql(),
+    "best_title_order": tt.best_title_order_sql(),
+    "latest_title_order": tt.latest_title_order_sql(),
+    "order_cost_stage": tt.order_cost_stage_sql(AS_OF),
+    "overdue_title_orders": tt.overdue_title_orders_sql(AS_OF),
+    "vendor_turnaround": tt.VENDOR_TURNAROUND_SQL,
+    "parcel_order_history": tt.parcel_order_history_sql(),
+    "historic_title_cost": tt.historic_title_cost_sql(),
+    "title_spend_by_month": tt.title_spend_by_month_sql(AS_OF),
 }
