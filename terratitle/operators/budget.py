@@ -241,3 +241,155 @@ def cost_buckets(actions: DataFrame, rates: DataFrame, best_orders: DataFrame, s
         consolidated.cast("decimal(18,2)").alias("consolidated_cost"),
         final_type.alias("final_cost_type"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) of the budget queries.
+
+RATE_CARD_SQL = "SELECT plan_year, state, county, " + ", ".join(
+    f"min(unit_cost) FILTER (WHERE trim(action) = '{a}') AS {c}" for a, c in RATE_ACTIONS.items()
+) + (
+    " FROM forecasts WHERE trim(status) = 'Active' AND trim(action) IN ("
+    + ", ".join(f"'{a}'" for a in RATE_ACTIONS)
+    + ") GROUP BY 1, 2, 3"
+)
+
+
+def _scenario_values(scenarios: Sequence[NeedPolicy]) -> str:
+    return ", ".join(
+        f"('{p.name}', {p.tier1_small}, {p.tier1_other}, {p.tier2_small}, {p.tier2_large}, {p.tier2_wv}, "
+        f"{p.tier3_large}, {p.tier3_small_leased}, {p.tier3_small_unleased})"
+        for p in scenarios
+    )
+
+
+def title_needed_sql(scenarios: Sequence[NeedPolicy]) -> str:
+    from terratitle.operators.parcels import LEASED_PARCELS_SQL, SPLIT_PARCEL_ROLLUP_SQL
+    from terratitle.operators.wells import tier_sql
+
+    return f"""
+WITH t AS ({tier_sql()}), r AS ({SPLIT_PARCEL_ROLLUP_SQL}), l AS ({LEASED_PARCELS_SQL}),
+s(scenario, t1s, t1o, t2s, t2l, t2w, t3l, t3sl, t3su) AS (VALUES {_scenario_values(scenarios)})
+SELECT t.base_parcel, s.scenario, t.tier, r.total_acres AS acreage, l.base_parcel IS NOT NULL AS leased,
+       (CASE WHEN t.tier = 1 AND r.total_acres < 5 AND t.base_parcel NOT LIKE '54%' THEN t1s
+             WHEN t.tier = 1 THEN t1o
+             WHEN t.tier = 2 AND t.base_parcel LIKE '54%' THEN t2w
+             WHEN t.tier = 2 AND r.total_acres < 5 THEN t2s
+             WHEN t.tier = 2 THEN t2l
+             WHEN r.total_acres >= 5 THEN t3l
+             WHEN l.base_parcel IS NOT NULL THEN t3sl
+             ELSE t3su END)::INTEGER AS needed_rank
+FROM t CROSS JOIN s
+LEFT JOIN r ON r.base_parcel = t.base_parcel
+LEFT JOIN l ON l.base_parcel = t.base_parcel
+"""
+
+
+def order_action_sql(scenarios: Sequence[NeedPolicy]) -> str:
+    from terratitle.operators.titles import best_title_order_sql
+
+    return f"""
+WITH n AS ({title_needed_sql(scenarios)}), b AS ({best_title_order_sql()}),
+j AS (SELECT n.base_parcel, n.scenario, n.needed_rank, coalesce(b.available_rank, 4) AS available_rank
+      FROM n LEFT JOIN b ON b.parcel_link = n.base_parcel)
+SELECT base_parcel, scenario, needed_rank, available_rank, needed_rank >= available_rank AS covered,
+       CASE WHEN needed_rank >= available_rank THEN '{NO_TITLE_NEEDED}'
+            WHEN needed_rank = 1 AND available_rank = 2 THEN '{UPGRADE}'
+            WHEN needed_rank = 1 THEN '{ORDER_OPINION}'
+            WHEN needed_rank = 2 THEN '{ORDER_ABSTRACT}'
+            WHEN needed_rank = 3 THEN '{ORDER_TARGETED}' END AS action,
+       CASE WHEN needed_rank >= available_rank THEN 'None'
+            WHEN needed_rank = 1 AND available_rank = 2 THEN 'Upgrade'
+            WHEN needed_rank <= 3 THEN 'New' END AS action_class
+FROM j
+"""
+
+
+def parcel_rates_sql() -> str:
+    from terratitle.functions import sql_fragments as sq
+    from terratitle.operators.wells import earliest_sql
+
+    return f"""
+WITH e AS ({earliest_sql()}), c AS ({RATE_CARD_SQL}),
+counties(prefix, st, county) AS (VALUES {sq.COUNTY_VALUES}),
+d AS (SELECT base_parcel, 'production' AS schedule, prod_date AS plan_date FROM e
+      UNION ALL SELECT base_parcel, 'draft', draft_date FROM e),
+k AS (
+    SELECT d.*, year(plan_date) AS y, {sq.link_state('substr(base_parcel, 1, 6)')} AS state, cn.county
+    FROM d LEFT JOIN counties cn ON cn.prefix = substr(d.base_parcel, 1, 6)
+),
+y AS (
+    SELECT k.*, (CASE WHEN y <= 2021 THEN y WHEN y <= 2024 THEN 2022 ELSE y - 3 END)::INTEGER AS plan_year,
+           (CASE WHEN y <= 2021 THEN 1 WHEN y <= 2024 THEN 2 ELSE 3 END)::INTEGER AS branch
+    FROM k
+)
+SELECT y.base_parcel, y.schedule, y.plan_date, y.plan_year, y.branch, y.state, y.county,
+       c.targeted_cost, c.abstract_cost, c.upgrade_cost, c.opinion_cost
+FROM y LEFT JOIN c ON c.plan_year = y.plan_year AND c.state = y.state AND c.county = y.county
+"""
+
+
+def heirship_cost_sql() -> str:
+    from terratitle.functions import sql_fragments as sq
+    from terratitle.functions.lookups import HEIRSHIP_DEFAULT_RATE, HEIRSHIP_RATES
+    from terratitle.operators.parcels import BEST_WORKFLOW_STATUS_SQL
+    from terratitle.operators.wells import tier_sql
+
+    rates = " ".join(f"WHEN '{k}' THEN {v}" for k, v in HEIRSHIP_RATES.items())
+    cost = f"(10200 * CASE cn.county {rates} ELSE {HEIRSHIP_DEFAULT_RATE} END)"
+    return f"""
+WITH t AS ({tier_sql()}), w AS ({BEST_WORKFLOW_STATUS_SQL}),
+counties(prefix, st, county) AS (VALUES {sq.COUNTY_VALUES})
+SELECT t.base_parcel, cn.county,
+       CASE WHEN lower(trim(w.workflow_status)) = 'title complete' THEN 0 ELSE {cost} END AS heirship_cost,
+       {cost} AS heirship_cost_incl_complete
+FROM t LEFT JOIN counties cn ON cn.prefix = substr(t.base_parcel, 1, 6)
+LEFT JOIN w ON w.base_parcel = t.base_parcel
+"""
+
+
+def default_spend_date_sql(as_of: dt.date) -> str:
+    from terratitle.operators.titles import best_title_order_sql, order_cost_stage_sql
+    from terratitle.operators.wells import earliest_sql
+
+    return f"""
+WITH e AS ({earliest_sql()}), b AS ({best_title_order_sql()}), s AS ({order_cost_stage_sql(as_of)}),
+o AS (SELECT b.parcel_link, s.spend_date FROM b JOIN s USING (order_id)),
+j AS (SELECT e.base_parcel, e.prod_date, o.spend_date AS os FROM e LEFT JOIN o ON o.parcel_link = e.base_parcel)
+SELECT base_parcel,
+       coalesce(os, CASE WHEN prod_date IS NOT NULL THEN greatest(DATE '{as_of}', prod_date - 1095) END) AS spend_date,
+       year(coalesce(os, CASE WHEN prod_date IS NOT NULL THEN greatest(DATE '{as_of}', prod_date - 1095) END))
+           AS spend_year,
+       os IS NULL AS defaulted
+FROM j
+"""
+
+
+def county_title_coverage_sql(scenarios: Sequence[NeedPolicy]) -> str:
+    from terratitle.functions import sql_fragments as sq
+
+    return f"""
+WITH a AS ({order_action_sql(scenarios)}),
+counties(prefix, st, county) AS (VALUES {sq.COUNTY_VALUES})
+SELECT {sq.link_state('a.base_parcel')} AS state, cn.county,
+       count(*) AS parcels,
+       count(*) FILTER (WHERE available_rank < 4) AS with_title,
+       count(*) FILTER (WHERE covered) AS covered,
+       count(*) FILTER (WHERE action_class = 'New') AS to_order,
+       count(*) FILTER (WHERE action_class = 'Upgrade') AS to_upgrade
+FROM a LEFT JOIN counties cn ON cn.prefix = substr(a.base_parcel, 1, 6)
+WHERE a.scenario = 'Current'
+GROUP BY 1, 2
+"""
+
+
+def exposed_parcels_without_orders_sql() -> str:
+    from terratitle.operators.titles import orders_with_links_sql
+    from terratitle.operators.wells import tier_sql
+
+    return f"""
+SELECT base_parcel, tier, wells FROM ({tier_sql()}) t
+WHERE NOT EXISTS (
+    SELECT 1 FROM ({orders_with_links_sql()}) o
+    WHERE o.parcel_link IS NOT NULL AND split_part(o.parcel_link, '_', 1) = t.base_parcel
+)
+"""

@@ -5,11 +5,12 @@ Each statement lives beside its query's code; this module only collects them.
 
 from __future__ import annotations
 
+from terratitle.operators import budget as bd
 from terratitle.operators import parcels as pc
 from terratitle.operators import schedule as sc
 from terratitle.operators import titles as tt
 from terratitle.operators import units as un
-from terratitle.policies import AS_OF
+from terratitle.policies import AS_OF, SCENARIOS
 from terratitle.operators import wells as wl
 
 ORACLE_SQL: dict[str, str] = {
@@ -51,4 +52,12 @@ ORACLE_SQL: dict[str, str] = {
     "parcel_order_history": tt.parcel_order_history_sql(),
     "historic_title_cost": tt.historic_title_cost_sql(),
     "title_spend_by_month": tt.title_spend_by_month_sql(AS_OF),
+    "rate_card": bd.RATE_CARD_SQL,
+    "title_needed_by_scenario": bd.title_needed_sql(SCENARIOS),
+    "order_action": bd.order_action_sql(SCENARIOS),
+    "parcel_rates": bd.parcel_rates_sql(),
+    "heirship_cost": bd.heirship_cost_sql(),
+    "default_spend_date": bd.default_spend_date_sql(AS_OF),
+    "county_title_coverage": bd.county_title_coverage_sql(SCENARIOS),
+    "exposed_parcels_without_orders": bd.exposed_parcels_without_orders_sql(),
 }
