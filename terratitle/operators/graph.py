@@ -112,3 +112,43 @@ def unit_clusters(unit_parcels: DataFrame, max_rounds: int = 200) -> DataFrame:
             F.coalesce("shared_parcels", F.lit(0)).cast("bigint").alias("shared_parcels"),
         )
     )
+
+
+# Reference SQL (DuckDB, over the raw tables): the same answers by recursive search.
+
+REPORTING_CHAIN_SQL = """
+WITH RECURSIVE known AS (SELECT contact_id, manager_contact_id, full_name FROM staff WHERE contact_id IS NOT NULL),
+walk(start, cur, steps, path) AS (
+    SELECT contact_id, contact_id, 0, [contact_id] FROM known
+    UNION ALL
+    SELECT w.start, k.manager_contact_id, w.steps + 1, list_append(w.path, k.manager_contact_id)
+    FROM walk w JOIN known k ON k.contact_id = w.cur
+    WHERE k.manager_contact_id IN (SELECT contact_id FROM known) AND NOT list_contains(w.path, k.manager_contact_id)
+),
+last AS (SELECT start, arg_max(cur, steps) AS cur, max(steps) AS steps FROM walk GROUP BY start),
+judged AS (
+    SELECT l.*, (k.manager_contact_id IS NULL OR k.manager_contact_id NOT IN (SELECT contact_id FROM known)) AS ends
+    FROM last l JOIN known k ON k.contact_id = l.cur
+)
+SELECT j.start AS contact_id, (CASE WHEN j.ends THEN j.steps END)::INTEGER AS depth,
+       CASE WHEN j.ends THEN j.cur END AS top_contact_id, CASE WHEN j.ends THEN k.full_name END AS top_name
+FROM judged j LEFT JOIN known k ON k.contact_id = j.cur
+"""
+
+UNIT_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+    SELECT DISTINCT unit_uid, parcel_link FROM unit_parcels WHERE unit_uid IS NOT NULL AND parcel_link IS NOT NULL
+),
+e AS (SELECT DISTINCT a.unit_uid AS u, b.unit_uid AS v FROM links a JOIN links b USING (parcel_link)),
+units AS (SELECT DISTINCT unit_uid FROM unit_parcels WHERE unit_uid IS NOT NULL),
+reach(u, v) AS (SELECT unit_uid, unit_uid FROM units UNION SELECT r.u, e.v FROM reach r JOIN e ON e.u = r.v),
+cl AS (SELECT u AS unit_uid, min(v) AS cluster_id FROM reach GROUP BY u),
+sizes AS (SELECT cluster_id, count(*) AS cluster_size FROM cl GROUP BY 1),
+shared AS (
+    SELECT cl.cluster_id, count(*) AS shared_parcels FROM (
+        SELECT parcel_link, min(unit_uid) AS any_unit FROM links GROUP BY 1 HAVING count(DISTINCT unit_uid) >= 2
+    ) s JOIN cl ON cl.unit_uid = s.any_unit GROUP BY 1
+)
+SELECT cl.unit_uid, cl.cluster_id, sizes.cluster_size, coalesce(shared.shared_parcels, 0) AS shared_parcels
+FROM cl JOIN sizes USING (cluster_id) LEFT JOIN shared USING (cluster_id)
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terratitle.functions import sql_fragments as sq
+from terratitle.functions.geography import county_rows
 from terratitle.functions.lookups import owner_type
 from terratitle.functions.text import clean_county, clean_state, owner_key, text_is
 from terratitle.operators.parcels import effective_acreage
@@ -242,3 +244,145 @@ def first_incomplete_tract(tract_parcels: DataFrame) -> DataFrame:
         F.min(F.struct("tract_id", "tract_name", "tract_status")).alias("_t"),
         F.countDistinct("tract_id").alias("open_tracts"),
     ).select("parcel_link", "_t.tract_id", "_t.tract_name", "_t.tract_status", "open_tracts")
+
+
+# Reference SQL (DuckDB, over the raw tables) of the ownership queries.
+
+TRACT_FACTOR_SQL = f"""
+WITH g AS (
+    SELECT {sq.clean_state('tract_state')} AS state, {sq.clean_county('tract_county')} AS county,
+           trim(tract_name) AS n, count(parcel_id) AS c
+    FROM tract_parcels WHERE lower(trim(tract_status)) = 'complete' GROUP BY 1, 2, 3
+),
+c AS (SELECT state, county, count(*) AS tract_names, sum(c) AS total FROM g GROUP BY 1, 2)
+SELECT state, county, tract_names, round(total / tract_names, 5) AS mean_parcels,
+       CASE WHEN round(total / tract_names, 5) <> 0 THEN round(1 / round(total / tract_names, 5), 5) END AS factor
+FROM c
+"""
+
+OWNERSHIP_BY_PARCEL_SQL = f"""
+WITH tp AS (
+    SELECT tract_id, parcel_id FROM tract_parcels
+    WHERE parcel_id IS NOT NULL AND lower(rtrim(tract_name)) NOT LIKE '%apportionment'
+),
+att AS (
+    SELECT tp.tract_id, p.parcel_id, p.parcel_link, {sq.clean_state('p.state')} AS state,
+           {sq.clean_county('p.county')} AS county, coalesce(p.post_drilling_acreage, p.gross_acreage) AS acres
+    FROM tp JOIN parcels p USING (parcel_id)
+),
+r AS (
+    SELECT right_id, tract_id, {sq.owner_type('record_type')} AS owner_type, owner_name, owner_name_text,
+           round(interest, 8) AS interest, coalesce(unit_formation, false) AS uf
+    FROM rights
+)
+SELECT r.right_id, r.tract_id, r.owner_type, r.owner_name, r.owner_name_text, r.interest,
+       a.parcel_id, a.parcel_link, a.state, a.county, round(r.interest * a.acres, 8) AS net_acres
+FROM r LEFT JOIN att a ON a.tract_id = r.tract_id AND r.uf
+"""
+
+DENSITY_TYPES_SQL = {
+    "til": "owner_type IS NOT NULL AND owner_type NOT IN ('Mineral', 'WI')",
+    "wbco": "owner_type IN ('Mineral', 'WI')",
+}
+
+
+def ownership_density_sql() -> str:
+    parts = []
+    for policy, types in DENSITY_TYPES_SQL.items():
+        parts.append(f"""
+SELECT '{policy}' AS policy, x.state, x.county, x.rc AS rights_count, x.pc AS parcel_count,
+       round(x.rc / x.pc, 5) AS avg_rights_per_parcel, coalesce(f.factor, 0.75) AS mt_factor,
+       round(coalesce(f.factor, 0.75) * x.rc / x.pc, 5) AS adjusted_rights_per_parcel
+FROM (
+    SELECT state, county, count(owner_name) AS rc, count(DISTINCT parcel_link) AS pc
+    FROM ({OWNERSHIP_BY_PARCEL_SQL})
+    WHERE {types} AND parcel_link IS NOT NULL AND owner_name_text IS NOT NULL
+    GROUP BY 1, 2
+) x
+LEFT JOIN ({TRACT_FACTOR_SQL}) f ON f.state IS NOT DISTINCT FROM x.state AND f.county IS NOT DISTINCT FROM x.county""")
+    return " UNION ALL ".join(parts)
+
+
+def donor_county_imputation_sql(rule: DonorRule = DonorRule()) -> str:
+    recipient = f"b.state = '{rule.state}' AND b.county = '{rule.recipient}'"
+    cols = ", ".join(
+        f"CASE WHEN {recipient} THEN coalesce(b.{c}, d.{c}) ELSE b.{c} END AS {c}" for c in DENSITY_FIGURES
+    )
+    borrowed = " OR ".join(f"(b.{c} IS NULL AND d.{c} IS NOT NULL)" for c in DENSITY_FIGURES)
+    return f"""
+WITH dens AS ({ownership_density_sql()}),
+c(state, county) AS (VALUES {", ".join(f"('{s}', '{n}')" for s, n in county_rows())}),
+p(policy) AS (VALUES ('til'), ('wbco')),
+b AS (
+    SELECT p.policy, c.state, c.county, {", ".join(f"dens.{x}" for x in DENSITY_FIGURES)}
+    FROM p CROSS JOIN c
+    LEFT JOIN dens ON dens.policy = p.policy AND dens.state = c.state AND dens.county = c.county
+),
+d AS (SELECT * FROM b WHERE state = '{rule.state}' AND county = '{rule.donor}')
+SELECT b.policy, b.state, b.county, {cols}, coalesce({recipient} AND ({borrowed}), false) AS imputed
+FROM b LEFT JOIN d ON d.policy = b.policy
+"""
+
+
+OWNER_NAME_VARIANTS_SQL = f"""
+SELECT {sq.owner_key('owner_name_text')} AS owner_key, count(DISTINCT owner_name_text) AS spellings,
+       count(*) AS rights, count(DISTINCT tract_id) AS tracts
+FROM rights WHERE owner_name_text IS NOT NULL GROUP BY 1 HAVING count(DISTINCT owner_name_text) >= 2
+"""
+
+OWNER_CONCENTRATION_TOP10_SQL = f"""
+WITH o AS (
+    SELECT state, county, {sq.owner_key('owner_name_text')} AS owner_key, sum(net_acres) AS net_acres,
+           count(DISTINCT right_id) AS rights
+    FROM ({OWNERSHIP_BY_PARCEL_SQL})
+    WHERE county IS NOT NULL AND net_acres IS NOT NULL AND owner_name_text IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT state, county, rank, owner_key, net_acres, rights FROM (
+    SELECT *, (row_number() OVER (PARTITION BY state, county ORDER BY net_acres DESC, owner_key))::INTEGER AS rank
+    FROM o
+) WHERE rank <= 10
+"""
+
+BUSIEST_TRACTS_SQL = """
+WITH r AS (
+    SELECT tract_id, count(*) AS rights, count(DISTINCT upper(trim(owner_name_text))) AS owners
+    FROM rights GROUP BY 1
+),
+k AS (SELECT *, (row_number() OVER (ORDER BY rights DESC, tract_id))::INTEGER AS rank FROM r)
+SELECT k.rank, k.tract_id,
+       (SELECT min(tract_name) FROM tract_parcels t WHERE t.tract_id = k.tract_id) AS tract_name,
+       k.rights, k.owners,
+       (SELECT count(DISTINCT parcel_id) FROM tract_parcels t WHERE t.tract_id = k.tract_id) AS parcels
+FROM k WHERE k.rank <= 20
+"""
+
+SUSPENSE_RIGHTS_BY_TRACT_SQL = f"""
+SELECT tract_id, count(*) AS suspended_rights, count(DISTINCT {sq.owner_key('owner_name_text')}) AS owners,
+       max(created_at) AS latest_created_at,
+       count(*) FILTER (WHERE comments IS NOT NULL AND regexp_matches(comments, '\\S')) AS with_comments
+FROM rights WHERE suspense_recommended GROUP BY 1
+"""
+
+RIGHTS_MONTHLY_BY_TYPE_SQL = f"""
+SELECT date_trunc('month', created_at)::DATE AS month, {sq.owner_type('record_type')} AS owner_type,
+       count(*) AS rights, count(DISTINCT tract_id) AS tracts, count(DISTINCT created_by) AS creators
+FROM rights GROUP BY 1, 2
+"""
+
+FIRST_INCOMPLETE_TRACT_SQL = """
+WITH r AS (
+    SELECT * FROM tract_parcels
+    WHERE parcel_link_text IS NOT NULL AND tract_status IS NOT NULL AND lower(trim(tract_status)) <> 'complete'
+      AND lower(tract_name) NOT LIKE '%apportionment%'
+),
+k AS (
+    SELECT parcel_link_text, tract_id, tract_name, tract_status,
+           row_number() OVER (PARTITION BY parcel_link_text
+                              ORDER BY tract_id, tract_name NULLS FIRST, tract_status NULLS FIRST) AS rn
+    FROM r
+)
+SELECT k.parcel_link_text AS parcel_link, k.tract_id, k.tract_name, k.tract_status,
+       (SELECT count(DISTINCT tract_id) FROM r WHERE r.parcel_link_text = k.parcel_link_text) AS open_tracts
+FROM k WHERE rn = 1
+"""

@@ -177,3 +177,72 @@ def county_review_workdays(density: DataFrame, throughput: DataFrame) -> DataFra
 
 def norm_equals(a: str, b: str) -> F.Column:
     return norm(a) == norm(b)
+
+
+# Reference SQL (DuckDB, over the raw tables) of the workforce queries.
+
+PRIMARY_STAFF_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY contact_id) AS rn FROM staff WHERE user_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+ANALYST_DAILY_RATE_SQL = f"""
+WITH a AS (SELECT user_id FROM ({PRIMARY_STAFF_SQL}) WHERE lower(job_title) LIKE '%title%'),
+r AS (
+    SELECT created_by, created_at, record_type FROM rights
+    WHERE created_at > TIMESTAMP '2021-01-01 00:00:00' AND created_by IN (SELECT user_id FROM a)
+)
+SELECT 'til' AS policy, created_by, count(DISTINCT CAST(created_at AS DATE)) AS active_days, count(*) AS rights_created,
+       (count(*) // count(DISTINCT CAST(created_at AS DATE)))::DECIMAL(10, 2) AS daily_rate
+FROM r WHERE lower(trim(record_type)) NOT IN ('mineral', 'wi') GROUP BY created_by
+UNION ALL
+SELECT 'wbco', created_by, count(DISTINCT CAST(created_at AS DATE)), count(*),
+       (count(*) // count(DISTINCT CAST(created_at AS DATE)))::DECIMAL(10, 2)
+FROM r GROUP BY created_by
+"""
+
+TEAM_THROUGHPUT_SQL = f"""
+SELECT policy, count(*) AS analysts, round(avg(daily_rate), 2) AS throughput
+FROM ({ANALYST_DAILY_RATE_SQL}) GROUP BY policy
+"""
+
+
+def county_review_workdays_sql() -> str:
+    from terratitle.operators.ownership import ownership_density_sql
+
+    return f"""
+SELECT d.policy, d.state, d.county, d.adjusted_rights_per_parcel, t.throughput,
+       CASE WHEN t.throughput IS NOT NULL AND t.throughput <> 0
+            THEN round(d.adjusted_rights_per_parcel / t.throughput, 2) END::DOUBLE AS workdays_per_parcel
+FROM ({ownership_density_sql()}) d LEFT JOIN ({TEAM_THROUGHPUT_SQL}) t USING (policy)
+"""
+
+
+STATUS_SQL = "CASE s.contact_status WHEN 'TRUE' THEN 'Active' WHEN 'FALSE' THEN 'Inactive' ELSE '<CHECK>' END"
+LEADER_TEAM_SQL = "CASE WHEN m.contact_id IS NOT NULL AND m.manager_contact_id IS NULL THEN 'Title Team Leaders' END"
+
+TEAM_ASSIGNMENT_SQL = f"""
+SELECT s.user_id, s.full_name, m.full_name AS reports_to, {LEADER_TEAM_SQL} AS team, {STATUS_SQL} AS active_status
+FROM ({PRIMARY_STAFF_SQL}) s LEFT JOIN staff m ON m.contact_id = s.manager_contact_id
+"""
+
+ANALYST_PRODUCTIVITY_SQL = f"""
+WITH a AS (
+    SELECT s.*, m.full_name AS reports_to, {LEADER_TEAM_SQL} AS team
+    FROM ({PRIMARY_STAFF_SQL}) s LEFT JOIN staff m ON m.contact_id = s.manager_contact_id
+    WHERE lower(s.job_title) LIKE '%title%' AND NOT ends_with(s.full_name, ' (Inactive)')
+),
+r AS (
+    SELECT created_by, count(DISTINCT CAST(created_at AS DATE)) AS d, count(*) AS n FROM rights
+    WHERE created_at > TIMESTAMP '2021-01-01 00:00:00' AND lower(trim(record_type)) IN ('mineral', 'wi')
+    GROUP BY 1
+),
+t AS (SELECT a.*, r.d, r.n FROM r JOIN a ON a.user_id = r.created_by WHERE a.team IS NOT NULL)
+SELECT t.user_id AS created_by, t.full_name, t.job_title, t.contact_status,
+       CASE t.contact_status WHEN 'TRUE' THEN 'Active' WHEN 'FALSE' THEN 'Inactive' ELSE '<CHECK>' END AS active_status,
+       t.reports_to, t.team,
+       'Title Analyst ' || CAST(row_number() OVER (ORDER BY t.full_name, t.user_id) AS VARCHAR) AS analyst_label,
+       t.d AS active_days, t.n AS rights_created, round(t.n / t.d, 4) AS avg_per_active_day
+FROM t
+"""

@@ -6,12 +6,17 @@ Each statement lives beside its query's code; this module only collects them.
 from __future__ import annotations
 
 from terratitle.operators import budget as bd
+from terratitle.operators import graph
+from terratitle.operators import ownership as own
 from terratitle.operators import parcels as pc
 from terratitle.operators import schedule as sc
 from terratitle.operators import titles as tt
 from terratitle.operators import units as un
 from terratitle.policies import AS_OF, SCENARIOS
+from terratitle.sources import ingest
+from terratitle.streaming import jobs as streams
 from terratitle.operators import wells as wl
+from terratitle.operators import workforce as wf
 
 ORACLE_SQL: dict[str, str] = {
     "base_parcel_id": pc.BASE_PARCEL_ID_SQL,
@@ -60,4 +65,27 @@ ORACLE_SQL: dict[str, str] = {
     "default_spend_date": bd.default_spend_date_sql(AS_OF),
     "county_title_coverage": bd.county_title_coverage_sql(SCENARIOS),
     "exposed_parcels_without_orders": bd.exposed_parcels_without_orders_sql(),
+    "tract_factor": own.TRACT_FACTOR_SQL,
+    "ownership_by_parcel": own.OWNERSHIP_BY_PARCEL_SQL,
+    "ownership_density": own.ownership_density_sql(),
+    "donor_county_imputation": own.donor_county_imputation_sql(),
+    "owner_name_variants": own.OWNER_NAME_VARIANTS_SQL,
+    "owner_concentration_top10": own.OWNER_CONCENTRATION_TOP10_SQL,
+    "busiest_tracts": own.BUSIEST_TRACTS_SQL,
+    "suspense_rights_by_tract": own.SUSPENSE_RIGHTS_BY_TRACT_SQL,
+    "rights_monthly_by_type": own.RIGHTS_MONTHLY_BY_TYPE_SQL,
+    "first_incomplete_tract": own.FIRST_INCOMPLETE_TRACT_SQL,
+    "analyst_daily_rate": wf.ANALYST_DAILY_RATE_SQL,
+    "team_throughput": wf.TEAM_THROUGHPUT_SQL,
+    "county_review_workdays": wf.county_review_workdays_sql(),
+    "team_assignment": wf.TEAM_ASSIGNMENT_SQL,
+    "analyst_productivity": wf.ANALYST_PRODUCTIVITY_SQL,
+    "rights_daily_stream": streams.RIGHTS_DAILY_STREAM_SQL,
+    "title_orders_weekly_stream": streams.title_orders_weekly_sql(),
+    "schedule_change_stream": streams.SCHEDULE_CHANGE_STREAM_SQL,
+    "milestone_upsert": streams.MILESTONE_UPSERT_SQL,
+    "reporting_chain": graph.REPORTING_CHAIN_SQL,
+    "unit_clusters": graph.UNIT_CLUSTERS_SQL,
+    "ingest_land_tables": ingest.INGEST_COUNTS_SQL,
+    "quarantine_bad_parcel_links": ingest.QUARANTINE_COUNTS_SQL,
 }

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terratitle.functions.parcel_ids import well_formed_link
+from terratitle.functions.parcel_ids import LINK_PATTERN, well_formed_link
 from terratitle.session import run_dir
 from terratitle.sources.catalog import read_table
 from terratitle.sources.schemas import LINK_COLUMNS, TABLE_NAMES
@@ -82,3 +82,20 @@ def quarantine_bad_parcel_links(spark: SparkSession, tables_dir: str, out_dir: s
             ).select(F.lit(name).alias("table_name"), "rows_total", "rows_null_link", "rows_malformed")
         )
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB, over the raw tables) of the counts both jobs report.
+
+INGEST_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows"
+    for name in TABLE_NAMES
+)
+
+QUARANTINE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_total, "
+    f"count(*) FILTER (WHERE {link} IS NULL) AS rows_null_link, "
+    f"count(*) FILTER (WHERE {link} IS NOT NULL AND NOT regexp_matches(trim({link}), '{LINK_PATTERN}')) "
+    f"AS rows_malformed FROM {name}"
+    for name, link in LINK_COLUMNS.items()
+)

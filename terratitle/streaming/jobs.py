@@ -158,3 +158,55 @@ def milestone_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None
     if newest is None:
         return upsert_current(None, spark.createDataFrame([], SCHEMAS["milestones"]))
     return spark.read.parquet(f"{out}/v={newest}")
+
+
+# Reference SQL (DuckDB, over the whole tables): what each maintained result equals.
+
+RIGHTS_DAILY_STREAM_SQL = """
+SELECT created_by, CAST(created_at AS DATE) AS day, count(*) AS rights,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM rights GROUP BY 1, 2
+"""
+
+
+def title_orders_weekly_sql() -> str:
+    from terratitle.functions import sql_fragments as sq
+
+    return f"""
+SELECT {sq.clean_state('state')} AS state, {sq.clean_county('county')} AS county,
+       date_trunc('week', created_at)::DATE AS week, count(*) AS orders,
+       coalesce(sum(estimated_cost), 0) AS estimated_cost
+FROM title_orders GROUP BY 1, 2, 3
+"""
+
+
+SCHEDULE_CHANGE_STREAM_SQL = """
+WITH d AS (SELECT * FROM milestones WHERE start_date IS NOT NULL),
+k AS (
+    SELECT well_uid, milestone, schedule, count(DISTINCT start_date) AS n FROM d GROUP BY 1, 2, 3
+    HAVING count(DISTINCT start_date) >= 2
+),
+f AS (
+    SELECT well_uid, milestone, schedule, start_date,
+           row_number() OVER (PARTITION BY well_uid, milestone, schedule ORDER BY loaded_at, start_date DESC) AS rn
+    FROM d
+),
+l AS (
+    SELECT well_uid, milestone, schedule, start_date,
+           row_number() OVER (PARTITION BY well_uid, milestone, schedule ORDER BY loaded_at DESC, start_date DESC) AS rn
+    FROM d
+)
+SELECT k.well_uid, k.milestone, k.schedule, f.start_date AS first_start, l.start_date AS latest_start,
+       k.n - 1 AS changes, datediff('day', f.start_date, l.start_date)::INTEGER AS shift_days
+FROM k
+JOIN f ON f.well_uid = k.well_uid AND f.milestone = k.milestone AND f.schedule = k.schedule AND f.rn = 1
+JOIN l ON l.well_uid = k.well_uid AND l.milestone = k.milestone AND l.schedule = k.schedule AND l.rn = 1
+"""
+
+MILESTONE_UPSERT_SQL = """
+SELECT well_uid, milestone, schedule, start_date, dev_run_id, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY well_uid, milestone, schedule
+                                 ORDER BY loaded_at DESC, start_date DESC NULLS LAST, dev_run_id DESC NULLS LAST) AS rn
+    FROM milestones
+) WHERE rn = 1
+"""
