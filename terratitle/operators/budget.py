@@ -91,28 +91,37 @@ def title_needed_by_scenario(tiers: DataFrame, rollup: DataFrame, leased: DataFr
     )
 
 
-def order_action(needed: DataFrame, best_orders: DataFrame) -> DataFrame:
-    """Compare needed and on-hand title per base parcel and scenario; name the order to place."""
-    on_hand = best_orders.select(F.col("parcel_link").alias("base_parcel"), F.col("available_rank").alias("_avail"))
-    rows = needed.join(on_hand, "base_parcel", "left").withColumn(
-        "available_rank", F.coalesce("_avail", F.lit(NO_TITLE_RANK)).cast("int")
-    )
-    n, a = F.col("needed_rank"), F.col("available_rank")
+def action_columns(n: F.Column, a: F.Column) -> tuple[F.Column, F.Column, F.Column]:
+    """(covered, action, action_class) from needed rank ``n`` and available rank ``a``.
+
+    Lower ranks are stronger, so title on hand covers the need when n >= a.
+    """
+    covered = n >= a
     action = (
-        F.when(n >= a, F.lit(NO_TITLE_NEEDED))
+        F.when(covered, F.lit(NO_TITLE_NEEDED))
         .when((n == 1) & (a == 2), F.lit(UPGRADE))
         .when(n == 1, F.lit(ORDER_OPINION))
         .when(n == 2, F.lit(ORDER_ABSTRACT))
         .when(n == 3, F.lit(ORDER_TARGETED))
     )
     action_class = (
-        F.when(n >= a, F.lit("None"))
+        F.when(covered, F.lit("None"))
         .when((n == 1) & (a == 2), F.lit("Upgrade"))
         .when(n <= 3, F.lit("New"))
     )
+    return covered, action, action_class
+
+
+def order_action(needed: DataFrame, best_orders: DataFrame) -> DataFrame:
+    """Compare needed and on-hand title per base parcel and scenario; name the order to place."""
+    on_hand = best_orders.select(F.col("parcel_link").alias("base_parcel"), F.col("available_rank").alias("_avail"))
+    rows = needed.join(on_hand, "base_parcel", "left").withColumn(
+        "available_rank", F.coalesce("_avail", F.lit(NO_TITLE_RANK)).cast("int")
+    )
+    covered, action, action_class = action_columns(F.col("needed_rank"), F.col("available_rank"))
     return rows.select(
         "base_parcel", "scenario", "needed_rank", "available_rank",
-        (n >= a).alias("covered"), action.alias("action"), action_class.alias("action_class"),
+        covered.alias("covered"), action.alias("action"), action_class.alias("action_class"),
         *[c for c in ("tier", "acreage", "leased") if c in needed.columns],
     )
 
@@ -147,35 +156,41 @@ def parcel_rates(earliest: DataFrame, card: DataFrame) -> DataFrame:
     )
 
 
+def heirship_columns(county: F.Column, workflow_status: F.Column) -> tuple[F.Column, F.Column]:
+    """(cost, cost including complete): base cost x county rate, 0 once title work is complete."""
+    cost = (F.lit(HEIRSHIP_BASE_COST).cast("decimal(10,0)") * heirship_rate(county)).cast("decimal(18,2)")
+    complete = F.coalesce(text_is(workflow_status, "Title Complete"), F.lit(False))
+    return F.when(complete, F.lit(0)).otherwise(cost).cast("decimal(18,2)"), cost
+
+
 def heirship_cost(tiers: DataFrame, workflow: DataFrame) -> DataFrame:
     """Per base parcel: heirship research cost from its county rate, 0 once title is complete."""
     rows = tiers.select("base_parcel", link_county("base_parcel").alias("county")).join(
         workflow.select("base_parcel", "workflow_status"), "base_parcel", "left"
     )
-    cost = (F.lit(HEIRSHIP_BASE_COST).cast("decimal(10,0)") * heirship_rate("county")).cast("decimal(18,2)")
-    complete = F.coalesce(text_is("workflow_status", "Title Complete"), F.lit(False))
-    return rows.select(
-        "base_parcel",
-        "county",
-        F.when(complete, F.lit(0)).otherwise(cost).cast("decimal(18,2)").alias("heirship_cost"),
-        cost.alias("heirship_cost_incl_complete"),
-    )
+    cost, full = heirship_columns(F.col("county"), F.col("workflow_status"))
+    return rows.select("base_parcel", "county", cost.alias("heirship_cost"), full.alias("heirship_cost_incl_complete"))
+
+
+def spend_with_default(order_spend: F.Column, prod_date: F.Column, as_of: dt.date) -> F.Column:
+    """The order's spend date, else the later of ``as_of`` and development minus three years."""
+    fallback = F.when(prod_date.isNotNull(), F.greatest(F.lit(as_of), F.date_sub(prod_date, DEFAULT_SPEND_LEAD_DAYS)))
+    return F.coalesce(order_spend, fallback)
 
 
 def default_spend_date(earliest: DataFrame, best_orders: DataFrame, staged_orders: DataFrame,
                        as_of: dt.date) -> DataFrame:
     """Per base parcel: when title money is spent, defaulting from the development date."""
-    order_dates = best_orders.select(F.col("parcel_link").alias("base_parcel"), "order_id").join(
-        staged_orders.select("order_id", F.col("spend_date").alias("_order_spend")), "order_id"
-    )
+    if "spend_date" in best_orders.columns:
+        order_dates = best_orders.select(F.col("parcel_link").alias("base_parcel"), F.col("spend_date").alias("_order_spend"))
+    else:
+        order_dates = best_orders.select(F.col("parcel_link").alias("base_parcel"), "order_id").join(
+            staged_orders.select("order_id", F.col("spend_date").alias("_order_spend")), "order_id"
+        )
     rows = earliest.select("base_parcel", "prod_date").join(
         order_dates.select("base_parcel", "_order_spend"), "base_parcel", "left"
     )
-    fallback = F.when(
-        F.col("prod_date").isNotNull(),
-        F.greatest(F.lit(as_of), F.date_sub("prod_date", DEFAULT_SPEND_LEAD_DAYS)),
-    )
-    spend = F.coalesce(F.col("_order_spend"), fallback)
+    spend = spend_with_default(F.col("_order_spend"), F.col("prod_date"), as_of)
     return rows.select(
         "base_parcel",
         spend.alias("spend_date"),
@@ -184,6 +199,40 @@ def default_spend_date(earliest: DataFrame, best_orders: DataFrame, staged_order
     )
 
 
+def priced(action: F.Column, prefix: str) -> F.Column:
+    """Unit rate of an order action from rate columns named ``{prefix}{cost column}``."""
+    out = F.when(action == F.lit(NO_TITLE_NEEDED), F.lit(0).cast("decimal(18,2)"))
+    for name, column in ACTION_RATE.items():
+        out = out.when(action == F.lit(name), F.col(f"{prefix}{column}"))
+    return out
+
+
+def bucket_columns(action: F.Column, covered: F.Column, stage: F.Column, title_cost: F.Column,
+                   estimated_cost: F.Column, rate_prefix: str) -> dict[str, F.Column]:
+    """Projected, in-flight, paid and consolidated cost and the final cost type.
+
+    "Committed" means the on-hand order is In-flight or Incurred; a committed
+    order counts toward in-flight or paid cost only when it covers the need,
+    and a committed order that is too weak is reported as Projected with no
+    projected cost.  NULL amounts end as 0.
+    """
+    committed = F.coalesce(stage.isin("In-flight", "Incurred"), F.lit(False))
+    zero = F.lit(0).cast("decimal(18,2)")
+    unit_rate = priced(action, rate_prefix)
+    money = "decimal(18,2)"
+    return {
+        "unit_rate": unit_rate.cast(money),
+        "projected_cost": F.when(~committed, F.coalesce(unit_rate, zero)).otherwise(zero).cast(money),
+        "in_flight_cost": F.when(covered & (stage == F.lit("In-flight")), F.coalesce(estimated_cost, zero))
+        .otherwise(zero).cast(money),
+        "paid_cost": F.when(covered & (stage == F.lit("Incurred")), F.coalesce(title_cost, zero))
+        .otherwise(zero).cast(money),
+        "consolidated_cost": F.when(committed, F.coalesce(title_cost, estimated_cost, unit_rate, zero))
+        .otherwise(F.coalesce(unit_rate, zero)).cast(money),
+        "final_cost_type": F.when(committed & covered, stage).otherwise(F.lit("Projected")),
+    }
+
+
 def cost_buckets(actions: DataFrame, rates: DataFrame, best_orders: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """Per base parcel and scenario: projected, in-flight, paid and consolidated cost.
 
@@ -198,33 +247,24 @@ def cost_buckets(actions: DataFrame, rates: DataFrame, best_orders: DataFrame, s
     draft_rates = rates.where(F.col("schedule") == F.lit("draft")).select(
         "base_parcel", *[F.col(c).alias(f"_d_{c}") for c in RATE_COLUMNS]
     )
-    orders = best_orders.select(F.col("parcel_link").alias("base_parcel"), "order_id").join(
-        staged_orders.select("order_id", "cost_stage", "title_cost", "estimated_cost"), "order_id"
-    )
+    carried = {"cost_stage", "title_cost", "estimated_cost"} <= set(best_orders.columns)
+    if carried:
+        orders = best_orders.select(
+            F.col("parcel_link").alias("base_parcel"), "order_id", "cost_stage", "title_cost", "estimated_cost"
+        )
+    else:
+        orders = best_orders.select(F.col("parcel_link").alias("base_parcel"), "order_id").join(
+            staged_orders.select("order_id", "cost_stage", "title_cost", "estimated_cost"), "order_id"
+        )
     rows = (
         actions.join(prod_rates, "base_parcel", "left")
         .join(draft_rates, "base_parcel", "left")
         .join(orders, "base_parcel", "left")
     )
 
-    def rate(prefix: str) -> F.Column:
-        out = F.when(F.col("action") == F.lit(NO_TITLE_NEEDED), F.lit(0).cast("decimal(18,2)"))
-        for action, column in ACTION_RATE.items():
-            out = out.when(F.col("action") == F.lit(action), F.col(f"{prefix}{column}"))
-        return out
-
-    stage = F.col("cost_stage")
-    committed = F.coalesce(stage.isin("In-flight", "Incurred"), F.lit(False))
-    covered = F.col("covered")
-    zero = F.lit(0).cast("decimal(18,2)")
-    unit_rate = rate("_")
-    projected = F.when(~committed, F.coalesce(unit_rate, zero)).otherwise(zero)
-    in_flight = F.when(covered & (stage == F.lit("In-flight")), F.coalesce(F.col("estimated_cost"), zero)).otherwise(zero)
-    paid = F.when(covered & (stage == F.lit("Incurred")), F.coalesce(F.col("title_cost"), zero)).otherwise(zero)
-    consolidated = F.when(
-        committed, F.coalesce(F.col("title_cost"), F.col("estimated_cost"), unit_rate, zero)
-    ).otherwise(F.coalesce(unit_rate, zero))
-    final_type = F.when(committed & covered, stage).otherwise(F.lit("Projected"))
+    b = bucket_columns(F.col("action"), F.col("covered"), F.col("cost_stage"), F.col("title_cost"),
+                       F.col("estimated_cost"), "_")
+    draft_rate = priced(F.col("action"), "_d_")
     return rows.select(
         "base_parcel",
         "scenario",
@@ -232,14 +272,14 @@ def cost_buckets(actions: DataFrame, rates: DataFrame, best_orders: DataFrame, s
         "action_class",
         "covered",
         F.col("order_id").alias("order_id"),
-        stage.alias("cost_stage"),
-        unit_rate.cast("decimal(18,2)").alias("unit_rate"),
-        rate("_d_").cast("decimal(18,2)").alias("draft_unit_rate"),
-        projected.cast("decimal(18,2)").alias("projected_cost"),
-        in_flight.cast("decimal(18,2)").alias("in_flight_cost"),
-        paid.cast("decimal(18,2)").alias("paid_cost"),
-        consolidated.cast("decimal(18,2)").alias("consolidated_cost"),
-        final_type.alias("final_cost_type"),
+        "cost_stage",
+        b["unit_rate"].alias("unit_rate"),
+        draft_rate.cast("decimal(18,2)").alias("draft_unit_rate"),
+        b["projected_cost"].alias("projected_cost"),
+        b["in_flight_cost"].alias("in_flight_cost"),
+        b["paid_cost"].alias("paid_cost"),
+        b["consolidated_cost"].alias("consolidated_cost"),
+        b["final_cost_type"].alias("final_cost_type"),
     )
 
 

@@ -31,13 +31,14 @@ def title_orders_on_links(title_orders: DataFrame) -> DataFrame:
     return with_order_links(title_orders).where(F.col("parcel_link").isNotNull())
 
 
-def best_title_order(title_orders: DataFrame) -> DataFrame:
+def best_title_order(title_orders: DataFrame, extra: dict[str, F.Column] | None = None) -> DataFrame:
     """Per link: the order that counts as on hand, and the title rank it provides.
 
     Coal, surface and untyped orders never count.  Orders rank by the first
     letter of their quality grade (NULL first, case ignored), then newest
     ordered, then order id.  A link whose first order is cancelled or has no
-    status has nothing on hand, even if a later order is valid.
+    status has nothing on hand, even if a later order is valid.  ``extra``
+    columns (by name, computed over the orders) ride along with the chosen order.
     """
     rows = title_orders_on_links(title_orders).where(
         F.col("order_type").isNotNull() & ~text_in("order_type", NON_TITLE_ORDER_TYPES)
@@ -51,6 +52,7 @@ def best_title_order(title_orders: DataFrame) -> DataFrame:
             F.col("order_type").alias("order_type"),
             F.col("order_status").alias("order_status"),
             F.col("quality").alias("quality"),
+            *[c.alias(name) for name, c in (extra or {}).items()],
         )
     )
     best = rows.groupBy("parcel_link").agg(first.alias("_b")).select("parcel_link", "_b.*")
@@ -61,6 +63,7 @@ def best_title_order(title_orders: DataFrame) -> DataFrame:
         "order_status",
         "quality",
         available_rank("order_type").alias("available_rank"),
+        *(extra or {}).keys(),
     )
 
 

@@ -203,6 +203,52 @@ def earliest_development(exposure: DataFrame, milestones: DataFrame, wells: Data
     )
 
 
+def base_development(exposure: DataFrame, milestones: DataFrame, wells: DataFrame) -> DataFrame:
+    """Per budget base near scheduled wells, in one grouping: exposure tier, well count,
+    first production and draft drilling dates with their wells, and the bore-tier dates.
+
+    The rows are the exposure pairs of wells with a dated horizontal-drilling
+    milestone, so this is both the exposure tier and the earliest development.
+    """
+    dates = well_schedule_dates(milestones)
+    rows = exposure.join(dates, "well_uid").select(
+        budget_base("parcel_link").alias("base_parcel"),
+        "well_uid",
+        "prod_date",
+        "draft_date",
+        exposure_tier().alias("_tier"),
+        (F.col("exposure_rank") <= 2).alias("_bore"),
+    )
+
+    def first(date_col: str) -> F.Column:
+        return F.min(F.when(F.col(date_col).isNotNull(), F.struct(F.col(date_col).alias("d"), F.col("well_uid").alias("w"))))
+
+    agg = rows.groupBy("base_parcel").agg(
+        F.min("_tier").alias("tier"),
+        F.countDistinct("well_uid").alias("wells"),
+        first("prod_date").alias("_p"),
+        first("draft_date").alias("_d"),
+        F.min(F.when(F.col("_bore"), F.col("prod_date"))).alias("wb_prod_date"),
+        F.min(F.when(F.col("_bore"), F.col("draft_date"))).alias("wb_draft_date"),
+    )
+    runs = wells.select(F.col("well_uid").alias("_pw"), F.col("dev_run_name").alias("prod_dev_run"))
+    return (
+        agg.join(runs, F.col("_p.w") == F.col("_pw"), "left")
+        .select(
+            "base_parcel", "tier", "wells",
+            F.col("_p.d").alias("prod_date"), F.col("_p.w").alias("prod_well_uid"), "prod_dev_run",
+            F.col("_d.d").alias("draft_date"), F.col("_d.w").alias("draft_well_uid"),
+            "wb_prod_date", "wb_draft_date",
+        )
+    )
+
+
+EARLIEST_COLUMNS = (
+    "base_parcel", "prod_date", "prod_well_uid", "prod_dev_run", "draft_date",
+    "draft_well_uid", "wb_prod_date", "wb_draft_date",
+)
+
+
 def open_clearance_wells(wells: DataFrame) -> DataFrame:
     """Wells whose clearance status exists and starts with neither 3 nor 4."""
     lead = F.substring(F.ltrim(F.col("clearance_status")), 1, 1)

@@ -1,21 +1,33 @@
 """The title budget: per base parcel and scenario, what to order and what it costs.
 
-Plan shape: exposure and schedule are rolled up once per base parcel (one
-shuffle on the base), title on hand once per link, and the scenario rows come
-from expanding each parcel row in place; rates and lookups are small tables
-joined last.
+Plan shape.  Every fact is computed once per ``BudgetPlan`` and keyed by the
+base parcel:
+
+* development - exposure pairs rolled up once (tier, wells, first dates);
+* pieces      - acreage of the split pieces, from the parcel records;
+* workflow    - the most advanced workflow status, from the parcel records;
+* leases      - healthy agreements per base;
+* on hand     - the best title order per link, carrying its cost stage and costs;
+* rates       - the small rate card, joined on (plan year, state, county).
+
+These are joined on ``base_parcel`` and each parcel row is then expanded into
+one row per scenario in place (``inline``), so the scenarios add no join or
+shuffle; the order action, cost buckets, spend date and heirship cost are
+column expressions over that row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terratitle.functions.geography import link_county, link_state
+from terratitle.functions.lookups import NO_TITLE_RANK
 from terratitle.operators import budget as bd
 from terratitle.operators import parcels as pc
 from terratitle.operators import titles as tt
@@ -27,43 +39,131 @@ SENTINEL_TEXT = "BLANK"
 SENTINEL_DATE = dt.date(1900, 1, 1)
 
 
-def exposure(t: LandTables) -> DataFrame:
-    eligible = wl.eligible_well_units(t.wells, t.well_units, BUDGET_UNITS)
-    return wl.well_parcel_exposure(t.crossings, eligible, t.unit_parcels)
-
-
-def tiers(t: LandTables) -> DataFrame:
-    return wl.parcel_exposure_tier(exposure(t), t.milestones)
-
-
-def earliest(t: LandTables) -> DataFrame:
-    return wl.earliest_development(exposure(t), t.milestones, t.wells)
-
-
-def needed(t: LandTables, scenarios: Sequence[NeedPolicy]) -> DataFrame:
-    return bd.title_needed_by_scenario(
-        tiers(t), pc.split_parcel_rollup(t.parcels), pc.leased_parcels(t.agreements), scenarios
-    )
-
-
-def actions(t: LandTables, scenarios: Sequence[NeedPolicy]) -> DataFrame:
-    return bd.order_action(needed(t, scenarios), tt.best_title_order(t.title_orders))
-
-
-def rates(t: LandTables) -> DataFrame:
-    return bd.parcel_rates(earliest(t), bd.rate_card(t.forecasts))
-
-
-def buckets(t: LandTables, as_of: dt.date, scenarios: Sequence[NeedPolicy]) -> DataFrame:
-    return bd.cost_buckets(
-        actions(t, scenarios), rates(t), tt.best_title_order(t.title_orders), tt.order_cost_stage(t.title_orders, as_of)
-    )
-
-
-def spend(t: LandTables, as_of: dt.date) -> DataFrame:
-    return bd.default_spend_date(
-        earliest(t), tt.best_title_order(t.title_orders), tt.order_cost_stage(t.title_orders, as_of), as_of
-    )
+class BudgetPlan:
+    """The budget's intermediate results over one table set, each planned once."""
+
+    def __init__(self, t: LandTables, as_of: dt.date):
+        self.t = t
+        self.as_of = as_of
+
+    @cached_property
+    def exposure(self) -> DataFrame:
+        eligible = wl.eligible_well_units(self.t.wells, self.t.well_units, BUDGET_UNITS)
+        return wl.well_parcel_exposure(self.t.crossings, eligible, self.t.unit_parcels)
+
+    @cached_property
+    def development(self) -> DataFrame:
+        return wl.base_development(self.exposure, self.t.milestones, self.t.wells)
+
+    @cached_property
+    def tiers(self) -> DataFrame:
+        return self.development.select("base_parcel", "tier", "wells")
+
+    @cached_property
+    def earliest(self) -> DataFrame:
+        return self.development.select(*wl.EARLIEST_COLUMNS)
+
+    @cached_property
+    def pieces(self) -> DataFrame:
+        return pc.split_parcel_rollup(self.t.parcels)
+
+    @cached_property
+    def leased(self) -> DataFrame:
+        return pc.leased_parcels(self.t.agreements)
+
+    @cached_property
+    def workflow(self) -> DataFrame:
+        return pc.best_workflow_status(self.t.parcels)
+
+    @cached_property
+    def best_orders(self) -> DataFrame:
+        """Best order per link with its spend date, cost stage and costs (no second pass)."""
+        return tt.best_title_order(
+            self.t.title_orders,
+            {
+                "spend_date": tt.spend_date(),
+                "cost_stage": tt.cost_stage(self.as_of),
+                "title_cost": F.col("title_cost"),
+                "estimated_cost": F.col("estimated_cost"),
+            },
+        )
+
+    @cached_property
+    def staged_orders(self) -> DataFrame:
+        return tt.order_cost_stage(self.t.title_orders, self.as_of)
+
+    @cached_property
+    def card(self) -> DataFrame:
+        return bd.rate_card(self.t.forecasts)
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        return bd.parcel_rates(self.earliest, self.card)
+
+    def needed(self, scenarios: Sequence[NeedPolicy]) -> DataFrame:
+        return bd.title_needed_by_scenario(self.tiers, self.pieces, self.leased, scenarios)
+
+    def actions(self, scenarios: Sequence[NeedPolicy]) -> DataFrame:
+        return bd.order_action(self.needed(scenarios), self.best_orders)
+
+    def buckets(self, scenarios: Sequence[NeedPolicy]) -> DataFrame:
+        return bd.cost_buckets(self.actions(scenarios), self.rates, self.best_orders, self.staged_orders)
+
+    def spend(self) -> DataFrame:
+        return bd.default_spend_date(self.earliest, self.best_orders, self.staged_orders, self.as_of)
+
+    def heirship(self) -> DataFrame:
+        return bd.heirship_cost(self.tiers, self.workflow)
+
+    def parcel_rows(self) -> DataFrame:
+        """One row per base parcel near scheduled wells with every budget input attached."""
+        orders = self.best_orders.select(
+            F.col("parcel_link").alias("base_parcel"),
+            "order_id",
+            F.col("order_type").alias("title_order_type"),
+            F.col("order_status").alias("title_order_status"),
+            F.col("quality").alias("title_quality"),
+            "available_rank", "spend_date", "cost_stage", "title_cost", "estimated_cost",
+        ).withColumnRenamed("spend_date", "_order_spend")
+        rows = (
+            self.development
+            .join(self.pieces.select("base_parcel", F.col("total_acres").alias("acreage")), "base_parcel", "left")
+            .join(self.leased.select("base_parcel", F.lit(True).alias("_leased")), "base_parcel", "left")
+            .join(self.workflow, "base_parcel", "left")
+            .join(orders, "base_parcel", "left")
+        )
+        prod_year, prod_branch = bd.plan_year("prod_date")
+        draft_year, _ = bd.plan_year("draft_date")
+        keyed = rows.select(
+            "*",
+            F.coalesce("_leased", F.lit(False)).alias("leased"),
+            link_state(F.substring("base_parcel", 1, 6)).alias("state"),
+            link_county(F.substring("base_parcel", 1, 6)).alias("county"),
+            prod_year.alias("plan_year"),
+            prod_branch.alias("plan_year_branch"),
+            draft_year.alias("_draft_year"),
+        ).drop("_leased")
+        prod_card = self.card.select(
+            F.col("plan_year").alias("_py"), F.col("state").alias("_ps"), F.col("county").alias("_pc"),
+            *[F.col(c).alias(f"_{c}") for c in bd.RATE_COLUMNS],
+        )
+        draft_card = self.card.select(
+            F.col("plan_year").alias("_dy"), F.col("state").alias("_ds"), F.col("county").alias("_dc"),
+            *[F.col(c).alias(f"_d_{c}") for c in bd.RATE_COLUMNS],
+        )
+        return (
+            keyed.join(
+                prod_card,
+                (F.col("plan_year") == F.col("_py")) & (F.col("state") == F.col("_ps")) & (F.col("county") == F.col("_pc")),
+                "left",
+            )
+            .join(
+                draft_card,
+                (F.col("_draft_year") == F.col("_dy")) & (F.col("state") == F.col("_ds")) & (F.col("county") == F.col("_dc")),
+                "left",
+            )
+            .drop("_py", "_ps", "_pc", "_dy", "_ds", "_dc", "_draft_year")
+        )
 
 
 def fill_sentinels(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,54 +184,61 @@ def fill_sentinels(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*out)
 
 
+BUDGET_KEEP = ("spend_date", "spend_year", "defaulted", "leased", "covered")
+
+
 def title_budget(t: LandTables, as_of: dt.date, scenarios: Sequence[NeedPolicy] = BUDGET_SCENARIOS,
                  sentinels: bool = True) -> DataFrame:
     """Per base parcel and scenario: need, on-hand title, order action, cost buckets,
     spend date and heirship cost."""
-    suffix = F.create_map(*[x for p in scenarios for x in (F.lit(p.name), F.lit(p.key_suffix))])
-    label = F.create_map(*[x for p in scenarios for x in (F.lit(p.name), F.lit(p.label or p.name))])
-    acts = actions(t, scenarios)
-    cost = buckets(t, as_of, scenarios).drop("action", "action_class", "covered")
-    orders = tt.best_title_order(t.title_orders).select(
-        F.col("parcel_link").alias("base_parcel"),
-        F.col("order_type").alias("title_order_type"),
-        F.col("order_status").alias("title_order_status"),
-        F.col("quality").alias("title_quality"),
-    )
-    workflow = pc.best_workflow_status(t.parcels)
-    heir = bd.heirship_cost(tiers(t), workflow).drop("county")
-    dev = earliest(t)
-    prod_rate = rates(t).where(F.col("schedule") == F.lit("production")).select(
-        "base_parcel", "plan_year", F.col("branch").alias("plan_year_branch")
+    plan = BudgetPlan(t, as_of)
+    rows = plan.parcel_rows()
+    per_scenario = F.array(
+        *[
+            F.struct(
+                F.lit(p.name).alias("_scenario"),
+                F.lit(p.label or p.name).alias("_label"),
+                F.lit(p.key_suffix).alias("_suffix"),
+                bd.needed_rank(p).alias("needed_rank"),
+            )
+            for p in scenarios
+        ]
     )
-    rows = (
-        acts.join(cost, ["base_parcel", "scenario"], "left")
-        .join(orders, "base_parcel", "left")
-        .join(workflow, "base_parcel", "left")
-        .join(dev, "base_parcel", "left")
-        .join(prod_rate, "base_parcel", "left")
-        .join(spend(t, as_of), "base_parcel", "left")
-        .join(heir, "base_parcel", "left")
+    expanded = rows.select("*", F.inline(per_scenario)).withColumn(
+        "available_rank", F.coalesce("available_rank", F.lit(NO_TITLE_RANK)).cast("int")
     )
-    out = rows.select(
-        F.concat(F.col("base_parcel"), suffix[F.col("scenario")]).alias("budget_key"),
+    covered, action, action_class = bd.action_columns(F.col("needed_rank"), F.col("available_rank"))
+    with_action = expanded.select("*", covered.alias("covered"), action.alias("action"),
+                                  action_class.alias("action_class"))
+    b = bd.bucket_columns(F.col("action"), F.col("covered"), F.col("cost_stage"), F.col("title_cost"),
+                          F.col("estimated_cost"), "_")
+    spend = bd.spend_with_default(F.col("_order_spend"), F.col("prod_date"), as_of)
+    heir, heir_full = bd.heirship_columns(F.col("county"), F.col("workflow_status"))
+    out = with_action.select(
+        F.concat(F.col("base_parcel"), F.col("_suffix")).alias("budget_key"),
         "base_parcel",
-        label[F.col("scenario")].alias("scenario"),
-        link_state("base_parcel").alias("state"),
-        link_county("base_parcel").alias("county"),
-        "tier", "acreage", "leased",
+        F.col("_label").alias("scenario"),
+        "state", "county", "tier", "acreage", "leased",
         "needed_rank", "available_rank", "covered", "action", "action_class",
         "order_id", "title_order_type", "title_order_status", "title_quality", "cost_stage",
-        "unit_rate", "draft_unit_rate",
-        "projected_cost", "in_flight_cost", "paid_cost", "consolidated_cost", "final_cost_type",
+        b["unit_rate"].alias("unit_rate"),
+        bd.priced(F.col("action"), "_d_").cast("decimal(18,2)").alias("draft_unit_rate"),
+        b["projected_cost"].alias("projected_cost"),
+        b["in_flight_cost"].alias("in_flight_cost"),
+        b["paid_cost"].alias("paid_cost"),
+        b["consolidated_cost"].alias("consolidated_cost"),
+        b["final_cost_type"].alias("final_cost_type"),
         "workflow_status",
         F.coalesce(F.col("workflow_rank"), F.lit(0)).cast("int").alias("workflow_rank"),
         "prod_date", "prod_well_uid", "prod_dev_run", "draft_date", "draft_well_uid",
         "wb_prod_date", "wb_draft_date", "plan_year", "plan_year_branch",
-        "spend_date", "spend_year", "defaulted",
-        "heirship_cost", "heirship_cost_incl_complete",
+        spend.alias("spend_date"),
+        F.year(spend).alias("spend_year"),
+        F.col("_order_spend").isNull().alias("defaulted"),
+        heir.alias("heirship_cost"),
+        heir_full.alias("heirship_cost_incl_complete"),
     )
-    return fill_sentinels(out, keep=("spend_date", "spend_year", "defaulted", "leased", "covered")) if sentinels else out
+    return fill_sentinels(out, keep=BUDGET_KEEP) if sentinels else out
 
 
 def budget_by_year(budget: DataFrame) -> DataFrame:
@@ -158,11 +265,11 @@ def county_title_coverage(acts: DataFrame) -> DataFrame:
     )
 
 
-def exposed_parcels_without_orders(t: LandTables) -> DataFrame:
+def exposed_parcels_without_orders(plan: BudgetPlan) -> DataFrame:
     """Exposed base parcels that never had a title order on any piece."""
     ordered = (
-        pc.with_order_links(t.title_orders)
+        pc.with_order_links(plan.t.title_orders)
         .where(F.col("parcel_link").isNotNull())
         .select(F.substring_index("parcel_link", "_", 1).alias("base_parcel"))
     )
-    return tiers(t).join(ordered, "base_parcel", "left_anti").select("base_parcel", "tier", "wells")
+    return plan.tiers.join(ordered, "base_parcel", "left_anti").select("base_parcel", "tier", "wells")

@@ -74,6 +74,10 @@ def _tables(spark: SparkSession, tables_dir: str) -> LandTables:
     return LandTables(spark, tables_dir)
 
 
+def _plan(spark: SparkSession, tables_dir: str) -> bp.BudgetPlan:
+    return bp.BudgetPlan(_tables(spark, tables_dir), AS_OF)
+
+
 # --- parcels ---------------------------------------------------------------
 
 def base_parcel_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,20 +157,20 @@ def out_of_unit_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def well_parcel_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bp.exposure(_tables(spark, tables_dir))
+    return _plan(spark, tables_dir).exposure
 
 
 def parcel_exposure_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bp.tiers(_tables(spark, tables_dir))
+    return _plan(spark, tables_dir).tiers
 
 
 def earliest_development(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bp.earliest(_tables(spark, tables_dir))
+    return _plan(spark, tables_dir).earliest
 
 
 def parcel_well_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return sc.parcel_well_rollup(bp.exposure(t), t.milestones, t.wells)
+    plan = _plan(spark, tables_dir)
+    return sc.parcel_well_rollup(plan.exposure, plan.t.milestones, plan.t.wells)
 
 
 def open_clearance_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,13 +212,13 @@ def well_dev_run_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unscheduled_exposed_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return sc.unscheduled_exposed_wells(bp.exposure(t), t.milestones, t.wells)
+    plan = _plan(spark, tables_dir)
+    return sc.unscheduled_exposed_wells(plan.exposure, plan.t.milestones, plan.t.wells)
 
 
 def dev_run_exposure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return sc.dev_run_exposure_summary(bp.exposure(t), t.milestones, t.wells)
+    plan = _plan(spark, tables_dir)
+    return sc.dev_run_exposure_summary(plan.exposure, plan.t.milestones, plan.t.wells)
 
 
 def fee_in_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,32 +288,31 @@ def rate_card(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_needed_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(
-        bp.needed(_tables(spark, tables_dir), SCENARIOS),
+        _plan(spark, tables_dir).needed(SCENARIOS),
         "base_parcel string, scenario string, tier int, acreage decimal(24,6), leased boolean, needed_rank int",
     )
 
 
 def order_action(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bp.actions(_tables(spark, tables_dir), SCENARIOS).select(
+    return _plan(spark, tables_dir).actions(SCENARIOS).select(
         "base_parcel", "scenario", "needed_rank", "available_rank", "covered", "action", "action_class"
     )
 
 
 def parcel_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bp.rates(_tables(spark, tables_dir))
+    return _plan(spark, tables_dir).rates
 
 
 def cost_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bp.buckets(_tables(spark, tables_dir), AS_OF, SCENARIOS)
+    return _plan(spark, tables_dir).buckets(SCENARIOS)
 
 
 def heirship_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return bd.heirship_cost(bp.tiers(t), pc.best_workflow_status(t.parcels))
+    return _plan(spark, tables_dir).heirship()
 
 
 def default_spend_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bp.spend(_tables(spark, tables_dir), AS_OF)
+    return _plan(spark, tables_dir).spend()
 
 
 def title_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,11 +328,11 @@ def budget_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def county_title_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bp.county_title_coverage(bp.actions(_tables(spark, tables_dir), SCENARIOS))
+    return bp.county_title_coverage(_plan(spark, tables_dir).actions(SCENARIOS))
 
 
 def exposed_parcels_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bp.exposed_parcels_without_orders(_tables(spark, tables_dir))
+    return bp.exposed_parcels_without_orders(_plan(spark, tables_dir))
 
 
 # --- ownership and workforce -----------------------------------------------------
