@@ -178,9 +178,9 @@ def open_clearance_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    inputs = rv.ReviewInputs(_tables(spark, tables_dir))
     return _union(
-        [rv.deadlines(t, p).select(F.lit(name).alias("policy"), "*") for name, p in REVIEW_POLICIES.items()]
+        [inputs.deadlines(p).select(F.lit(name).alias("policy"), "*") for name, p in REVIEW_POLICIES.items()]
     ).select(
         "policy", "review_base", "earliest_date", "evaluation_date", "review_date", "short_term_date",
         "review_year", "short_term_year",

@@ -1,16 +1,20 @@
 """Ownership reviews ahead of first sales (TIL) and of horizontal drilling (WBCO).
 
-Both reviews are one pipeline run under a ``ReviewPolicy``:
+Both reviews are one pipeline run under a ``ReviewPolicy``; ``ReviewInputs``
+plans the parts they share (wellbore stages, attached ownership, tract
+factors, analyst rates) once, so the combined review reads each table once:
 
 1. footprint - every parcel in each eligible unit of each well (shuffle on unit, then well/parcel)
-2. schedule  - the earliest production milestone per well, joined to the pairs (pre-aggregated per well)
-3. rollup    - one row per review base with lists of pieces, wells, dates and dev runs (one shuffle)
+2. schedule  - the earliest production milestone per well (pre-aggregated per well, then joined)
+3. rollup    - one grouping per review base: lists, earliest date, first well and dev run;
+               the review dates are expressions over the earliest date
 4. workload  - county ownership density and team throughput, joined on state *and* county
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,36 +24,56 @@ from terratitle.functions.text import sorted_set
 from terratitle.operators import ownership as own
 from terratitle.operators import wells as wl
 from terratitle.operators import workforce as wf
-from terratitle.policies import ReviewPolicy, WorkdayPolicy
+from terratitle.policies import TIL, WBCO, ReviewPolicy, WorkdayPolicy
 from terratitle.sources import LandTables
 
 
-def footprint(t: LandTables, policy: ReviewPolicy) -> DataFrame:
-    eligible = wl.eligible_well_units(t.wells, t.well_units, policy.units)
-    pairs = wl.unit_parcel_footprint(eligible, t.unit_parcels, wl.wellbore_stage(t.crossings))
-    if policy.needs_open_clearance:
-        pairs = pairs.join(wl.open_clearance_wells(t.wells).select("well_uid"), "well_uid", "left_semi")
-    return pairs
+class ReviewInputs:
+    """Intermediate results shared by the reviews over one table set, each planned once."""
 
+    def __init__(self, t: LandTables, excluded_names: tuple[str, ...] = ()):
+        self.t = t
+        self.excluded_names = excluded_names
 
-def deadlines(t: LandTables, policy: ReviewPolicy) -> DataFrame:
-    return wl.review_deadlines(
-        footprint(t, policy), t.milestones, policy.milestone,
-        policy.review_offset, policy.short_term_offset, policy.evaluation_offset,
-    )
+    @cached_property
+    def stages(self) -> DataFrame:
+        return wl.wellbore_stage(self.t.crossings)
+
+    @cached_property
+    def ownership(self) -> DataFrame:
+        return own.ownership_by_parcel(self.t.rights, self.t.tract_parcels, self.t.parcels)
 
+    @cached_property
+    def factors(self) -> DataFrame:
+        return own.tract_factor(self.t.tract_parcels)
 
-def density(t: LandTables, policy: ReviewPolicy) -> DataFrame:
-    ownership = own.ownership_by_parcel(t.rights, t.tract_parcels, t.parcels)
-    return own.ownership_density(ownership, own.tract_factor(t.tract_parcels), policy.density_types)
+    @cached_property
+    def open_wells(self) -> DataFrame:
+        return wl.open_clearance_wells(self.t.wells).select("well_uid")
 
+    @cached_property
+    def incomplete(self) -> DataFrame:
+        return own.first_incomplete_tract(self.t.tract_parcels)
 
-def daily_rate(t: LandTables, policy: ReviewPolicy, excluded_names=()) -> DataFrame:
-    return wf.analyst_daily_rate(t.rights, t.staff, policy.throughput_types, excluded_names)
+    def footprint(self, policy: ReviewPolicy) -> DataFrame:
+        eligible = wl.eligible_well_units(self.t.wells, self.t.well_units, policy.units)
+        pairs = wl.unit_parcel_footprint(eligible, self.t.unit_parcels, self.stages)
+        if policy.needs_open_clearance:
+            pairs = pairs.join(self.open_wells, "well_uid", "left_semi")
+        return pairs
+
+    def deadlines(self, policy: ReviewPolicy) -> DataFrame:
+        return wl.review_deadlines(
+            self.footprint(policy), self.t.milestones, policy.milestone,
+            policy.review_offset, policy.short_term_offset, policy.evaluation_offset,
+        )
 
+    def density(self, policy: ReviewPolicy) -> DataFrame:
+        return own.ownership_density(self.ownership, self.factors, policy.density_types)
 
-def throughput(t: LandTables, policy: ReviewPolicy, excluded_names=()) -> DataFrame:
-    return wf.team_throughput(daily_rate(t, policy, excluded_names).withColumn("policy", F.lit(policy.name)))
+    def throughput(self, policy: ReviewPolicy) -> DataFrame:
+        daily = wf.analyst_daily_rate(self.t.rights, self.t.staff, policy.throughput_types, self.excluded_names)
+        return wf.team_throughput(daily.withColumn("policy", F.lit(policy.name)))
 
 
 def dev_run_starts(milestones: DataFrame, wells: DataFrame, milestone: str) -> DataFrame:
@@ -70,12 +94,22 @@ def dev_run_starts(milestones: DataFrame, wells: DataFrame, milestone: str) -> D
     return starts.join(names, "dev_run_id", "left")
 
 
-def review_report(t: LandTables, policy: ReviewPolicy, as_of: dt.date,
-                  workdays: WorkdayPolicy = WorkdayPolicy(), excluded_names=()) -> DataFrame:
+REVIEW_COLUMNS = (
+    "state", "county", "parcel_number", "pieces", "wells", "dates", "earliest_date",
+    "earliest_dev_run_date", "earliest_dev_run", "earliest_well", "dev_runs",
+    "evaluation_date", "review_year", "review_date", "short_term_year", "short_term_date",
+    "rights_count", "avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel",
+    "rights_per_analyst_day", "analyst_workdays_per_parcel", "workdays_in_year", "first_incomplete_tract",
+)
+
+
+def review_report(t: LandTables | ReviewInputs, policy: ReviewPolicy, as_of: dt.date,
+                  workdays: WorkdayPolicy = WorkdayPolicy()) -> DataFrame:
     """One row per review parcel: deadlines, wells and dev runs, and the analyst workload."""
-    pairs = footprint(t, policy)
+    inputs = t if isinstance(t, ReviewInputs) else ReviewInputs(t)
+    tables = inputs.t
     per_well = (
-        t.milestones.where(
+        tables.milestones.where(
             (F.col("schedule") == F.lit(wl.PRODUCTION))
             & (F.col("milestone") == F.lit(policy.milestone))
             & F.col("start_date").isNotNull()
@@ -83,13 +117,13 @@ def review_report(t: LandTables, policy: ReviewPolicy, as_of: dt.date,
         .groupBy("well_uid")
         .agg(F.min("start_date").alias("well_date"))
     )
-    wells = t.wells.select("well_uid", "well_name", "dev_run_id", "dev_run_name")
+    wells = tables.wells.select("well_uid", "well_name", "dev_run_id", "dev_run_name")
     if policy.name == "til":
-        runs = dev_run_starts(t.milestones, t.wells, policy.milestone).select(
+        runs = dev_run_starts(tables.milestones, tables.wells, policy.milestone).select(
             "dev_run_id", F.col("run_start").alias("run_date")
         )
         wells = wells.join(runs, "dev_run_id", "left")
-    rows = pairs.join(per_well, "well_uid").join(wells, "well_uid", "left")
+    rows = inputs.footprint(policy).join(per_well, "well_uid").join(wells, "well_uid", "left")
     if policy.name != "til":
         rows = rows.withColumn("run_date", F.col("well_date"))
 
@@ -102,50 +136,47 @@ def review_report(t: LandTables, policy: ReviewPolicy, as_of: dt.date,
         sorted_set("well_name").alias("wells"),
         sorted_set(F.date_format("well_date", "yyyy-MM-dd")).alias("dates"),
         sorted_set("dev_run_name").alias("dev_runs"),
+        F.min("well_date").alias("earliest_date"),
         first.alias("_first"),
         first_run.alias("_run"),
     )
-    dated = deadlines(t, policy)
-    report = rolled.join(dated, "review_base").select(
+    review_date = wl.shift_date("earliest_date", policy.review_offset)
+    short_term = wl.shift_date("earliest_date", policy.short_term_offset)
+    report = rolled.select(
         link_state("review_base").alias("state"),
         link_county("review_base").alias("county"),
         F.col("review_base").alias("parcel_number"),
-        "pieces",
-        "wells",
-        "dates",
-        "earliest_date",
+        "pieces", "wells", "dates", "earliest_date",
         F.col("_run.d").alias("earliest_dev_run_date"),
         F.col("_run.r").alias("earliest_dev_run"),
         F.col("_first.n").alias("earliest_well"),
         "dev_runs",
-        "evaluation_date",
-        "review_year",
-        "review_date",
-        "short_term_year",
-        "short_term_date",
+        wl.shift_date("earliest_date", policy.evaluation_offset).alias("evaluation_date"),
+        F.year(review_date).alias("review_year"),
+        review_date.alias("review_date"),
+        F.year(short_term).alias("short_term_year"),
+        short_term.alias("short_term_date"),
     )
-    dens = density(t, policy).select(
+    dens = inputs.density(policy).select(
         "state", "county", "rights_count", "avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel"
     )
-    rate = throughput(t, policy, excluded_names).select("policy", "throughput")
-    incomplete = own.first_incomplete_tract(t.tract_parcels).select(
+    # The team throughput is one value per policy: attach it as a scalar subquery, not a join.
+    rate = inputs.throughput(policy).select("throughput").scalar()
+    incomplete = inputs.incomplete.select(
         F.col("parcel_link").alias("parcel_number"), F.col("tract_name").alias("first_incomplete_tract")
     )
     out = (
-        report.withColumn("policy", F.lit(policy.name))
-        .join(dens, ["state", "county"], "left")
-        .join(rate, "policy", "left")
+        report.join(dens, ["state", "county"], "left")
         .join(incomplete, "parcel_number", "left")
+        .withColumn("rights_per_analyst_day", rate)
     )
-    ok = F.col("throughput").isNotNull() & (F.col("throughput") != 0)
+    r = F.col("rights_per_analyst_day")
+    ok = r.isNotNull() & (r != 0)
     return out.select(
-        "state", "county", "parcel_number", "pieces", "wells", "dates", "earliest_date",
-        "earliest_dev_run_date", "earliest_dev_run", "earliest_well", "dev_runs",
-        "evaluation_date", "review_year", "review_date", "short_term_year", "short_term_date",
-        "rights_count", "avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel",
-        F.col("throughput").alias("rights_per_analyst_day"),
-        F.when(ok, F.round(F.col("adjusted_rights_per_parcel") / F.col("throughput"), 2))
-        .cast("double").alias("analyst_workdays_per_parcel"),
+        *REVIEW_COLUMNS[:21],
+        F.when(ok, F.round(F.col("adjusted_rights_per_parcel") / r, 2)).cast("double").alias(
+            "analyst_workdays_per_parcel"
+        ),
         wf.workdays_in_year("review_date", as_of, workdays).alias("workdays_in_year"),
         "first_incomplete_tract",
     )
@@ -158,14 +189,12 @@ def combined_review(t: LandTables, as_of: dt.date, donor: own.DonorRule = own.Do
                     workdays: WorkdayPolicy = WorkdayPolicy()) -> DataFrame:
     """Both reviews tagged by category, the donor county's figures borrowed, analyst need computed.
 
-    Review rows never overlap between categories, so the tagged union needs
-    no de-duplication.  The donor side is one row per state and category.
+    Rows of the two categories never coincide (the tag differs), so the tagged
+    union needs no de-duplication.  The donor side is one row per state and
+    category, so imputation never adds or multiplies rows.
     """
-    from terratitle.policies import TIL, WBCO
-
-    parts = []
-    for policy in (TIL, WBCO):
-        parts.append(review_report(t, policy, as_of, workdays).withColumn("category", F.lit(policy.category)))
+    inputs = ReviewInputs(t)
+    parts = [review_report(inputs, p, as_of, workdays).withColumn("category", F.lit(p.category)) for p in (TIL, WBCO)]
     rows = parts[0].unionByName(parts[1])
     prefix = F.substring("parcel_number", 1, 2)
     rows = rows.withColumn(
@@ -175,8 +204,9 @@ def combined_review(t: LandTables, as_of: dt.date, donor: own.DonorRule = own.Do
         .otherwise(F.col("state")),
     )
     filled = own.impute_from_donor(rows, ["state", "category"], donor, COMBINED_FIGURES)
-    ok = F.col("rights_per_analyst_day").isNotNull() & (F.col("rights_per_analyst_day") != 0)
-    recomputed = F.when(ok, F.round(F.col("adjusted_rights_per_parcel") / F.col("rights_per_analyst_day"), 4))
+    r = F.col("rights_per_analyst_day")
+    ok = r.isNotNull() & (r != 0)
+    recomputed = F.when(ok, F.round(F.col("adjusted_rights_per_parcel") / r, 4))
     workdays_per_parcel = F.coalesce(F.col("analyst_workdays_per_parcel"), recomputed.cast("double"))
     return filled.withColumn("analyst_workdays_per_parcel", workdays_per_parcel).withColumn(
         "analyst_need",
