@@ -91,3 +91,21 @@ def assert_same_rows(spark_df, con, sql: str) -> None:
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}"
     )
+
+
+def frame(spark: SparkSession, name: str, rows: list[dict]):
+    """A DataFrame of table ``name`` from partial rows; missing columns are NULL."""
+    from terratitle.sources.schemas import SCHEMAS
+
+    schema = SCHEMAS[name]
+    data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+    return spark.createDataFrame(data, schema)
+
+
+def tables(spark: SparkSession, **frames):
+    """A LandTables of the given partial-row lists; every other table is empty."""
+    from terratitle.sources import LandTables
+
+    return LandTables.from_frames(
+        spark, {name: frame(spark, name, frames.get(name, [])) for name in TABLE_NAMES}
+    )
