@@ -39,12 +39,16 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType | None =
 
 
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
-    """Read one raw table; ``strict`` fails on any difference from the declared schema."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read one raw table with its declared schema (no footer inference over the files).
+
+    ``strict`` first compares the files' own schema with the declaration and
+    fails on any difference instead of coercing.
+    """
     declared = SCHEMAS[name]
+    path = table_path(root, name)
     if strict:
-        check_schema(name, df.schema, declared)
-    return df.select(*[f.name for f in declared.fields])
+        check_schema(name, spark.read.parquet(path).schema, declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 class LandTables:
@@ -67,6 +71,11 @@ class LandTables:
             raise AttributeError(name)
         return self.table(name)
 
+    def register_views(self, prefix: str = "") -> None:
+        """Publish every table as a temporary view ``{prefix}{name}`` for SQL users."""
+        for name in SCHEMAS:
+            self.table(name).createOrReplaceTempView(f"{prefix}{name}")
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "LandTables":
         """Wrap DataFrames built elsewhere (tests, upstream jobs) as a table set."""

@@ -146,3 +146,26 @@ def test_ideal_never_needs_less_than_medium_or_current(spark):
 def test_committed_but_too_weak_is_projected_with_zero(spark, budget):
     rows = budget.where(F.col("cost_stage").isin("In-flight", "Incurred") & ~F.col("covered"))
     assert rows.where((F.col("final_cost_type") != "Projected") | (F.col("projected_cost") != 0)).count() == 0
+
+
+def test_committed_upgrade_case_buckets(spark):
+    row = spark.createDataFrame(
+        [("Upgrade Abstract to Opinion", False, "Incurred", Decimal("900.00"), None, Decimal("1500.00"))],
+        "action string, covered boolean, cost_stage string, title_cost decimal(18,2), "
+        "estimated_cost decimal(18,2), _upgrade_cost decimal(18,2)",
+    ).withColumn("_opinion_cost", F.lit(None).cast("decimal(18,2)")).withColumn(
+        "_abstract_cost", F.lit(None).cast("decimal(18,2)")).withColumn(
+        "_targeted_cost", F.lit(None).cast("decimal(18,2)"))
+    b = bd.bucket_columns(F.col("action"), F.col("covered"), F.col("cost_stage"), F.col("title_cost"),
+                          F.col("estimated_cost"), "_")
+    got = row.select(*[c.alias(k) for k, c in b.items()]).first()
+    assert got.final_cost_type == "Projected"
+    assert (got.projected_cost, got.in_flight_cost, got.paid_cost) == (0, 0, 0)
+    assert got.consolidated_cost == Decimal("900.00")
+
+
+def test_spend_date_without_order_or_development_is_null(spark):
+    row = spark.createDataFrame([(None, None), (None, dt.date(2030, 1, 1)), (None, dt.date(2024, 1, 1))],
+                                "o date, p date")
+    got = [r[0] for r in row.select(bd.spend_with_default(F.col("o"), F.col("p"), AS_OF)).collect()]
+    assert got == [None, dt.date(2027, 1, 2), AS_OF]

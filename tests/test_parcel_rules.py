@@ -84,3 +84,11 @@ def test_workflow_rank_takes_published_order(spark):
     ])
     got = {r.base_parcel: (r.workflow_status, r.workflow_rank) for r in pc.best_workflow_status(parcels).collect()}
     assert got == {"42-059-1": ("title complete ", 11), "42-059-2": (None, 1), "42-059-3": ("On Hold - Legal", 12)}
+
+
+def test_empty_lists_are_null(spark):
+    from terratitle.functions import sorted_set
+
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", "y"), ("b", "x"), ("b", "x")], "k string, v string")
+    got = {r.k: r.vs for r in df.groupBy("k").agg(sorted_set("v").alias("vs")).collect()}
+    assert got == {"a": None, "b": ["x", "y"]}

@@ -9,10 +9,17 @@ from terratitle.plans import jobs
 
 from conftest import tables_dir
 
-REPORTS = [
-    "title_budget", "til_review", "wbco_review", "fee_in_unit", "analyst_productivity",
-    "ownership_density", "parcel_rates", "county_review_workdays", "best_title_order",
-]
+# Jobs that run eagerly (streams, writes, iterations) are checked by their own tests.
+EAGER = {
+    "ingest_land_tables", "quarantine_bad_parcel_links", "milestone_upsert", "rights_daily_stream",
+    "title_orders_weekly_stream", "schedule_change_stream", "unit_clusters", "reporting_chain",
+    "title_turnaround_model", "title_cost_model", "combined_review_rebuild",
+}
+REPORTS = sorted(
+    n for n in dir(jobs)
+    if not n.startswith("_") and callable(getattr(jobs, n)) and getattr(jobs, n).__module__ == jobs.__name__
+    and n not in EAGER
+)
 
 
 def _plan(df) -> str:
