@@ -76,6 +76,14 @@ class LandTables:
         for name in SCHEMAS:
             self.table(name).createOrReplaceTempView(f"{prefix}{name}")
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "LandTables":
+        """The managed tables of ``database`` (as written by ingest), keeping their bucketing."""
+        out = cls(spark, f"<catalog {database}>")
+        for name, schema in SCHEMAS.items():
+            out._frames[name] = spark.table(f"`{database}`.`{name}`").select(*[f.name for f in schema.fields])
+        return out
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "LandTables":
         """Wrap DataFrames built elsewhere (tests, upstream jobs) as a table set."""

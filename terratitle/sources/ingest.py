@@ -30,15 +30,36 @@ def _ensure_database(spark: SparkSession, database: str, location: str | None) -
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
 
 
+# Join keys the large tables are bucketed on, so repeated jobs join them without a shuffle:
+# overlays and schedule by well or unit, ownership rights and tract links by tract.
+BUCKET_KEYS: dict[str, str] = {
+    "wells": "well_uid",
+    "crossings": "well_uid",
+    "milestones": "well_uid",
+    "well_units": "unit_uid",
+    "unit_parcels": "unit_uid",
+    "rights": "tract_id",
+    "tract_parcels": "tract_id",
+}
+
+
 def ingest_land_tables(spark: SparkSession, tables_dir: str, database: str = "land_raw",
-                       location: str | None = None, names: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
-    """Load each raw file into ``database.<name>``; return rows and distinct rows per table."""
+                       location: str | None = None, names: tuple[str, ...] = TABLE_NAMES,
+                       buckets: int | None = None) -> DataFrame:
+    """Load each raw file into ``database.<name>``; return rows and distinct rows per table.
+
+    With ``buckets``, the large tables are bucketed (and sorted) on their main
+    join key, so later joins between co-bucketed tables skip the shuffle.
+    """
     frames = {name: read_table(spark, tables_dir, name, strict=True) for name in names}
     _ensure_database(spark, database, location)
     counts = []
     for name, df in frames.items():
         target = f"`{database}`.`{name}`"
-        df.write.mode("overwrite").format("parquet").saveAsTable(target)
+        writer = df.write.mode("overwrite").format("parquet")
+        if buckets and name in BUCKET_KEYS:
+            writer = writer.bucketBy(buckets, BUCKET_KEYS[name]).sortBy(BUCKET_KEYS[name])
+        writer.saveAsTable(target)
         stored = spark.table(target)
         # One pass: group identical rows (NULLs compare equal), then count groups and members.
         counts.append(

@@ -127,3 +127,37 @@ def test_unit_clusters_follow_chains_of_shared_parcels(spark):
     got = {r.unit_uid: (r.cluster_id, r.cluster_size, r.shared_parcels) for r in graph.unit_clusters(up).collect()}
     assert got[10] == (10, 5, 4) and got[14] == (10, 5, 4)
     assert got[20] == (20, 1, 0) and got[30] == (30, 1, 0)
+
+
+def test_bucketed_ingest_round_trips(spark):
+    from conftest import tables_dir
+    from terratitle.sources import LandTables, ingest
+
+    counts = {r.table_name: (r.rows, r.distinct_rows)
+              for r in ingest.ingest_land_tables(spark, tables_dir("sf0.001"), database="land_bucketed",
+                                                 buckets=4).collect()}
+    stored = LandTables.from_catalog(spark, "land_bucketed")
+    raw = LandTables(spark, tables_dir("sf0.001"))
+    for name in ("rights", "crossings", "staff"):
+        assert stored.table(name).count() == raw.table(name).count() == counts[name][0]
+        assert stored.table(name).exceptAll(raw.table(name)).count() == 0
+    assert counts["rights"][1] <= counts["rights"][0]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = stored.rights.join(stored.tract_parcels, "tract_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_ingest_rejects_a_mismatched_schema(spark):
+    import pytest
+    from terratitle.sources import SchemaMismatch, ingest
+
+    folder = tempfile.mkdtemp(prefix="bad-schema-")
+    spark.createDataFrame([(1, "x")], "well_uid string, well_name string").write.parquet(
+        os.path.join(folder, "wells.parquet"))
+    with pytest.raises(SchemaMismatch):
+        ingest.ingest_land_tables(spark, folder, database="land_bad", names=("wells",))
