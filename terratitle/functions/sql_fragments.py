@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the queries.
+"""DuckDB SQL fragments shared by the plain-SQL statements of the queries.
 
-The reference SQL states independently, in plain SQL over the raw tables,
+Each statement says independently, in plain SQL over the raw tables,
 what a query returns; tests run it in DuckDB and compare with the Spark job.
 """
 

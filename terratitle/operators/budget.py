@@ -283,7 +283,7 @@ def cost_buckets(actions: DataFrame, rates: DataFrame, best_orders: DataFrame, s
     )
 
 
-# Reference SQL (DuckDB, over the raw tables) of the budget queries.
+# The same results in plain SQL (DuckDB, over the raw tables) of the budget queries.
 
 RATE_CARD_SQL = "SELECT plan_year, state, county, " + ", ".join(
     f"min(unit_cost) FILTER (WHERE trim(action) = '{a}') AS {c}" for a, c in RATE_ACTIONS.items()

@@ -114,7 +114,7 @@ def unit_clusters(unit_parcels: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw tables): the same answers by recursive search.
+# The same results in plain SQL (DuckDB, over the raw tables): the same answers by recursive search.
 
 REPORTING_CHAIN_SQL = """
 WITH RECURSIVE known AS (SELECT contact_id, manager_contact_id, full_name FROM staff WHERE contact_id IS NOT NULL),

@@ -246,7 +246,7 @@ def first_incomplete_tract(tract_parcels: DataFrame) -> DataFrame:
     ).select("parcel_link", "_t.tract_id", "_t.tract_name", "_t.tract_status", "open_tracts")
 
 
-# Reference SQL (DuckDB, over the raw tables) of the ownership queries.
+# The same results in plain SQL (DuckDB, over the raw tables) of the ownership queries.
 
 TRACT_FACTOR_SQL = f"""
 WITH g AS (

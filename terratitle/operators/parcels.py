@@ -151,7 +151,7 @@ def with_order_links(title_orders: DataFrame) -> DataFrame:
     return title_orders.withColumn("parcel_link", repaired_link())
 
 
-# Reference SQL (DuckDB, over the raw tables) of the parcel queries.
+# The same results in plain SQL (DuckDB, over the raw tables) of the parcel queries.
 
 BASE_PARCEL_ID_SQL = f"""
 WITH links AS (

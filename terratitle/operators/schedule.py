@@ -107,7 +107,7 @@ def parcel_well_rollup(exposure: DataFrame, milestones: DataFrame, wells: DataFr
     )
 
 
-# Reference SQL (DuckDB, over the raw tables) of the schedule queries.
+# The same results in plain SQL (DuckDB, over the raw tables) of the schedule queries.
 
 
 def _sorted_set_sql(x: str) -> str:

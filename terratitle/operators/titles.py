@@ -198,7 +198,7 @@ def title_spend_by_month(title_orders: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw tables) of the title order queries.
+# The same results in plain SQL (DuckDB, over the raw tables) of the title order queries.
 
 
 def _sql_names(values) -> str:

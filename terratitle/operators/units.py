@@ -92,7 +92,7 @@ def unit_acreage_share(wells: DataFrame, well_units: DataFrame, unit_parcels: Da
     )
 
 
-# Reference SQL (DuckDB, over the raw tables) of the unit queries.
+# The same results in plain SQL (DuckDB, over the raw tables) of the unit queries.
 
 FEE_IN_UNIT_SQL = """
 SELECT up.unit_uid, up.unit_name, up.parcel_link, a.agreement_number, a.agreement_type, a.agreement_name,

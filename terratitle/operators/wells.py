@@ -299,7 +299,7 @@ def shift_date(c: str, offset: tuple[str, int]) -> F.Column:
     raise ValueError(f"unknown date unit {unit!r}")
 
 
-# Reference SQL (DuckDB, over the raw tables) of the well and exposure queries.
+# The same results in plain SQL (DuckDB, over the raw tables) of the well and exposure queries.
 
 
 def _sql_list(values) -> str:

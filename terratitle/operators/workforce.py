@@ -179,7 +179,7 @@ def norm_equals(a: str, b: str) -> F.Column:
     return norm(a) == norm(b)
 
 
-# Reference SQL (DuckDB, over the raw tables) of the workforce queries.
+# The same results in plain SQL (DuckDB, over the raw tables) of the workforce queries.
 
 PRIMARY_STAFF_SQL = """
 SELECT * EXCLUDE (rn) FROM (

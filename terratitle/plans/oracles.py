@@ -1,4 +1,4 @@
-"""The reference SQL of every query that has one, by query name.
+"""The plain-SQL statement of every query that has one, by query name.
 
 Each statement lives beside its query's code; this module only collects them.
 """

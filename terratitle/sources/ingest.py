@@ -105,7 +105,7 @@ def quarantine_bad_parcel_links(spark: SparkSession, tables_dir: str, out_dir: s
     return reduce(DataFrame.unionByName, counts)
 
 
-# Reference SQL (DuckDB, over the raw tables) of the counts both jobs report.
+# The same results in plain SQL (DuckDB, over the raw tables) of the counts both jobs report.
 
 INGEST_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows, "

@@ -1,6 +1,6 @@
 """Declared schemas of the twelve raw land tables.
 
-Column names and types are the contract between the upstream extracts and
+Column names and types are the agreement between the upstream extracts and
 every job here.  All columns are nullable; which ones are always filled is a
 data promise, not a schema property.
 """

@@ -160,7 +160,7 @@ def milestone_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None
     return spark.read.parquet(f"{out}/v={newest}")
 
 
-# Reference SQL (DuckDB, over the whole tables): what each maintained result equals.
+# The same results in plain SQL (DuckDB, over the whole tables): what each maintained result equals.
 
 RIGHTS_DAILY_STREAM_SQL = """
 SELECT created_by, CAST(created_at AS DATE) AS day, count(*) AS rights,

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what its SQL returns, on the
+"""Each query with a plain-SQL statement returns exactly what that SQL returns, on the
 scale-0.01 tables and on the small table copy with NULLs and repeated rows."""
 
 from __future__ import annotations
@@ -26,6 +26,6 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, folder, con, name):
+def test_matches_its_sql(spark, folder, con, name):
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, con, ORACLE_SQL[name])
