@@ -104,21 +104,17 @@ def out_of_unit_parcels(eligible: DataFrame, unit_parcels: DataFrame, stages: Da
 
 def well_parcel_exposure(crossings: DataFrame, budget_eligible: DataFrame, unit_parcels: DataFrame) -> DataFrame:
     """Per (well_uid, parcel_link), the strongest exposure and its rank (1 strongest)."""
-    lateral = crossings.where(
-        (F.col("layer") == F.lit(LATERAL_LAYER)) & F.col("parcel_link").isNotNull()
-    )
-    bore = lateral.select(
+    lateral = F.col("layer") == F.lit(LATERAL_LAYER)
+    crossed = crossings.where(F.col("parcel_link").isNotNull()).select(
         "well_uid",
         "parcel_link",
-        F.when(text_is("well_stage", "Lateral"), F.lit(1))
-        .when(text_is("well_stage", "Swing"), F.lit(2))
+        F.when(lateral & text_is("well_stage", "Lateral"), F.lit(1))
+        .when(lateral & text_is("well_stage", "Swing"), F.lit(2))
+        .when(F.col("layer") == F.lit(BUFFER_LAYER), F.lit(3))
         .alias("rank"),
     ).where(F.col("rank").isNotNull())
-    buffer = crossings.where(
-        (F.col("layer") == F.lit(BUFFER_LAYER)) & F.col("parcel_link").isNotNull()
-    ).select("well_uid", "parcel_link", F.lit(3).alias("rank"))
     unit = _unit_pairs(budget_eligible, unit_parcels).select("well_uid", "parcel_link", F.lit(4).alias("rank"))
-    best = bore.unionByName(buffer).unionByName(unit).groupBy("well_uid", "parcel_link").agg(
+    best = crossed.unionByName(unit).groupBy("well_uid", "parcel_link").agg(
         F.min("rank").cast("int").alias("exposure_rank")
     )
     label = F.create_map(*[x for k, v in EXPOSURE_LABELS.items() for x in (F.lit(k), F.lit(v))])
