@@ -273,3 +273,20 @@ def exposed_parcels_without_orders(plan: BudgetPlan) -> DataFrame:
         .select(F.substring_index("parcel_link", "_", 1).alias("base_parcel"))
     )
     return plan.tiers.join(ordered, "base_parcel", "left_anti").select("base_parcel", "tier", "wells")
+
+
+def budget_by_dev_run(budget: DataFrame) -> DataFrame:
+    """Budget totals per scenario and development run of each parcel's first development.
+
+    Development runs are how drilling is scheduled, so this is the budget in the
+    order the title team will meet it; parcels without a run form their own row.
+    """
+    return budget.groupBy("scenario", F.col("prod_dev_run").alias("dev_run_name")).agg(
+        F.count(F.lit(1)).alias("parcels"),
+        F.min("prod_date").alias("first_development"),
+        F.count(F.when(F.col("action_class") == F.lit("New"), F.lit(1))).alias("orders_to_place"),
+        F.count(F.when(F.col("action_class") == F.lit("Upgrade"), F.lit(1))).alias("upgrades"),
+        F.sum("projected_cost").cast("decimal(28,2)").alias("projected_cost"),
+        F.sum("consolidated_cost").cast("decimal(28,2)").alias("consolidated_cost"),
+        F.sum("heirship_cost").cast("decimal(28,2)").alias("heirship_cost"),
+    )

@@ -327,6 +327,10 @@ def budget_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bp.budget_by_year(bp.title_budget(_tables(spark, tables_dir), AS_OF, BUDGET_SCENARIOS, sentinels=False))
 
 
+def budget_by_dev_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bp.budget_by_dev_run(bp.title_budget(_tables(spark, tables_dir), AS_OF, BUDGET_SCENARIOS, sentinels=False))
+
+
 def county_title_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bp.county_title_coverage(_plan(spark, tables_dir).actions(SCENARIOS))
 
@@ -455,6 +459,10 @@ def analyst_capacity_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.analyst_capacity_plan(rv.combined_review(_tables(spark, tables_dir), AS_OF))
 
 
+def review_workload_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rv.review_workload_by_month(rv.combined_review(_tables(spark, tables_dir), AS_OF))
+
+
 # --- sources, streams and iterative jobs ----------------------------------------------
 
 def ingest_land_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

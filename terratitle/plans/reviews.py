@@ -227,3 +227,17 @@ def analyst_capacity_plan(combined: DataFrame) -> DataFrame:
         F.sum("analyst_workdays_per_parcel").alias("analyst_workdays"),
         F.sum("analyst_need").alias("analysts_needed"),
     )
+
+
+def review_workload_by_month(combined: DataFrame) -> DataFrame:
+    """Analyst workdays due per review month and category, with the parcels behind them.
+
+    Reviews are due by their review date; grouping by its month shows when the
+    ownership work lands on the team.
+    """
+    return combined.groupBy("category", F.trunc("review_date", "month").alias("review_month")).agg(
+        F.count(F.lit(1)).alias("parcels"),
+        F.countDistinct("county").alias("counties"),
+        F.sum("analyst_workdays_per_parcel").alias("analyst_workdays"),
+        F.min("short_term_date").alias("first_short_term_date"),
+    )

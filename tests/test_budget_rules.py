@@ -169,3 +169,10 @@ def test_spend_date_without_order_or_development_is_null(spark):
                                 "o date, p date")
     got = [r[0] for r in row.select(bd.spend_with_default(F.col("o"), F.col("p"), AS_OF)).collect()]
     assert got == [None, dt.date(2027, 1, 2), AS_OF]
+
+
+def test_budget_by_dev_run_totals_match_the_budget(spark, budget):
+    by_run = bp.budget_by_dev_run(budget)
+    assert by_run.agg(F.sum("parcels")).first()[0] == budget.count()
+    total = budget.agg(F.sum("projected_cost")).first()[0]
+    assert by_run.agg(F.sum("projected_cost")).first()[0] == total

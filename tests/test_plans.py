@@ -39,3 +39,22 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(clearance_status)]" in plan
     plan = _plan(jobs.fee_in_unit(spark, tables_dir()))
     assert "IsNotNull(parcel_link)" in plan
+
+
+@pytest.mark.parametrize(
+    "name, partial",
+    [
+        ("owner_concentration_top10", "10, Partial"),
+        ("best_title_order", "partial_min(struct"),
+        ("vendor_turnaround", "partial_percentile"),
+        ("analyst_daily_rate", "partial_count"),
+    ],
+)
+def test_hot_keys_are_combined_before_the_shuffle(spark, name, partial):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, tables_dir()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert partial in plan
+    assert plan.index(partial) > plan.index("Exchange")

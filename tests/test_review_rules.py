@@ -115,3 +115,19 @@ def test_combined_review_keeps_one_row_per_review_row(spark):
 def test_productivity_labels_are_consecutive(spark):
     rows = jobs.analyst_productivity(spark, tables_dir()).orderBy("full_name", "created_by").collect()
     assert [r.analyst_label for r in rows] == [f"Title Analyst {i}" for i in range(1, len(rows) + 1)]
+
+
+def test_buffer_beats_unit_and_abandoned_stages_match_nothing(spark):
+    crossings = frame(spark, "crossings", [
+        {"well_uid": 1, "parcel_link": "42-059-1", "well_name": "W", "layer": "buffer_100ft"},
+        {"well_uid": 1, "parcel_link": "42-059-2", "well_name": "W", "layer": "lateral", "well_stage": "Swing - Abandoned"},
+        {"well_uid": 1, "parcel_link": "42-059-3", "well_name": "W", "layer": "lateral", "well_stage": " swing "},
+        {"well_uid": 1, "parcel_link": "42-059-3", "well_name": "W", "layer": "lateral", "well_stage": "Lateral"},
+    ])
+    eligible = spark.createDataFrame([(1, 9)], "well_uid bigint, unit_uid bigint")
+    unit_parcels = frame(spark, "unit_parcels", [
+        {"unit_uid": 9, "unit_name": "U", "parcel_link": p} for p in ("42-059-1", "42-059-2", "42-059-4")
+    ])
+    got = {r.parcel_link: r.exposure for r in wl.well_parcel_exposure(crossings, eligible, unit_parcels).collect()}
+    assert got == {"42-059-1": "Wellbore Buffer", "42-059-2": "Non_Wellbore", "42-059-3": "Wellbore",
+                   "42-059-4": "Non_Wellbore"}
