@@ -16,6 +16,11 @@ from terratitle.policies import MINERAL_AND_WI, TeamRule, WorkdayPolicy
 ANALYST_SINCE = dt.datetime(2021, 1, 1)
 
 
+def wall_clock(value: dt.datetime) -> F.Column:
+    """A timestamp_ntz literal: the same wall-clock time in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def primary_staff(staff: DataFrame) -> DataFrame:
     """One staff row per user account: the one with the lowest contact_id."""
     cols = [c for c in staff.columns if c not in ("user_id", "contact_id")]
@@ -90,7 +95,7 @@ def analyst_rights(rights: DataFrame, staff: DataFrame, since: dt.datetime, kind
         people = people.where(~F.col("full_name").isin(*excluded_names))
     if excluded_suffix:
         people = people.where(~F.col("full_name").endswith(excluded_suffix))
-    rows = rights.where((F.col("created_at") > F.lit(since)) & _counted_types(kind)).select(
+    rows = rights.where((F.col("created_at") > wall_clock(since)) & _counted_types(kind)).select(
         "created_by", "created_at"
     )
     return rows.join(people.select(F.col("user_id").alias("created_by")), "created_by", "left_semi")
@@ -128,7 +133,7 @@ def analyst_productivity(rights: DataFrame, staff: DataFrame, rules: Sequence[Te
     people = primary_staff(staff).where(
         text_contains("job_title", "title") & ~F.col("full_name").endswith(excluded_suffix)
     )
-    rows = rights.where((F.col("created_at") > F.lit(since)) & text_in("record_type", types)).select(
+    rows = rights.where((F.col("created_at") > wall_clock(since)) & text_in("record_type", types)).select(
         "created_by", "created_at"
     )
     rates = daily_rates(rows.join(people.select(F.col("user_id").alias("created_by")), "created_by", "left_semi"))

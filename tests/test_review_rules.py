@@ -131,3 +131,20 @@ def test_buffer_beats_unit_and_abandoned_stages_match_nothing(spark):
     got = {r.parcel_link: r.exposure for r in wl.well_parcel_exposure(crossings, eligible, unit_parcels).collect()}
     assert got == {"42-059-1": "Wellbore Buffer", "42-059-2": "Non_Wellbore", "42-059-3": "Wellbore",
                    "42-059-4": "Non_Wellbore"}
+
+
+def test_analyst_cutoff_ignores_the_session_time_zone(spark):
+    rights = frame(spark, "rights", [
+        {"right_id": 1, "tract_id": 1, "record_type": "WI", "owner_name_text": "x", "created_by": 7,
+         "suspense_recommended": False, "created_at": dt.datetime(2020, 12, 31, 20, 0)},
+        {"right_id": 2, "tract_id": 1, "record_type": "WI", "owner_name_text": "x", "created_by": 7,
+         "suspense_recommended": False, "created_at": dt.datetime(2021, 1, 1, 3, 0)},
+    ])
+    staff = frame(spark, "staff", [{"contact_id": 70, "user_id": 7, "full_name": "A", "job_title": "Title Analyst"}])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Chicago", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert wf.analyst_daily_rate(rights, staff, "all").first().rights_created == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
