@@ -161,3 +161,23 @@ def test_ingest_rejects_a_mismatched_schema(spark):
         os.path.join(folder, "wells.parquet"))
     with pytest.raises(SchemaMismatch):
         ingest.ingest_land_tables(spark, folder, database="land_bad", names=("wells",))
+
+
+def test_quarantine_keeps_rows_whole(spark):
+    from terratitle.sources import ingest
+
+    folder = tempfile.mkdtemp(prefix="links-in-")
+    out = tempfile.mkdtemp(prefix="links-out-")
+    # Made-up links, some deliberately malformed for the test.
+    rows = {"crossings": [{"well_uid": 1, "parcel_link": "42-059-1", "well_name": "W", "layer": "lateral"},
+                          {"well_uid": 2, "parcel_link": "42-59-1", "well_name": "W", "layer": "lateral"},
+                          {"well_uid": 3, "parcel_link": None, "well_name": "W", "layer": "buffer_100ft"},
+                          {"well_uid": 4, "parcel_link": " 54-103-0007_12 ", "well_name": "W", "layer": "lateral"}]}
+    for name in ("crossings", "unit_parcels", "parcels", "title_orders", "agreements"):
+        frame(spark, name, rows.get(name, [])).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    counts = {r.table_name: r for r in ingest.quarantine_bad_parcel_links(spark, folder, out).collect()}
+    assert (counts["crossings"].rows_total, counts["crossings"].rows_null_link, counts["crossings"].rows_malformed) == (4, 1, 1)
+    bad = spark.read.parquet(os.path.join(out, "quarantine", "crossings")).collect()
+    assert [(r.well_uid, r.parcel_link, r.source_table) for r in bad] == [(2, "42-59-1", "crossings")]
+    passed = spark.read.parquet(os.path.join(out, "passed", "crossings"))
+    assert sorted(r.well_uid for r in passed.collect()) == [1, 3, 4]
