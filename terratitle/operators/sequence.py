@@ -3,6 +3,9 @@
 Rows are range-partitioned on the order, numbered inside each partition, and
 shifted by the row counts of all earlier partitions.  Only one row per
 partition reaches the small offsets table, so no task ever holds all rows.
+The numbered partitions are checkpointed once (into the shared checkpoint
+folder), so the offsets and the local numbers always describe the same
+partitioning, whatever the shuffle order of a recomputation.
 """
 
 from __future__ import annotations
@@ -10,13 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terratitle.session import shared_dir
+
 
 def sequence_number(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, 3, ... following ``order`` (which must be a total order)."""
+    shared_dir(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    ).checkpoint(eager=True)
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
         F.coalesce(

@@ -92,3 +92,13 @@ def test_empty_lists_are_null(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("b", "y"), ("b", "x"), ("b", "x")], "k string, v string")
     got = {r.k: r.vs for r in df.groupBy("k").agg(sorted_set("v").alias("vs")).collect()}
     assert got == {"a": None, "b": ["x", "y"]}
+
+
+def test_sequence_numbers_are_consecutive_across_partitions(spark):
+    from terratitle.operators.sequence import sequence_number
+
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("k"), (F.col("id") % 3).alias("g"))
+    numbered = sequence_number(df, [F.col("g"), F.col("k")], "n", partitions=7)
+    rows = numbered.orderBy("n").collect()
+    assert [r.n for r in rows] == list(range(1, 5001))
+    assert [(r.g, r.k) for r in rows] == sorted((r.g, r.k) for r in rows)
