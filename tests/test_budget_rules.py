@@ -176,3 +176,10 @@ def test_budget_by_dev_run_totals_match_the_budget(spark, budget):
     assert by_run.agg(F.sum("parcels")).first()[0] == budget.count()
     total = budget.agg(F.sum("projected_cost")).first()[0]
     assert by_run.agg(F.sum("projected_cost")).first()[0] == total
+
+
+def test_medium_low_budget_uses_its_own_ranks(spark):
+    low = jobs.title_budget_medium_low(spark, tables_dir()).select("base_parcel", "needed_rank", "scenario")
+    want = jobs.title_needed_by_scenario(spark, tables_dir()).where(F.col("scenario") == "Medium Low").select(
+        "base_parcel", "needed_rank", "scenario")
+    assert low.exceptAll(want).count() == 0 and want.exceptAll(low).count() == 0

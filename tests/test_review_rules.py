@@ -148,3 +148,20 @@ def test_analyst_cutoff_ignores_the_session_time_zone(spark):
             assert wf.analyst_daily_rate(rights, staff, "all").first().rights_created == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_reviews_agree_with_deadlines_density_and_workdays(spark):
+    deadlines = jobs.review_deadlines(spark, tables_dir())
+    density = jobs.ownership_density(spark, tables_dir())
+    for policy, job in (("til", jobs.til_review), ("wbco", jobs.wbco_review)):
+        report = job(spark, tables_dir())
+        want = deadlines.where(F.col("policy") == policy).select(
+            F.col("review_base").alias("parcel_number"), "earliest_date", "review_date", "short_term_date")
+        got = report.select("parcel_number", "earliest_date", "review_date", "short_term_date")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        joined = report.where(F.col("rights_count").isNotNull()).join(
+            density.where(F.col("policy") == policy).select(
+                "state", "county", F.col("adjusted_rights_per_parcel").alias("_adj")),
+            ["state", "county"],
+        )
+        assert joined.where(F.col("_adj") != F.col("adjusted_rights_per_parcel")).count() == 0
