@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terratitle.functions.text import norm, text_contains, text_in
+from terratitle.functions.text import text_contains, text_in
 from terratitle.operators.sequence import sequence_number
 from terratitle.policies import MINERAL_AND_WI, TeamRule, WorkdayPolicy
 
@@ -180,10 +180,6 @@ def county_review_workdays(density: DataFrame, throughput: DataFrame) -> DataFra
     )
 
 
-def norm_equals(a: str, b: str) -> F.Column:
-    return norm(a) == norm(b)
-
-
 # The same results in plain SQL (DuckDB, over the raw tables) of the workforce queries.
 
 PRIMARY_STAFF_SQL = """

@@ -21,10 +21,6 @@ RIGHTS_LATENESS = "730 days"
 
 RIGHTS_DAILY_SCHEMA = "created_by bigint, day date, rights bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 WEEKLY_ORDERS_SCHEMA = "state string, county string, week date, orders bigint, estimated_cost decimal(28,2)"
-SCHEDULE_CHANGE_SCHEMA = (
-    "well_uid bigint, milestone string, schedule string, first_start date, latest_start date, "
-    "changes bigint, shift_days int"
-)
 
 
 def rights_per_creator_day(rights: DataFrame, lateness: str | None = RIGHTS_LATENESS) -> DataFrame:

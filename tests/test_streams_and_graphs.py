@@ -181,3 +181,36 @@ def test_quarantine_keeps_rows_whole(spark):
     assert [(r.well_uid, r.parcel_link, r.source_table) for r in bad] == [(2, "42-59-1", "crossings")]
     passed = spark.read.parquet(os.path.join(out, "passed", "crossings"))
     assert sorted(r.well_uid for r in passed.collect()) == [1, 3, 4]
+
+
+def test_schedule_change_stream_resumes_and_matches_batch(spark):
+    folder = tempfile.mkdtemp(prefix="changes-in-")
+    out = tempfile.mkdtemp(prefix="changes-out-")
+    t = [dt.datetime(2022, 1, d) for d in range(1, 6)]
+    first = [_milestone(1, dt.date(2023, 1, 1), t[0]), _milestone(1, dt.date(2023, 2, 1), t[1]),
+             _milestone(2, dt.date(2023, 5, 1), t[0]), _milestone(2, dt.date(2023, 5, 1), t[0])]
+    second = [_milestone(1, dt.date(2023, 3, 1), t[2]), _milestone(2, dt.date(2023, 4, 1), t[3]),
+              _milestone(3, None, t[4]), _milestone(1, dt.date(2022, 12, 1), t[2])]
+    path = os.path.join(folder, "milestones.parquet")
+    frame(spark, "milestones", first).coalesce(1).write.mode("append").parquet(path)
+    streams.schedule_change_stream(spark, folder, out_dir=out)
+    frame(spark, "milestones", second).coalesce(1).write.mode("append").parquet(path)
+    got = {r.well_uid: (r.first_start, r.latest_start, r.changes, r.shift_days)
+           for r in streams.schedule_change_stream(spark, folder, out_dir=out).collect()}
+    assert got == {
+        1: (dt.date(2023, 1, 1), dt.date(2023, 3, 1), 3, 59),
+        2: (dt.date(2023, 5, 1), dt.date(2023, 4, 1), 1, -30),
+    }
+
+
+def test_ingest_rerun_leaves_one_identical_copy(spark):
+    from conftest import tables_dir
+    from terratitle.sources import ingest
+
+    first = sorted(tuple(r) for r in ingest.ingest_land_tables(spark, tables_dir("sf0.001"), database="land_rerun").collect())
+    before = spark.table("land_rerun.rights")
+    snapshot = before.collect()
+    second = sorted(tuple(r) for r in ingest.ingest_land_tables(spark, tables_dir("sf0.001"), database="land_rerun").collect())
+    assert first == second
+    assert sorted(map(tuple, spark.table("land_rerun.rights").collect())) == sorted(map(tuple, snapshot))
+    assert [t.name for t in spark.catalog.listTables("land_rerun")].count("rights") == 1
