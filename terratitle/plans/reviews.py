@@ -86,7 +86,7 @@ def dev_run_starts(milestones: DataFrame, wells: DataFrame, milestone: str) -> D
             & F.col("dev_run_id").isNotNull()
         )
         .groupBy("dev_run_id")
-        .agg(F.min("start_date").alias("run_start"), F.countDistinct("well_uid").alias("wells"))
+        .agg(F.min("start_date").alias("run_start"))
     )
     names = wells.where(F.col("dev_run_id").isNotNull()).groupBy("dev_run_id").agg(
         F.min("dev_run_name").alias("dev_run_name")
