@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from terratitle.functions.geography import link_county, link_state
 from terratitle.functions.lookups import HEIRSHIP_BASE_COST, NO_TITLE_RANK, heirship_rate
 from terratitle.functions.text import text_is
+from terratitle.operators.joins import RATE_CARD_ROWS, bounded_broadcast
 from terratitle.policies import NeedPolicy
 
 # Forecast actions of the rate card and the cost column each becomes.
@@ -151,6 +152,7 @@ def parcel_rates(earliest: DataFrame, card: DataFrame) -> DataFrame:
         link_state(F.substring("base_parcel", 1, 6)).alias("state"),
         link_county(F.substring("base_parcel", 1, 6)).alias("county"),
     )
+    card = bounded_broadcast(card, RATE_CARD_ROWS)
     return keyed.join(card, ["plan_year", "state", "county"], "left").select(
         "base_parcel", "schedule", "plan_date", "plan_year", "branch", "state", "county", *RATE_COLUMNS
     )

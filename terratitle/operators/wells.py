@@ -207,35 +207,37 @@ def base_development(exposure: DataFrame, milestones: DataFrame, wells: DataFram
     milestone, so this is both the exposure tier and the earliest development.
     """
     dates = well_schedule_dates(milestones)
-    rows = exposure.join(dates, "well_uid").select(
+    runs = wells.select("well_uid", "dev_run_name")
+    # Both joins are on well_uid, so the pairs are shuffled once; the run rides in the
+    # first-date struct, so nothing is joined after the per-base grouping.
+    rows = exposure.join(dates, "well_uid").join(runs, "well_uid", "left").select(
         budget_base("parcel_link").alias("base_parcel"),
         "well_uid",
         "prod_date",
         "draft_date",
+        "dev_run_name",
         exposure_tier().alias("_tier"),
         (F.col("exposure_rank") <= 2).alias("_bore"),
     )
 
-    def first(date_col: str) -> F.Column:
-        return F.min(F.when(F.col(date_col).isNotNull(), F.struct(F.col(date_col).alias("d"), F.col("well_uid").alias("w"))))
+    def first(date_col: str, *extra: str) -> F.Column:
+        value = F.struct(F.col(date_col).alias("d"), F.col("well_uid").alias("w"), *[F.col(c) for c in extra])
+        return F.min(F.when(F.col(date_col).isNotNull(), value))
 
     agg = rows.groupBy("base_parcel").agg(
         F.min("_tier").alias("tier"),
         F.countDistinct("well_uid").alias("wells"),
-        first("prod_date").alias("_p"),
+        first("prod_date", "dev_run_name").alias("_p"),
         first("draft_date").alias("_d"),
         F.min(F.when(F.col("_bore"), F.col("prod_date"))).alias("wb_prod_date"),
         F.min(F.when(F.col("_bore"), F.col("draft_date"))).alias("wb_draft_date"),
     )
-    runs = wells.select(F.col("well_uid").alias("_pw"), F.col("dev_run_name").alias("prod_dev_run"))
-    return (
-        agg.join(runs, F.col("_p.w") == F.col("_pw"), "left")
-        .select(
-            "base_parcel", "tier", "wells",
-            F.col("_p.d").alias("prod_date"), F.col("_p.w").alias("prod_well_uid"), "prod_dev_run",
-            F.col("_d.d").alias("draft_date"), F.col("_d.w").alias("draft_well_uid"),
-            "wb_prod_date", "wb_draft_date",
-        )
+    return agg.select(
+        "base_parcel", "tier", "wells",
+        F.col("_p.d").alias("prod_date"), F.col("_p.w").alias("prod_well_uid"),
+        F.col("_p.dev_run_name").alias("prod_dev_run"),
+        F.col("_d.d").alias("draft_date"), F.col("_d.w").alias("draft_well_uid"),
+        "wb_prod_date", "wb_draft_date",
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terratitle.functions.text import text_contains, text_in
+from terratitle.operators.joins import STAFF_ROWS, bounded_broadcast
 from terratitle.operators.sequence import sequence_number
 from terratitle.policies import MINERAL_AND_WI, TeamRule, WorkdayPolicy
 
@@ -98,7 +99,8 @@ def analyst_rights(rights: DataFrame, staff: DataFrame, since: dt.datetime, kind
     rows = rights.where((F.col("created_at") > wall_clock(since)) & _counted_types(kind)).select(
         "created_by", "created_at"
     )
-    return rows.join(people.select(F.col("user_id").alias("created_by")), "created_by", "left_semi")
+    creators = bounded_broadcast(people.select(F.col("user_id").alias("created_by")), STAFF_ROWS)
+    return rows.join(creators, "created_by", "left_semi")
 
 
 def daily_rates(rows: DataFrame) -> DataFrame:
@@ -136,7 +138,8 @@ def analyst_productivity(rights: DataFrame, staff: DataFrame, rules: Sequence[Te
     rows = rights.where((F.col("created_at") > wall_clock(since)) & text_in("record_type", types)).select(
         "created_by", "created_at"
     )
-    rates = daily_rates(rows.join(people.select(F.col("user_id").alias("created_by")), "created_by", "left_semi"))
+    creators = bounded_broadcast(people.select(F.col("user_id").alias("created_by")), STAFF_ROWS)
+    rates = daily_rates(rows.join(creators, "created_by", "left_semi"))
     teamed = (
         rates.join(with_manager(people, staff).withColumnRenamed("user_id", "created_by"), "created_by")
         .withColumn("team", team_of(rules))

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from terratitle.functions.geography import link_county, link_state
 from terratitle.functions.lookups import NO_TITLE_RANK
 from terratitle.operators import budget as bd
+from terratitle.operators.joins import RATE_CARD_ROWS, bounded_broadcast
 from terratitle.operators import parcels as pc
 from terratitle.operators import titles as tt
 from terratitle.operators import wells as wl
@@ -143,11 +144,12 @@ class BudgetPlan:
             prod_branch.alias("plan_year_branch"),
             draft_year.alias("_draft_year"),
         ).drop("_leased")
-        prod_card = self.card.select(
+        card = bounded_broadcast(self.card, RATE_CARD_ROWS)
+        prod_card = card.select(
             F.col("plan_year").alias("_py"), F.col("state").alias("_ps"), F.col("county").alias("_pc"),
             *[F.col(c).alias(f"_{c}") for c in bd.RATE_COLUMNS],
         )
-        draft_card = self.card.select(
+        draft_card = card.select(
             F.col("plan_year").alias("_dy"), F.col("state").alias("_ds"), F.col("county").alias("_dc"),
             *[F.col(c).alias(f"_d_{c}") for c in bd.RATE_COLUMNS],
         )

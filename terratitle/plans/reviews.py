@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from terratitle.functions.geography import link_county, link_state
 from terratitle.functions.text import sorted_set
 from terratitle.operators import ownership as own
+from terratitle.operators.joins import COUNTY_ROWS, bounded_broadcast
 from terratitle.operators import wells as wl
 from terratitle.operators import workforce as wf
 from terratitle.policies import TIL, WBCO, ReviewPolicy, WorkdayPolicy
@@ -157,8 +158,11 @@ def review_report(t: LandTables | ReviewInputs, policy: ReviewPolicy, as_of: dt.
         F.year(short_term).alias("short_term_year"),
         short_term.alias("short_term_date"),
     )
-    dens = inputs.density(policy).select(
-        "state", "county", "rights_count", "avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel"
+    dens = bounded_broadcast(
+        inputs.density(policy).select(
+            "state", "county", "rights_count", "avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel"
+        ),
+        COUNTY_ROWS,
     )
     # The team throughput is one value per policy: attach it as a scalar subquery, not a join.
     rate = inputs.throughput(policy).select("throughput").scalar()

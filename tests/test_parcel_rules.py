@@ -102,3 +102,12 @@ def test_sequence_numbers_are_consecutive_across_partitions(spark):
     rows = numbered.orderBy("n").collect()
     assert [r.n for r in rows] == list(range(1, 5001))
     assert [(r.g, r.k) for r in rows] == sorted((r.g, r.k) for r in rows)
+
+
+def test_tables_publish_as_views(spark):
+    from conftest import tables_dir
+    from terratitle.sources import LandTables
+
+    t = LandTables(spark, tables_dir())
+    t.register_views(prefix="raw_")
+    assert spark.sql("SELECT count(*) AS n FROM raw_wells").first().n == t.wells.count()
