@@ -9,7 +9,6 @@ from terratitle.functions import sql_fragments as sq
 from terratitle.functions.geography import county_rows
 from terratitle.functions.lookups import owner_type
 from terratitle.functions.text import clean_county, clean_state, owner_key, text_is
-from terratitle.operators.joins import COUNTY_ROWS, bounded_broadcast
 from terratitle.operators.parcels import effective_acreage
 from terratitle.policies import MINERAL_AND_WI, DonorRule
 
@@ -139,6 +138,7 @@ def impute_from_donor(rows: DataFrame, group_cols: list[str], rule: DonorRule,
     One donor row per group (the donor's figures repeat on its rows, so any
     row carries them; the smallest values are taken for determinism).  The
     donor side is a left join to at most one row per group: rows never multiply.
+    ``group_cols`` must be low-cardinality tags (policy, category, state).
     """
     donor = (
         rows.where((F.col("state") == F.lit(rule.state)) & (F.col("county") == F.lit(rule.donor)))
@@ -146,7 +146,8 @@ def impute_from_donor(rows: DataFrame, group_cols: list[str], rule: DonorRule,
         .agg(*[F.min(c).alias(f"_donor_{c}") for c in figures])
     )
     recipient = (F.col("state") == F.lit(rule.state)) & (F.col("county") == F.lit(rule.recipient))
-    joined = rows.join(bounded_broadcast(donor, COUNTY_ROWS), group_cols, "left")
+    # One donor row per group value (policy or category tag): bounded by construction.
+    joined = rows.join(F.broadcast(donor), group_cols, "left")
     borrowed = F.lit(False)
     out = joined
     for c in figures:

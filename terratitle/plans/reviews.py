@@ -19,10 +19,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terratitle.functions.geography import link_county, link_state
+from terratitle.functions.geography import STATE_BY_COUNTY, link_county, link_state, literal_map
 from terratitle.functions.text import sorted_set
 from terratitle.operators import ownership as own
-from terratitle.operators.joins import COUNTY_ROWS, bounded_broadcast
 from terratitle.operators import wells as wl
 from terratitle.operators import workforce as wf
 from terratitle.policies import TIL, WBCO, ReviewPolicy, WorkdayPolicy
@@ -158,11 +157,13 @@ def review_report(t: LandTables | ReviewInputs, policy: ReviewPolicy, as_of: dt.
         F.year(short_term).alias("short_term_year"),
         short_term.alias("short_term_date"),
     )
-    dens = bounded_broadcast(
-        inputs.density(policy).select(
+    # Report rows carry a county only from the 17-county table, so only those density rows
+    # can match: at most one per table county, a size bound by construction.
+    in_table = F.col("state") == literal_map(STATE_BY_COUNTY)[F.col("county")]
+    dens = F.broadcast(
+        inputs.density(policy).where(in_table).select(
             "state", "county", "rights_count", "avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel"
-        ),
-        COUNTY_ROWS,
+        )
     )
     # The team throughput is one value per policy: attach it as a scalar subquery, not a join.
     rate = inputs.throughput(policy).select("throughput").scalar()
