@@ -58,3 +58,26 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, name, partial):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert partial in plan
     assert plan.index(partial) > plan.index("Exchange")
+
+
+def test_hot_keyed_lookups_are_broadcast_even_at_scale(spark):
+    """With size-based broadcasts off (as for large inputs), the parcel side is never
+    hash-partitioned on plan year and county, nor the rights on the creating account."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        budget = _plan(jobs.title_budget(spark, tables_dir()))
+        review = _plan(jobs.til_review(spark, tables_dir()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for plan in (budget, review):
+        for line in plan.split("\n"):
+            if "SortMergeJoin" not in line:
+                continue
+            assert "plan_year" not in line and "created_by" not in line, line
+            # County-keyed joins are allowed only between per-county aggregates (NULL-safe form).
+            if "county" in line:
+                assert "coalesce(county" in line, line
+    assert "BroadcastHashJoin" in budget and "BroadcastHashJoin" in review
