@@ -435,3 +435,45 @@ WHERE NOT EXISTS (
     WHERE o.parcel_link IS NOT NULL AND split_part(o.parcel_link, '_', 1) = t.base_parcel
 )
 """
+
+
+def cost_buckets_sql(scenarios: Sequence[NeedPolicy], as_of: dt.date) -> str:
+    from terratitle.operators.titles import best_title_order_sql, order_cost_stage_sql
+
+    return f"""
+WITH a AS ({order_action_sql(scenarios)}),
+r AS ({parcel_rates_sql()}),
+p AS (SELECT * FROM r WHERE schedule = 'production'),
+d AS (SELECT * FROM r WHERE schedule = 'draft'),
+o AS (
+    SELECT b.parcel_link, b.order_id, s.cost_stage, t.title_cost, t.estimated_cost
+    FROM ({best_title_order_sql()}) b JOIN ({order_cost_stage_sql(as_of)}) s USING (order_id)
+    JOIN title_orders t USING (order_id)
+),
+j AS (
+    SELECT a.base_parcel, a.scenario, a.action, a.action_class, a.covered, o.order_id, o.cost_stage,
+           o.title_cost, o.estimated_cost, a.action AS j_action,
+           p.targeted_cost AS p_t, p.abstract_cost AS p_a, p.upgrade_cost AS p_u, p.opinion_cost AS p_o,
+           d.targeted_cost AS d_t, d.abstract_cost AS d_a, d.upgrade_cost AS d_u, d.opinion_cost AS d_o,
+           coalesce(o.cost_stage IN ('In-flight', 'Incurred'), false) AS committed
+    FROM a LEFT JOIN p USING (base_parcel) LEFT JOIN d USING (base_parcel)
+    LEFT JOIN o ON o.parcel_link = a.base_parcel
+),
+k AS (
+    SELECT *,
+           CASE j_action WHEN '{NO_TITLE_NEEDED}' THEN 0 WHEN '{UPGRADE}' THEN p_u WHEN '{ORDER_OPINION}' THEN p_o
+                WHEN '{ORDER_ABSTRACT}' THEN p_a WHEN '{ORDER_TARGETED}' THEN p_t END AS rate,
+           CASE j_action WHEN '{NO_TITLE_NEEDED}' THEN 0 WHEN '{UPGRADE}' THEN d_u WHEN '{ORDER_OPINION}' THEN d_o
+                WHEN '{ORDER_ABSTRACT}' THEN d_a WHEN '{ORDER_TARGETED}' THEN d_t END AS drate
+    FROM j
+)
+SELECT base_parcel, scenario, action, action_class, covered, order_id, cost_stage,
+       rate AS unit_rate, drate AS draft_unit_rate,
+       CASE WHEN NOT committed THEN coalesce(rate, 0) ELSE 0 END AS projected_cost,
+       CASE WHEN covered AND cost_stage = 'In-flight' THEN coalesce(estimated_cost, 0) ELSE 0 END AS in_flight_cost,
+       CASE WHEN covered AND cost_stage = 'Incurred' THEN coalesce(title_cost, 0) ELSE 0 END AS paid_cost,
+       CASE WHEN committed THEN coalesce(title_cost, estimated_cost, rate, 0) ELSE coalesce(rate, 0) END
+           AS consolidated_cost,
+       CASE WHEN committed AND covered THEN cost_stage ELSE 'Projected' END AS final_cost_type
+FROM k
+"""

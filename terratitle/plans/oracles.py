@@ -60,6 +60,7 @@ ORACLE_SQL: dict[str, str] = {
     "rate_card": bd.RATE_CARD_SQL,
     "title_needed_by_scenario": bd.title_needed_sql(SCENARIOS),
     "order_action": bd.order_action_sql(SCENARIOS),
+    "cost_buckets": bd.cost_buckets_sql(SCENARIOS, AS_OF),
     "parcel_rates": bd.parcel_rates_sql(),
     "heirship_cost": bd.heirship_cost_sql(),
     "default_spend_date": bd.default_spend_date_sql(AS_OF),
