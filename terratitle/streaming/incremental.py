@@ -8,7 +8,10 @@ Every job here follows one pattern:
   current value of every key the batch touched;
 * ``foreachBatch`` writes those rows to ``updates/batch=<id>``, overwriting that
   folder, so a replayed batch after a failure rewrites identical files;
-* the current result is, per key, the row of the highest batch id.
+* the current result is, per key, the row of the highest batch id;
+* every ``compact_every`` batches the current result is written as a snapshot
+  (``snapshot/_batch=<id>``), so reading it touches one snapshot and the
+  updates after it, not every batch since the stream began.
 
 The checkpoint makes the source offsets exactly-once and the batch-keyed
 overwrite makes the sink idempotent, so a stopped job resumes without
@@ -44,35 +47,57 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch
     )
 
 
-def run_updates(aggregated: DataFrame, out_dir: str, query_name: str | None = None) -> None:
+COMPACT_EVERY = 50
+
+
+def run_updates(aggregated: DataFrame, out_dir: str, keys: Sequence[str], schema: str,
+                compact_every: int = COMPACT_EVERY) -> None:
     """Run ``aggregated`` (an update-mode streaming aggregate) over all available input."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{out_dir}/updates/{BATCH_COL}={batch_id}"
         )
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            snapshot = current_state(batch.sparkSession, out_dir, keys, schema, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{out_dir}/snapshot/{BATCH_COL}={batch_id}")
 
-    writer = (
+    query = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
+        .start()
     )
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Per key, the row emitted by the latest micro-batch."""
-    path = f"{out_dir}/updates"
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        rows = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except Exception:
+        return None
+
+
+def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str,
+                  upto: int | None = None) -> DataFrame:
+    """Per key, the row emitted by the latest micro-batch (up to batch ``upto``)."""
+    updates = _read(spark, f"{out_dir}/updates")
+    if updates is None:
         return spark.createDataFrame([], schema)
+    snapshots = _read(spark, f"{out_dir}/snapshot")
+    if upto is not None:
+        updates = updates.where(F.col(BATCH_COL) <= upto)
+        if snapshots is not None:
+            snapshots = snapshots.where(F.col(BATCH_COL) < upto)
+    rows = updates
+    if snapshots is not None:
+        newest = snapshots.agg(F.max(BATCH_COL)).first()[0]
+        if newest is not None:
+            base = spark.read.parquet(f"{out_dir}/snapshot/{BATCH_COL}={newest}").withColumn(BATCH_COL, F.lit(newest))
+            rows = base.unionByName(updates.where(F.col(BATCH_COL) > newest))
     values = [c for c in rows.columns if c not in (*keys, BATCH_COL)]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL))
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
@@ -80,8 +105,9 @@ def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str], schema
 
 def incremental(spark: SparkSession, tables_dir: str, name: str, job: str,
                 build: Callable[[DataFrame], DataFrame], keys: Sequence[str], schema: str,
-                out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                out_dir: str | None = None, files_per_batch: int = 1,
+                compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Stream table ``name`` through ``build`` into ``out_dir`` and return the current result."""
     out = out_dir or run_dir(spark, job)
-    run_updates(build(read_stream(spark, tables_dir, name, files_per_batch)), out, None)
+    run_updates(build(read_stream(spark, tables_dir, name, files_per_batch)), out, keys, schema, compact_every)
     return current_state(spark, out, keys, schema)

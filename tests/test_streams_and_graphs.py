@@ -214,3 +214,19 @@ def test_ingest_rerun_leaves_one_identical_copy(spark):
     assert first == second
     assert sorted(map(tuple, spark.table("land_rerun.rights").collect())) == sorted(map(tuple, snapshot))
     assert [t.name for t in spark.catalog.listTables("land_rerun")].count("rights") == 1
+
+
+def test_compacted_stream_state_matches_batch(spark):
+    from terratitle.streaming.incremental import incremental
+
+    folder = tempfile.mkdtemp(prefix="compact-in-")
+    out = tempfile.mkdtemp(prefix="compact-out-")
+    rights = _rights(spark)
+    _write_parts(rights, folder, "rights", [list(range(i, i + 4)) for i in range(0, 32, 4)] + [[99]])
+    got = incremental(
+        spark, folder, "rights", "compact", lambda s: streams.rights_per_creator_day(s, None),
+        ["created_by", "day"], streams.RIGHTS_DAILY_SCHEMA, out_dir=out, compact_every=3,
+    )
+    assert os.path.isdir(os.path.join(out, "snapshot"))
+    want = streams.rights_per_creator_day(rights, None)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
