@@ -183,3 +183,15 @@ def test_medium_low_budget_uses_its_own_ranks(spark):
     want = jobs.title_needed_by_scenario(spark, tables_dir()).where(F.col("scenario") == "Medium Low").select(
         "base_parcel", "needed_rank", "scenario")
     assert low.exceptAll(want).count() == 0 and want.exceptAll(low).count() == 0
+
+
+def test_budget_heirship_and_workflow_agree_with_their_queries(spark, budget):
+    heir = jobs.heirship_cost(spark, tables_dir()).select("base_parcel", "heirship_cost", "heirship_cost_incl_complete")
+    got = budget.where(F.col("scenario") == "Ideal").select("base_parcel", "heirship_cost", "heirship_cost_incl_complete")
+    assert got.exceptAll(heir).count() == 0 and heir.exceptAll(got).count() == 0
+    wf = jobs.best_workflow_status(spark, tables_dir())
+    joined = budget.join(wf.withColumnRenamed("workflow_rank", "_r"), "base_parcel", "left")
+    assert joined.where(F.coalesce(F.col("_r"), F.lit(0)) != F.col("workflow_rank")).count() == 0
+    tiers = jobs.parcel_exposure_tier(spark, tables_dir())
+    got = budget.where(F.col("scenario") == "Ideal").select("base_parcel", "tier")
+    assert got.exceptAll(tiers.select("base_parcel", "tier")).count() == 0
