@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="terratitle", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name, e.g. title_budget")
     parser.add_argument("tables_dir", nargs="?", help="folder with the raw tables as <name>.parquet")
-    parser.add_argument("out_dir", nargs="?", help="where to write the result as Parquet")
+    parser.add_argument("out_dir", nargs="?", help="new folder to write the result to as Parquet (must not exist)")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--partitions", type=int, default=None, help="output files (default: as computed)")
     args = parser.parse_args(argv)
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     result = getattr(jobs, args.job)(active, args.tables_dir)
     if args.partitions:
         result = result.repartition(args.partitions)
-    result.write.mode("overwrite").parquet(args.out_dir)
+    result.write.parquet(args.out_dir)
     return 0
 
 

@@ -38,7 +38,6 @@ from terratitle.policies import (
     ProductivityPolicy,
     WorkdayPolicy,
 )
-from terratitle.session import run_dir
 from terratitle.sources import LandTables
 from terratitle.sources import ingest
 from terratitle.streaming import jobs as streams
@@ -448,11 +447,11 @@ def wbco_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.review_report(_tables(spark, tables_dir), REVIEW_POLICIES["wbco"], AS_OF)
 
 
-def combined_review_rebuild(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild the stored combined review table and return it as stored."""
+def combined_review_rebuild(spark: SparkSession, tables_dir: str, database: str = "land_reports") -> DataFrame:
+    """Rebuild the stored combined review table ``<database>.combined_review`` and return it."""
     rows = rv.combined_review(_tables(spark, tables_dir), AS_OF)
-    where = target or run_dir(spark, "combined_review")
-    return rv.rebuild_table(rows, where, spark.sparkContext.defaultParallelism)
+    ingest.ensure_database(spark, database)
+    return rv.rebuild_table(rows, f"`{database}`.`combined_review`", spark.sparkContext.defaultParallelism)
 
 
 def analyst_capacity_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

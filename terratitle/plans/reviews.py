@@ -219,10 +219,14 @@ def combined_review(t: LandTables, as_of: dt.date, donor: own.DonorRule = own.Do
     )
 
 
-def rebuild_table(df: DataFrame, target: str, partitions: int) -> DataFrame:
-    """Replace the stored table at ``target`` with ``df``, rows spread evenly, and read it back."""
-    df.repartition(partitions).write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
+def rebuild_table(df: DataFrame, table: str, partitions: int) -> DataFrame:
+    """Replace the managed table ``table`` with ``df``, rows spread evenly, and read it back.
+
+    The catalog drops and recreates the table's own data; no caller-given path
+    is ever deleted.
+    """
+    df.repartition(partitions).write.mode("overwrite").format("parquet").saveAsTable(table)
+    return df.sparkSession.table(table)
 
 
 def analyst_capacity_plan(combined: DataFrame) -> DataFrame:

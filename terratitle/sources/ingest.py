@@ -23,7 +23,8 @@ from terratitle.sources.catalog import read_table
 from terratitle.sources.schemas import LINK_COLUMNS, TABLE_NAMES
 
 
-def _ensure_database(spark: SparkSession, database: str, location: str | None) -> None:
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create ``database`` if missing, in ``location`` or a fresh folder of the shared folder."""
     if spark.catalog.databaseExists(database):
         return
     where = location or run_dir(spark, f"{database}.db")
@@ -52,7 +53,7 @@ def ingest_land_tables(spark: SparkSession, tables_dir: str, database: str = "la
     join key, so later joins between co-bucketed tables skip the shuffle.
     """
     frames = {name: read_table(spark, tables_dir, name, strict=True) for name in names}
-    _ensure_database(spark, database, location)
+    ensure_database(spark, database, location)
     counts = []
     for name, df in frames.items():
         target = f"`{database}`.`{name}`"
@@ -85,15 +86,16 @@ def quarantine_bad_parcel_links(spark: SparkSession, tables_dir: str, out_dir: s
 
     Quarantined rows keep every original column plus ``source_table``; passed
     rows are written unchanged.  Both go under ``out_dir`` (a fresh folder of
-    the shared folder by default) as ``quarantine/<table>`` and ``passed/<table>``.
+    the shared folder by default) as ``quarantine/<table>`` and ``passed/<table>``;
+    existing output is never replaced (the write fails instead).
     """
     out = out_dir or run_dir(spark, "quarantine_bad_parcel_links")
     counts = []
     for name, link in LINK_COLUMNS.items():
         df = read_table(spark, tables_dir, name)
         passed, bad = split_by_link(df, link)
-        bad.withColumn("source_table", F.lit(name)).write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-        passed.write.mode("overwrite").parquet(f"{out}/passed/{name}")
+        bad.withColumn("source_table", F.lit(name)).write.parquet(f"{out}/quarantine/{name}")
+        passed.write.parquet(f"{out}/passed/{name}")
         malformed = F.col(link).isNotNull() & ~well_formed_link(link)
         counts.append(
             df.agg(

@@ -6,8 +6,10 @@ Every job here follows one pattern:
   declared schema, ``maxFilesPerTrigger`` files per micro-batch;
 * a streaming aggregation in ``update`` mode emits, per micro-batch, the full
   current value of every key the batch touched;
-* ``foreachBatch`` writes those rows to ``updates/batch=<id>``, overwriting that
-  folder, so a replayed batch after a failure rewrites identical files;
+* ``foreachBatch`` writes those rows to a new folder
+  ``updates/_batch=<id>/attempt=<uuid>``; a batch replayed after a failure adds an
+  identical copy, which the per-key reduction below absorbs, so nothing is ever
+  deleted or overwritten;
 * the current result is, per key, the row of the highest batch id;
 * every ``compact_every`` batches the current result is written as a snapshot
   (``snapshot/_batch=<id>``), so reading it touches one snapshot and the
@@ -21,6 +23,7 @@ allowed lateness is dropped; late rows within it still update their key.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +58,12 @@ def run_updates(aggregated: DataFrame, out_dir: str, keys: Sequence[str], schema
     """Run ``aggregated`` (an update-mode streaming aggregate) over all available input."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out_dir}/updates/{BATCH_COL}={batch_id}"
+        batch.withColumn(BATCH_COL, F.lit(batch_id)).write.parquet(
+            f"{out_dir}/updates/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}"
         )
         if compact_every and batch_id % compact_every == compact_every - 1:
             snapshot = current_state(batch.sparkSession, out_dir, keys, schema, upto=batch_id)
-            snapshot.write.mode("overwrite").parquet(f"{out_dir}/snapshot/{BATCH_COL}={batch_id}")
+            snapshot.write.parquet(f"{out_dir}/snapshot/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}")
 
     query = (
         aggregated.writeStream.outputMode("update")
@@ -87,6 +90,7 @@ def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str], schema
     updates = _read(spark, f"{out_dir}/updates")
     if updates is None:
         return spark.createDataFrame([], schema)
+    updates = updates.drop("attempt")
     snapshots = _read(spark, f"{out_dir}/snapshot")
     if upto is not None:
         updates = updates.where(F.col(BATCH_COL) <= upto)
@@ -96,7 +100,11 @@ def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str], schema
     if snapshots is not None:
         newest = snapshots.agg(F.max(BATCH_COL)).first()[0]
         if newest is not None:
-            base = spark.read.parquet(f"{out_dir}/snapshot/{BATCH_COL}={newest}").withColumn(BATCH_COL, F.lit(newest))
+            base = (
+                spark.read.parquet(f"{out_dir}/snapshot/{BATCH_COL}={newest}")
+                .drop("attempt")
+                .withColumn(BATCH_COL, F.lit(newest))
+            )
             rows = base.unionByName(updates.where(F.col(BATCH_COL) > newest))
     values = [c for c in rows.columns if c not in (*keys, BATCH_COL)]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL))

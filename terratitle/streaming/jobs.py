@@ -8,6 +8,8 @@ whole table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,16 +129,17 @@ def milestone_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None
                      files_per_batch: int = 1) -> DataFrame:
     """Maintain the current-schedule table from milestones read as a stream; return it.
 
-    Micro-batch ``n`` writes version ``v=n`` from version ``n-1`` and its rows;
-    a replayed batch rewrites the same version, and the checkpoint lets a
+    Micro-batch ``n`` writes version ``v=n`` from version ``n-1`` and its rows,
+    each attempt into its own folder; a replayed batch adds an identical copy
+    (the merge is idempotent), nothing is deleted, and the checkpoint lets a
     stopped run resume at the next batch.
     """
     out = table_dir or run_dir(spark, "milestone_upsert")
     source = read_stream(spark, tables_dir, "milestones", files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = spark.read.parquet(f"{out}/v={batch_id - 1}") if batch_id > 0 else None
-        upsert_current(previous, batch).write.mode("overwrite").parquet(f"{out}/v={batch_id}")
+        previous = spark.read.parquet(f"{out}/v={batch_id - 1}").drop("attempt") if batch_id > 0 else None
+        upsert_current(previous, batch).write.parquet(f"{out}/v={batch_id}/attempt={uuid.uuid4().hex}")
 
     query = (
         source.writeStream.foreachBatch(merge)
@@ -153,7 +156,7 @@ def milestone_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None
         newest = None
     if newest is None:
         return upsert_current(None, spark.createDataFrame([], SCHEMAS["milestones"]))
-    return spark.read.parquet(f"{out}/v={newest}")
+    return upsert_current(None, spark.read.parquet(f"{out}/v={newest}").drop("attempt"))
 
 
 # The same results in plain SQL (DuckDB, over the whole tables): what each maintained result equals.
