@@ -16,12 +16,14 @@ from conftest import frame
 
 
 def _write_parts(df, folder, name, parts):
-    """Write ``parts`` (lists of row ids) as successive files of one table folder."""
+    """Append one file per part to a table folder, in order, so a stream sees several batches.
+
+    A part is a list of right ids, or an integer matched against a ``_part`` column.
+    """
     path = os.path.join(folder, f"{name}.parquet")
-    for i, ids in enumerate(parts):
-        df.where(F.col("right_id").isin(ids) if "right_id" in df.columns else F.col("_part") == i).drop(
-            *(["_part"] if "_part" in df.columns else [])
-        ).coalesce(1).write.mode("append").parquet(path)
+    for part in parts:
+        rows = df.where(F.col("right_id").isin(part)) if isinstance(part, list) else df.where(F.col("_part") == part)
+        rows.drop("_part").coalesce(1).write.mode("append").parquet(path)
     return path
 
 
