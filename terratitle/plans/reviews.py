@@ -115,17 +115,26 @@ def review_report(t: LandTables | ReviewInputs, policy: ReviewPolicy, as_of: dt.
             & F.col("start_date").isNotNull()
         )
         .groupBy("well_uid")
-        .agg(F.min("start_date").alias("well_date"))
+        .agg(F.min("start_date").alias("well_date"), F.min("dev_run_id").alias("_milestone_run"))
     )
-    wells = tables.wells.select("well_uid", "well_name", "dev_run_id", "dev_run_name")
     if policy.name == "til":
+        # First sales are scheduled per development run: a well's run is the one its
+        # milestone rows name, dated by the run's earliest first sales.
         runs = dev_run_starts(tables.milestones, tables.wells, policy.milestone).select(
-            "dev_run_id", F.col("run_start").alias("run_date")
+            F.col("dev_run_id").alias("_milestone_run"), F.col("run_start").alias("run_date"), "dev_run_name"
+        )
+        wells = tables.wells.select("well_uid", "well_name")
+        rows = (
+            inputs.footprint(policy).join(per_well, "well_uid").join(wells, "well_uid", "left")
+            .join(runs, "_milestone_run", "left")
+        )
+    else:
+        # Wellbore clearance is per well: the run is the well's own, dated by its milestone.
+        wells = tables.wells.select("well_uid", "well_name", "dev_run_name")
+        rows = (
+            inputs.footprint(policy).join(per_well, "well_uid").join(wells, "well_uid", "left")
+            .withColumn("run_date", F.col("well_date"))
         )
-        wells = wells.join(runs, "dev_run_id", "left")
-    rows = inputs.footprint(policy).join(per_well, "well_uid").join(wells, "well_uid", "left")
-    if policy.name != "til":
-        rows = rows.withColumn("run_date", F.col("well_date"))
 
     first = F.min(F.struct(F.col("well_date").alias("d"), F.col("well_uid").alias("w"),
                            F.col("well_name").alias("n"), F.col("dev_run_name").alias("r")))
