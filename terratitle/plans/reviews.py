@@ -259,3 +259,88 @@ def review_workload_by_month(combined: DataFrame) -> DataFrame:
         F.sum("analyst_workdays_per_parcel").alias("analyst_workdays"),
         F.min("short_term_date").alias("first_short_term_date"),
     )
+
+
+# The same results in plain SQL (DuckDB, over the raw tables).
+
+
+def review_report_sql(policy: ReviewPolicy, as_of: dt.date, workdays: WorkdayPolicy = WorkdayPolicy()) -> str:
+    from terratitle.functions import sql_fragments as sq
+    from terratitle.operators.ownership import FIRST_INCOMPLETE_TRACT_SQL, ownership_density_sql
+    from terratitle.operators.wells import OPEN_CLEARANCE_WELLS_SQL, _shift_sql, unit_pairs_sql
+    from terratitle.operators.workforce import TEAM_THROUGHPUT_SQL
+
+    pairs = unit_pairs_sql(policy.units)
+    if policy.needs_open_clearance:
+        pairs = f"SELECT * FROM ({pairs}) WHERE well_uid IN (SELECT well_uid FROM ({OPEN_CLEARANCE_WELLS_SQL}))"
+    if policy.name == "til":
+        run_join = f"""
+LEFT JOIN (
+    SELECT m.dev_run_id, min(m.start_date) AS run_date,
+           (SELECT min(w2.dev_run_name) FROM wells w2 WHERE w2.dev_run_id = m.dev_run_id) AS dev_run_name
+    FROM milestones m
+    WHERE m.schedule = 'production' AND m.milestone = '{policy.milestone}' AND m.start_date IS NOT NULL
+      AND m.dev_run_id IS NOT NULL
+    GROUP BY m.dev_run_id
+) r ON r.dev_run_id = pw.run_id"""
+        run_cols = "r.run_date, r.dev_run_name"
+    else:
+        run_join = ""
+        run_cols = "pw.well_date AS run_date, w.dev_run_name"
+    def sorted_set(x: str) -> str:
+        listed = f"list_sort(list_distinct(list({x})))"
+        return f"CASE WHEN len({listed}) > 0 THEN {listed} END"
+
+    return f"""
+WITH pw AS (
+    SELECT well_uid, min(start_date) AS well_date, min(dev_run_id) AS run_id FROM milestones
+    WHERE schedule = 'production' AND milestone = '{policy.milestone}' AND start_date IS NOT NULL
+    GROUP BY well_uid
+),
+rows AS (
+    SELECT {sq.review_base('p.parcel_link')} AS rb, p.parcel_link, p.well_uid, pw.well_date, w.well_name, {run_cols}
+    FROM ({pairs}) p JOIN pw USING (well_uid) LEFT JOIN wells w ON w.well_uid = p.well_uid {run_join}
+),
+firsts AS (
+    SELECT rb, well_name AS earliest_well,
+           row_number() OVER (PARTITION BY rb ORDER BY well_date, well_uid) AS rn FROM rows
+),
+runs AS (
+    SELECT rb, run_date, dev_run_name,
+           row_number() OVER (PARTITION BY rb ORDER BY run_date, dev_run_name) AS rn
+    FROM rows WHERE run_date IS NOT NULL AND dev_run_name IS NOT NULL
+),
+rolled AS (
+    SELECT rb, {sorted_set('parcel_link')} AS pieces, {sorted_set('well_name')} AS wells,
+           {sorted_set("strftime(well_date, '%Y-%m-%d')")} AS dates, {sorted_set('dev_run_name')} AS dev_runs,
+           min(well_date) AS earliest_date
+    FROM rows GROUP BY rb
+),
+counties(prefix, st, county) AS (VALUES {sq.COUNTY_VALUES}),
+dens AS (SELECT * FROM ({ownership_density_sql()}) WHERE policy = '{policy.name}'),
+tp AS (SELECT throughput FROM ({TEAM_THROUGHPUT_SQL}) WHERE policy = '{policy.name}'),
+inc AS ({FIRST_INCOMPLETE_TRACT_SQL})
+SELECT {sq.link_state('g.rb')} AS state, cn.county, g.rb AS parcel_number, g.pieces, g.wells, g.dates,
+       g.earliest_date, ru.run_date AS earliest_dev_run_date, ru.dev_run_name AS earliest_dev_run,
+       f.earliest_well, g.dev_runs,
+       {_shift_sql('g.earliest_date', policy.evaluation_offset)} AS evaluation_date,
+       year({_shift_sql('g.earliest_date', policy.review_offset)}) AS review_year,
+       {_shift_sql('g.earliest_date', policy.review_offset)} AS review_date,
+       year({_shift_sql('g.earliest_date', policy.short_term_offset)}) AS short_term_year,
+       {_shift_sql('g.earliest_date', policy.short_term_offset)} AS short_term_date,
+       d.rights_count, d.avg_rights_per_parcel, d.mt_factor, d.adjusted_rights_per_parcel,
+       (SELECT throughput FROM tp) AS rights_per_analyst_day,
+       CASE WHEN (SELECT throughput FROM tp) <> 0
+            THEN round(d.adjusted_rights_per_parcel / (SELECT throughput FROM tp), 2) END::DOUBLE
+           AS analyst_workdays_per_parcel,
+       CASE WHEN {_shift_sql('g.earliest_date', policy.review_offset)} < DATE '{workdays.year_end}' + 1
+            THEN floor(datediff('day', DATE '{as_of}', DATE '{workdays.year_end}') * {workdays.ratio})::BIGINT
+            ELSE {workdays.full_year} END AS workdays_in_year,
+       inc.tract_name AS first_incomplete_tract
+FROM rolled g
+LEFT JOIN counties cn ON cn.prefix = substr(g.rb, 1, 6)
+LEFT JOIN firsts f ON f.rb = g.rb AND f.rn = 1
+LEFT JOIN runs ru ON ru.rb = g.rb AND ru.rn = 1
+LEFT JOIN dens d ON d.state = {sq.link_state('g.rb')} AND d.county = cn.county
+LEFT JOIN inc ON inc.parcel_link = g.rb
+"""
