@@ -292,3 +292,67 @@ def budget_by_dev_run(budget: DataFrame) -> DataFrame:
         F.sum("consolidated_cost").cast("decimal(28,2)").alias("consolidated_cost"),
         F.sum("heirship_cost").cast("decimal(28,2)").alias("heirship_cost"),
     )
+
+
+# The same results in plain SQL (DuckDB, over the raw tables).
+
+
+def title_budget_sql(as_of: dt.date, scenarios: Sequence[NeedPolicy] = BUDGET_SCENARIOS) -> str:
+    from terratitle.functions import sql_fragments as sq
+    from terratitle.operators.parcels import BEST_WORKFLOW_STATUS_SQL
+    from terratitle.operators.titles import best_title_order_sql
+    from terratitle.operators.wells import earliest_sql
+
+    labels = ", ".join(f"('{p.name}', '{p.label or p.name}', '{p.key_suffix}')" for p in scenarios)
+
+    def text(x: str, name: str) -> str:
+        return f"coalesce({x}, '{SENTINEL_TEXT}') AS {name}"
+
+    def num(x: str, name: str) -> str:
+        return f"coalesce({x}, 0) AS {name}"
+
+    def day(x: str, name: str) -> str:
+        return f"coalesce({x}, DATE '{SENTINEL_DATE}') AS {name}"
+
+    return f"""
+WITH lab(scenario, label, suffix) AS (VALUES {labels}),
+n AS ({bd.title_needed_sql(scenarios)}),
+a AS ({bd.order_action_sql(scenarios)}),
+c AS ({bd.cost_buckets_sql(scenarios, as_of)}),
+b AS ({best_title_order_sql()}),
+w AS ({BEST_WORKFLOW_STATUS_SQL}),
+e AS ({earliest_sql()}),
+r AS (SELECT * FROM ({bd.parcel_rates_sql()}) WHERE schedule = 'production'),
+s AS ({bd.default_spend_date_sql(as_of)}),
+h AS ({bd.heirship_cost_sql()}),
+counties(prefix, st, county) AS (VALUES {sq.COUNTY_VALUES})
+SELECT {text("a.base_parcel || lab.suffix", "budget_key")}, {text("a.base_parcel", "base_parcel")},
+       {text("lab.label", "scenario")}, {text(sq.link_state("a.base_parcel"), "state")}, {text("cn.county", "county")},
+       {num("n.tier", "tier")}, {num("n.acreage", "acreage")}, n.leased,
+       {num("a.needed_rank", "needed_rank")}, {num("a.available_rank", "available_rank")}, a.covered,
+       {text("a.action", "action")}, {text("a.action_class", "action_class")},
+       {num("b.order_id", "order_id")}, {text("b.order_type", "title_order_type")},
+       {text("b.order_status", "title_order_status")}, {text("b.quality", "title_quality")},
+       {text("c.cost_stage", "cost_stage")}, {num("c.unit_rate", "unit_rate")}, {num("c.draft_unit_rate", "draft_unit_rate")},
+       {num("c.projected_cost", "projected_cost")}, {num("c.in_flight_cost", "in_flight_cost")},
+       {num("c.paid_cost", "paid_cost")}, {num("c.consolidated_cost", "consolidated_cost")},
+       {text("c.final_cost_type", "final_cost_type")},
+       {text("w.workflow_status", "workflow_status")}, {num("w.workflow_rank", "workflow_rank")},
+       {day("e.prod_date", "prod_date")}, {num("e.prod_well_uid", "prod_well_uid")}, {text("e.prod_dev_run", "prod_dev_run")},
+       {day("e.draft_date", "draft_date")}, {num("e.draft_well_uid", "draft_well_uid")},
+       {day("e.wb_prod_date", "wb_prod_date")}, {day("e.wb_draft_date", "wb_draft_date")},
+       {num("r.plan_year", "plan_year")}, {num("r.branch", "plan_year_branch")},
+       s.spend_date, s.spend_year, s.defaulted,
+       {num("h.heirship_cost", "heirship_cost")}, {num("h.heirship_cost_incl_complete", "heirship_cost_incl_complete")}
+FROM a
+JOIN lab ON lab.scenario = a.scenario
+JOIN n ON n.base_parcel = a.base_parcel AND n.scenario = a.scenario
+JOIN c ON c.base_parcel = a.base_parcel AND c.scenario = a.scenario
+LEFT JOIN b ON b.parcel_link = a.base_parcel
+LEFT JOIN w ON w.base_parcel = a.base_parcel
+LEFT JOIN e ON e.base_parcel = a.base_parcel
+LEFT JOIN r ON r.base_parcel = a.base_parcel
+LEFT JOIN s ON s.base_parcel = a.base_parcel
+LEFT JOIN h ON h.base_parcel = a.base_parcel
+LEFT JOIN counties cn ON cn.prefix = substr(a.base_parcel, 1, 6)
+"""

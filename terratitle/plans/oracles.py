@@ -12,8 +12,9 @@ from terratitle.operators import parcels as pc
 from terratitle.operators import schedule as sc
 from terratitle.operators import titles as tt
 from terratitle.operators import units as un
+from terratitle.plans import budget as bp
 from terratitle.plans import reviews as rv
-from terratitle.policies import AS_OF, SCENARIOS, TIL, WBCO
+from terratitle.policies import AS_OF, MEDIUM_LOW, SCENARIOS, TIL, WBCO
 from terratitle.sources import ingest
 from terratitle.streaming import jobs as streams
 from terratitle.operators import wells as wl
@@ -62,6 +63,8 @@ ORACLE_SQL: dict[str, str] = {
     "title_needed_by_scenario": bd.title_needed_sql(SCENARIOS),
     "order_action": bd.order_action_sql(SCENARIOS),
     "cost_buckets": bd.cost_buckets_sql(SCENARIOS, AS_OF),
+    "title_budget": bp.title_budget_sql(AS_OF),
+    "title_budget_medium_low": bp.title_budget_sql(AS_OF, (MEDIUM_LOW,)),
     "til_review": rv.review_report_sql(TIL, AS_OF),
     "wbco_review": rv.review_report_sql(WBCO, AS_OF),
     "parcel_rates": bd.parcel_rates_sql(),
