@@ -67,6 +67,7 @@ ORACLE_SQL: dict[str, str] = {
     "title_budget_medium_low": bp.title_budget_sql(AS_OF, (MEDIUM_LOW,)),
     "til_review": rv.review_report_sql(TIL, AS_OF),
     "wbco_review": rv.review_report_sql(WBCO, AS_OF),
+    "combined_review_rebuild": rv.combined_review_sql(AS_OF),
     "parcel_rates": bd.parcel_rates_sql(),
     "heirship_cost": bd.heirship_cost_sql(),
     "default_spend_date": bd.default_spend_date_sql(AS_OF),

@@ -225,7 +225,7 @@ def combined_review(t: LandTables, as_of: dt.date, donor: own.DonorRule = own.Do
     return filled.withColumn("analyst_workdays_per_parcel", workdays_per_parcel).withColumn(
         "analyst_need",
         F.when(F.col("workdays_in_year") != 0, F.col("analyst_workdays_per_parcel") / F.col("workdays_in_year")),
-    )
+    ).select(*REVIEW_COLUMNS, "category", "imputed", "analyst_need")
 
 
 def rebuild_table(df: DataFrame, table: str, partitions: int) -> DataFrame:
@@ -344,3 +344,44 @@ LEFT JOIN runs ru ON ru.rb = g.rb AND ru.rn = 1
 LEFT JOIN dens d ON d.state = {sq.link_state('g.rb')} AND d.county = cn.county
 LEFT JOIN inc ON inc.parcel_link = g.rb
 """
+
+
+def combined_review_sql(as_of: dt.date, donor: own.DonorRule = own.DonorRule()) -> str:
+    figures = ("avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel")
+    replaced = ", ".join(f"CASE WHEN _rcp THEN coalesce({c}, _d_{c}) ELSE {c} END AS {c}" for c in figures)
+    borrowed = " OR ".join(f"({c} IS NULL AND _d_{c} IS NOT NULL)" for c in figures)
+    columns = ", ".join(c for c in REVIEW_COLUMNS if c != "analyst_workdays_per_parcel")
+    return f"""
+WITH u0 AS (
+    SELECT *, 'TIL' AS category FROM ({review_report_sql(TIL, as_of)})
+    UNION ALL SELECT *, 'WBCO' AS category FROM ({review_report_sql(WBCO, as_of)})
+),
+u AS (
+    SELECT * REPLACE (CASE WHEN state IS NULL AND substr(parcel_number, 1, 2) = '39' THEN 'OH'
+                           WHEN state IS NULL AND substr(parcel_number, 1, 2) = '54' THEN 'WV'
+                           ELSE state END AS state)
+    FROM u0
+),
+d AS (
+    SELECT state, category, {", ".join(f"min({c}) AS _d_{c}" for c in figures)}
+    FROM u WHERE state = '{donor.state}' AND county = '{donor.donor}' GROUP BY 1, 2
+),
+j AS (
+    SELECT u.*, {", ".join(f"d._d_{c}" for c in figures)},
+           coalesce(u.state = '{donor.state}' AND u.county = '{donor.recipient}', false) AS _rcp
+    FROM u LEFT JOIN d ON d.state = u.state AND d.category = u.category
+),
+k AS (
+    SELECT j.* REPLACE ({replaced}), coalesce(_rcp AND ({borrowed}), false) AS imputed FROM j
+),
+m AS (
+    SELECT k.*, coalesce(analyst_workdays_per_parcel,
+                         CASE WHEN rights_per_analyst_day <> 0
+                              THEN round(adjusted_rights_per_parcel / rights_per_analyst_day, 4) END::DOUBLE) AS _awpp
+    FROM k
+)
+SELECT {columns.replace("rights_per_analyst_day, workdays_in_year", "rights_per_analyst_day, _awpp AS analyst_workdays_per_parcel, workdays_in_year")},
+       category, imputed,
+       CASE WHEN workdays_in_year <> 0 THEN _awpp / workdays_in_year END AS analyst_need
+FROM m
+"""
