@@ -356,3 +356,24 @@ LEFT JOIN s ON s.base_parcel = a.base_parcel
 LEFT JOIN h ON h.base_parcel = a.base_parcel
 LEFT JOIN counties cn ON cn.prefix = substr(a.base_parcel, 1, 6)
 """
+
+
+def budget_by_year_sql(as_of: dt.date) -> str:
+    return f"""
+SELECT scenario, state, county, spend_year, count(*) AS parcels,
+       sum(projected_cost) AS projected_cost, sum(in_flight_cost) AS in_flight_cost, sum(paid_cost) AS paid_cost,
+       sum(consolidated_cost) AS consolidated_cost, sum(heirship_cost) AS heirship_cost
+FROM ({title_budget_sql(as_of).replace("'BLANK'", "NULL")}) GROUP BY 1, 2, 3, 4
+"""
+
+
+def budget_by_dev_run_sql(as_of: dt.date) -> str:
+    nulls = title_budget_sql(as_of).replace("'BLANK'", "NULL").replace(f"DATE '{SENTINEL_DATE}'", "NULL")
+    return f"""
+SELECT scenario, prod_dev_run AS dev_run_name, count(*) AS parcels, min(prod_date) AS first_development,
+       count(*) FILTER (WHERE action_class = 'New') AS orders_to_place,
+       count(*) FILTER (WHERE action_class = 'Upgrade') AS upgrades,
+       sum(projected_cost) AS projected_cost, sum(consolidated_cost) AS consolidated_cost,
+       sum(heirship_cost) AS heirship_cost
+FROM ({nulls}) GROUP BY 1, 2
+"""

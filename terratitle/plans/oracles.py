@@ -68,6 +68,10 @@ ORACLE_SQL: dict[str, str] = {
     "til_review": rv.review_report_sql(TIL, AS_OF),
     "wbco_review": rv.review_report_sql(WBCO, AS_OF),
     "combined_review_rebuild": rv.combined_review_sql(AS_OF),
+    "analyst_capacity_plan": rv.analyst_capacity_plan_sql(AS_OF),
+    "review_workload_by_month": rv.review_workload_by_month_sql(AS_OF),
+    "budget_by_year": bp.budget_by_year_sql(AS_OF),
+    "budget_by_dev_run": bp.budget_by_dev_run_sql(AS_OF),
     "parcel_rates": bd.parcel_rates_sql(),
     "heirship_cost": bd.heirship_cost_sql(),
     "default_spend_date": bd.default_spend_date_sql(AS_OF),

@@ -385,3 +385,20 @@ SELECT {columns.replace("rights_per_analyst_day, workdays_in_year", "rights_per_
        CASE WHEN workdays_in_year <> 0 THEN _awpp / workdays_in_year END AS analyst_need
 FROM m
 """
+
+
+def analyst_capacity_plan_sql(as_of: dt.date) -> str:
+    return f"""
+SELECT category, state, county, review_year, count(*) AS parcels,
+       sum(analyst_workdays_per_parcel) AS analyst_workdays, sum(analyst_need) AS analysts_needed
+FROM ({combined_review_sql(as_of)}) GROUP BY 1, 2, 3, 4
+"""
+
+
+def review_workload_by_month_sql(as_of: dt.date) -> str:
+    return f"""
+SELECT category, date_trunc('month', review_date)::DATE AS review_month, count(*) AS parcels,
+       count(DISTINCT county) AS counties, sum(analyst_workdays_per_parcel) AS analyst_workdays,
+       min(short_term_date) AS first_short_term_date
+FROM ({combined_review_sql(as_of)}) GROUP BY 1, 2
+"""
