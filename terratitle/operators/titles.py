@@ -137,6 +137,21 @@ def overdue_title_orders(title_orders: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def vendor_overdue_summary(overdue: DataFrame) -> DataFrame:
+    """Per vendor: open orders past their deadline, total and worst days overdue, oldest due date.
+
+    Vendors group case- and space-blind and show their smallest trimmed spelling;
+    orders without a certifier form their own row.
+    """
+    return overdue.groupBy(norm("certifier").alias("_vendor")).agg(
+        F.min(F.trim("certifier")).alias("vendor"),
+        F.count(F.lit(1)).alias("overdue_orders"),
+        F.sum("days_overdue").cast("bigint").alias("total_days_overdue"),
+        F.max("days_overdue").alias("max_days_overdue"),
+        F.min("due_date").alias("oldest_due_date"),
+    ).drop("_vendor")
+
+
 def vendor_turnaround(title_orders: DataFrame) -> DataFrame:
     """Per vendor: received orders and the spread of days from order to receipt."""
     rows = title_orders.where(
@@ -331,3 +346,11 @@ SELECT date_trunc('month', {SPEND_DATE_SQL})::DATE AS month, {cost_stage_sql(as_
        coalesce(sum(estimated_cost), 0) AS estimated_cost
 FROM title_orders WHERE {SPEND_DATE_SQL} IS NOT NULL GROUP BY 1, 2
 """
+
+
+def vendor_overdue_summary_sql(as_of: dt.date) -> str:
+    return f"""
+SELECT min(trim(certifier)) AS vendor, count(*) AS overdue_orders, sum(days_overdue)::BIGINT AS total_days_overdue,
+       max(days_overdue) AS max_days_overdue, min(due_date) AS oldest_due_date
+FROM ({overdue_title_orders_sql(as_of)}) GROUP BY lower(trim(certifier))
+"""

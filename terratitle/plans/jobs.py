@@ -263,6 +263,10 @@ def overdue_title_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tt.overdue_title_orders(_tables(spark, tables_dir).title_orders, AS_OF)
 
 
+def vendor_overdue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tt.vendor_overdue_summary(tt.overdue_title_orders(_tables(spark, tables_dir).title_orders, AS_OF))
+
+
 def vendor_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tt.vendor_turnaround(_tables(spark, tables_dir).title_orders)
 

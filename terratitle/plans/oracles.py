@@ -56,6 +56,7 @@ ORACLE_SQL: dict[str, str] = {
     "order_cost_stage": tt.order_cost_stage_sql(AS_OF),
     "overdue_title_orders": tt.overdue_title_orders_sql(AS_OF),
     "vendor_turnaround": tt.VENDOR_TURNAROUND_SQL,
+    "vendor_overdue_summary": tt.vendor_overdue_summary_sql(AS_OF),
     "parcel_order_history": tt.parcel_order_history_sql(),
     "historic_title_cost": tt.historic_title_cost_sql(),
     "title_spend_by_month": tt.title_spend_by_month_sql(AS_OF),
