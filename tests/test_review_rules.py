@@ -165,3 +165,28 @@ def test_reviews_agree_with_deadlines_density_and_workdays(spark):
             ["state", "county"],
         )
         assert joined.where(F.col("_adj") != F.col("adjusted_rights_per_parcel")).count() == 0
+
+
+def test_team_rules_first_match_on_own_or_manager_name(spark):
+    from terratitle.policies import DEFAULT_TEAM_RULES, TeamRule
+
+    # Made-up staff directory for the test.
+    staff = frame(spark, "staff", [
+        {"contact_id": 1, "user_id": 1, "full_name": "Dana Top", "job_title": "Director, Title", "contact_status": "TRUE"},
+        {"contact_id": 2, "user_id": 2, "full_name": "Sam Lead", "job_title": "Title Supervisor",
+         "contact_status": "FALSE", "manager_contact_id": 1},
+        {"contact_id": 3, "user_id": 3, "full_name": "Ari North", "job_title": "Title Analyst",
+         "contact_status": None, "manager_contact_id": 2},
+        {"contact_id": 4, "user_id": 4, "full_name": "Kim South", "job_title": "Title Analyst",
+         "contact_status": "Unknown", "manager_contact_id": 2},
+        {"contact_id": 9, "user_id": 4, "full_name": "Kim South (old)", "manager_contact_id": None},
+    ])
+    rules = (TeamRule("self", "South Team", ("Kim South",)), TeamRule("manager", "North Team", ("Sam Lead",)),
+             *DEFAULT_TEAM_RULES)
+    got = {r.user_id: (r.team, r.reports_to, r.active_status) for r in wf.team_assignment(staff, rules).collect()}
+    assert got == {
+        1: (None, None, "Active"),
+        2: ("Title Team Leaders", "Dana Top", "Inactive"),
+        3: ("North Team", "Sam Lead", "<CHECK>"),
+        4: ("South Team", "Sam Lead", "<CHECK>"),
+    }
