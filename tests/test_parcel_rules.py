@@ -111,3 +111,37 @@ def test_tables_publish_as_views(spark):
     t = LandTables(spark, tables_dir())
     t.register_views(prefix="raw_")
     assert spark.sql("SELECT count(*) AS n FROM raw_wells").first().n == t.wells.count()
+
+
+def test_cleaning_laws_over_generated_spellings(spark):
+    import random
+
+    from terratitle.functions.geography import COUNTIES
+
+    rng = random.Random(11)
+    words = [name for *_, name in COUNTIES] + ["Pennsylvania", "West Virginia", "Ohio", "Kentucky", "PA", "wv"]
+
+    def dirty(word):
+        w = "".join(c.upper() if rng.random() < 0.3 else c.lower() for c in word)
+        w = w.replace(" ", " " * rng.randint(1, 3))
+        if rng.random() < 0.4:
+            w += rng.choice([" County", " county", "  COUNTY"])
+        return " " * rng.randint(0, 2) + w + " " * rng.randint(0, 2)
+
+    raw = [dirty(rng.choice(words)) for _ in range(600)] + ["", "   ", None, "County"]
+    df = spark.createDataFrame([(x,) for x in raw], "raw string")
+    out = df.select(
+        "raw",
+        clean_county("raw").alias("c"),
+        clean_county(clean_county("raw")).alias("cc"),
+        clean_county(F.upper(F.concat(F.lit("  "), "raw"))).alias("cu"),
+        clean_state("raw").alias("s"),
+        clean_state(clean_state("raw")).alias("ss"),
+        clean_state(F.lower("raw")).alias("sl"),
+        owner_key("raw").alias("k"),
+        owner_key(F.lower("raw")).alias("kl"),
+    ).collect()
+    for r in out:
+        assert r.c == r.cc == r.cu, r
+        assert r.s == r.ss == r.sl, r
+        assert r.k == r.kl, r
