@@ -232,3 +232,27 @@ def test_compacted_stream_state_matches_batch(spark):
     assert os.path.isdir(os.path.join(out, "snapshot"))
     want = streams.rights_per_creator_day(rights, None)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_upsert_laws_over_generated_batches(spark):
+    import random
+
+    rng = random.Random(5)
+    day = dt.date(2023, 1, 1)
+    rows = []
+    for i in range(120):
+        rows.append(_milestone(
+            rng.randint(1, 6),
+            None if rng.random() < 0.2 else day + dt.timedelta(days=rng.randint(0, 40)),
+            dt.datetime(2022, 1, 1) + dt.timedelta(days=rng.randint(0, 5)),
+            run=None if rng.random() < 0.3 else rng.randint(1, 3),
+            schedule=rng.choice(["production", "draft"]),
+        ))
+    batches = [frame(spark, "milestones", rows[i::3]) for i in range(3)]
+    whole = streams.upsert_current(None, frame(spark, "milestones", rows))
+    want = sorted(map(tuple, whole.collect()))
+    for order in ([0, 1, 2], [2, 0, 1], [1, 2, 1, 0]):
+        current = None
+        for i in order:
+            current = streams.upsert_current(current, batches[i])
+        assert sorted(map(tuple, current.collect())) == want
