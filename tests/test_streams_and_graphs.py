@@ -114,11 +114,12 @@ def test_reporting_chain_depths_and_cycles(spark):
         {"contact_id": 5, "user_id": 5, "full_name": "Loop A", "manager_contact_id": 6},
         {"contact_id": 6, "user_id": 6, "full_name": "Loop B", "manager_contact_id": 5},
         {"contact_id": 7, "user_id": 7, "full_name": "Into loop", "manager_contact_id": 5},
+        {"contact_id": 8, "user_id": 8, "full_name": "Own manager", "manager_contact_id": 8},
     ])
     got = {r.contact_id: (r.depth, r.top_contact_id, r.top_name) for r in graph.reporting_chain(staff).collect()}
     assert got == {
         1: (0, 1, "Top"), 2: (1, 1, "Top"), 3: (2, 1, "Top"), 4: (0, 4, "Lost"),
-        5: (None, None, None), 6: (None, None, None), 7: (None, None, None),
+        5: (None, None, None), 6: (None, None, None), 7: (None, None, None), 8: (None, None, None),
     }
 
 
