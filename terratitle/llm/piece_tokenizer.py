@@ -7,7 +7,7 @@ vocabulary holds a space after another character, so a text can be cut before
 each run of spaces, and every distinct word is encoded once.
 
 The pieces, and the rules above, come from the model file.  Words seen for the
-first time in an Arrow batch are checked together against the sentencepiece library.
+first time in an Arrow batch are checked against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -44,25 +44,28 @@ class PieceTokenizer:
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.silent = {i for i in range(size) if model.is_control(i)}
+        self.special = self.silent | self.byte_of.keys()
         self.end_id = model.eos_id()
         if len(self.bytes) != 256 or any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError(f"{model_file} is not a merge-type vocabulary with byte pieces and words cut at spaces")
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one run of spaces with what follows it, spaces written as U+2581."""
-        out: list[int] = []
-        for piece in self._merge(word):
-            known = self.ids.get(piece)
-            out += [known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
-        return out
+        merged, ids = self._merge(word), self.ids
+        try:
+            return [ids[piece] for piece in merged]
+        except KeyError:  # characters outside the vocabulary
+            return [i for piece in merged for i in ([ids[piece]] if piece in ids else map(self.bytes.get, piece.encode("utf-8", "replace")))]
 
     def _merge(self, word: str) -> list[str]:
-        symbols = list(word)
-        last, scores = len(symbols), self.scores
-        after, before = list(range(1, last + 1)), list(range(-1, last - 1))
+        symbols, scores = list(word), self.scores
         agenda = [
             (-scores[pair], i, i + 1, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in scores
         ]
+        if not agenda:
+            return symbols
+        last = len(symbols)
+        after, before = list(range(1, last + 1)), list(range(-1, last - 1))
         heapq.heapify(agenda)
         while agenda:
             _, left, right, pair = heapq.heappop(agenda)
@@ -92,6 +95,8 @@ class PieceTokenizer:
         return [i for word in self.words(text) for i in self.encode_word(word.replace(" ", SPACE))]
 
     def decode(self, ids: list[int]) -> str:
+        if self.special.isdisjoint(ids):
+            return "".join([self.pieces[i] for i in ids]).replace(SPACE, " ").removeprefix(" ")
         out, raw = [], bytearray()
         for i in ids:
             if i in self.byte_of:
@@ -111,16 +116,16 @@ def _tokenizer(model_file: str) -> tuple[PieceTokenizer, dict[str, tuple[int, st
     return PieceTokenizer(model_file), {}
 
 
-def _learn(tokenizer: PieceTokenizer, known: dict, words: set[str]) -> None:
+def _learn(tokenizer: PieceTokenizer, known: dict, new: list[str]) -> None:
     """Encode new words, check them against the library, and remember them."""
-    new = list(words)
     ids = [tokenizer.encode_word(w.replace(" ", SPACE)) for w in new]
     # The library puts a space before a text, so each word is given without its first one.
     wanted = tokenizer.library.encode([w[1:] for w in new], num_threads=1)
     for word, own, theirs in zip(new, ids, wanted, strict=True):
         if own != theirs and word != " ":  # the library gives no ids for an empty text
             raise ValueError(f"the word {word!r} is {own} here and {theirs} in the sentencepiece library")
-        known[word] = len(own), " ".join(map(str, own)), " " + tokenizer.decode(own)
+        decoded = " " + tokenizer.decode(own)
+        known[word] = len(own), " ".join(map(str, own)), word if decoded == word else decoded
 
 
 def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -135,15 +140,17 @@ def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFra
         tokenizer, known = _tokenizer(model_file)
         end = str(tokenizer.end_id)
         for batch in batches:
-            texts = [tokenizer.words(text) for text in batch.column(1).to_pylist()]
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            _learn(tokenizer, known, {w for words in texts for w in words if w not in known})
             out = []
-            for words in texts:
+            for value in batch.column(1):
+                words = tokenizer.words(value.as_py())
+                if new := {w for w in words if w not in known}:
+                    if len(known) > KEPT_WORDS:
+                        known.clear()
+                        new = set(words)
+                    _learn(tokenizer, known, list(new))
                 found = [known[w] for w in words]
-                ids, text = " ".join([*(f[1] for f in found), end]), "".join(f[2] for f in found)[1:]
-                out.append((ids, sum(f[0] for f in found) + 1, text))
+                ids, text = " ".join([*[f[1] for f in found], end]), "".join([f[2] for f in found])[1:]
+                out.append((ids, sum([f[0] for f in found]) + 1, text))
             columns = zip(*out, strict=True) if out else ((), (), ())
             kinds = pa.string(), pa.int64(), pa.string()
             yield pa.record_batch([batch.column(0), *map(pa.array, columns, kinds)], ["doc_id", "pieces", "n_tokens", "decoded"])
