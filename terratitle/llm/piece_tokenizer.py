@@ -25,7 +25,7 @@ from terratitle.llm.packing import tokenizer_file
 from terratitle.llm.tables import read
 
 SPACE = "▁"
-KEPT_WORDS = 400_000  # distinct words a worker remembers before it starts afresh
+KEPT_WORDS = 1_000_000  # distinct words a worker remembers before it starts afresh
 _WORDS = re.compile(" +[^ ]*")
 
 
