@@ -47,7 +47,7 @@ def clean_county(x: str) -> str:
 
 
 def owner_key(x: str) -> str:
-    return f"upper(regexp_replace(trim({x}), '\\s+', ' ', 'g'))"
+    return f"upper(trim(regexp_replace({x}, '\\s+', ' ', 'g')))"
 
 
 def owner_type(x: str) -> str:

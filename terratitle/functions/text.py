@@ -73,7 +73,7 @@ def clean_county(c: Column | str) -> Column:
 
 def owner_key(c: Column | str) -> Column:
     """Owner name for matching: trimmed, inner white space collapsed, upper-cased."""
-    return F.upper(F.regexp_replace(F.trim(col(c)), r"\s+", " "))
+    return F.upper(F.trim(F.regexp_replace(col(c), r"\s+", " ")))
 
 
 def sorted_set(c: Column | str) -> Column:

@@ -149,8 +149,8 @@ def parcel_rates(earliest: DataFrame, card: DataFrame) -> DataFrame:
     year, branch = plan_year("plan_date")
     keyed = dates.select(
         "base_parcel", "schedule", "plan_date", year.alias("plan_year"), branch.alias("branch"),
-        link_state(F.substring("base_parcel", 1, 6)).alias("state"),
-        link_county(F.substring("base_parcel", 1, 6)).alias("county"),
+        link_state(F.substring(F.trim("base_parcel"), 1, 6)).alias("state"),
+        link_county(F.substring(F.trim("base_parcel"), 1, 6)).alias("county"),
     )
     card = bounded_broadcast(card, RATE_CARD_ROWS)
     return keyed.join(card, ["plan_year", "state", "county"], "left").select(
@@ -356,7 +356,7 @@ counties(prefix, st, county) AS (VALUES {sq.COUNTY_VALUES}),
 d AS (SELECT base_parcel, 'production' AS schedule, prod_date AS plan_date FROM e
       UNION ALL SELECT base_parcel, 'draft', draft_date FROM e),
 k AS (
-    SELECT d.*, year(plan_date) AS y, {sq.link_state('substr(base_parcel, 1, 6)')} AS state, cn.county
+    SELECT d.*, year(plan_date) AS y, {sq.link_state('substr(trim(base_parcel), 1, 6)')} AS state, cn.county
     FROM d LEFT JOIN counties cn ON cn.prefix = substr(d.base_parcel, 1, 6)
 ),
 y AS (

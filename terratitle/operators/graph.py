@@ -63,13 +63,14 @@ def reporting_chain(staff: DataFrame) -> DataFrame:
     )
 
 
-def unit_clusters(unit_parcels: DataFrame, max_rounds: int = 200) -> DataFrame:
+def unit_clusters(unit_parcels: DataFrame) -> DataFrame:
     """Per unit: its cluster (smallest unit id of its component), cluster size, shared parcels."""
-    edges = unit_parcels.where(F.col("unit_uid").isNotNull()).select("unit_uid", "parcel_link").distinct()
+    edges = _cut(unit_parcels.where(F.col("unit_uid").isNotNull()).select("unit_uid", "parcel_link").distinct())
     linked = edges.where(F.col("parcel_link").isNotNull())
     units = edges.select("unit_uid").distinct()
     labels = _cut(units.select("unit_uid", F.col("unit_uid").alias("label")))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         # Smallest label among each parcel's units, sent back to every unit of the parcel.
         per_parcel = linked.join(labels, "unit_uid").groupBy("parcel_link").agg(F.min("label").alias("_pl"))
         offer = linked.join(per_parcel, "parcel_link").groupBy("unit_uid").agg(F.min("_pl").alias("_offer"))
@@ -87,12 +88,8 @@ def unit_clusters(unit_parcels: DataFrame, max_rounds: int = 200) -> DataFrame:
             "unit_uid", F.least("label", F.coalesce("_jl", "label")).alias("label"), "_old"
         )
         nxt = _cut(nxt)
-        changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
+        changed = not nxt.where(F.col("label") != F.col("_old")).isEmpty()
         labels = nxt.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"unit clusters did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     shared = (
         linked.groupBy("parcel_link")

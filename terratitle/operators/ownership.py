@@ -53,7 +53,7 @@ def ownership_by_parcel(rights: DataFrame, tract_parcels: DataFrame, parcels: Da
     """
     links = tract_parcels.where(
         F.col("parcel_id").isNotNull() & ~F.lower(F.rtrim("tract_name")).endswith("apportionment")
-    ).select("tract_id", "parcel_id")
+    ).select("tract_id", "parcel_id").distinct()
     attach = links.join(
         parcels.select(
             "parcel_id",
@@ -264,7 +264,7 @@ FROM c
 
 OWNERSHIP_BY_PARCEL_SQL = f"""
 WITH tp AS (
-    SELECT tract_id, parcel_id FROM tract_parcels
+    SELECT DISTINCT tract_id, parcel_id FROM tract_parcels
     WHERE parcel_id IS NOT NULL AND lower(rtrim(tract_name)) NOT LIKE '%apportionment'
 ),
 att AS (

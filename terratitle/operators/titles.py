@@ -199,7 +199,7 @@ def historic_title_cost(title_orders: DataFrame, since: dt.date = RECENT_SINCE)
     ).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("title_cost").alias("costed"),
-        F.round(F.avg("title_cost"), 2).cast("decimal(18,2)").alias("mean_cost"),
+        F.round(F.sum("title_cost").cast("decimal(38,12)") / F.count("title_cost"), 2).cast("decimal(18,2)").alias("mean_cost"),
     )
 
 

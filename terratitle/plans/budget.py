@@ -138,8 +138,8 @@ class BudgetPlan:
         keyed = rows.select(
             "*",
             F.coalesce("_leased", F.lit(False)).alias("leased"),
-            link_state(F.substring("base_parcel", 1, 6)).alias("state"),
-            link_county(F.substring("base_parcel", 1, 6)).alias("county"),
+            link_state(F.substring(F.trim("base_parcel"), 1, 6)).alias("state"),
+            link_county(F.substring(F.trim("base_parcel"), 1, 6)).alias("county"),
             prod_year.alias("plan_year"),
             prod_branch.alias("plan_year_branch"),
             draft_year.alias("_draft_year"),

@@ -10,6 +10,7 @@ work unchanged while cluster runs never write to machine-local disk.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -62,6 +63,12 @@ def shared_dir(spark: SparkSession) -> str:
     return made
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which one job over one input folder keeps its state from run to run."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/terratitle/{job}/{key}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of one job under the shared folder."""
     base = shared_dir(spark)

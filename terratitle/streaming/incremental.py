@@ -3,7 +3,7 @@
 Every job here follows one pattern:
 
 * the source is the table's Parquet folder read with ``readStream`` and its
-  declared schema, ``maxFilesPerTrigger`` files per micro-batch;
+  declared schema; a micro-batch takes all new files unless a limit is given;
 * a streaming aggregation in ``update`` mode emits, per micro-batch, the full
   current value of every key the batch touched;
 * ``foreachBatch`` writes those rows to a new folder
@@ -17,8 +17,9 @@ Every job here follows one pattern:
 
 The checkpoint makes the source offsets exactly-once and the batch-keyed
 overwrite makes the sink idempotent, so a stopped job resumes without
-counting a row twice.  With a watermark, state for event times older than the
-allowed lateness is dropped; late rows within it still update their key.
+counting a row twice.  By default its folder depends on the job and the input
+folder alone, so calling the job again processes only the files added since.
+There is no watermark: late rows always count, however old they are.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terratitle.session import run_dir
+from terratitle.session import lasting_dir
 from terratitle.sources.catalog import table_path
 from terratitle.sources.schemas import SCHEMAS
 
@@ -42,12 +44,12 @@ def stream_path(tables_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_path(tables_dir, name))
-    )
+def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream; without ``files_per_batch`` a micro-batch takes every new file."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(tables_dir, name))
 
 
 COMPACT_EVERY = 50
@@ -77,21 +79,24 @@ def run_updates(aggregated: DataFrame, out_dir: str, keys: Sequence[str], schema
         raise query.exception()
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet rows under ``path``; None if nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str,
                   upto: int | None = None) -> DataFrame:
     """Per key, the row emitted by the latest micro-batch (up to batch ``upto``)."""
-    updates = _read(spark, f"{out_dir}/updates")
+    updates = read_if_there(spark, f"{out_dir}/updates")
     if updates is None:
         return spark.createDataFrame([], schema)
     updates = updates.drop("attempt")
-    snapshots = _read(spark, f"{out_dir}/snapshot")
+    snapshots = read_if_there(spark, f"{out_dir}/snapshot")
     if upto is not None:
         updates = updates.where(F.col(BATCH_COL) <= upto)
         if snapshots is not None:
@@ -113,9 +118,9 @@ def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str], schema
 
 def incremental(spark: SparkSession, tables_dir: str, name: str, job: str,
                 build: Callable[[DataFrame], DataFrame], keys: Sequence[str], schema: str,
-                out_dir: str | None = None, files_per_batch: int = 1,
+                out_dir: str | None = None, files_per_batch: int | None = None,
                 compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Stream table ``name`` through ``build`` into ``out_dir`` and return the current result."""
-    out = out_dir or run_dir(spark, job)
+    out = out_dir or lasting_dir(spark, job, tables_dir)
     run_updates(build(read_stream(spark, tables_dir, name, files_per_batch)), out, keys, schema, compact_every)
     return current_state(spark, out, keys, schema)

@@ -14,26 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terratitle.functions.text import clean_county, clean_state
-from terratitle.session import run_dir
+from terratitle.session import lasting_dir
 from terratitle.sources.schemas import SCHEMAS
-from terratitle.streaming.incremental import incremental, read_stream
-
-# Rights may arrive up to about a year after rows with later times; keep twice that.
-RIGHTS_LATENESS = "730 days"
+from terratitle.streaming.incremental import incremental, read_if_there, read_stream
 
 RIGHTS_DAILY_SCHEMA = "created_by bigint, day date, rights bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 WEEKLY_ORDERS_SCHEMA = "state string, county string, week date, orders bigint, estimated_cost decimal(28,2)"
 
 
-def rights_per_creator_day(rights: DataFrame, lateness: str | None = RIGHTS_LATENESS) -> DataFrame:
-    """Rights per creator and calendar day of creation, first and last creation time.
-
-    The event-time key is the creation day; with ``lateness`` set, days older
-    than the watermark are finalised and their state dropped.
-    """
+def rights_per_creator_day(rights: DataFrame) -> DataFrame:
+    """Rights per creator and calendar day of creation, first and last creation time."""
     rows = rights.withColumn("_day", F.to_date("created_at").cast("timestamp"))
-    if lateness:
-        rows = rows.withWatermark("_day", lateness)
     return rows.groupBy("created_by", "_day").agg(
         F.count(F.lit(1)).alias("rights"),
         F.min("created_at").alias("first_at"),
@@ -42,19 +33,17 @@ def rights_per_creator_day(rights: DataFrame, lateness: str | None = RIGHTS_LATE
 
 
 def rights_daily_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        lateness: str | None = RIGHTS_LATENESS, files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     return incremental(
         spark, tables_dir, "rights", "rights_daily_stream",
-        lambda s: rights_per_creator_day(s, lateness), ["created_by", "day"], RIGHTS_DAILY_SCHEMA,
+        rights_per_creator_day, ["created_by", "day"], RIGHTS_DAILY_SCHEMA,
         out_dir, files_per_batch,
     ).select("created_by", "day", "rights", "first_at", "last_at")
 
 
-def orders_per_county_week(orders: DataFrame, lateness: str | None = None) -> DataFrame:
+def orders_per_county_week(orders: DataFrame) -> DataFrame:
     """Title orders and summed estimated cost per clean state, county and ISO week (Monday)."""
     rows = orders.withColumn("_week", F.date_trunc("week", F.col("created_at")).cast("date").cast("timestamp"))
-    if lateness:
-        rows = rows.withWatermark("_week", lateness)
     return rows.groupBy(
         clean_state("state").alias("state"), clean_county("county").alias("county"), "_week"
     ).agg(
@@ -64,10 +53,10 @@ def orders_per_county_week(orders: DataFrame, lateness: str | None = None) -> Da
 
 
 def title_orders_weekly_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               lateness: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     return incremental(
         spark, tables_dir, "title_orders", "title_orders_weekly_stream",
-        lambda s: orders_per_county_week(s, lateness), ["state", "county", "week"], WEEKLY_ORDERS_SCHEMA,
+        orders_per_county_week, ["state", "county", "week"], WEEKLY_ORDERS_SCHEMA,
         out_dir, files_per_batch,
     ).select("state", "county", "week", "orders", "estimated_cost")
 
@@ -95,7 +84,7 @@ def schedule_changes(states: DataFrame) -> DataFrame:
 
 
 def schedule_change_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     state = incremental(
         spark, tables_dir, "milestones", "schedule_change_stream", schedule_dates_by_key,
         ["well_uid", "milestone", "schedule"],
@@ -126,7 +115,7 @@ def upsert_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def milestone_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Maintain the current-schedule table from milestones read as a stream; return it.
 
     Micro-batch ``n`` writes version ``v=n`` from version ``n-1`` and its rows,
@@ -134,7 +123,7 @@ def milestone_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None
     (the merge is idempotent), nothing is deleted, and the checkpoint lets a
     stopped run resume at the next batch.
     """
-    out = table_dir or run_dir(spark, "milestone_upsert")
+    out = table_dir or lasting_dir(spark, "milestone_upsert", tables_dir)
     source = read_stream(spark, tables_dir, "milestones", files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -150,10 +139,8 @@ def milestone_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    try:
-        newest = spark.read.parquet(out).agg(F.max("v")).first()[0]
-    except Exception:
-        newest = None
+    versions = read_if_there(spark, out)
+    newest = versions.agg(F.max("v")).first()[0] if versions is not None else None
     if newest is None:
         return upsert_current(None, spark.createDataFrame([], SCHEMAS["milestones"]))
     return upsert_current(None, spark.read.parquet(f"{out}/v={newest}").drop("attempt"))

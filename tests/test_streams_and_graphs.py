@@ -227,8 +227,8 @@ def test_compacted_stream_state_matches_batch(spark):
     rights = _rights(spark)
     _write_parts(rights, folder, "rights", [list(range(i, i + 4)) for i in range(0, 32, 4)] + [[99]])
     got = incremental(
-        spark, folder, "rights", "compact", lambda s: streams.rights_per_creator_day(s, None),
-        ["created_by", "day"], streams.RIGHTS_DAILY_SCHEMA, out_dir=out, compact_every=3,
+        spark, folder, "rights", "compact", streams.rights_per_creator_day,
+        ["created_by", "day"], streams.RIGHTS_DAILY_SCHEMA, out_dir=out, files_per_batch=1, compact_every=3,
     )
     assert os.path.isdir(os.path.join(out, "snapshot"))
     want = streams.rights_per_creator_day(rights, None)
