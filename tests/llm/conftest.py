@@ -1,0 +1,45 @@
+"""The Spark session and small tables of these tests; all texts and credentials are made up."""
+
+from __future__ import annotations
+
+import os
+import sys
+import tempfile
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+ROOT = str(Path(__file__).parents[2])
+sys.path.insert(0, ROOT)
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    scratch = tempfile.mkdtemp(prefix="terratitle-llm-tests-")
+    session = (
+        SparkSession.builder.master("local[4]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+PROSE = "the river ran past the old mill and over a low stone weir into the wide quiet valley below it "
+ODD_TEXTS = [
+    None, "", " ", "one", "two words", PROSE, PROSE, PROSE + "once", "\n\n\n", "ÄÖÜ ß 漢字 😀 ▁x  y",
+    PROSE * 400, "a" * 30_000, "<|endoftext|> \x00 tab\tend ",
+]
+
+
+@pytest.fixture(scope="session")
+def docs(spark):
+    """Odd texts with a NULL id, repeated rows and columns named like the operators' own."""
+    rows = [(i, text, "x", i) for i, text in enumerate(ODD_TEXTS)] + [(None, "no id", "x", 0), (3, "one", "x", 3)]
+    return spark.createDataFrame(rows, "doc_id long, text string, shard string, score long")
