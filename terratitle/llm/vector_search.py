@@ -65,6 +65,10 @@ def _nearest(queries: np.ndarray, turned_queries: np.ndarray, rows: np.ndarray,
     width, both = turned.shape[1], (turned[:1] ** 2).sum() + (turned_queries**2).sum(axis=1)
     query, row, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     reach = np.full(len(queries), np.inf)  # squared distance of each query's kth best so far
+    start = rows[:512]
+    if len(start) > k:  # the first rows set a limit: k of them, besides the query itself, are at least this near
+        enough = np.partition(queries @ start.T, len(start) - k - 1, axis=1)[:, len(start) - k - 1]
+        reach = both - 2 * enough
 
     def within(distance: np.ndarray, limit: np.ndarray, seen: int) -> np.ndarray:
         # The partial distance, scaled to all components, is seldom off by more than this factor.
@@ -73,7 +77,7 @@ def _nearest(queries: np.ndarray, turned_queries: np.ndarray, rows: np.ndarray,
 
     first = 0
     while first < len(rows):
-        some = turned[first : first + (BLOCK if first else 512)]
+        some = turned[first : first + BLOCK]
         left, right = turned_queries[:, :COLUMNS], some[:, :COLUMNS]
         partial = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
         q, r = np.nonzero(within(partial, reach[:, None], COLUMNS))
