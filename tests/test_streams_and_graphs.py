@@ -231,7 +231,7 @@ def test_compacted_stream_state_matches_batch(spark):
         ["created_by", "day"], streams.RIGHTS_DAILY_SCHEMA, out_dir=out, files_per_batch=1, compact_every=3,
     )
     assert os.path.isdir(os.path.join(out, "snapshot"))
-    want = streams.rights_per_creator_day(rights, None)
+    want = streams.rights_per_creator_day(rights)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
