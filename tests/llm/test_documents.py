@@ -1,14 +1,35 @@
-"""Operators on documents, against plain Python versions and exact round trips."""
+"""Operators on documents, against plain Python versions and exact round trips.
+
+All texts, names and credentials are made up.
+"""
 
 from __future__ import annotations
 
+import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from terratitle.llm import boosted_trees, licenses, packing, piece_tokenizer, quality, secrets, sharding, simhash, surrogates
 
+# Spark's Python workers import the library from here.
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[2]), os.environ.get("PYTHONPATH", "")])
+
+PROSE = "the river ran past the old mill and over a low stone weir into the wide quiet valley below it "
+ODD_TEXTS = [
+    None, "", " ", "one", "two words", PROSE, PROSE, PROSE + "once", "\n\n\n", "ÄÖÜ ß 漢字 😀 ▁x  y",
+    PROSE * 400, "a" * 30_000, "<|endoftext|> \x00 tab\tend ",
+]
+
+
+@pytest.fixture(scope="session")
+def docs(spark):
+    """Odd texts with a NULL id, repeated rows and columns named like the operators' own."""
+    rows = [(i, text, "x", i) for i, text in enumerate(ODD_TEXTS)] + [(None, "no id", "x", 0), (3, "one", "x", 3)]
+    return spark.createDataFrame(rows, "doc_id long, text string, shard string, score long")
+
 
 def test_shards_are_even_gapless_and_complete(spark, docs):
     many = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'copy', repeat('word ', CAST(id % 90 AS int))) AS text")

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import numpy as np
 
 from terratitle.llm import top_scores, vector_search
 
+# Spark's Python workers import the library from here.
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[2]), os.environ.get("PYTHONPATH", "")])
+
 
 def _table(spark, vectors):
     odd = [(10_000, None), (10_020, [0.0] * 16), (10_040, [float("nan")] * 16), (10_060, [None] * 16), (10_080, [1.0])]
