@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,18 +45,12 @@ def tract_factor(tract_parcels: DataFrame) -> DataFrame:
     )
 
 
-def ownership_by_parcel(rights: DataFrame, tract_parcels: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Every right with owner type and interest, on each parcel of its tract with net acreage.
-
-    Only unit-formation rights attach, and only through tracts whose name does
-    not end in "apportionment".  Rights that cannot attach keep one row with
-    NULL parcel columns.  They take a separate branch instead of a NULL join
-    key, so a large unattached share never piles into one shuffle partition.
-    """
+def tract_links(tract_parcels: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The parcels of each tract whose name does not end in "apportionment", each pair once per parcel record."""
     links = tract_parcels.where(
         F.col("parcel_id").isNotNull() & ~F.lower(F.rtrim("tract_name")).endswith("apportionment")
     ).select("tract_id", "parcel_id").distinct()
-    attach = links.join(
+    return links.join(
         parcels.select(
             "parcel_id",
             "parcel_link",
@@ -64,6 +60,17 @@ def ownership_by_parcel(rights: DataFrame, tract_parcels: DataFrame, parcels: Da
         ),
         "parcel_id",
     )
+
+
+def ownership_by_parcel(rights: DataFrame, tract_parcels: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Every right with owner type and interest, on each parcel of its tract with net acreage.
+
+    Only unit-formation rights attach, and only through tracts whose name does
+    not end in "apportionment".  Rights that cannot attach keep one row with
+    NULL parcel columns.  They take a separate branch instead of a NULL join
+    key, so a large unattached share never piles into one shuffle partition.
+    """
+    attach = tract_links(tract_parcels, parcels)
     base = rights.select(
         "right_id",
         "tract_id",
@@ -101,14 +108,45 @@ def density_types_filter(kind: str) -> F.Column:
     raise ValueError(f"unknown owner type set {kind!r}")
 
 
-def ownership_density(ownership: DataFrame, factors: DataFrame, kind: str) -> DataFrame:
-    """Per state and county: rights per parcel and that figure scaled by the tract factor."""
-    rows = ownership.where(
-        density_types_filter(kind) & F.col("parcel_link").isNotNull() & F.col("owner_name_text").isNotNull()
+def ownership_density(rights: DataFrame, tract_parcels: DataFrame, parcels: DataFrame,
+                      types: Mapping[str, str]) -> DataFrame:
+    """Per policy, state and county: rights per parcel and that figure scaled by the tract factor.
+
+    ``types`` names the owner types that each policy counts.  Rights are first counted
+    per tract, for all policies at once: the table is read a single time, and a tract
+    with a large share of all rights meets its parcels as one row.
+    """
+    counted = {p: density_types_filter(kind) for p, kind in types.items()}
+    per_tract = (
+        rights.where(F.col("unit_formation") & F.col("owner_name_text").isNotNull())
+        .select("tract_id", owner_type("record_type").alias("owner_type"), "owner_name")
+        .groupBy("tract_id")
+        .agg(
+            *[F.count(F.when(c, F.lit(1))).alias(f"_rows_{p}") for p, c in counted.items()],
+            *[F.count(F.when(c, F.col("owner_name"))).alias(f"_named_{p}") for p, c in counted.items()],
+        )
     )
-    counts = rows.groupBy("state", "county").agg(
-        F.count("owner_name").alias("rights_count"), F.countDistinct("parcel_link").alias("parcel_count")
+    per_parcel = (
+        tract_links(tract_parcels, parcels.where(F.col("parcel_link").isNotNull()))
+        .join(per_tract, "tract_id")
+        .groupBy("state", "county", "parcel_link")
+        .agg(*[F.sum(f"_{figure}_{p}").alias(f"_{figure}_{p}") for p in types for figure in ("rows", "named")])
     )
+    per_policy = [
+        F.struct(
+            F.lit(p).alias("policy"),
+            F.sum(f"_named_{p}").alias("rights_count"),
+            F.count(F.when(F.col(f"_rows_{p}") > 0, F.lit(1))).alias("parcel_count"),
+        )
+        for p in types
+    ]
+    counts = (
+        per_parcel.groupBy("state", "county")
+        .agg(F.array(*per_policy).alias("_policies"))
+        .select("state", "county", F.inline("_policies"))
+        .where(F.col("parcel_count") > 0)
+    )
+    factors = tract_factor(tract_parcels)
     f = factors.select(F.col("state").alias("_fs"), F.col("county").alias("_fc"), F.col("factor").alias("_f"))
     joined = counts.join(
         f, F.col("state").eqNullSafe(F.col("_fs")) & F.col("county").eqNullSafe(F.col("_fc")), "left"
@@ -116,6 +154,7 @@ def ownership_density(ownership: DataFrame, factors: DataFrame, kind: str) -> Da
     ratio = F.col("rights_count").cast("decimal(20,0)") / F.col("parcel_count").cast("decimal(20,0)")
     factor = F.coalesce(F.col("_f"), F.lit(DEFAULT_TRACT_FACTOR).cast("decimal(10,5)")).cast("decimal(10,5)")
     return joined.select(
+        "policy",
         "state",
         "county",
         "rights_count",
@@ -132,16 +171,19 @@ DENSITY_FIGURES = ("avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_pa
 
 
 def impute_from_donor(rows: DataFrame, group_cols: list[str], rule: DonorRule,
-                      figures: tuple[str, ...] = DENSITY_FIGURES) -> DataFrame:
+                      figures: tuple[str, ...] = DENSITY_FIGURES, source: DataFrame | None = None) -> DataFrame:
     """Fill the recipient county's NULL figures from the donor county of the same groups.
 
+    The donor's figures are looked up in ``source``, by default in ``rows`` themselves.
+
     One donor row per group (the donor's figures repeat on its rows, so any
     row carries them; the smallest values are taken for determinism).  The
     donor side is a left join to at most one row per group: rows never multiply.
     ``group_cols`` must be low-cardinality tags (policy, category, state).
     """
     donor = (
-        rows.where((F.col("state") == F.lit(rule.state)) & (F.col("county") == F.lit(rule.donor)))
+        (rows if source is None else source)
+        .where((F.col("state") == F.lit(rule.state)) & (F.col("county") == F.lit(rule.donor)))
         .groupBy(*group_cols)
         .agg(*[F.min(c).alias(f"_donor_{c}") for c in figures])
     )

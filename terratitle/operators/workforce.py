@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -88,17 +88,13 @@ def _counted_types(kind: str) -> F.Column:
     raise ValueError(f"unknown record type set {kind!r}")
 
 
-def analyst_rights(rights: DataFrame, staff: DataFrame, since: dt.datetime, kind: str,
-                   excluded_names: Sequence[str] = (), excluded_suffix: str | None = None) -> DataFrame:
+def analyst_rights(rights: DataFrame, staff: DataFrame, since: dt.datetime,
+                   excluded_names: Sequence[str] = ()) -> DataFrame:
     """Rights created after ``since`` by staff whose job title mentions title work."""
     people = primary_staff(staff).where(text_contains("job_title", "title"))
     if excluded_names:
         people = people.where(~F.col("full_name").isin(*excluded_names))
-    if excluded_suffix:
-        people = people.where(~F.col("full_name").endswith(excluded_suffix))
-    rows = rights.where((F.col("created_at") > wall_clock(since)) & _counted_types(kind)).select(
-        "created_by", "created_at"
-    )
+    rows = rights.where(F.col("created_at") > wall_clock(since)).select("created_by", "created_at", "record_type")
     creators = bounded_broadcast(people.select(F.col("user_id").alias("created_by")), STAFF_ROWS)
     return rows.join(creators, "created_by", "left_semi")
 
@@ -111,13 +107,34 @@ def daily_rates(rows: DataFrame) -> DataFrame:
     )
 
 
-def analyst_daily_rate(rights: DataFrame, staff: DataFrame, kind: str,
+def analyst_daily_rate(rights: DataFrame, staff: DataFrame, types: Mapping[str, str],
                        excluded_names: Sequence[str] = (), since: dt.datetime = ANALYST_SINCE) -> DataFrame:
-    """Per analyst: active days, rights created and whole rights per active day."""
-    rates = daily_rates(analyst_rights(rights, staff, since, kind, excluded_names))
+    """Per policy and analyst: active days, rights created and whole rights per active day.
+
+    ``types`` names the record types that each policy counts; the rights are read once for all.
+    """
+    per_day = (
+        analyst_rights(rights, staff, since, excluded_names)
+        .groupBy("created_by", F.to_date("created_at").alias("_day"))
+        .agg(*[F.count(F.when(_counted_types(kind), F.lit(1))).alias(f"_{p}") for p, kind in types.items()])
+    )
+    per_policy = [
+        F.struct(
+            F.lit(p).alias("policy"),
+            F.count(F.when(F.col(f"_{p}") > 0, F.lit(1))).alias("active_days"),
+            F.sum(f"_{p}").alias("rights_created"),
+        )
+        for p in types
+    ]
+    rates = (
+        per_day.groupBy("created_by")
+        .agg(F.array(*per_policy).alias("_policies"))
+        .select("created_by", F.inline("_policies"))
+        .where(F.col("active_days") > 0)
+    )
     whole = F.expr("rights_created div active_days")
     return rates.select(
-        "created_by", "active_days", "rights_created", whole.cast("decimal(10,2)").alias("daily_rate")
+        "policy", "created_by", "active_days", "rights_created", whole.cast("decimal(10,2)").alias("daily_rate")
     )
 
 

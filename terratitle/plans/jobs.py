@@ -411,14 +411,7 @@ def ownership_by_parcel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _density(t: LandTables) -> DataFrame:
-    ownership = _ownership(t)
-    factors = own.tract_factor(t.tract_parcels)
-    return _union(
-        [
-            own.ownership_density(ownership, factors, p.density_types).select(F.lit(name).alias("policy"), "*")
-            for name, p in REVIEW_POLICIES.items()
-        ]
-    )
+    return rv.ReviewInputs(t).densities
 
 
 def ownership_density(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,12 +434,7 @@ def donor_county_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily(t: LandTables) -> DataFrame:
-    return _union(
-        [
-            wf.analyst_daily_rate(t.rights, t.staff, p.throughput_types).select(F.lit(name).alias("policy"), "*")
-            for name, p in REVIEW_POLICIES.items()
-        ]
-    )
+    return rv.ReviewInputs(t).daily_rates
 
 
 def analyst_daily_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

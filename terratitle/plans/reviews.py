@@ -8,7 +8,8 @@ factors, analyst rates) once, so the combined review reads each table once:
 2. schedule  - the earliest production milestone per well (pre-aggregated per well, then joined)
 3. rollup    - one grouping per review base: lists, earliest date, first well and dev run;
                the review dates are expressions over the earliest date
-4. workload  - county ownership density and team throughput, joined on state *and* county
+4. workload  - county ownership density and team throughput of all policies, each from one pass
+               over the rights, joined on state *and* county
 """
 
 from __future__ import annotations
@@ -31,22 +32,19 @@ from terratitle.sources import LandTables
 class ReviewInputs:
     """Intermediate results shared by the reviews over one table set, each planned once."""
 
-    def __init__(self, t: LandTables, excluded_names: tuple[str, ...] = ()):
+    def __init__(self, t: LandTables, excluded_names: tuple[str, ...] = (), out_of_unit: bool = False,
+                 policies: tuple[ReviewPolicy, ...] = (TIL, WBCO)):
+        """``excluded_names`` are analysts who don't count for the throughput; with ``out_of_unit``
+        the reviews also cover parcels that a wellbore crosses outside its well's units."""
         self.t = t
         self.excluded_names = excluded_names
+        self.out_of_unit = out_of_unit
+        self.policies = policies
 
     @cached_property
     def stages(self) -> DataFrame:
         return wl.wellbore_stage(self.t.crossings)
 
-    @cached_property
-    def ownership(self) -> DataFrame:
-        return own.ownership_by_parcel(self.t.rights, self.t.tract_parcels, self.t.parcels)
-
-    @cached_property
-    def factors(self) -> DataFrame:
-        return own.tract_factor(self.t.tract_parcels)
-
     @cached_property
     def open_wells(self) -> DataFrame:
         return wl.open_clearance_wells(self.t.wells).select("well_uid")
@@ -58,6 +56,9 @@ class ReviewInputs:
     def footprint(self, policy: ReviewPolicy) -> DataFrame:
         eligible = wl.eligible_well_units(self.t.wells, self.t.well_units, policy.units)
         pairs = wl.unit_parcel_footprint(eligible, self.t.unit_parcels, self.stages)
+        if self.out_of_unit:
+            crossed = self.stages.join(eligible, "well_uid", "left_semi")
+            pairs = pairs.unionByName(wl.out_of_unit_parcels(eligible, self.t.unit_parcels, crossed))
         if policy.needs_open_clearance:
             pairs = pairs.join(self.open_wells, "well_uid", "left_semi")
         return pairs
@@ -68,12 +69,15 @@ class ReviewInputs:
             policy.review_offset, policy.short_term_offset, policy.evaluation_offset,
         )
 
-    def density(self, policy: ReviewPolicy) -> DataFrame:
-        return own.ownership_density(self.ownership, self.factors, policy.density_types)
+    @cached_property
+    def densities(self) -> DataFrame:
+        types = {p.name: p.density_types for p in self.policies}
+        return own.ownership_density(self.t.rights, self.t.tract_parcels, self.t.parcels, types)
 
-    def throughput(self, policy: ReviewPolicy) -> DataFrame:
-        daily = wf.analyst_daily_rate(self.t.rights, self.t.staff, policy.throughput_types, self.excluded_names)
-        return wf.team_throughput(daily.withColumn("policy", F.lit(policy.name)))
+    @cached_property
+    def daily_rates(self) -> DataFrame:
+        types = {p.name: p.throughput_types for p in self.policies}
+        return wf.analyst_daily_rate(self.t.rights, self.t.staff, types, self.excluded_names)
 
 
 def dev_run_starts(milestones: DataFrame, wells: DataFrame, milestone: str) -> DataFrame:
@@ -103,10 +107,18 @@ REVIEW_COLUMNS = (
 )
 
 
-def review_report(t: LandTables | ReviewInputs, policy: ReviewPolicy, as_of: dt.date,
-                  workdays: WorkdayPolicy = WorkdayPolicy()) -> DataFrame:
-    """One row per review parcel: deadlines, wells and dev runs, and the analyst workload."""
-    inputs = t if isinstance(t, ReviewInputs) else ReviewInputs(t)
+def review_report(t: LandTables, policy: ReviewPolicy, as_of: dt.date, workdays: WorkdayPolicy = WorkdayPolicy(),
+                  excluded_names: tuple[str, ...] = (), out_of_unit: bool = False) -> DataFrame:
+    """One row per review parcel: deadlines, wells and dev runs, and the analyst workload.
+
+    The options are those of ``ReviewInputs``.
+    """
+    inputs = ReviewInputs(t, excluded_names, out_of_unit, (policy,))
+    return with_workload(review_parcels(inputs, policy), inputs, as_of, workdays).select(*REVIEW_COLUMNS)
+
+
+def review_parcels(inputs: ReviewInputs, policy: ReviewPolicy) -> DataFrame:
+    """One row per review parcel: its deadlines, wells and dev runs, tagged with the policy."""
     tables = inputs.t
     per_well = (
         tables.milestones.where(
@@ -151,7 +163,9 @@ def review_report(t: LandTables | ReviewInputs, policy: ReviewPolicy, as_of: dt.
     )
     review_date = wl.shift_date("earliest_date", policy.review_offset)
     short_term = wl.shift_date("earliest_date", policy.short_term_offset)
-    report = rolled.select(
+    return rolled.select(
+        F.lit(policy.name).alias("policy"),
+        F.lit(policy.category).alias("category"),
         link_state("review_base").alias("state"),
         link_county("review_base").alias("county"),
         F.col("review_base").alias("parcel_number"),
@@ -166,27 +180,33 @@ def review_report(t: LandTables | ReviewInputs, policy: ReviewPolicy, as_of: dt.
         F.year(short_term).alias("short_term_year"),
         short_term.alias("short_term_date"),
     )
+
+
+def with_workload(rows: DataFrame, inputs: ReviewInputs, as_of: dt.date, workdays: WorkdayPolicy) -> DataFrame:
+    """Review parcels with their county's ownership density and the analyst time they need."""
     # Report rows carry a county only from the 17-county table, so only those density rows
-    # can match: at most one per table county, a size bound by construction.
+    # can match: at most one per policy and table county, a size bound by construction.
     in_table = F.col("state") == literal_map(STATE_BY_COUNTY)[F.col("county")]
     dens = F.broadcast(
-        inputs.density(policy).where(in_table).select(
-            "state", "county", "rights_count", "avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel"
-        )
+        inputs.densities.where(in_table).select("policy", "state", "county", "rights_count", *own.DENSITY_FIGURES)
+    )
+    # The team throughput is one value per policy: attach all as a scalar subquery, not a join.
+    rates = wf.team_throughput(inputs.daily_rates).agg(
+        F.map_from_entries(F.collect_list(F.struct("policy", "throughput"))).alias("rates")
     )
-    # The team throughput is one value per policy: attach it as a scalar subquery, not a join.
-    rate = inputs.throughput(policy).select("throughput").scalar()
     incomplete = inputs.incomplete.select(
         F.col("parcel_link").alias("parcel_number"), F.col("tract_name").alias("first_incomplete_tract")
     )
     out = (
-        report.join(dens, ["state", "county"], "left")
+        rows.join(dens, ["policy", "state", "county"], "left")
         .join(incomplete, "parcel_number", "left")
-        .withColumn("rights_per_analyst_day", rate)
+        .withColumn("rights_per_analyst_day", rates.scalar()[F.col("policy")])
     )
     r = F.col("rights_per_analyst_day")
     ok = r.isNotNull() & (r != 0)
     return out.select(
+        "policy",
+        "category",
         *REVIEW_COLUMNS[:21],
         F.when(ok, F.round(F.col("adjusted_rights_per_parcel") / r, 2)).cast("double").alias(
             "analyst_workdays_per_parcel"
@@ -196,20 +216,19 @@ def review_report(t: LandTables | ReviewInputs, policy: ReviewPolicy, as_of: dt.
     )
 
 
-COMBINED_FIGURES = ("avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel")
-
-
 def combined_review(t: LandTables, as_of: dt.date, donor: own.DonorRule = own.DonorRule(),
-                    workdays: WorkdayPolicy = WorkdayPolicy()) -> DataFrame:
+                    workdays: WorkdayPolicy = WorkdayPolicy(), excluded_names: tuple[str, ...] = (),
+                    out_of_unit: bool = False) -> DataFrame:
     """Both reviews tagged by category, the donor county's figures borrowed, analyst need computed.
 
     Rows of the two categories never coincide (the tag differs), so the tagged
-    union needs no de-duplication.  The donor side is one row per state and
-    category, so imputation never adds or multiplies rows.
+    union needs no de-duplication.  The donor side is one density row per
+    policy, so imputation never adds or multiplies rows.  The options are those
+    of ``ReviewInputs``.
     """
-    inputs = ReviewInputs(t)
-    parts = [review_report(inputs, p, as_of, workdays).withColumn("category", F.lit(p.category)) for p in (TIL, WBCO)]
-    rows = parts[0].unionByName(parts[1])
+    inputs = ReviewInputs(t, excluded_names, out_of_unit)
+    parts = [review_parcels(inputs, p) for p in inputs.policies]
+    rows = with_workload(parts[0].unionByName(parts[1]), inputs, as_of, workdays)
     prefix = F.substring("parcel_number", 1, 2)
     rows = rows.withColumn(
         "state",
@@ -217,7 +236,7 @@ def combined_review(t: LandTables, as_of: dt.date, donor: own.DonorRule = own.Do
         .when(F.col("state").isNull() & (prefix == F.lit("54")), F.lit("WV"))
         .otherwise(F.col("state")),
     )
-    filled = own.impute_from_donor(rows, ["state", "category"], donor, COMBINED_FIGURES)
+    filled = own.impute_from_donor(rows, ["policy"], donor, source=inputs.densities)
     r = F.col("rights_per_analyst_day")
     ok = r.isNotNull() & (r != 0)
     recomputed = F.when(ok, F.round(F.col("adjusted_rights_per_parcel") / r, 4))
@@ -347,7 +366,7 @@ LEFT JOIN inc ON inc.parcel_link = g.rb
 
 
 def combined_review_sql(as_of: dt.date, donor: own.DonorRule = own.DonorRule()) -> str:
-    figures = ("avg_rights_per_parcel", "mt_factor", "adjusted_rights_per_parcel")
+    figures = own.DENSITY_FIGURES
     replaced = ", ".join(f"CASE WHEN _rcp THEN coalesce({c}, _d_{c}) ELSE {c} END AS {c}" for c in figures)
     borrowed = " OR ".join(f"({c} IS NULL AND _d_{c} IS NOT NULL)" for c in figures)
     columns = ", ".join(c for c in REVIEW_COLUMNS if c != "analyst_workdays_per_parcel")
@@ -363,8 +382,8 @@ u AS (
     FROM u0
 ),
 d AS (
-    SELECT state, category, {", ".join(f"min({c}) AS _d_{c}" for c in figures)}
-    FROM u WHERE state = '{donor.state}' AND county = '{donor.donor}' GROUP BY 1, 2
+    SELECT state, upper(policy) AS category, {", ".join(f"{c} AS _d_{c}" for c in figures)}
+    FROM ({own.ownership_density_sql()}) WHERE state = '{donor.state}' AND county = '{donor.donor}'
 ),
 j AS (
     SELECT u.*, {", ".join(f"d._d_{c}" for c in figures)},

@@ -81,3 +81,14 @@ def test_hot_keyed_lookups_are_broadcast_even_at_scale(spark):
             if "county" in line:
                 assert "coalesce(county" in line, line
     assert "BroadcastHashJoin" in budget and "BroadcastHashJoin" in review
+
+
+def test_reviews_read_the_rights_once_for_density_and_once_for_throughput(spark):
+    """Without adaptive execution the plan shows which exchanges are reused before it runs."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs.analyst_capacity_plan(spark, tables_dir()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    rights = [line for line in plan.split("\n") if "FileScan" in line and "rights.parquet" in line]
+    assert 1 <= len(rights) <= 2, rights

@@ -11,9 +11,10 @@ from terratitle.operators import ownership as own
 from terratitle.operators import wells as wl
 from terratitle.operators import workforce as wf
 from terratitle.plans import jobs
-from terratitle.policies import TIL, WBCO, DonorRule
+from terratitle.plans import reviews as rv
+from terratitle.policies import AS_OF, TIL, WBCO, DonorRule
 
-from conftest import frame, tables_dir
+from conftest import frame, tables, tables_dir
 
 
 def test_review_dates_count_back_with_month_clamping(spark):
@@ -58,13 +59,17 @@ def test_tract_factor_counts_empty_tracts(spark):
 
 
 def test_density_default_factor(spark):
-    ownership = spark.createDataFrame(
-        [(i, "Royalty", "n", "n", f"42-059-{i % 4}", "PA", "Greene") for i in range(10)],
-        "right_id bigint, owner_type string, owner_name string, owner_name_text string, parcel_link string, "
-        "state string, county string",
-    )
-    factors = spark.createDataFrame([], "state string, county string, factor decimal(10,5)")
-    row = own.ownership_density(ownership, factors, "other").first()
+    rights = frame(spark, "rights", [
+        {"right_id": i, "tract_id": i % 4, "record_type": "Royalty", "owner_name": "n", "owner_name_text": "n",
+         "unit_formation": True} for i in range(10)
+    ])
+    links = frame(spark, "tract_parcels", [{"link_id": i, "tract_id": i, "tract_name": "T", "parcel_id": i} for i in range(4)])
+    parcels = frame(spark, "parcels", [
+        {"parcel_id": i, "parcel_link": f"42-059-{i}", "state": "PA", "county": "Greene"} for i in range(4)
+    ])
+    rows = own.ownership_density(rights, links, parcels, {"til": "other", "wbco": "mineral_wi"}).collect()
+    assert [r.policy for r in rows] == ["til"]
+    row = rows[0]
     assert (row.rights_count, row.parcel_count) == (10, 4)
     assert row.avg_rights_per_parcel == Decimal("2.50000")
     assert row.adjusted_rights_per_parcel == Decimal("1.87500")
@@ -77,7 +82,7 @@ def test_whole_daily_rate(spark):
         for i in range(7)
     ])
     staff = frame(spark, "staff", [{"contact_id": 70, "user_id": 7, "full_name": "A", "job_title": "Title Analyst"}])
-    row = wf.analyst_daily_rate(rights, staff, "other").first()
+    row = wf.analyst_daily_rate(rights, staff, {"til": "other"}).first()
     assert (row.active_days, row.rights_created, row.daily_rate) == (2, 7, Decimal("3.00"))
 
 
@@ -145,7 +150,7 @@ def test_analyst_cutoff_ignores_the_session_time_zone(spark):
     try:
         for zone in ("UTC", "America/Chicago", "Asia/Tokyo"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            assert wf.analyst_daily_rate(rights, staff, "all").first().rights_created == 1
+            assert wf.analyst_daily_rate(rights, staff, {"wbco": "all"}).first().rights_created == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
 
@@ -190,3 +195,41 @@ def test_team_rules_first_match_on_own_or_manager_name(spark):
         3: ("North Team", "Sam Lead", "<CHECK>"),
         4: ("South Team", "Sam Lead", "<CHECK>"),
     }
+
+
+def review_tables(spark):
+    """One well in one unit with one parcel; its bore also crosses a parcel outside the unit."""
+    day = dt.datetime(2022, 3, 1, 10)
+    right = {"tract_id": 5, "record_type": "Royalty", "owner_name": "n", "owner_name_text": "n", "unit_formation": True,
+             "suspense_recommended": False}
+    return tables(
+        spark,
+        wells=[{"well_uid": 1, "well_name": "W1", "status": "1_Planned"}],
+        well_units=[{"well_uid": 1, "unit_uid": 9, "unit_name": "U", "well_stage": "Lateral", "intersect_length": 100.0}],
+        unit_parcels=[{"unit_uid": 9, "unit_name": "U", "parcel_link": "42-059-1_1"}],
+        crossings=[{"well_uid": 1, "parcel_link": p, "layer": "lateral", "well_stage": "Lateral"}
+                   for p in ("42-059-1_1", "42-059-2_1")],
+        milestones=[{"well_uid": 1, "milestone": "First_Sales", "schedule": "production", "start_date": dt.date(2025, 1, 1)}],
+        parcels=[{"parcel_id": 1, "parcel_link": "42-059-1_1", "state": "PA", "county": "Greene"}],
+        tract_parcels=[{"link_id": 1, "tract_id": 5, "tract_name": "T", "parcel_id": 1}],
+        rights=[right | {"right_id": i, "created_by": 7 if i < 4 else 8, "created_at": day} for i in range(10)],
+        staff=[{"contact_id": 70, "user_id": 7, "full_name": "Made-up A", "job_title": "Title Analyst"},
+               {"contact_id": 80, "user_id": 8, "full_name": "Made-up B", "job_title": "Title Analyst"}],
+    )
+
+
+def test_excluded_analysts_do_not_count_for_the_throughput(spark):
+    t = review_tables(spark)
+    everyone = rv.combined_review(t, AS_OF).first()
+    assert (everyone.parcel_number, everyone.rights_per_analyst_day) == ("42-059-1", Decimal("5.00"))
+    one = rv.combined_review(t, AS_OF, excluded_names=("Made-up B",)).first()
+    assert one.rights_per_analyst_day == Decimal("4.00")
+    assert one.adjusted_rights_per_parcel == Decimal("7.50000") and one.analyst_workdays_per_parcel == 1.88
+
+
+def test_parcels_outside_the_units_are_reviewed_on_request(spark):
+    t = review_tables(spark)
+    numbers = lambda df: sorted(r.parcel_number for r in df.collect())
+    assert numbers(rv.review_report(t, TIL, AS_OF)) == ["42-059-1"]
+    assert numbers(rv.review_report(t, TIL, AS_OF, out_of_unit=True)) == ["42-059-1", "42-059-2"]
+    assert numbers(rv.combined_review(t, AS_OF, out_of_unit=True)) == ["42-059-1", "42-059-2"]
