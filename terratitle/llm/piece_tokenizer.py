@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -26,6 +26,8 @@ from terratitle.llm.tables import read
 
 SPACE = "▁"
 KEPT_WORDS = 1_000_000  # distinct words a worker remembers before it starts afresh
+SHORT_WORD = 40  # characters up to which a plain list is the faster agenda
+NO_PIECE = 1 << 62
 _WORDS = re.compile(" +[^ ]*")
 
 
@@ -40,7 +42,9 @@ class PieceTokenizer:
         self.pieces = [model.id_to_piece(i) for i in range(size)]
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in range(size)]
         self.ids = {piece: i for i, piece in enumerate(self.pieces) if not special[i]}
-        self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
+        scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
+        places = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.ranks = {piece: places[score] for piece, score in scores.items()}  # the best score has rank 0
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.silent = {i for i in range(size) if model.is_control(i)}
@@ -58,13 +62,26 @@ class PieceTokenizer:
             return [i for piece in merged for i in ([ids[piece]] if piece in ids else map(self.bytes.get, piece.encode("utf-8", "replace")))]
 
     def _merge(self, word: str) -> list[str]:
-        symbols, scores = list(word), self.scores
-        agenda = [
-            (-scores[pair], i, i + 1, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in scores
-        ]
-        if not agenda:
-            return symbols
-        last = len(symbols)
+        symbols, ranks = list(word), self.ranks
+        pairs = map(str.__add__, symbols, symbols[1:])
+        if len(symbols) > SHORT_WORD:
+            return self._merge_long(symbols, pairs)
+        agenda = [ranks.get(pair, NO_PIECE) for pair in pairs]
+        while agenda and (best := min(agenda)) < NO_PIECE:
+            at = agenda.index(best)
+            pair = symbols[at] + symbols[at + 1]
+            symbols[at : at + 2] = (pair,)
+            del agenda[at]
+            if at < len(agenda):
+                agenda[at] = ranks.get(pair + symbols[at + 1], NO_PIECE)
+            if at:
+                agenda[at - 1] = ranks.get(symbols[at - 1] + pair, NO_PIECE)
+        return symbols
+
+    def _merge_long(self, symbols: list[str], pairs: Iterable[str]) -> list[str]:
+        """The same with a heap for an agenda, whose cost grows with n log n."""
+        ranks, last = self.ranks, len(symbols)
+        agenda = [(ranks[pair], i, i + 1, pair) for i, pair in enumerate(pairs) if pair in ranks]
         after, before = list(range(1, last + 1)), list(range(-1, last - 1))
         heapq.heapify(agenda)
         while agenda:
@@ -75,24 +92,24 @@ class PieceTokenizer:
             following = after[left] = after[right]
             if following < last:
                 before[following] = left
-                if (joined := pair + symbols[following]) in scores:
-                    heapq.heappush(agenda, (-scores[joined], left, following, joined))
-            if (previous := before[left]) >= 0 and (joined := symbols[previous] + pair) in scores:
-                heapq.heappush(agenda, (-scores[joined], previous, left, joined))
+                if (joined := pair + symbols[following]) in ranks:
+                    heapq.heappush(agenda, (ranks[joined], left, following, joined))
+            if (previous := before[left]) >= 0 and (joined := symbols[previous] + pair) in ranks:
+                heapq.heappush(agenda, (ranks[joined], previous, left, joined))
         return [s for s in symbols if s]
 
     @staticmethod
     def words(text: str) -> list[str]:
-        """The text with a space before it, cut before each run of spaces; an empty text has no words."""
+        """The text cut at the first space of each run of spaces, so that joining with spaces restores it."""
         text = text.replace(SPACE, " ")
         if not text:
             return []
         if "  " in text or text[0] == " " or text[-1] == " ":
-            return _WORDS.findall(" " + text)
-        return [" " + word for word in text.split(" ")]
+            return [word[1:] for word in _WORDS.findall(" " + text)]
+        return text.split(" ")
 
     def encode(self, text: str) -> list[int]:
-        return [i for word in self.words(text) for i in self.encode_word(word.replace(" ", SPACE))]
+        return [i for word in self.words(text) for i in self.encode_word(SPACE + word.replace(" ", SPACE))]
 
     def decode(self, ids: list[int]) -> str:
         if self.special.isdisjoint(ids):
@@ -110,22 +127,46 @@ class PieceTokenizer:
         return "".join([*out, raw.decode("utf-8", "replace")]).removeprefix(" ")
 
 
-@cache
-def _tokenizer(model_file: str) -> tuple[PieceTokenizer, dict[str, tuple[int, str, str]]]:
-    """A worker's vocabulary and the words it has met: number of ids, the ids as text, decoded text."""
-    return PieceTokenizer(model_file), {}
+class KnownWords(dict):
+    """The words a worker has met, each with its ids as text; ``changed`` has the few that decode to another text."""
+
+    def __init__(self, tokenizer: PieceTokenizer):
+        super().__init__()
+        self.tokenizer, self.changed = tokenizer, {}
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words, check them against the library, decode them, and remember them."""
+        new = {word for word in words if word not in self}
+        if len(self) + len(new) > KEPT_WORDS:
+            self.clear()
+            self.changed.clear()
+            new = set(words)
+        new, tokenizer = list(new), self.tokenizer
+        # Like the text that it begins, a word gets a space before it from the library.
+        for word, theirs in zip(new, tokenizer.library.encode(new, num_threads=1), strict=True):
+            ids = tokenizer.encode_word(SPACE + word.replace(" ", SPACE))
+            if ids != theirs and word:  # the library gives no ids for an empty text
+                raise ValueError(f"the word {word!r} is {ids} here and {theirs} in the sentencepiece library")
+            self[word] = " ".join(map(str, ids))
+            if (decoded := tokenizer.decode(ids)) != word:
+                self.changed[word] = decoded
+
+    def convert(self, text: str) -> tuple[str, str]:
+        """The ids of a whole text, joined by spaces, and the text they decode to."""
+        words = self.tokenizer.words(text)
+        try:
+            ids = " ".join(map(self.__getitem__, words))
+        except KeyError:
+            self.learn(words)
+            ids = " ".join(map(self.__getitem__, words))
+        if not self.changed.keys().isdisjoint(words):
+            words = [self.changed.get(word, word) for word in words]
+        return ids, " ".join(words)
 
 
-def _learn(tokenizer: PieceTokenizer, known: dict, new: list[str]) -> None:
-    """Encode new words, check them against the library, and remember them."""
-    ids = [tokenizer.encode_word(w.replace(" ", SPACE)) for w in new]
-    # The library puts a space before a text, so each word is given without its first one.
-    wanted = tokenizer.library.encode([w[1:] for w in new], num_threads=1)
-    for word, own, theirs in zip(new, ids, wanted, strict=True):
-        if own != theirs and word != " ":  # the library gives no ids for an empty text
-            raise ValueError(f"the word {word!r} is {own} here and {theirs} in the sentencepiece library")
-        decoded = " " + tokenizer.decode(own)
-        known[word] = len(own), " ".join(map(str, own)), word if decoded == word else decoded
+@cache
+def _known_words(model_file: str) -> KnownWords:
+    return KnownWords(PieceTokenizer(model_file))
 
 
 def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -137,23 +178,17 @@ def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFra
     model_file = model_file or tokenizer_file("piece_bpe_32k.model")
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(model_file)
-        end = str(tokenizer.end_id)
+        known = _known_words(model_file)
+        end = str(known.tokenizer.end_id)
         for batch in batches:
-            out = []
+            pieces, counts, decoded = [], [], []
             for value in batch.column(1):
-                words = tokenizer.words(value.as_py())
-                if new := {w for w in words if w not in known}:
-                    if len(known) > KEPT_WORDS:
-                        known.clear()
-                        new = set(words)
-                    _learn(tokenizer, known, list(new))
-                found = [known[w] for w in words]
-                ids, text = " ".join([*[f[1] for f in found], end]), "".join([f[2] for f in found])[1:]
-                out.append((ids, sum([f[0] for f in found]) + 1, text))
-            columns = zip(*out, strict=True) if out else ((), (), ())
-            kinds = pa.string(), pa.int64(), pa.string()
-            yield pa.record_batch([batch.column(0), *map(pa.array, columns, kinds)], ["doc_id", "pieces", "n_tokens", "decoded"])
+                ids, text = known.convert(value.as_py())
+                pieces.append(f"{ids} {end}" if ids else end)
+                counts.append(pieces[-1].count(" ") + 1)
+                decoded.append(text)
+            columns = pa.array(pieces, pa.string()), pa.array(counts, pa.int64()), pa.array(decoded, pa.string())
+            yield pa.record_batch([batch.column(0), *columns], ["doc_id", "pieces", "n_tokens", "decoded"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(convert, "doc_id long, pieces string, n_tokens long, decoded string")
