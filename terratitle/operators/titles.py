@@ -238,9 +238,9 @@ def orders_with_links_sql() -> str:
     )
 
 
-def best_title_order_sql() -> str:
+def best_title_order_sql(extra: str = "") -> str:
     return f"""
-SELECT parcel_link, order_id, order_type, order_status, quality, {AVAILABLE_RANK_SQL} AS available_rank
+SELECT parcel_link, order_id, order_type, order_status, quality, {AVAILABLE_RANK_SQL} AS available_rank{extra}
 FROM (
     SELECT *, row_number() OVER (PARTITION BY parcel_link ORDER BY lower(substr(quality, 1, 1)) ASC NULLS FIRST,
                                  date_ordered DESC NULLS LAST, order_id) AS rn

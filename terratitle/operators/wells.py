@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terratitle.functions import sql_fragments as sq
 from terratitle.functions.parcel_ids import budget_base, review_base
-from terratitle.functions.text import norm, text_contains, text_in, text_is
+from terratitle.functions.text import norm, sorted_set, text_contains, text_in, text_is
 from terratitle.policies import UnitPolicy
 
 WELLBORE = "Wellbore"
@@ -201,13 +201,14 @@ def earliest_development(exposure: DataFrame, milestones: DataFrame, wells: Data
 
 def base_development(exposure: DataFrame, milestones: DataFrame, wells: DataFrame) -> DataFrame:
     """Per budget base near scheduled wells, in one grouping: exposure tier, well count,
-    first production and draft drilling dates with their wells, and the bore-tier dates.
+    first production and draft drilling dates with their wells and runs, the same for the
+    bore tier, and lists of the wells, runs, exposure kinds and production drilling dates.
 
     The rows are the exposure pairs of wells with a dated horizontal-drilling
     milestone, so this is both the exposure tier and the earliest development.
     """
     dates = well_schedule_dates(milestones)
-    runs = wells.select("well_uid", "dev_run_name")
+    runs = wells.select("well_uid", "dev_run_name", "well_name")
     # Both joins are on well_uid, so the pairs are shuffled once; the run rides in the
     # first-date struct, so nothing is joined after the per-base grouping.
     rows = exposure.join(dates, "well_uid").join(runs, "well_uid", "left").select(
@@ -216,28 +217,39 @@ def base_development(exposure: DataFrame, milestones: DataFrame, wells: DataFram
         "prod_date",
         "draft_date",
         "dev_run_name",
+        "well_name",
+        "exposure",
         exposure_tier().alias("_tier"),
         (F.col("exposure_rank") <= 2).alias("_bore"),
     )
 
-    def first(date_col: str, *extra: str) -> F.Column:
-        value = F.struct(F.col(date_col).alias("d"), F.col("well_uid").alias("w"), *[F.col(c) for c in extra])
-        return F.min(F.when(F.col(date_col).isNotNull(), value))
+    def first(date_col: str, among: F.Column | None = None) -> F.Column:
+        value = F.struct(F.col(date_col).alias("d"), F.col("well_uid").alias("w"), "dev_run_name", "well_name")
+        dated = F.col(date_col).isNotNull()
+        return F.min(F.when(dated if among is None else dated & among, value))
 
     agg = rows.groupBy("base_parcel").agg(
         F.min("_tier").alias("tier"),
         F.countDistinct("well_uid").alias("wells"),
-        first("prod_date", "dev_run_name").alias("_p"),
+        first("prod_date").alias("_p"),
         first("draft_date").alias("_d"),
-        F.min(F.when(F.col("_bore"), F.col("prod_date"))).alias("wb_prod_date"),
-        F.min(F.when(F.col("_bore"), F.col("draft_date"))).alias("wb_draft_date"),
+        first("prod_date", F.col("_bore")).alias("_wp"),
+        first("draft_date", F.col("_bore")).alias("_wd"),
+        sorted_set("well_name").alias("well_names"),
+        sorted_set("dev_run_name").alias("dev_runs"),
+        sorted_set("exposure").alias("exposures"),
+        sorted_set("prod_date").alias("drilling_dates"),
     )
     return agg.select(
         "base_parcel", "tier", "wells",
         F.col("_p.d").alias("prod_date"), F.col("_p.w").alias("prod_well_uid"),
         F.col("_p.dev_run_name").alias("prod_dev_run"),
         F.col("_d.d").alias("draft_date"), F.col("_d.w").alias("draft_well_uid"),
-        "wb_prod_date", "wb_draft_date",
+        F.col("_wp.d").alias("wb_prod_date"), F.col("_wd.d").alias("wb_draft_date"),
+        F.col("_p.well_name").alias("prod_well_name"), F.col("_d.dev_run_name").alias("draft_dev_run"),
+        F.col("_wp.w").alias("wb_prod_well_uid"), F.col("_wp.dev_run_name").alias("wb_prod_dev_run"),
+        F.col("_wd.w").alias("wb_draft_well_uid"), F.col("_wd.dev_run_name").alias("wb_draft_dev_run"),
+        "well_names", "dev_runs", "exposures", "drilling_dates",
     )
 
 
@@ -438,6 +450,30 @@ LEFT JOIN wells w ON w.well_uid = p.well_uid
 """
 
 
+def development_details_sql() -> str:
+    """The wells and runs behind each base parcel's first dates, and lists of all of them."""
+    listed = lambda x, name: f"nullif(list_sort(list_distinct(coalesce(list({x}) FILTER ({x} IS NOT NULL), []))), []) AS {name}"
+    first = lambda date, of, among="true": f"arg_min({of}, ({date}, well_uid)) FILTER ({date} IS NOT NULL AND {among})"
+    return f"""
+WITH wd AS (
+    SELECT well_uid, min(CASE WHEN schedule = 'production' THEN start_date END) AS pd,
+           min(CASE WHEN schedule = 'draft' THEN start_date END) AS dd
+    FROM milestones WHERE milestone = 'Horizontal_Drilling' AND start_date IS NOT NULL GROUP BY 1
+),
+r AS (
+    SELECT {sq.budget_base('e.parcel_link')} AS base_parcel, e.well_uid, wd.pd, wd.dd, e.exposure,
+           e.exposure_rank <= 2 AS bore, {{'run': w.dev_run_name, 'name': w.well_name, 'uid': e.well_uid}} AS well
+    FROM ({exposure_sql(_policy_sql()[2])}) e JOIN wd USING (well_uid) LEFT JOIN wells w ON w.well_uid = e.well_uid
+)
+SELECT base_parcel, ({first('pd', 'well')}).name AS prod_well_name, ({first('dd', 'well')}).run AS draft_dev_run,
+       ({first('pd', 'well', 'bore')}).uid AS wb_prod_well_uid, ({first('pd', 'well', 'bore')}).run AS wb_prod_dev_run,
+       ({first('dd', 'well', 'bore')}).uid AS wb_draft_well_uid, ({first('dd', 'well', 'bore')}).run AS wb_draft_dev_run,
+       count(DISTINCT well_uid) AS well_count, {listed('well.name', 'well_names')}, {listed('well.run', 'dev_runs')},
+       {listed('exposure', 'exposures')}, {listed('pd', 'drilling_dates')}
+FROM r GROUP BY base_parcel
+"""
+
+
 OPEN_CLEARANCE_WELLS_SQL = """
 SELECT well_uid, clearance_status FROM wells
 WHERE clearance_status IS NOT NULL AND substr(ltrim(clearance_status), 1, 1) NOT IN ('3', '4')

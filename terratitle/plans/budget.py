@@ -86,6 +86,7 @@ class BudgetPlan:
                 "cost_stage": tt.cost_stage(self.as_of),
                 "title_cost": F.col("title_cost"),
                 "estimated_cost": F.col("estimated_cost"),
+                "certifier": F.col("certifier"),
             },
         )
 
@@ -124,11 +125,15 @@ class BudgetPlan:
             F.col("order_type").alias("title_order_type"),
             F.col("order_status").alias("title_order_status"),
             F.col("quality").alias("title_quality"),
-            "available_rank", "spend_date", "cost_stage", "title_cost", "estimated_cost",
+            "available_rank", "spend_date", "cost_stage", "title_cost", "estimated_cost", "certifier",
         ).withColumnRenamed("spend_date", "_order_spend")
         rows = (
             self.development
-            .join(self.pieces.select("base_parcel", F.col("total_acres").alias("acreage")), "base_parcel", "left")
+            .join(
+                self.pieces.select("base_parcel", F.col("total_acres").alias("acreage"), "pieces", F.col("acres").alias("piece_acres")),
+                "base_parcel",
+                "left",
+            )
             .join(self.leased.select("base_parcel", F.lit(True).alias("_leased")), "base_parcel", "left")
             .join(self.workflow, "base_parcel", "left")
             .join(orders, "base_parcel", "left")
@@ -192,7 +197,7 @@ BUDGET_KEEP = ("spend_date", "spend_year", "defaulted", "leased", "covered")
 def title_budget(t: LandTables, as_of: dt.date, scenarios: Sequence[NeedPolicy] = BUDGET_SCENARIOS,
                  sentinels: bool = True) -> DataFrame:
     """Per base parcel and scenario: need, on-hand title, order action, cost buckets,
-    spend date and heirship cost."""
+    spend date, heirship cost, and the wells, pieces and rates behind them."""
     plan = BudgetPlan(t, as_of)
     rows = plan.parcel_rows()
     per_scenario = F.array(
@@ -239,6 +244,13 @@ def title_budget(t: LandTables, as_of: dt.date, scenarios: Sequence[NeedPolicy]
         F.col("_order_spend").isNull().alias("defaulted"),
         heir.alias("heirship_cost"),
         heir_full.alias("heirship_cost_incl_complete"),
+        "certifier", "title_cost", "estimated_cost",
+        "prod_well_name", "draft_dev_run",
+        "wb_prod_well_uid", "wb_prod_dev_run", "wb_draft_well_uid", "wb_draft_dev_run",
+        F.col("wells").alias("well_count"), "well_names", "dev_runs", "exposures", "drilling_dates",
+        "pieces", "piece_acres",
+        *[F.col(f"_{c}").alias(c) for c in bd.RATE_COLUMNS],
+        *[F.col(f"_d_{c}").alias(f"draft_{c}") for c in bd.RATE_COLUMNS],
     )
     return fill_sentinels(out, keep=BUDGET_KEEP) if sentinels else out
 
@@ -299,9 +311,9 @@ def budget_by_dev_run(budget: DataFrame) -> DataFrame:
 
 def title_budget_sql(as_of: dt.date, scenarios: Sequence[NeedPolicy] = BUDGET_SCENARIOS) -> str:
     from terratitle.functions import sql_fragments as sq
-    from terratitle.operators.parcels import BEST_WORKFLOW_STATUS_SQL
+    from terratitle.operators.parcels import BEST_WORKFLOW_STATUS_SQL, SPLIT_PARCEL_ROLLUP_SQL
     from terratitle.operators.titles import best_title_order_sql
-    from terratitle.operators.wells import earliest_sql
+    from terratitle.operators.wells import development_details_sql, earliest_sql
 
     labels = ", ".join(f"('{p.name}', '{p.label or p.name}', '{p.key_suffix}')" for p in scenarios)
 
@@ -319,10 +331,13 @@ WITH lab(scenario, label, suffix) AS (VALUES {labels}),
 n AS ({bd.title_needed_sql(scenarios)}),
 a AS ({bd.order_action_sql(scenarios)}),
 c AS ({bd.cost_buckets_sql(scenarios, as_of)}),
-b AS ({best_title_order_sql()}),
+b AS ({best_title_order_sql(", certifier, title_cost, estimated_cost")}),
 w AS ({BEST_WORKFLOW_STATUS_SQL}),
 e AS ({earliest_sql()}),
 r AS (SELECT * FROM ({bd.parcel_rates_sql()}) WHERE schedule = 'production'),
+rd AS (SELECT * FROM ({bd.parcel_rates_sql()}) WHERE schedule = 'draft'),
+x AS ({development_details_sql()}),
+sp AS ({SPLIT_PARCEL_ROLLUP_SQL}),
 s AS ({bd.default_spend_date_sql(as_of)}),
 h AS ({bd.heirship_cost_sql()}),
 counties(prefix, st, county) AS (VALUES {sq.COUNTY_VALUES})
@@ -343,7 +358,15 @@ SELECT {text("a.base_parcel || lab.suffix", "budget_key")}, {text("a.base_parcel
        {day("e.wb_prod_date", "wb_prod_date")}, {day("e.wb_draft_date", "wb_draft_date")},
        {num("r.plan_year", "plan_year")}, {num("r.branch", "plan_year_branch")},
        s.spend_date, s.spend_year, s.defaulted,
-       {num("h.heirship_cost", "heirship_cost")}, {num("h.heirship_cost_incl_complete", "heirship_cost_incl_complete")}
+       {num("h.heirship_cost", "heirship_cost")}, {num("h.heirship_cost_incl_complete", "heirship_cost_incl_complete")},
+       {text("b.certifier", "certifier")}, {num("b.title_cost", "title_cost")}, {num("b.estimated_cost", "estimated_cost")},
+       {text("x.prod_well_name", "prod_well_name")}, {text("x.draft_dev_run", "draft_dev_run")},
+       {num("x.wb_prod_well_uid", "wb_prod_well_uid")}, {text("x.wb_prod_dev_run", "wb_prod_dev_run")},
+       {num("x.wb_draft_well_uid", "wb_draft_well_uid")}, {text("x.wb_draft_dev_run", "wb_draft_dev_run")},
+       {num("x.well_count", "well_count")}, x.well_names, x.dev_runs, x.exposures, x.drilling_dates,
+       sp.pieces, sp.acres AS piece_acres,
+       {", ".join(num(f"r.{c}", c) for c in bd.RATE_COLUMNS)},
+       {", ".join(num(f"rd.{c}", f"draft_{c}") for c in bd.RATE_COLUMNS)}
 FROM a
 JOIN lab ON lab.scenario = a.scenario
 JOIN n ON n.base_parcel = a.base_parcel AND n.scenario = a.scenario
@@ -352,6 +375,9 @@ LEFT JOIN b ON b.parcel_link = a.base_parcel
 LEFT JOIN w ON w.base_parcel = a.base_parcel
 LEFT JOIN e ON e.base_parcel = a.base_parcel
 LEFT JOIN r ON r.base_parcel = a.base_parcel
+LEFT JOIN rd ON rd.base_parcel = a.base_parcel
+LEFT JOIN x ON x.base_parcel = a.base_parcel
+LEFT JOIN sp ON sp.base_parcel = a.base_parcel
 LEFT JOIN s ON s.base_parcel = a.base_parcel
 LEFT JOIN h ON h.base_parcel = a.base_parcel
 LEFT JOIN counties cn ON cn.prefix = substr(a.base_parcel, 1, 6)

@@ -8,7 +8,12 @@ touch down to the Parquet scan.  A table is read from ``{root}/{name}.parquet``
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terratitle.sources.schemas import SCHEMAS
@@ -38,16 +43,37 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType | None =
         )
 
 
+def check_files(spark: SparkSession, path: str, name: str) -> None:
+    """Raise SchemaMismatch unless every file of a table has exactly the declared columns.
+
+    Spark reads all footers in parallel and merges them, which shows added columns
+    and other types.  A column that a file lacks reads as NULL there, so only files
+    in which some column is NULL throughout are then looked at one by one.
+    """
+    declared = SCHEMAS[name]
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: the types of a column differ between files") from error
+    check_schema(name, merged, declared)
+    filled = [F.count(column) for column in declared.names]
+    files = spark.read.schema(declared).parquet(path).groupBy(F.col("_metadata.file_path").alias("file"))
+    for row in files.agg(F.array_min(F.array(*filled)).alias("least")).where("least = 0").toLocalIterator():
+        check_schema(name, spark.read.parquet(unquote(row["file"])).schema, declared)
+
+
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
     """Read one raw table with its declared schema (no footer inference over the files).
 
-    ``strict`` first compares the files' own schema with the declaration and
+    ``strict`` first compares the schema of every file with the declaration and
     fails on any difference instead of coercing.
     """
     declared = SCHEMAS[name]
     path = table_path(root, name)
     if strict:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        check_files(spark, path, name)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -6,28 +6,28 @@ overwrite mode, so a rerun after an interrupted run rewrites every table and
 leaves exactly one complete copy of each.
 
 When the target database does not exist yet it is created in a fresh folder
-under the session's shared folder, so a new session never collides with the
-files of an earlier one.
+of the warehouse, so a new session never collides with the files of an earlier one.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terratitle.functions.parcel_ids import LINK_PATTERN, well_formed_link
-from terratitle.session import run_dir
 from terratitle.sources.catalog import read_table
 from terratitle.sources.schemas import LINK_COLUMNS, TABLE_NAMES
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create ``database`` if missing, in ``location`` or a fresh folder of the shared folder."""
+    """Create ``database`` if missing, in ``location`` or a fresh folder of the warehouse."""
     if spark.catalog.databaseExists(database):
         return
-    where = location or run_dir(spark, f"{database}.db")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    where = location or f"{warehouse}/{database}-{uuid.uuid4().hex}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
 
 
@@ -81,27 +81,38 @@ def split_by_link(df: DataFrame, link_col: str = "parcel_link") -> tuple[DataFra
     return df.where(~bad), df.where(bad)
 
 
-def quarantine_bad_parcel_links(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_bad_parcel_links(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                database: str = "land_links") -> DataFrame:
     """Write malformed-link rows of each linked table to quarantine, pass the rest on, count both.
 
     Quarantined rows keep every original column plus ``source_table``; passed
-    rows are written unchanged.  Both go under ``out_dir`` (a fresh folder of
-    the shared folder by default) as ``quarantine/<table>`` and ``passed/<table>``;
-    existing output is never replaced (the write fails instead).
+    rows are written unchanged.  They become the managed tables
+    ``<database>.quarantine_<table>`` and ``<database>.passed_<table>``, replaced on
+    every run.  With ``out_dir`` they are folders there instead, ``quarantine/<table>``
+    and ``passed/<table>``, and existing output is never replaced (the write fails).
     """
-    out = out_dir or run_dir(spark, "quarantine_bad_parcel_links")
+
+    def written(df: DataFrame, part: str, name: str) -> DataFrame:
+        if out_dir:
+            df.write.parquet(f"{out_dir}/{part}/{name}")
+            return spark.read.schema(df.schema).parquet(f"{out_dir}/{part}/{name}")
+        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{part}_{name}`")
+        return spark.table(f"`{database}`.`{part}_{name}`")
+
+    if not out_dir:
+        ensure_database(spark, database)
     counts = []
     for name, link in LINK_COLUMNS.items():
-        df = read_table(spark, tables_dir, name)
-        passed, bad = split_by_link(df, link)
-        bad.withColumn("source_table", F.lit(name)).write.parquet(f"{out}/quarantine/{name}")
-        passed.write.parquet(f"{out}/passed/{name}")
-        malformed = F.col(link).isNotNull() & ~well_formed_link(link)
+        passed, bad = split_by_link(read_table(spark, tables_dir, name), link)
+        bad = written(bad.withColumn("source_table", F.lit(name)), "quarantine", name)
+        passed = written(passed, "passed", name)
+        # Counted from the link columns just written, so the raw rows aren't parsed again.
+        links = passed.select(link, F.lit(0).alias("bad")).union(bad.select(link, F.lit(1)))
         counts.append(
-            df.agg(
+            links.agg(
                 F.count(F.lit(1)).alias("rows_total"),
                 F.count(F.when(F.col(link).isNull(), F.lit(1))).alias("rows_null_link"),
-                F.count(F.when(malformed, F.lit(1))).alias("rows_malformed"),
+                F.coalesce(F.sum("bad"), F.lit(0)).cast("bigint").alias("rows_malformed"),
             ).select(F.lit(name).alias("table_name"), "rows_total", "rows_null_link", "rows_malformed")
         )
     return reduce(DataFrame.unionByName, counts)
