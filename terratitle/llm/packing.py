@@ -42,19 +42,22 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 @cache
 def byte_level_encoder(path: str):
-    """A fast encoder for a byte-level BPE vocabulary in the tokenizers library's JSON format."""
+    """A fast encoder for a byte-level BPE vocabulary in the tokenizers library's JSON format.
+
+    With ``allowed_special="all"`` it gives the file's added tokens their own ids, as that library does.
+    """
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        settings = json.load(file)
+    vocabulary, special = settings["model"]["vocab"], {t["content"]: t["id"] for t in settings["added_tokens"]}
     # The format writes each byte as a printable character: itself if printable, else the next from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {"<|endoftext|>"}
     ranks = {bytes(byte_of[c] for c in piece): rank for piece, rank in vocabulary.items() if piece not in special}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
@@ -64,7 +67,7 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFram
         encoder, end = byte_level_encoder(vocabulary), np.array([end_id], "<u4")
         for batch in batches:
             ids = [
-                np.concatenate([encoder.encode_to_numpy(text.as_py(), disallowed_special=()).astype("<u4"), end])
+                np.concatenate([encoder.encode_to_numpy(text.as_py(), allowed_special="all").astype("<u4"), end])
                 for text in batch.column(1)
             ]
             yield pa.record_batch(

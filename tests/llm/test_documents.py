@@ -21,6 +21,7 @@ PROSE = "the river ran past the old mill and over a low stone weir into the wide
 ODD_TEXTS = [
     None, "", " ", "one", "two words", PROSE, PROSE, PROSE + "once", "\n\n\n", "ÄÖÜ ß 漢字 😀 ▁x  y",
     PROSE * 400, "a" * 30_000, "<|endoftext|> \x00 tab\tend ",
+    "a  <|endoftext|> b<|endoftext|><|endoftext|>\n",
 ]
 
 
@@ -46,7 +47,6 @@ def test_packing_is_a_round_trip_with_little_padding(spark, docs):
 
     file = packing.tokenizer_file()
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs.where("doc_id IS NOT NULL AND doc_id != 3"), file, 256).toPandas()
     assert (pieces.groupby("sequence_id")["length"].sum() <= 256).all()
     for doc_id, rows in pieces.sort_values("start").groupby("doc_id"):
