@@ -36,6 +36,18 @@ class Rule:
     group: int = 0
 
 
+# A private key runs from its header to its END line.  Where that is missing (a text cut short), it runs to the end
+# of the base64 lines, which may be joined by spaces or by written-out line ends.  Possessive repeats need no stack.
+KEY_LINE = (
+    r"""(?:\s|\\+[nr]|["'>#])*+(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]*+"""
+    r"""|[A-Za-z0-9+/=]{32,}+|[A-Za-z0-9+/=]++(?=[ \t\r]*+(?![^\n"'\\])))"""
+)
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----"
+    r"(?:(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END [A-Z ]*PRIVATE KEY[A-Z ]*-----"
+    rf"|(?:{KEY_LINE})*+)"
+)
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
@@ -43,7 +55,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}", 24),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 27),
+    Rule("private_key", PRIVATE_KEY, 27),
 )
 
 

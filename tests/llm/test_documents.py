@@ -130,6 +130,24 @@ def test_secrets_equal_plain_expressions(spark):
     assert clean[2] == "secret=short [secret]'" and clean[3] is None and clean[6] == "[secret]"
 
 
+def test_no_part_of_a_private_key_survives(spark):
+    lines = ["MIIEow" + "Ab3/" * 14 + "xY", *["q+Z9" * 16] * 2000, "c2hvcnQ="]  # made up for the test
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    encrypted = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    texts = {
+        "\n".join(["see", begin, *lines, end, "and so on"]): "see\n[secret]\nand so on",
+        "\r\n".join(["see", begin, *lines, "and so on"]): "see\r\n[secret]\r\nand so on",
+        "see " + " ".join([begin, *lines[:-1], "and so on"]): "see [secret] and so on",
+        "key: '" + "\\n".join([begin, *lines]) + "' and so on": "key: '[secret]' and so on",
+        begin + "\n" + encrypted + "\n".join(lines): "[secret]",
+        "\n".join([begin.replace("RSA", "PGP").replace("KEY", "KEY BLOCK"), "", *lines, "=aB3d"]): "[secret]",
+        f"A key starts with {begin} and has lines.": "A key starts with [secret] and has lines.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs).collect()}
+    assert [clean[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
     assert secrets.trigram_query("(abc|xyz)[0-9]*") == [frozenset({"abc"}), frozenset({"xyz"})]
