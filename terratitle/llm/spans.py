@@ -14,7 +14,7 @@ def once(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
+def matches(text: Column, pattern: str | Column, group: int = 0) -> Column:
     """All leftmost non-overlapping matches: an array of (start, end, whole, part), part being ``group``."""
 
     def locate(found: Column) -> Column:
@@ -33,8 +33,9 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         none = F.struct(F.lit(0).alias("pos"), F.from_json(F.lit("[]"), SPANS).alias("spans"))
         return F.aggregate(found, none, step, lambda at: at["spans"])
 
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    part = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    pattern = F.lit(pattern)
+    whole = F.regexp_extract_all(text, pattern, F.lit(0))
+    part = whole if group == 0 else F.regexp_extract_all(text, pattern, F.lit(group))
     before = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole))
     return once(F.arrays_zip(before.alias("before"), whole.alias("whole"), part.alias("part")), locate)
 

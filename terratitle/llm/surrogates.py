@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same type and format.
 
 E-mail addresses, telephone, card and social-security numbers, IP addresses and
-names after a form of address are found in whole texts.  An entity is what the
+names are found in whole texts.  A form of address introduces a name; from then on
+each of its words is a name wherever it stands in that text.  An entity is what the
 mentions have in common (a number's digits, an address in lower case, a name), so
 all its mentions get the same surrogate, each in its own format.  Surrogates are
 drawn with a secret key: digits for digits, and names of the same gender and
@@ -18,19 +19,33 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terratitle.llm.spans import holds_any, matches, replaced
+from terratitle.llm.spans import holds_any, matches, once, replaced
 from terratitle.llm.tables import read, stored, text_key
 
 # In this order: where two kinds overlap, the first one counts.
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-CARD = r"(?<![0-9.-])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"
-PHONE = r"(?<![0-9.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+# 16 or 19 digits in fours, 15 as 4-6-5 and 14 as 4-6-4.
+CARD = (
+    r"(?<![0-9.-])(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{3})?|3[47][0-9]{2}([ -]?)[0-9]{6}\2[0-9]{5}"
+    r"|3[0689][0-9]{2}([ -]?)[0-9]{6}\3[0-9]{4})(?![0-9])"
+)
+# Three, three and four digits; any number with its country code; ten digits in a row (from 2 on: times start with 1);
+# and the usual French, British, German and Russian ways to write a number within the country.
+AREA_PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+PHONE = (
+    rf"(?<![0-9.])(?:{AREA_PHONE}|(?:\+|00(?=[1-9][0-9]{{0,2}}[ .-]))[1-9](?:[ .()-]{{0,2}}[0-9]){{7,14}}|[2-9][0-9]{{9}}"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|\(?0[1-9][0-9]{1,3}\)?[ -][0-9]{3,4} ?[0-9]{3,4}"
+    r"|8[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}-[0-9]{2}-[0-9]{2})(?![0-9])"
+)
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 IP = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
-# The form of address tells the gender; one or two capitalised words follow.
+# The form of address tells the gender; up to four capitalised words follow, with initials and particles between them.
 SIR = ["Mr", "Mr.", "Herr", "Monsieur", "Señor", "Sr.", "Господин"]
 MADAM = ["Mrs", "Mrs.", "Ms", "Ms.", "Miss", "Frau", "Madame", "Señora", "Sra.", "Госпожа"]
-NAME = r"\p{Lu}\p{Ll}+"
+NAME = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{Lu}))++"
+BETWEEN = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|la|las|los|du|di|da|dos|zu|y|e) ?)*+"
 
 
 def _after(titles: list[str]) -> str:
@@ -43,11 +58,8 @@ KINDS = {
     "phone": PHONE,
     "social": SOCIAL,
     "ip": IP,
-    "male": _after(SIR) + rf"({NAME})(?= {NAME})",
-    "female": _after(MADAM) + rf"({NAME})(?= {NAME})",
-    "surname": _after(SIR + MADAM) + rf"(?:{NAME} )?({NAME})",
 }
-NAMES = "male", "female", "surname"
+NAMES = "surname", "male", "female"  # in this order: a word that is a surname once is one in the whole text
 
 # Given names and syllables of invented surnames, by script.
 GIVEN = {
@@ -63,6 +75,42 @@ SYLLABLES = {
 MENTIONS = "array<struct<start:int,rank:int,end:int,kind:string,whole:string>>"
 
 
+def _introduced(text: Column) -> Column:
+    """The words of all names after a form of address: arrays ``surname``, ``male`` and ``female``."""
+
+    def full(titles: list[str]) -> Column:
+        found = F.regexp_extract_all(text, F.lit(f"{_after(titles)}({BETWEEN}{NAME}(?: {BETWEEN}{NAME}){{0,3}})"), F.lit(1))
+        return F.transform(found, lambda name: F.regexp_extract_all(name, F.lit(NAME), F.lit(0)))
+
+    given = lambda names: F.flatten(F.transform(names, lambda words: F.slice(words, F.lit(1), F.size(words) - 1)))
+    last = lambda names: F.transform(names, lambda words: F.element_at(words, -1))
+    return once(
+        F.struct(full(SIR).alias("sir"), full(MADAM).alias("madam")),
+        lambda n: F.struct(
+            F.concat(last(n["sir"]), last(n["madam"])).alias("surname"), given(n["sir"]).alias("male"), given(n["madam"]).alias("female")
+        ),
+    )
+
+
+def _named(text: Column, rank: int) -> Column:
+    """Every mention of an introduced name's words in the text, as ``mentions`` lists them."""
+
+    def places(known: Column) -> Column:
+        words = F.array_distinct(F.concat(*[known[kind] for kind in NAMES]))
+        longest_first = F.transform(F.array_sort(F.transform(words, lambda w: F.struct(-F.length(w), w.alias("word")))), lambda w: w["word"])
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.array_join(longest_first, "|"), F.lit(r")(?![\p{L}\p{M}])"))
+        kind = lambda word: F.coalesce(*[F.when(F.array_contains(known[kind], word), F.lit(kind)) for kind in NAMES])
+        found = F.transform(
+            matches(text, pattern),
+            lambda m: F.struct(
+                m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), kind(m["part"]).alias("kind"), m["part"].alias("whole")
+            ),
+        )
+        return F.when(F.size(words) > 0, found)
+
+    return F.when(holds_any(text, [f"{title} " for title in SIR + MADAM]), once(_introduced(text), places))
+
+
 def mentions(text: Column) -> Column:
     """The personal data of a text: a sorted array of disjoint (start, rank, end, kind, whole).
 
@@ -71,37 +119,42 @@ def mentions(text: Column) -> Column:
 
     def of(rank: int, kind: str) -> Column:
         found = F.transform(
-            matches(text, KINDS[kind], int(kind in NAMES)),
+            matches(text, KINDS[kind]),
             lambda m: F.struct(
-                (m["end"] - F.length(m["part"])).alias("start"),  # a name is the end of its match
-                F.lit(rank).alias("rank"),
-                m["end"].alias("end"),
-                F.lit(kind).alias("kind"),
-                m["part"].alias("whole"),
+                m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["part"].alias("whole")
             ),
         )
-        if kind in NAMES:
-            likely = holds_any(text, [f"{title} " for title in SIR + MADAM])
-        else:
-            likely = F.contains(text, F.lit("@")) if kind == "email" else text.rlike("[0-9][0-9.() -]{6}")
-        return F.coalesce(F.when(likely & text.rlike(KINDS[kind]), found), F.from_json(F.lit("[]"), MENTIONS))
+        likely = F.contains(text, F.lit("@")) if kind == "email" else text.rlike("[0-9][0-9.() -]{6}")
+        return F.when(likely & text.rlike(KINDS[kind]), found)
 
     def add(known: Column, m: Column) -> Column:
         return F.when(m["start"] >= F.coalesce(F.get(known, F.size(known) - 1)["end"], F.lit(0)), F.array_append(known, m)).otherwise(known)
 
-    every = F.array_sort(F.flatten(F.array(*[of(rank, kind) for rank, kind in enumerate(KINDS)])))
-    return F.aggregate(every, F.from_json(F.lit("[]"), MENTIONS), add)
+    none = F.from_json(F.lit("[]"), MENTIONS)
+    each = [*[of(rank, kind) for rank, kind in enumerate(KINDS)], _named(text, len(KINDS))]
+    every = F.array_sort(F.flatten(F.array(*[F.coalesce(found, none) for found in each])))
+    return F.aggregate(every, none, add)
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _within_country(phone: Column) -> Column:
+    """A telephone number's digits without country code and leading zero."""
+    abroad = F.regexp_replace(_digits(phone), rf"^(?:00)?(?:{COUNTRY})0?", "")
+    return (
+        F.when(phone.rlike(f"^(?:{AREA_PHONE})$") | phone.startswith("8"), F.right(_digits(phone), F.lit(10)))
+        .when(phone.rlike(r"^(?:\+|00)"), abroad)
+        .otherwise(F.regexp_replace(_digits(phone), "^0", ""))
+    )
+
+
 def entity(kind: Column, whole: Column) -> Column:
-    """What mentions of the same person or account share: ten last digits of a telephone number, for example."""
+    """What mentions of the same person or account share: a telephone number within its country, for example."""
     return (
         F.when(kind == "email", F.lower(whole))
-        .when(kind == "phone", F.right(_digits(whole), F.lit(10)))
+        .when(kind == "phone", _within_country(whole))
         .when(kind.isin("card", "social"), _digits(whole))
         .otherwise(whole)
     )
@@ -128,7 +181,7 @@ def draw(kind: Column, value: Column, attempt: int, key: str) -> Column:
         return F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
 
     address = F.concat_ws(".", *[(number(place, size) + 1).cast("string") for place, size in enumerate((223, 254, 254, 254))])
-    digits = F.concat(*[F.lpad(number(place, 10**8).cast("string"), 8, "0") for place in range(2)])
+    digits = F.concat(*[F.lpad(number(place, 10**8).cast("string"), 8, "0") for place in range(3)])
     mail = F.concat(F.lower(pick(GIVEN["female", "latin"] + GIVEN["male", "latin"], 0)), F.lit("."), F.substring(code, 1, 12), F.lit("@example.com"))
     return (
         F.when(kind == "email", mail)

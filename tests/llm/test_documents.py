@@ -170,6 +170,30 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert [out[i]["text"] for i in (3, 4, 5)] == [None, "", rows[4][1]]
 
 
+def test_surrogates_replace_whole_names_and_later_mentions(spark):
+    rows = [  # made up for the test
+        (1, "Mr. John Smith came. Later Smith left, and John's dog too. Smithy stayed."),
+        (2, "Mr. McDonald, Mr. John Paul Smith-O'Brien and Frau Eva M. von der Leyden met. Leyden spoke."),
+        (3, "Call +44 20 7946 0958 or 020 7946 0958, +33 1 23 45 67 89 or 01 23 45 67 89, 5551234567, 8 (495) 123-45-67."),
+        (4, "Cards 3782 822463 10005, 378282246310005 and 3056 930902 5904."),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(docs, "key").collect()}
+    first = re.fullmatch(r"Mr\. (\w+) (\w+) came\. Later (\w+) left, and (\w+)'s dog too\. Smithy stayed\.", out[1])
+    assert first[1] == first[4] != "John" and first[2] == first[3] != "Smith"
+    second = re.fullmatch(r"Mr\. (\w+), Mr\. (\w+) (\w+) (\w+) and Frau (\w+) M\. von der (\w+) met\. (\w+) spoke\.", out[2])
+    assert second[2] == first[1] and second[6] == second[7]
+    assert not {"McDonald", "Paul", "Eva", "Leyden"} & set(second.groups())
+    form = lambda text: re.sub("[0-9]", "0", text)
+    assert [form(out[i]) for i in (3, 4)] == [form(rows[i - 1][1]) for i in (3, 4)]
+    numbers = re.findall(r"\+?[0-9][0-9 ()-]+[0-9]", out[3])
+    assert numbers[0].startswith("+44 ") and numbers[0][4:] == numbers[1][1:]
+    assert numbers[2].startswith("+33 ") and numbers[2][4:] == numbers[3][1:]
+    assert not set(numbers) & set(re.findall(r"\+?[0-9][0-9 ()-]+[0-9]", rows[2][1]))
+    cards = re.findall("[0-9][0-9 ]+[0-9]", out[4])
+    assert cards[0].replace(" ", "") == cards[1] != "378282246310005" and cards[2] != "3056 930902 5904"
+
+
 def test_license_notices(spark):
     text = "Some prose.\nreleased under the MIT license\nA licence to do as one likes, released from all cares."
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
