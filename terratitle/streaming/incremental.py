@@ -19,6 +19,8 @@ The checkpoint makes the source offsets exactly-once and the batch-keyed
 overwrite makes the sink idempotent, so a stopped job resumes without
 counting a row twice.  By default its folder depends on the job and the input
 folder alone, so calling the job again processes only the files added since.
+A stream never rereads a path, so if a file that was read has changed since, the
+job starts afresh in a new folder beside the old state.
 There is no watermark: late rows always count, however old they are.
 """
 
@@ -52,6 +54,27 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch
     return reader.parquet(stream_path(tables_dir, name))
 
 
+def state_dir(spark: SparkSession, out_dir: str, tables_dir: str, name: str) -> str:
+    """The folder in ``out_dir`` for the state of the table's files as they are now.
+
+    Length and modification time of every file are kept in ``out_dir``; when a
+    known file differs from them, a new, empty state begins.
+    """
+    files = spark.read.format("binaryFile").load(stream_path(tables_dir, name))
+    now = files.select("path", "length", "modificationTime")
+    known, turn = read_if_there(spark, f"{out_dir}/_files/read"), 0
+    if known is not None:
+        turn = known.agg(F.max("turn")).first()[0] or 0
+        known = known.where(F.col("turn") == turn).drop("turn")
+        if now.join(known.select("path"), "path", "left_semi").join(known, now.columns, "left_anti").isEmpty():
+            now = now.join(known, now.columns, "left_anti")
+        else:
+            turn += 1
+    if not now.isEmpty():
+        now.withColumn("turn", F.lit(turn)).write.mode("append").parquet(f"{out_dir}/_files/read")
+    return f"{out_dir}/_again/{turn}" if turn else out_dir
+
+
 COMPACT_EVERY = 50
 
 
@@ -121,6 +144,6 @@ def incremental(spark: SparkSession, tables_dir: str, name: str, job: str,
                 out_dir: str | None = None, files_per_batch: int | None = None,
                 compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Stream table ``name`` through ``build`` into ``out_dir`` and return the current result."""
-    out = out_dir or lasting_dir(spark, job, tables_dir)
+    out = state_dir(spark, out_dir or lasting_dir(spark, job, tables_dir), tables_dir, name)
     run_updates(build(read_stream(spark, tables_dir, name, files_per_batch)), out, keys, schema, compact_every)
     return current_state(spark, out, keys, schema)

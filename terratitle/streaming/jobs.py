@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from terratitle.functions.text import clean_county, clean_state
 from terratitle.session import lasting_dir
 from terratitle.sources.schemas import SCHEMAS
-from terratitle.streaming.incremental import incremental, read_if_there, read_stream
+from terratitle.streaming.incremental import incremental, read_if_there, read_stream, state_dir
 
 RIGHTS_DAILY_SCHEMA = "created_by bigint, day date, rights bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 WEEKLY_ORDERS_SCHEMA = "state string, county string, week date, orders bigint, estimated_cost decimal(28,2)"
@@ -123,7 +123,7 @@ def milestone_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None
     (the merge is idempotent), nothing is deleted, and the checkpoint lets a
     stopped run resume at the next batch.
     """
-    out = table_dir or lasting_dir(spark, "milestone_upsert", tables_dir)
+    out = state_dir(spark, table_dir or lasting_dir(spark, "milestone_upsert", tables_dir), tables_dir, "milestones")
     source = read_stream(spark, tables_dir, "milestones", files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -257,3 +257,17 @@ def test_upsert_laws_over_generated_batches(spark):
         for i in order:
             current = streams.upsert_current(current, batches[i])
         assert sorted(map(tuple, current.collect())) == want
+
+
+def test_a_replaced_file_is_counted_afresh(spark, tmp_path):
+    def put(name, rows):
+        frame(spark, name, rows).coalesce(1).write.parquet(str(tmp_path / f"{name}-{len(rows)}"))
+        part = next((tmp_path / f"{name}-{len(rows)}").glob("part-*"))
+        (tmp_path / f"{name}.parquet").write_bytes(part.read_bytes())
+
+    for n in (10, 25, 5):
+        put("rights", [{"right_id": i, "created_by": i, "created_at": dt.datetime(2024, 1, 1)} for i in range(n)])
+        put("milestones", [_milestone(i, dt.date(2024, 1, 1), dt.datetime(2024, 1, 1)) for i in range(n)])
+        for _ in range(2):
+            assert [r.rights for r in streams.rights_daily_stream(spark, str(tmp_path)).collect()] == [1] * n
+            assert streams.milestone_upsert(spark, str(tmp_path), str(tmp_path / "out")).count() == n
