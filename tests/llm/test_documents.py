@@ -199,3 +199,16 @@ def test_license_notices(spark):
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     found = licenses.find_licenses(docs).collect()
     assert [(r["doc_id"], r["kind"], r["place"], r["license"], r["similarity"]) for r in found] == [(1, "line", 1, "MIT", 1.0)]
+
+
+def test_license_notices_inside_longer_passages(spark):
+    isc = next(notice for name, notice in licenses.TEMPLATES if name == "ISC")
+    rows = [
+        (1, "2020 Foo Inc. Licensed under the MIT License. All rights reserved."),
+        (2, "A tool by Foo, made for the work of many years.\nIt is free. " + isc.replace("purpose with", "purpose\nwith") + "\nNo more is said here " * 3),
+        (3, "Some words first.\nLicensed under the MIT License.\nAnd many more words that follow it."),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["kind"], r["license"], r["similarity"]) for r in found) == [
+        (1, "line", "MIT", 1.0), (2, "paragraph", "ISC", 1.0), (3, "line", "MIT", 1.0),
+    ]
