@@ -35,16 +35,16 @@ def local_session(app: str = "terratitle", cores: str = "*", shuffle_partitions:
     )
 
 
-def _configured_dir(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
+def _setting(spark: SparkSession) -> str | None:
     try:
         conf = spark.conf.get("spark.checkpoint.dir", None)
     except Exception:
         conf = None
-    return conf or sc.getConf().get("spark.checkpoint.dir", None)
+    return conf or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
+def _configured_dir(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getCheckpointDir() or _setting(spark)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -64,9 +64,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The folder in which one job over one input folder keeps its state from run to run."""
+    """The folder in which one job over one input folder keeps its state from run to run.
+
+    It lies in ``spark.checkpoint.dir`` itself: ``getCheckpointDir`` is a new subfolder in each application.
+    """
     key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/terratitle/{job}/{key}"
+    return f"{(_setting(spark) or shared_dir(spark)).rstrip('/')}/terratitle/{job}/{key}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

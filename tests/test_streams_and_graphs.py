@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
 
 from pyspark.sql import functions as F
@@ -271,3 +273,20 @@ def test_a_replaced_file_is_counted_afresh(spark, tmp_path):
         for _ in range(2):
             assert [r.rights for r in streams.rights_daily_stream(spark, str(tmp_path)).collect()] == [1] * n
             assert streams.milestone_upsert(spark, str(tmp_path), str(tmp_path / "out")).count() == n
+
+
+def test_state_lies_in_the_same_folder_in_the_next_application(tmp_path):
+    code = """
+import sys
+from pyspark.sql import SparkSession
+from terratitle.session import lasting_dir
+for _ in range(2):
+    spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+             .config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
+    print("state", lasting_dir(spark, "job", "/tables"))
+    spark.stop()
+"""
+    run = subprocess.run([sys.executable, "-c", code, str(tmp_path)], capture_output=True, text=True, check=True,
+                         cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    first, second = [line for line in run.stdout.splitlines() if line.startswith("state ")]
+    assert first == second
