@@ -33,7 +33,7 @@ CARD = (
 # and the usual French, British, German and Russian ways to write a number within the country.
 AREA_PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 PHONE = (
-    rf"(?<![0-9.])(?:{AREA_PHONE}|(?:\+|00(?=[1-9][0-9]{{0,2}}[ .-]))[1-9](?:[ .()-]{{0,2}}[0-9]){{7,14}}|[2-9][0-9]{{9}}"
+    rf"(?=[+(0-9])(?<![0-9.])(?:{AREA_PHONE}|(?:\+|00(?=[1-9][0-9]{{0,2}}[ .-]))[1-9](?:[ .()-]{{0,2}}[0-9]){{7,14}}|[2-9][0-9]{{9}}"
     r"|0[1-9](?:[ .-][0-9]{2}){4}|\(?0[1-9][0-9]{1,3}\)?[ -][0-9]{3,4} ?[0-9]{3,4}"
     r"|8[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}-[0-9]{2}-[0-9]{2})(?![0-9])"
 )
