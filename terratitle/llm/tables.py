@@ -13,14 +13,16 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, rows_at_once: int | None = None) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder, and read back.
 
     For results that several later steps read: they are computed once, and a
-    lost executor costs no more than reading them again.
+    lost executor costs no more than reading them again.  Where rows are large,
+    ``rows_at_once`` bounds how many of them a reader holds in memory.
     """
     path = f"{run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
