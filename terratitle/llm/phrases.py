@@ -122,27 +122,33 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> tupl
     beginnings and endings, by their length.
     """
     blocks = stored(word_blocks(docs, longest), "phrases", BLOCKS_AT_ONCE)
-    listed = _listed(blocks, "lang", "phrase")
-    totals = listed.groupBy("lang").agg(F.sum("times").alias("n"))
-    found = listed.groupBy("lang", "phrase").agg(F.sum("times").alias("a")).where(F.col("a") >= least)
-    counts = F.array("a")
-    levels = [stored(found.select(F.monotonically_increasing_id().alias("id"), "lang", "phrase", "a", counts.alias("heads"), counts.alias("tails")), "phrases")]
-    names = ["lang", "phrase"]
-    for length in range(2, longest + 1):
-        frequent = listed.join(levels[-1].select("id", *names), names).select("block", "number", "id")
-        blocks = longer_blocks(blocks, frequent)
+    names, levels = ["lang", "phrase"], []
+    totals = _listed(blocks, "lang").groupBy("lang").agg(F.sum("times").alias("n"))
+    for length in range(1, longest + 1):
+        listed = _listed(blocks, *names)
         if length < longest:
-            blocks = stored(blocks, "phrases", BLOCKS_AT_ONCE)
+            # Counts go back to the blocks in the same shuffle; a phrase has a row for each block at most.
+            counted = listed.withColumn("a", F.sum("times").over(Window.partitionBy(*names))).where(F.col("a") >= least)
+            marked = stored(counted.select("block", "number", "a", *names), "phrases")
+            found = marked.select(*names, "a").distinct()
+        else:
+            found = listed.groupBy(*names).agg(F.sum("times").alias("a")).where(F.col("a") >= least)
+        if length == 1:
+            phrases = found.select("*", F.array("a").alias("heads"), F.array("a").alias("tails"))
+        else:
+            begin = levels[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"), "heads")
+            end = levels[-1].select(F.col("id").alias("last"), F.substring_index("phrase", " ", -1).alias("word"), "tails")
+            phrases = found.join(begin, "first").join(end, "last").select(
+                "lang", F.concat_ws(" ", "begin", "word").alias("phrase"), "a",
+                F.array_append("heads", F.col("a")).alias("heads"), F.array_append("tails", F.col("a")).alias("tails"), *names,
+            )
+        levels.append(stored(phrases.withColumn("id", F.monotonically_increasing_id()), "phrases"))
+        if length < longest:
+            frequent = marked.join(levels[-1].select("id", *names), names).select("block", "number", "id")
+            blocks = longer_blocks(blocks, frequent)
+            if length + 1 < longest:
+                blocks = stored(blocks, "phrases", BLOCKS_AT_ONCE)
         names = ["first", "last"]
-        listed = _listed(blocks, *names)
-        found = listed.groupBy(names).agg(F.sum("times").alias("a")).where(F.col("a") >= least)
-        begin = levels[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"), "heads")
-        end = levels[-1].select(F.col("id").alias("last"), F.substring_index("phrase", " ", -1).alias("word"), "tails")
-        longer = found.join(begin, "first").join(end, "last").select(
-            F.monotonically_increasing_id().alias("id"), "lang", F.concat_ws(" ", "begin", "word").alias("phrase"), "a",
-            F.array_append("heads", F.col("a")).alias("heads"), F.array_append("tails", F.col("a")).alias("tails"), *names,
-        )
-        levels.append(stored(longer, "phrases"))
     return totals, levels
 
 
