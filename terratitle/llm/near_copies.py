@@ -7,10 +7,10 @@ their least shingles, so similar sets tend to go down the same path; small nodes
 compared exhaustively, and independent trees are repeated until hardly a link is missed.
 
 Groups of near copies don't get small by branching.  So a first tree compares each set
-with the first one of its node and with some of the others, and its links are joined
+with the first one of its node and with many of the others, and its links are joined
 into components.  From then on only nodes that hold several components count, and only
-sets that may be linked to another component are compared.  What is still large after
-the last branching is compared in blocks, pair by pair.
+sets that may be linked to another component are compared.  A large node with one main
+component compares the few other sets with all of it, block by block.
 
 Sketches only choose what to compare: every link is confirmed on the full sets.
 """
@@ -31,10 +31,11 @@ from terratitle.llm.words import separators, slices, split_words
 SHINGLE_WORDS = 4
 PERCENT = 80
 SKETCH = 64  # hash functions
-TREES = 8
+TREES = 5
 DEPTH = 4
 NODE_SETS = 256  # a node with more sets, or with more shingles than the next line says, is large
 NODE_SHINGLES = 1 << 21
+DEALS = 3  # ways in which the first tree deals a large node into parts
 BUCKET_SHINGLES = 1 << 21  # shingles that a task holds at once, about
 _KINDS = separators(b" \t\n\x0b\x0c\r")
 _RANDOM = np.random.default_rng(42)
@@ -114,7 +115,7 @@ def _bucketed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(total // BUCKET_SHINGLES + 1)))
 
 
-def confirmed_links(cells: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def confirmed_links(cells: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all similar sets within each cell, directly or through others.
 
     ``cells`` has cell, id, label and size; sets with the same label are joined already.
@@ -148,7 +149,7 @@ def confirmed_links(cells: DataFrame, sets: DataFrame, shingle_words: int, perce
 
     sketched = _bucketed(cells).join(sets.select("id", "sketch"), "id")
     kept = stored(sketched.groupBy("bucket").applyInArrow(promising, "cell long, id long, label long, size long"), "near-copies")
-    with_text = _bucketed(kept).join(sets.select("id", "sketch", "text"), "id")
+    with_text = _bucketed(kept).join(texts.select("id", "sketch", "text"), "id")
     return stored(with_text.groupBy("bucket").applyInArrow(compare, "a long, b long"), "near-copies")
 
 
@@ -159,40 +160,52 @@ def _children(node: Column) -> Column:
 
 
 def _open_nodes(members: DataFrame) -> DataFrame:
-    """The members (node, id, label, size) of nodes that hold several labels, with the node's first id and its blocks."""
-    blocks = F.ceil(F.greatest(F.count("*") / NODE_SETS, F.sum("size") / NODE_SHINGLES)).cast("int")
-    nodes = members.groupBy("node").agg(blocks.alias("blocks"), F.min("id").alias("first"), F.min("label").alias("low"), F.max("label").alias("high"))
-    return members.join(nodes.where("low < high").drop("low", "high"), "node")
+    """The members (node, id, label, size) of nodes that hold several labels.
+
+    With the node's blocks, its first set, its most frequent label and how many sets have another one.
+    """
+    labels = members.groupBy("node", "label").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"), F.min("id").alias("first"))
+    blocks = F.ceil(F.greatest(F.sum("sets") / NODE_SETS, F.sum("shingles") / NODE_SHINGLES)).cast("int")
+    main = F.max(F.struct("sets", "label"))
+    nodes = labels.groupBy("node").agg(
+        F.count("*").alias("labels"), blocks.alias("blocks"), F.min("first").alias("first"), main["label"].alias("main"), (F.sum("sets") - main["sets"]).alias("others")
+    )
+    return members.join(nodes.where("labels > 1").drop("labels"), "node")
 
 
 def _first_tree(sets: DataFrame) -> DataFrame:
-    """Cells of one branching: each has a part of a node, and the node's first set."""
+    """Cells of one branching: small nodes, and of a large one several deals into parts that all have its first set."""
     node = F.explode(_children(F.lit(0).cast("long"))).alias("node")
     members = stored(_open_nodes(sets.select(node, "id", F.col("id").alias("label"), "size")), "near-copies")
-    part = lambda number: F.xxhash64("node", number.cast("int")).alias("cell")
-    own = members.select(part(F.pmod(F.xxhash64("id"), "blocks")), "id", "label", "size")
-    first = members.where("id = first and blocks > 1").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("number"))
+    deals = F.sequence(F.lit(1), F.when(F.col("blocks") > 1, DEALS).otherwise(1))
+    part = lambda number: F.xxhash64("node", "deal", number.cast("int")).alias("cell")
+    dealt = members.select("*", F.explode(deals).alias("deal"))
+    own = dealt.select(part(F.pmod(F.xxhash64("id", "deal"), "blocks")), "id", "label", "size")
+    first = dealt.where("id = first and blocks > 1").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("number"))
     return own.unionByName(first.select(part(F.col("number")), "id", "label", "size")).distinct()
 
 
 def _all_trees(sets: DataFrame, labels: DataFrame, trees: int) -> DataFrame:
-    """Cells of ``trees`` trees: their small nodes, and pairs of blocks of those that stay large."""
-    labelled = sets.select("id", "size", "sketch").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    """Cells of ``trees`` trees.
+
+    A node becomes a cell once it is small.  In a large one with a main component the few
+    other sets are compared with each block of it; any other large node branches again.
+    """
+    labelled = sets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     labelled = stored(labelled, "near-copies")
     dealt, cells = labelled.withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long")))), []
     for depth in range(1, DEPTH + 1):
         below = dealt.select(F.explode(_children(F.col("node"))).alias("node"), "id", "label", "size")
         members = stored(_open_nodes(below), "near-copies")
-        cells.append(members.where("blocks = 1").select(F.col("node").alias("cell"), "id", "label", "size"))
-        large = members.where("blocks > 1")
+        ready = (F.col("blocks") == 1) | (F.col("others") <= NODE_SETS) | F.lit(depth == DEPTH)
+        own = F.array(F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        blocks = F.when(F.col("label") == F.col("main"), own).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+        placed = members.where(ready).select("node", F.explode(blocks).alias("block"), "id", "label", "size")
+        cells.append(placed.select(F.xxhash64("node", "block").alias("cell"), "id", "label", "size"))
+        large = members.where(~ready)
         if large.isEmpty():
             break
-        if depth < DEPTH:
-            dealt = large.select("node", "id", "label", "size").join(labelled.select("id", "sketch"), "id")
-            continue
-        block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-        pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("node", F.least(block, other), F.greatest(block, other)))
-        cells.append(large.select(F.explode(pairs).alias("cell"), "id", "label", "size"))
+        dealt = large.select("node", "id", "label", "size").join(labelled.select("id", "sketch"), "id")
     every = cells[0]
     for more in cells[1:]:
         every = every.unionByName(more)
@@ -228,11 +241,11 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     rows = stored(described.withColumn("id", F.monotonically_increasing_id()), "near-copies")
     # One document stands for all with the same set.
     same = stored(rows.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.min("doc_id").alias("first_doc")), "near-copies")
-    sets = rows.join(same.select("id"), "id", "left_semi")
+    sets = stored(rows.select("id", "size", "sketch").join(same.select("id"), "id", "left_semi"), "near-copies")
 
-    links = confirmed_links(_first_tree(sets), sets, shingle_words, percent)
+    links = confirmed_links(_first_tree(sets), sets, rows, shingle_words, percent)
     labels = smallest_reachable(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
-    more = confirmed_links(_all_trees(sets, labels, trees), sets, shingle_words, percent)
+    more = confirmed_links(_all_trees(sets, labels, trees), sets, rows, shingle_words, percent)
     groups = smallest_reachable(links.unionByName(more)).select(F.col("node").alias("id"), F.col("component").alias("group"))
 
     named = same.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
