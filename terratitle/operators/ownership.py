@@ -148,9 +148,8 @@ def ownership_density(rights: DataFrame, tract_parcels: DataFrame, parcels: Data
     )
     factors = tract_factor(tract_parcels)
     f = factors.select(F.col("state").alias("_fs"), F.col("county").alias("_fc"), F.col("factor").alias("_f"))
-    joined = counts.join(
-        f, F.col("state").eqNullSafe(F.col("_fs")) & F.col("county").eqNullSafe(F.col("_fc")), "left"
-    )
+    # Plain equality: a group without state or county has no factor of its own.
+    joined = counts.join(f, (F.col("state") == F.col("_fs")) & (F.col("county") == F.col("_fc")), "left")
     ratio = F.col("rights_count").cast("decimal(20,0)") / F.col("parcel_count").cast("decimal(20,0)")
     factor = F.coalesce(F.col("_f"), F.lit(DEFAULT_TRACT_FACTOR).cast("decimal(10,5)")).cast("decimal(10,5)")
     return joined.select(
@@ -201,6 +200,47 @@ def impute_from_donor(rows: DataFrame, group_cols: list[str], rule: DonorRule,
     return out.drop(*[f"_donor_{c}" for c in figures])
 
 
+def unit_ownership(rights: DataFrame, tract_parcels: DataFrame, parcels: DataFrame, unit_parcels: DataFrame) -> DataFrame:
+    """Per drilling unit and mineral owner: net acres inside the unit, how much is leased, and the owner's share.
+
+    A parcel's acres count by the part of it that lies in the unit.  Each owner's acres are
+    first summed per parcel of a tract, and their rights counted per tract, as all of a
+    tract's rights cover the same parcels.  So units multiply these sums, not the rights.
+    """
+    owned = rights.where(
+        F.col("unit_formation") & (owner_type("record_type") == F.lit("Mineral")) & F.col("owner_name_text").isNotNull() & F.col("interest").isNotNull()
+    ).select("right_id", "tract_id", owner_key("owner_name_text").alias("owner_key"), F.round("interest", 8).alias("interest"), "wi_status")
+    # Net acres are rounded right by right, so equal interests are counted before they meet the parcels.
+    interests = owned.groupBy("tract_id", "owner_key", "interest").agg(
+        F.count(F.lit(1)).alias("times"), F.count(F.when(text_is("wi_status", "Leased"), F.lit(1))).alias("leased_times")
+    )
+    links = tract_links(tract_parcels, parcels).where(F.col("parcel_link").isNotNull() & F.col("_acres").isNotNull())
+    acres = F.round(F.col("interest") * F.col("_acres"), 8).cast("decimal(18,8)")
+    per_parcel = interests.join(links.select("tract_id", "parcel_link", "_acres"), "tract_id").groupBy("tract_id", "owner_key", "parcel_link").agg(
+        *[F.sum(acres * F.col(n).cast("decimal(10,0)")).cast("double").alias(c) for n, c in (("times", "acres"), ("leased_times", "leased"))]
+    )
+    parts = (
+        unit_parcels.where(F.col("percent_in_unit").isNotNull() & F.col("parcel_link").isNotNull())
+        .select("unit_uid", "parcel_link", "percent_in_unit").distinct()
+        .groupBy("unit_uid", "parcel_link").agg(F.sum("percent_in_unit").alias("part"))
+    )
+    per_tract = per_parcel.join(parts, "parcel_link").groupBy("unit_uid", "owner_key", "tract_id").agg(
+        F.sum(F.col("acres") * F.col("part")).alias("net_acres"),
+        F.sum(F.col("leased") * F.col("part")).alias("leased_acres"),
+        F.collect_set("parcel_link").alias("links"),
+    )
+    counted = owned.groupBy("tract_id", "owner_key").agg(F.countDistinct("right_id").alias("rights"))
+    deck = per_tract.join(counted, ["tract_id", "owner_key"]).groupBy("unit_uid", "owner_key").agg(
+        F.sum("rights").alias("rights"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("links")))).cast("bigint").alias("parcels"),
+        F.sum("net_acres").alias("net_acres"),
+        F.sum("leased_acres").alias("leased_acres"),
+    )
+    units = deck.groupBy("unit_uid").agg(F.sum("net_acres").alias("_whole"))
+    share = F.when(F.col("_whole") != 0, F.col("net_acres") / F.col("_whole"))
+    return deck.join(units, "unit_uid").select(*deck.columns, share.alias("unit_share"))
+
+
 def owner_name_variants(rights: DataFrame) -> DataFrame:
     """Owner keys written in two or more raw spellings."""
     rows = rights.where(F.col("owner_name_text").isNotNull())
@@ -343,7 +383,7 @@ FROM (
     WHERE {types} AND parcel_link IS NOT NULL AND owner_name_text IS NOT NULL
     GROUP BY 1, 2
 ) x
-LEFT JOIN ({TRACT_FACTOR_SQL}) f ON f.state IS NOT DISTINCT FROM x.state AND f.county IS NOT DISTINCT FROM x.county""")
+LEFT JOIN ({TRACT_FACTOR_SQL}) f ON f.state = x.state AND f.county = x.county""")
     return " UNION ALL ".join(parts)
 
 
@@ -368,6 +408,25 @@ FROM b LEFT JOIN d ON d.policy = b.policy
 """
 
 
+UNIT_OWNERSHIP_SQL = f"""
+WITH o AS (
+    SELECT b.*, {sq.owner_key('b.owner_name_text')} AS owner_key, lower(trim(r.wi_status)) = 'leased' AS leased
+    FROM ({OWNERSHIP_BY_PARCEL_SQL}) b JOIN (SELECT DISTINCT right_id, wi_status FROM rights) r USING (right_id)
+    WHERE owner_type = 'Mineral' AND parcel_link IS NOT NULL AND b.owner_name_text IS NOT NULL AND net_acres IS NOT NULL
+),
+p AS (
+    SELECT unit_uid, parcel_link, sum(percent_in_unit) AS part
+    FROM (SELECT DISTINCT unit_uid, parcel_link, percent_in_unit FROM unit_parcels WHERE percent_in_unit IS NOT NULL) GROUP BY 1, 2
+),
+g AS (
+    SELECT unit_uid, owner_key, count(DISTINCT right_id) AS rights, count(DISTINCT parcel_link) AS parcels,
+           sum(net_acres::DOUBLE * part) AS net_acres, sum(CASE WHEN leased THEN net_acres::DOUBLE * part ELSE 0 END) AS leased_acres
+    FROM o JOIN p USING (parcel_link) GROUP BY 1, 2
+)
+SELECT *, CASE WHEN sum(net_acres) OVER u <> 0 THEN net_acres / sum(net_acres) OVER u END AS unit_share
+FROM g WINDOW u AS (PARTITION BY unit_uid)
+"""
+
 OWNER_NAME_VARIANTS_SQL = f"""
 SELECT {sq.owner_key('owner_name_text')} AS owner_key, count(DISTINCT owner_name_text) AS spellings,
        count(*) AS rights, count(DISTINCT tract_id) AS tracts

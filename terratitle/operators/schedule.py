@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terratitle.functions.parcel_ids import budget_base
@@ -26,6 +26,31 @@ def well_milestone_dates(milestones: DataFrame) -> DataFrame:
     )
 
 
+def schedule_history(milestones: DataFrame) -> DataFrame:
+    """Every date that a schedule ever stated, with the time from when to when it stood.
+
+    An extract states one date per well, milestone and schedule: the latest of its rows.
+    A version begins with the first extract and with each one that states another date
+    than the one before, so a date that comes back is a new version.  Periods leave no
+    gaps: each ends when the next begins, and the last one has no end.
+    """
+    key = ["well_uid", "milestone", "schedule"]
+    # One shuffle by key serves the grouping and all windows.
+    stated = milestones.repartition(*key).groupBy(*key, "loaded_at").agg(F.max("start_date").alias("start_date"))
+    in_time = Window.partitionBy(*key).orderBy("loaded_at")
+    before = F.lag("start_date").over(in_time)
+    changed = (F.row_number().over(in_time) == 1) | ~F.col("start_date").eqNullSafe(before)
+    versions = stated.withColumn("_changed", changed).where("_changed")
+    return versions.select(
+        *key,
+        F.row_number().over(in_time).alias("version"),
+        "start_date",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_time).alias("valid_to"),
+        F.datediff("start_date", before).alias("moved_days"),
+    )
+
+
 def schedule_slip(milestones: DataFrame) -> DataFrame:
     """Per well and milestone in both schedules: how many days the draft moves the date."""
     rows = milestones.where(F.col("start_date").isNotNull())
@@ -121,6 +146,19 @@ SELECT well_uid, milestone, schedule, min(start_date) AS first_start,
 FROM milestones GROUP BY 1, 2, 3
 """
 
+SCHEDULE_HISTORY_SQL = """
+WITH s AS (
+    SELECT well_uid, milestone, schedule, loaded_at, max(start_date) AS start_date FROM milestones GROUP BY 1, 2, 3, 4
+),
+v AS (
+    SELECT * FROM s WINDOW k AS (PARTITION BY well_uid, milestone, schedule ORDER BY loaded_at)
+    QUALIFY row_number() OVER k = 1 OR start_date IS DISTINCT FROM lag(start_date) OVER k
+)
+SELECT well_uid, milestone, schedule, (row_number() OVER k)::INTEGER AS version, start_date, loaded_at AS valid_from,
+       lead(loaded_at) OVER k AS valid_to, datediff('day', lag(start_date) OVER k, start_date)::INTEGER AS moved_days
+FROM v WINDOW k AS (PARTITION BY well_uid, milestone, schedule ORDER BY loaded_at)
+"""
+
 SCHEDULE_SLIP_SQL = """
 SELECT well_uid, milestone, production_start, draft_start,
        datediff('day', production_start, draft_start)::INTEGER AS slip_days

@@ -202,7 +202,8 @@ def earliest_development(exposure: DataFrame, milestones: DataFrame, wells: Data
 def base_development(exposure: DataFrame, milestones: DataFrame, wells: DataFrame) -> DataFrame:
     """Per budget base near scheduled wells, in one grouping: exposure tier, well count,
     first production and draft drilling dates with their wells and runs, the same for the
-    bore tier, and lists of the wells, runs, exposure kinds and production drilling dates.
+    bore tier, lists of the wells, runs, exposure kinds and production drilling dates, and
+    the first date if every well with a draft date kept to it (``adopted_date``).
 
     The rows are the exposure pairs of wells with a dated horizontal-drilling
     milestone, so this is both the exposure tier and the earliest development.
@@ -239,6 +240,7 @@ def base_development(exposure: DataFrame, milestones: DataFrame, wells: DataFram
         sorted_set("dev_run_name").alias("dev_runs"),
         sorted_set("exposure").alias("exposures"),
         sorted_set("prod_date").alias("drilling_dates"),
+        F.min(F.coalesce("draft_date", "prod_date")).alias("adopted_date"),
     )
     return agg.select(
         "base_parcel", "tier", "wells",
@@ -249,7 +251,7 @@ def base_development(exposure: DataFrame, milestones: DataFrame, wells: DataFram
         F.col("_p.well_name").alias("prod_well_name"), F.col("_d.dev_run_name").alias("draft_dev_run"),
         F.col("_wp.w").alias("wb_prod_well_uid"), F.col("_wp.dev_run_name").alias("wb_prod_dev_run"),
         F.col("_wd.w").alias("wb_draft_well_uid"), F.col("_wd.dev_run_name").alias("wb_draft_dev_run"),
-        "well_names", "dev_runs", "exposures", "drilling_dates",
+        "well_names", "dev_runs", "exposures", "drilling_dates", "adopted_date",
     )
 
 
@@ -259,12 +261,15 @@ EARLIEST_COLUMNS = (
 )
 
 
+def is_open_clearance(status: str) -> F.Column:
+    """Whether a clearance status exists and starts with neither 3 nor 4."""
+    lead = F.substring(F.ltrim(F.col(status)), 1, 1)
+    return F.col(status).isNotNull() & ~lead.isin("3", "4")
+
+
 def open_clearance_wells(wells: DataFrame) -> DataFrame:
-    """Wells whose clearance status exists and starts with neither 3 nor 4."""
-    lead = F.substring(F.ltrim(F.col("clearance_status")), 1, 1)
-    return wells.where(F.col("clearance_status").isNotNull() & ~lead.isin("3", "4")).select(
-        "well_uid", "clearance_status"
-    )
+    """Wells whose wellbore clearance is still open."""
+    return wells.where(is_open_clearance("clearance_status")).select("well_uid", "clearance_status")
 
 
 def review_deadlines(footprint: DataFrame, milestones: DataFrame, milestone: str,

@@ -28,12 +28,14 @@ from pyspark.sql import types as T
 
 from terratitle.functions.geography import link_county, link_state
 from terratitle.functions.lookups import NO_TITLE_RANK
+from terratitle.functions.parcel_ids import budget_base
+from terratitle.functions.text import text_is
 from terratitle.operators import budget as bd
 from terratitle.operators.joins import RATE_CARD_ROWS, bounded_broadcast
 from terratitle.operators import parcels as pc
 from terratitle.operators import titles as tt
 from terratitle.operators import wells as wl
-from terratitle.policies import BUDGET_SCENARIOS, BUDGET_UNITS, NeedPolicy
+from terratitle.policies import BUDGET_SCENARIOS, BUDGET_UNITS, CURRENT, NeedPolicy
 from terratitle.sources import LandTables
 
 SENTINEL_TEXT = "BLANK"
@@ -117,8 +119,11 @@ class BudgetPlan:
     def heirship(self) -> DataFrame:
         return bd.heirship_cost(self.tiers, self.workflow)
 
-    def parcel_rows(self) -> DataFrame:
-        """One row per base parcel near scheduled wells with every budget input attached."""
+    def parcel_rows(self, draft_date: str = "draft_date") -> DataFrame:
+        """One row per base parcel near scheduled wells with every budget input attached.
+
+        The draft rates are those of the year of ``draft_date``.
+        """
         orders = self.best_orders.select(
             F.col("parcel_link").alias("base_parcel"),
             "order_id",
@@ -139,7 +144,7 @@ class BudgetPlan:
             .join(orders, "base_parcel", "left")
         )
         prod_year, prod_branch = bd.plan_year("prod_date")
-        draft_year, _ = bd.plan_year("draft_date")
+        draft_year, _ = bd.plan_year(draft_date)
         keyed = rows.select(
             "*",
             F.coalesce("_leased", F.lit(False)).alias("leased"),
@@ -255,6 +260,69 @@ def title_budget(t: LandTables, as_of: dt.date, scenarios: Sequence[NeedPolicy]
     return fill_sentinels(out, keep=BUDGET_KEEP) if sentinels else out
 
 
+def draft_schedule_impact(t: LandTables, as_of: dt.date, scenarios: Sequence[NeedPolicy] = BUDGET_SCENARIOS) -> DataFrame:
+    """Per scenario and spend year: parcels and title cost as scheduled, and with the draft schedule adopted.
+
+    Adopting it gives every well its draft drilling date, or its production date if it
+    has none.  Exposure, needed title and existing orders stay, so each parcel is worked
+    out once and counted in the spend year of either plan.
+    """
+    rows = BudgetPlan(t, as_of).parcel_rows("adopted_date")
+    ranks = F.array(*[F.struct(F.lit(p.name).alias("scenario"), bd.needed_rank(p).alias("needed_rank")) for p in scenarios])
+    covered, action, _ = bd.action_columns(F.col("needed_rank"), F.coalesce("available_rank", F.lit(NO_TITLE_RANK)))
+    planned = rows.select("*", F.inline(ranks)).select("*", covered.alias("covered"), action.alias("action"))
+
+    def plan(date: str, rates: str, production: bool) -> F.Column:
+        spend = bd.spend_with_default(F.col("_order_spend"), F.col(date), as_of)
+        order = [F.col(c) for c in ("action", "covered", "cost_stage", "title_cost", "estimated_cost")]
+        cost, none = bd.bucket_columns(*order, rates)["consolidated_cost"], F.lit(0).cast("decimal(18,2)")
+        return F.struct(
+            F.year(spend).alias("spend_year"),
+            F.lit(int(production)).alias("production_parcels"),
+            F.lit(int(not production)).alias("draft_parcels"),
+            (cost if production else none).alias("production_cost"),
+            (none if production else cost).alias("draft_cost"),
+        )
+
+    both = F.inline(F.array(plan("prod_date", "_", True), plan("adopted_date", "_d_", False)))
+    counts, costs = ("production_parcels", "draft_parcels"), ("production_cost", "draft_cost")
+    totals = planned.select("scenario", both).groupBy("scenario", "spend_year").agg(
+        *[F.sum(c).alias(c) for c in counts], *[F.sum(c).cast("decimal(28,2)").alias(c) for c in costs]
+    )
+    return totals.withColumn("cost_change", (F.col("draft_cost") - F.col("production_cost")).cast("decimal(28,2)"))
+
+
+def dev_run_readiness(t: LandTables, as_of: dt.date) -> DataFrame:
+    """Per development run with scheduled drilling: its start, and the clearances and parcels still open before it.
+
+    A parcel counts once in each run whose wells it is exposed to.  It is uncovered if the
+    Current policy needs title that isn't on hand, and unfinished until its workflow ends.
+    """
+    plan = BudgetPlan(t, as_of)
+    dates = wl.well_schedule_dates(t.milestones).where(F.col("prod_date").isNotNull()).select("well_uid", "prod_date")
+    wells = t.wells.where(F.col("dev_run_name").isNotNull()).select("well_uid", "dev_run_name").join(dates, "well_uid")
+    waiting = t.clearances.where(wl.is_open_clearance("status")).select("well_uid", "dev_run_name", F.lit(True).alias("_open")).distinct()
+    runs = wells.join(waiting, ["well_uid", "dev_run_name"], "left").groupBy("dev_run_name").agg(
+        F.countDistinct("well_uid").alias("wells"),
+        F.min("prod_date").alias("drilling_start"),
+        F.countDistinct(F.when(F.col("_open"), F.col("well_uid"))).alias("open_clearances"),
+    )
+    title = plan.actions((CURRENT,)).select("base_parcel", (~F.col("covered")).alias("_uncovered"))
+    done = plan.workflow.where(text_is("workflow_status", "Title Complete")).select("base_parcel", F.lit(True).alias("_done"))
+    exposed = plan.exposure.join(wells, "well_uid").select("dev_run_name", budget_base("parcel_link").alias("base_parcel")).distinct()
+    parcels = exposed.join(title, "base_parcel", "left").join(done, "base_parcel", "left").groupBy("dev_run_name").agg(
+        F.count(F.lit(1)).alias("parcels"),
+        F.count_if("_uncovered").alias("uncovered"),
+        F.count_if(F.col("_done").isNull()).alias("unfinished"),
+    )
+    return runs.join(parcels, "dev_run_name", "left").select(
+        "dev_run_name", "wells", "drilling_start",
+        F.datediff("drilling_start", F.lit(as_of)).alias("days_to_start"),
+        "open_clearances",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("parcels", "uncovered", "unfinished")],
+    )
+
+
 def budget_by_year(budget: DataFrame) -> DataFrame:
     """Budget totals per scenario, state, county and spend year."""
     return budget.groupBy("scenario", "state", "county", "spend_year").agg(
@@ -384,6 +452,58 @@ LEFT JOIN counties cn ON cn.prefix = substr(a.base_parcel, 1, 6)
 """
 
 
+def draft_schedule_impact_sql(as_of: dt.date, scenarios: Sequence[NeedPolicy] = BUDGET_SCENARIOS) -> str:
+    """The buckets and spend dates of both plans; the draft one over milestones that hold its dates."""
+    adopted = """(
+    SELECT m.* REPLACE (CASE WHEN m.schedule = 'production' THEN coalesce(d.start_date, m.start_date) ELSE m.start_date END AS start_date)
+    FROM (SELECT * FROM milestones UNION ALL
+          SELECT * REPLACE ('production' AS schedule) FROM milestones WHERE schedule = 'draft') m
+    LEFT JOIN (SELECT well_uid, min(start_date) AS start_date FROM milestones
+               WHERE schedule = 'draft' AND milestone = 'Horizontal_Drilling' GROUP BY 1) d
+    ON d.well_uid = m.well_uid AND m.milestone = 'Horizontal_Drilling'
+)"""
+    plan = f"""
+SELECT c.scenario, s.spend_year, count(*) AS parcels, sum(c.consolidated_cost) AS cost
+FROM ({bd.cost_buckets_sql(scenarios, as_of)}) c JOIN ({bd.default_spend_date_sql(as_of)}) s USING (base_parcel) GROUP BY 1, 2
+"""
+    return f"""
+WITH p AS ({plan}), d AS ({plan.replace("FROM milestones", f"FROM {adopted} milestones")})
+SELECT coalesce(p.scenario, d.scenario) AS scenario, coalesce(p.spend_year, d.spend_year) AS spend_year,
+       coalesce(p.parcels, 0) AS production_parcels, coalesce(d.parcels, 0) AS draft_parcels,
+       coalesce(p.cost, 0) AS production_cost, coalesce(d.cost, 0) AS draft_cost,
+       coalesce(d.cost, 0) - coalesce(p.cost, 0) AS cost_change
+FROM p FULL JOIN d ON d.scenario = p.scenario AND d.spend_year IS NOT DISTINCT FROM p.spend_year
+"""
+
+
+def dev_run_readiness_sql(as_of: dt.date) -> str:
+    from terratitle.operators.parcels import BEST_WORKFLOW_STATUS_SQL
+    from terratitle.operators.wells import exposure_sql
+
+    return f"""
+WITH w AS (
+    SELECT w.dev_run_name, w.well_uid, min(m.start_date) AS start FROM wells w JOIN milestones m USING (well_uid)
+    WHERE w.dev_run_name IS NOT NULL AND m.schedule = 'production' AND m.milestone = 'Horizontal_Drilling'
+      AND m.start_date IS NOT NULL GROUP BY 1, 2
+),
+b AS (SELECT DISTINCT w.dev_run_name, split_part(e.parcel_link, '_', 1) AS base_parcel FROM w JOIN ({exposure_sql(BUDGET_UNITS)}) e USING (well_uid)),
+p AS (
+    SELECT b.dev_run_name, count(*) AS parcels, count(*) FILTER (WHERE NOT a.covered) AS uncovered,
+           count(*) FILTER (WHERE coalesce(lower(trim(s.workflow_status)), '') <> 'title complete') AS unfinished
+    FROM b LEFT JOIN ({bd.order_action_sql((CURRENT,))}) a USING (base_parcel)
+    LEFT JOIN ({BEST_WORKFLOW_STATUS_SQL}) s USING (base_parcel) GROUP BY 1
+)
+SELECT w.dev_run_name, count(*) AS wells, min(w.start) AS drilling_start,
+       datediff('day', DATE '{as_of}', min(w.start))::INTEGER AS days_to_start,
+       count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM clearances c WHERE c.well_uid = w.well_uid AND c.dev_run_name = w.dev_run_name
+           AND substr(ltrim(c.status), 1, 1) NOT IN ('3', '4'))) AS open_clearances,
+       coalesce(any_value(p.parcels), 0) AS parcels, coalesce(any_value(p.uncovered), 0) AS uncovered,
+       coalesce(any_value(p.unfinished), 0) AS unfinished
+FROM w LEFT JOIN p USING (dev_run_name) GROUP BY 1
+"""
+
+
 def budget_by_year_sql(as_of: dt.date) -> str:
     return f"""
 SELECT scenario, state, county, spend_year, count(*) AS parcels,

@@ -19,6 +19,7 @@ from terratitle.operators import graph
 from terratitle.operators import models as ml
 from terratitle.operators import ownership as own
 from terratitle.operators import parcels as pc
+from terratitle.operators import references as rf
 from terratitle.operators import schedule as sc
 from terratitle.operators import sketches as sk
 from terratitle.operators import titles as tt
@@ -26,6 +27,7 @@ from terratitle.operators import units as un
 from terratitle.operators import wells as wl
 from terratitle.operators import workforce as wf
 from terratitle.plans import budget as bp
+from terratitle.plans import publishing as pb
 from terratitle.plans import reviews as rv
 from terratitle.policies import (
     AS_OF,
@@ -38,7 +40,7 @@ from terratitle.policies import (
     ProductivityPolicy,
     WorkdayPolicy,
 )
-from terratitle.sources import LandTables
+from terratitle.sources import SCHEMAS, LandTables
 from terratitle.sources import ingest
 from terratitle.streaming import jobs as streams
 
@@ -216,6 +218,11 @@ def well_milestone_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.well_milestone_dates(_tables(spark, tables_dir).milestones)
 
 
+def schedule_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every date that a schedule ever stated, with the period in which it stood."""
+    return sc.schedule_history(_tables(spark, tables_dir).milestones)
+
+
 def schedule_slip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per well and milestone in both schedules, how many days the draft moves the date."""
     return sc.schedule_slip(_tables(spark, tables_dir).milestones)
@@ -239,6 +246,11 @@ def unscheduled_exposed_wells(spark: SparkSession, tables_dir: str) -> DataFrame
     return sc.unscheduled_exposed_wells(plan.exposure, plan.t.milestones, plan.t.wells)
 
 
+def dev_run_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per development run: when drilling starts and the clearance and title work still open before it."""
+    return bp.dev_run_readiness(_tables(spark, tables_dir), AS_OF)
+
+
 def dev_run_exposure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per development run: scheduled wells and base parcels per exposure tier."""
     plan = _plan(spark, tables_dir)
@@ -369,6 +381,11 @@ def title_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bp.title_budget(_tables(spark, tables_dir), AS_OF, BUDGET_SCENARIOS)
 
 
+def draft_schedule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per budget scenario and spend year, what adopting the draft drilling schedule does to title cost."""
+    return bp.draft_schedule_impact(_tables(spark, tables_dir), AS_OF)
+
+
 def title_budget_medium_low(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The title budget under the Medium Low scenario."""
     return bp.title_budget(_tables(spark, tables_dir), AS_OF, (MEDIUM_LOW,))
@@ -470,6 +487,12 @@ def first_incomplete_tract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return own.first_incomplete_tract(_tables(spark, tables_dir).tract_parcels)
 
 
+def unit_ownership_deck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drilling unit and mineral owner: net acres, leased acres and the owner's share of the unit."""
+    t = _tables(spark, tables_dir)
+    return own.unit_ownership(t.rights, t.tract_parcels, t.parcels, t.unit_parcels)
+
+
 def owner_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner keys written in two or more raw spellings."""
     return own.owner_name_variants(_tables(spark, tables_dir).rights)
@@ -527,6 +550,24 @@ def review_workload_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- sources, streams and iterative jobs ----------------------------------------------
 
+def dangling_reference_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reference between the raw tables: rows and values that lead nowhere."""
+    t = _tables(spark, tables_dir)
+    return rf.dangling_references({name: t.table(name) for name in SCHEMAS})
+
+
+def publish_reports(spark: SparkSession, tables_dir: str, database: str = "land_reports") -> DataFrame:
+    """Publish the planning reports in the catalog under their names; rows and columns of each."""
+    t = _tables(spark, tables_dir)
+    reports = {
+        "fee_in_unit": lambda: un.fee_in_unit(t.unit_parcels, t.agreements),
+        "til_review": lambda: rv.review_report(t, REVIEW_POLICIES["til"], AS_OF),
+        "wbco_review": lambda: rv.review_report(t, REVIEW_POLICIES["wbco"], AS_OF),
+        "title_budget": lambda: bp.title_budget(t, AS_OF, BUDGET_SCENARIOS),
+    }
+    return pb.publish(spark, reports, {"combined_review_rebuild": lambda: rv.combined_review(t, AS_OF)}, database)
+
+
 def ingest_land_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw files with their declared schemas into managed tables; rows per table."""
     return ingest.ingest_land_tables(spark, tables_dir)

@@ -9,6 +9,7 @@ from terratitle.operators import budget as bd
 from terratitle.operators import graph
 from terratitle.operators import ownership as own
 from terratitle.operators import parcels as pc
+from terratitle.operators import references as rf
 from terratitle.operators import schedule as sc
 from terratitle.operators import titles as tt
 from terratitle.operators import units as un
@@ -40,6 +41,7 @@ ORACLE_SQL: dict[str, str] = {
     "review_deadlines": wl.review_deadlines_sql(),
     "workdays_in_year": wl.workdays_in_year_sql(),
     "well_milestone_dates": sc.WELL_MILESTONE_DATES_SQL,
+    "schedule_history": sc.SCHEDULE_HISTORY_SQL,
     "schedule_slip": sc.SCHEDULE_SLIP_SQL,
     "dev_run_start_dates": sc.DEV_RUN_START_DATES_SQL,
     "well_dev_run_by_name": sc.WELL_DEV_RUN_BY_NAME_SQL,
@@ -71,6 +73,8 @@ ORACLE_SQL: dict[str, str] = {
     "combined_review_rebuild": rv.combined_review_sql(AS_OF),
     "analyst_capacity_plan": rv.analyst_capacity_plan_sql(AS_OF),
     "review_workload_by_month": rv.review_workload_by_month_sql(AS_OF),
+    "draft_schedule_impact": bp.draft_schedule_impact_sql(AS_OF),
+    "dev_run_readiness": bp.dev_run_readiness_sql(AS_OF),
     "budget_by_year": bp.budget_by_year_sql(AS_OF),
     "budget_by_dev_run": bp.budget_by_dev_run_sql(AS_OF),
     "parcel_rates": bd.parcel_rates_sql(),
@@ -82,6 +86,7 @@ ORACLE_SQL: dict[str, str] = {
     "ownership_by_parcel": own.OWNERSHIP_BY_PARCEL_SQL,
     "ownership_density": own.ownership_density_sql(),
     "donor_county_imputation": own.donor_county_imputation_sql(),
+    "unit_ownership_deck": own.UNIT_OWNERSHIP_SQL,
     "owner_name_variants": own.OWNER_NAME_VARIANTS_SQL,
     "owner_concentration_top10": own.OWNER_CONCENTRATION_TOP10_SQL,
     "busiest_tracts": own.BUSIEST_TRACTS_SQL,
@@ -99,6 +104,7 @@ ORACLE_SQL: dict[str, str] = {
     "milestone_upsert": streams.MILESTONE_UPSERT_SQL,
     "reporting_chain": graph.REPORTING_CHAIN_SQL,
     "unit_clusters": graph.UNIT_CLUSTERS_SQL,
+    "dangling_reference_audit": rf.DANGLING_REFERENCES_SQL,
     "ingest_land_tables": ingest.INGEST_COUNTS_SQL,
     "quarantine_bad_parcel_links": ingest.QUARANTINE_COUNTS_SQL,
 }

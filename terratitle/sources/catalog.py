@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terratitle.sources.schemas import SCHEMAS
+from terratitle.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
 class SchemaMismatch(ValueError):
@@ -99,15 +99,15 @@ class LandTables:
 
     def register_views(self, prefix: str = "") -> None:
         """Publish every table as a temporary view ``{prefix}{name}`` for SQL users."""
-        for name in SCHEMAS:
+        for name in TABLE_NAMES:
             self.table(name).createOrReplaceTempView(f"{prefix}{name}")
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "LandTables":
         """The managed tables of ``database`` (as written by ingest), keeping their bucketing."""
         out = cls(spark, f"<catalog {database}>")
-        for name, schema in SCHEMAS.items():
-            out._frames[name] = spark.table(f"`{database}`.`{name}`").select(*[f.name for f in schema.fields])
+        for name in TABLE_NAMES:
+            out._frames[name] = spark.table(f"`{database}`.`{name}`").select(*SCHEMAS[name].names)
         return out
 
     @classmethod

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw land tables.
+"""Declared schemas of the raw land tables.
 
 Column names and types are the agreement between the upstream extracts and
 every job here.  All columns are nullable; which ones are always filled is a
@@ -79,9 +79,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("forecast_id", _L), ("plan_year", T.IntegerType()), ("state", _S), ("county", _S),
         ("status", _S), ("action", _S), ("unit_cost", _MONEY),
     ),
+    "clearances": _schema(
+        ("clearance_id", _L), ("well_uid", _L), ("dev_run_id", _L), ("dev_run_name", _S),
+        ("status", _S), ("updated_at", _TS),
+    ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# Every folder of land tables has these twelve; clearances come as an extract of their own.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "clearances")
 
 # Tables that carry a parcel link column, and its name.
 LINK_COLUMNS: dict[str, str] = {

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from terratitle.sources.schemas import TABLE_NAMES
+from terratitle.sources.schemas import SCHEMAS
 
 
 def data_root() -> str:
@@ -47,7 +47,7 @@ def spark() -> SparkSession:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
@@ -95,8 +95,6 @@ def assert_same_rows(spark_df, con, sql: str) -> None:
 
 def frame(spark: SparkSession, name: str, rows: list[dict]):
     """A DataFrame of table ``name`` from partial rows; missing columns are NULL."""
-    from terratitle.sources.schemas import SCHEMAS
-
     schema = SCHEMAS[name]
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
@@ -107,5 +105,5 @@ def tables(spark: SparkSession, **frames):
     from terratitle.sources import LandTables
 
     return LandTables.from_frames(
-        spark, {name: frame(spark, name, frames.get(name, [])) for name in TABLE_NAMES}
+        spark, {name: frame(spark, name, frames.get(name, [])) for name in SCHEMAS}
     )

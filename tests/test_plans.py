@@ -13,7 +13,7 @@ from conftest import tables_dir
 EAGER = {
     "ingest_land_tables", "quarantine_bad_parcel_links", "milestone_upsert", "rights_daily_stream",
     "title_orders_weekly_stream", "schedule_change_stream", "unit_clusters", "reporting_chain",
-    "title_turnaround_model", "title_cost_model", "combined_review_rebuild",
+    "title_turnaround_model", "title_cost_model", "combined_review_rebuild", "publish_reports",
 }
 REPORTS = sorted(
     n for n in dir(jobs)
