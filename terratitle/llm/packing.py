@@ -60,16 +60,28 @@ def byte_level_encoder(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _library_encoder(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def encode_text(text: str, path: str) -> np.ndarray:
+    """A text's ids.  Very long runs of white space are beyond the fast encoder, so the library encodes such texts."""
+    try:
+        return byte_level_encoder(path).encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:
+        return np.array(_library_encoder(path).encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """doc_id, ids (little-endian unsigned 32-bit) and their count; NULL texts count as empty."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = byte_level_encoder(vocabulary), np.array([end_id], "<u4")
+        end = np.array([end_id], "<u4")
         for batch in batches:
-            ids = [
-                np.concatenate([encoder.encode_to_numpy(text.as_py(), allowed_special="all").astype("<u4"), end])
-                for text in batch.column(1)
-            ]
+            ids = [np.concatenate([encode_text(text.as_py(), vocabulary), end]) for text in batch.column(1)]
             yield pa.record_batch(
                 [batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([len(x) for x in ids], pa.int64())],
                 ["doc_id", "ids", "tokens"],

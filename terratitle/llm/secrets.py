@@ -19,8 +19,8 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terratitle.llm.spans import matches, replaced
-from terratitle.llm.tables import read, stored, text_key
+from terratitle.llm.spans import disjoint, matches, replaced
+from terratitle.llm.tables import free_names, read, stored, text_key
 
 BROADCAST_CANDIDATES = 1_000_000
 MOST_ALTERNATIVES = 64
@@ -111,11 +111,12 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     return held.select("key_1", "key_2", F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with a column ``secrets``: an array of (start, rank, end, kind), sorted; rank is the rule's place.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "secrets") -> DataFrame:
+    """``docs`` with a new ``column``: an array of (start, rank, end, kind), sorted; rank is the rule's place.
 
     Positions count characters.  NULL and empty texts have no secrets; repeated
-    rows are kept.  A column named ``secrets`` is replaced.
+    rows are kept, and texts of any length are searched whole.  An earlier column
+    of that name is replaced.
     """
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     marked = docs
@@ -125,21 +126,19 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         if found.count() <= BROADCAST_CANDIDATES:
             found = F.broadcast(found)
         key_1, key_2 = text_key(F.col("text"))
-        names = ["_key_1", "_key_2", "_kinds"]
-        marked = docs.withColumns({"_key_1": key_1, "_key_2": key_2}).join(found.toDF(*names), names[:2], "left")
+        names = free_names(docs, "key_1", "key_2", "kinds")
+        marked = docs.withColumns({names[0]: key_1, names[1]: key_2}).join(found.toDF(*names), names[:2], "left")
 
     def spans(rank: int, rule: Rule) -> Column:
         located = F.transform(
             F.filter(matches(F.col("text"), rule.pattern, rule.group), lambda m: F.length(m["part"]) >= rule.least),
             lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(rule.kind).alias("kind")),
         )
-        asked = F.array_contains("_kinds", rule.kind) if rule.kind in queries else F.lit(True)
+        asked = F.array_contains(names[2], rule.kind) if rule.kind in queries else F.lit(True)
         return F.when(asked & F.col("text").rlike(rule.pattern), located)
 
     each = [F.coalesce(spans(rank, rule), F.from_json(F.lit("[]"), SECRETS)) for rank, rule in enumerate(rules)]
-    return marked.withColumn("secrets", F.array_sort(F.flatten(F.array(*each)))).select(
-        *[c for c in docs.columns if c != "secrets"], "secrets"
-    )
+    return marked.select(*[c for c in docs.columns if c != column], F.array_sort(F.flatten(F.array(*each))).alias(column))
 
 
 SECRETS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -164,14 +163,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping ones by a single mark."""
 
-    def joined(done: Column, s: Column) -> Column:
-        last = F.element_at(done, -1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), F.lit(mark).alias("put"))
-        alone = F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(mark).alias("put"))
-        merge = (F.size(done) > 0) & (s["start"] < F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)))
-        return F.when(merge, F.array_append(F.slice(done, F.lit(1), F.size(done) - 1), longer)).otherwise(F.array_append(done, alone))
-
-    none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,put:string>>")
-    found = find_secrets(docs)
-    clean = F.when(F.size("secrets") > 0, replaced(F.col("text"), F.aggregate("secrets", none, joined))).otherwise(F.col("text"))
-    return found.withColumn("text", clean).select(*docs.columns)
+    span = lambda start, end: F.struct(start.alias("start"), end.alias("end"), F.lit(mark).alias("put"))
+    (column,) = free_names(docs, "secrets")
+    places = F.transform(column, lambda s: span(s["start"], s["end"]))
+    joined = disjoint(places, "array<struct<start:int,end:int,put:string>>", lambda last, s: span(last["start"], F.greatest(last["end"], s["end"])))
+    clean = F.when(F.size(column) > 0, replaced(F.col("text"), joined)).otherwise(F.col("text"))
+    return find_secrets(docs, column=column).withColumn("text", clean).select(*docs.columns)

@@ -3,8 +3,8 @@
 Documents are ordered by a hash of their text, so copies lie side by side.  A
 size-weighted sample of the keys gives quantile boundaries, hence ranges of
 about equal weight that are sorted apart from each other.  A range that still
-comes out overfull (one text may make up a third of the table) is subdivided by
-a second hash.  Exact sums per range then tell where each document lies in the
+comes out overfull is subdivided by a second hash of the text, or by row where a
+single text fills it (one may make up a third of the table).  Exact sums per range then tell where each document lies in the
 whole order, and equal stretches of that order are the shards.
 """
 
@@ -33,12 +33,18 @@ def _splitters(keys: np.ndarray, copies: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def _range_of(splitters: np.ndarray, first: np.ndarray, parts: np.ndarray):
-    """A column function: the range of (key, spread), subdivided into ``parts`` by spread."""
+    """A column function: the range of a key, subdivided into ``parts``.
+
+    Texts keep their copies together; only a range of a single text is subdivided by row.
+    """
+    single = np.zeros(len(splitters) + 1, bool)
+    single[1:-1] = np.diff(splitters) == 1
 
     @F.pandas_udf("int")
-    def cell(key: pd.Series, spread: pd.Series) -> pd.Series:
+    def cell(key: pd.Series, text_spread: pd.Series, spread: pd.Series) -> pd.Series:
         at = np.searchsorted(splitters, key.to_numpy(), side="right")
-        return pd.Series((first[at] + (spread.to_numpy() * parts[at]).astype(np.int64)).astype(np.int32))
+        place = np.where(single[at], spread.to_numpy(), text_spread.to_numpy())
+        return pd.Series((first[at] + (place * parts[at]).astype(np.int64)).astype(np.int32))
 
     return cell
 
@@ -87,7 +93,7 @@ def shard_by_bytes(
     splitters = _splitters(sample["key"].to_numpy(np.int64), sample["copies"].to_numpy(np.int64), ranges)
 
     def loads(cell) -> tuple[pd.DataFrame, DataFrame]:
-        placed = rows.withColumn("cell", cell("key", "spread"))
+        placed = rows.withColumn("cell", cell("key", uniform(F.xxhash64("key")), "spread"))
         sums = placed.groupBy("cell").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"), F.sum(weight).alias("weight"))
         return sums.toPandas().sort_values("cell"), placed
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from terratitle.llm.components import smallest_reachable
-from terratitle.llm.tables import read, stored, text_key
+from terratitle.llm.tables import free_names, read, stored, text_key
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -230,11 +230,9 @@ def document_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """One document of each group of near copies, that with the smallest id, with the columns of ``docs``."""
-    identity = [F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("doc_id").isNull().alias("_no_id")]
-    keys = ["_id", "_no_id", "_key_1", "_key_2"]
-    best = F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), F.coalesce("doc_id", F.lit(0)).alias("_id"), "key_1", "key_2"))
-    kept = near_duplicates(docs, shingle_words, distance).groupBy("group").agg(best.alias("best"))
-    kept = kept.select("best._id", "best._no_id", F.col("best.key_1").alias("_key_1"), F.col("best.key_2").alias("_key_2"))
-    key_1, key_2 = text_key(F.col("text"))
-    marked = docs.select("*", *identity, key_1.alias("_key_1"), key_2.alias("_key_2"))
-    return marked.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "key_1", "key_2"))
+    kept = near_duplicates(docs, shingle_words, distance).groupBy("group").agg(best.alias("best")).select("best.*")
+    names = free_names(docs, *kept.columns)
+    identity = [F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), *text_key(F.col("text"))]
+    marked = docs.withColumns(dict(zip(names, identity, strict=True)))
+    return marked.join(kept.toDF(*names), names, "left_semi").dropDuplicates(names).select(*docs.columns)

@@ -19,8 +19,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terratitle.llm.spans import holds_any, matches, once, replaced
-from terratitle.llm.tables import read, stored, text_key
+from terratitle.llm.spans import disjoint, holds_any, matches, once, replaced
+from terratitle.llm.tables import free_names, read, stored, text_key
 
 # In this order: where two kinds overlap, the first one counts.
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
@@ -87,7 +87,9 @@ def _introduced(text: Column) -> Column:
     return once(
         F.struct(full(SIR).alias("sir"), full(MADAM).alias("madam")),
         lambda n: F.struct(
-            F.concat(last(n["sir"]), last(n["madam"])).alias("surname"), given(n["sir"]).alias("male"), given(n["madam"]).alias("female")
+            F.array_distinct(F.concat(last(n["sir"]), last(n["madam"]))).alias("surname"),
+            F.array_distinct(given(n["sir"])).alias("male"),
+            F.array_distinct(given(n["madam"])).alias("female"),
         ),
     )
 
@@ -127,13 +129,10 @@ def mentions(text: Column) -> Column:
         likely = F.contains(text, F.lit("@")) if kind == "email" else text.rlike("[0-9][0-9.() -]{6}")
         return F.when(likely & text.rlike(KINDS[kind]), found)
 
-    def add(known: Column, m: Column) -> Column:
-        return F.when(m["start"] >= F.coalesce(F.get(known, F.size(known) - 1)["end"], F.lit(0)), F.array_append(known, m)).otherwise(known)
-
     none = F.from_json(F.lit("[]"), MENTIONS)
     each = [*[of(rank, kind) for rank, kind in enumerate(KINDS)], _named(text, len(KINDS))]
     every = F.array_sort(F.flatten(F.array(*[F.coalesce(found, none) for found in each])))
-    return F.aggregate(every, none, add)
+    return disjoint(every, MENTIONS, lambda last, later: last)
 
 
 def _digits(value: Column) -> Column:
@@ -226,13 +225,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and a column ``replaced``, the number of mentions.
 
     NULL and empty texts stay as they are, with zero mentions; repeated rows get
-    the same text.  The same key gives the same surrogates for the same corpus.
+    the same text, and texts of any length are searched whole.  The same key gives
+    the same surrogates for the same corpus.  Of the other columns only one named
+    ``replaced`` is lost.
     """
     key_1, key_2 = text_key(F.col("text"))
-    keys = ["_key_1", "_key_2"]
+    *keys, listed = free_names(docs, "key_1", "key_2", "changes")
     columns = [c for c in docs.columns if c != "replaced"]
     found = stored(
-        docs.select(key_1.alias("_key_1"), key_2.alias("_key_2"), mentions(F.col("text")).alias("found"))
+        docs.select(key_1.alias(keys[0]), key_2.alias(keys[1]), mentions(F.col("text")).alias("found"))
         .where(F.size("found") > 0)
         .groupBy(keys)
         .agg(F.first("found").alias("found"))
@@ -242,12 +243,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
     drawn = surrogate_map(found.select("kind", "value").distinct(), key)
     put = F.struct("start", "end", in_format(F.col("kind"), F.col("whole"), F.col("surrogate")).alias("put"))
-    changes = found.join(drawn, ["kind", "value"]).groupBy(keys).agg(F.array_sort(F.collect_list(put)).alias("_changes"))
+    changes = found.join(drawn, ["kind", "value"]).groupBy(keys).agg(F.array_sort(F.collect_list(put)).alias(listed))
     return (
-        docs.withColumns({"_key_1": key_1, "_key_2": key_2})
+        docs.withColumns({keys[0]: key_1, keys[1]: key_2})
         .join(changes, keys, "left")
-        .withColumn("text", F.when(F.col("_changes").isNotNull(), replaced(F.col("text"), F.col("_changes"))).otherwise(F.col("text")))
-        .select(*columns, F.coalesce(F.size("_changes"), F.lit(0)).alias("replaced"))
+        .withColumn("text", F.when(F.col(listed).isNotNull(), replaced(F.col("text"), F.col(listed))).otherwise(F.col("text")))
+        .select(*columns, F.coalesce(F.size(listed), F.lit(0)).alias("replaced"))
     )
 
 

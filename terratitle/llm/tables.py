@@ -26,6 +26,16 @@ def stored(df: DataFrame, job: str, rows_at_once: int | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with underscores before them where ``df`` has such columns."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        out.append(name)
+    return out
+
+
 def text_key(text: Column) -> list[Column]:
     """Two 64-bit hashes that together tell texts apart; NULL counts as the empty text."""
     whole = F.coalesce(text, F.lit(""))

@@ -47,15 +47,18 @@ def _blocks(rows: DataFrame, size: int, prefix: str) -> DataFrame:
 def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest inner products of each query with all ``vectors`` but its own.
 
-    Both have (vec_id, vector) with whole numbers as doubles, whose products are
-    exact below 2^53.  Returns query_id, rank (from 1), vec_id and score (long);
+    Both have (vec_id, vector) with whole numbers as doubles.  Scores are exact: products
+    that may pass 2^53 are summed as integers, and those that may pass 2^62 are refused.  Returns query_id, rank (from 1), vec_id and score (long);
     ties go to the smaller vec_id.  With fewer vectors there are fewer rows.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     longest, query_longest = vectors.agg(F.max(length)).first()[0], queries.agg(F.max(length)).first()[0]
     if longest is None or query_longest is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    bound = math.ceil(longest * query_longest) + 1  # no product is larger
+    bound = math.ceil(longest * query_longest * (1 + 1e-9)) + 1  # no product is larger
+    if bound >= 1 << 62:
+        raise ValueError("the inner products of these vectors may not fit a long")
+    number = np.float64 if bound < 1 << 53 else np.int64
     rows, asked = _blocks(vectors, BLOCK, "v"), _blocks(queries, BLOCK // 4, "q")
     # A set of queries against all vectors: each pair of blocks is scored in one step.
     every = F.sequence(F.lit(0), F.lit(asked.agg(F.max("q_block")).first()[0]))
@@ -63,18 +66,18 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
 
     def scores(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, own = np.frombuffer(row.v_ids, "<i8"), np.frombuffer(row.q_ids, "<i8")
-        values, wanted = np.frombuffer(row.v_values).reshape(len(ids), -1), np.frombuffer(row.q_values).reshape(len(own), -1)
+        values, wanted = (np.frombuffer(x).astype(number).reshape(n, -1) for x, n in ((row.v_values, len(ids)), (row.q_values, len(own))))
         found = wanted @ values.T
-        found[own[:, None] == ids] = -np.inf
+        found[own[:, None] == ids] = -2 * bound  # below every score and every range
         return own, ids, found
 
     def histogram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 own, _, found = scores(row)
-                low, width = np.frombuffer(row.low)[:, None], np.frombuffer(row.width)[:, None]
+                low, width = (np.frombuffer(x, "<i8").astype(number)[:, None] for x in (row.low, row.width))
                 # Bin -1 is below the range and left out; what lies above it counts in the last bin.
-                place = np.floor((found - low) / width).clip(-1, BINS)
+                place = ((found - low) // width).clip(-1, BINS)
                 query, _ = np.nonzero(place >= 0)
                 cells = np.bincount(query * (BINS + 1) + place[place >= 0].astype(np.int64), minlength=len(own) * (BINS + 1))
                 at = np.flatnonzero(cells)
@@ -84,7 +87,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         for batch in batches:
             for row in batch.itertuples():
                 own, ids, found = scores(row)
-                query, place = np.nonzero(found >= np.frombuffer(row.low)[:, None])
+                query, place = np.nonzero(found >= np.frombuffer(row.low, "<i8").astype(number)[:, None])
                 score = found[query, place]
                 order = np.lexsort((ids[place], -score, query))
                 query, place, score = query[order], place[order], score[order]
@@ -97,17 +100,17 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         def join(rows: pd.DataFrame) -> pd.DataFrame:
             rows = rows.sort_values("query_id")
             out = {"q_block": rows["q_block"].iloc[:1]}
-            return pd.DataFrame(out | {c: [rows[c].to_numpy("<f8").tobytes()] for c in ("low", "width")})
+            return pd.DataFrame(out | {c: [rows[c].to_numpy("<i8").tobytes()] for c in ("low", "width")})
 
         return asked.join(ranges.groupBy("q_block").applyInPandas(join, "q_block int, low binary, width binary"), "q_block")
 
-    width = float(max(1, math.ceil(2 * bound / BINS)))
+    width = -(-2 * bound // BINS)
     count = asked.agg(F.max("q_block")).first()[0] + 1
     ranges = queries.select(
         F.col("vec_id").alias("query_id"),
         F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias("q_block"),
-        F.lit(-float(bound)).alias("low"),
-        F.lit(width).alias("width"),
+        F.lit(-bound).cast("long").alias("low"),
+        F.lit(width).cast("long").alias("width"),
     )
     from_top = Window.partitionBy("query_id").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
     while True:
@@ -120,14 +123,14 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
                 "query_id",
                 "q_block",
                 (F.col("low") + F.coalesce("bin", F.lit(0)) * F.col("width")).alias("low"),
-                F.lit(max(1.0, math.ceil(width / BINS))).alias("width"),
+                F.lit(-(-width // BINS)).cast("long").alias("width"),
                 F.coalesce("above", F.lit(0)).alias("above"),
             ),
             "top-scores",
         )
         if width == 1 or ranges.where(F.col("above") > 4 * k).isEmpty():
             break
-        width = float(max(1, math.ceil(width / BINS)))
+        width = -(-width // BINS)
     found = pairs.join(edges(ranges), "q_block").mapInPandas(select, "query_id long, vec_id long, score long")
     return ranked(found, k)
 
