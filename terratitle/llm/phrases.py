@@ -70,7 +70,9 @@ def word_blocks(docs: DataFrame, longest: int) -> DataFrame:
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     schema = "own int, at array<int>, lang array<string>, phrase array<string>, times array<long>"
-    return texts.mapInArrow(cut, schema).withColumn("block", F.monotonically_increasing_id())
+    # A task's number and the block's place in it, in few enough bits to leave room for a number within the block.
+    row = F.monotonically_increasing_id()
+    return texts.mapInArrow(cut, schema).withColumn("block", F.shiftright(row, 33) * (1 << 16) + row.bitwiseAND(F.lit((1 << 33) - 1)))
 
 
 def _numbered(keys: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,9 +130,11 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> tupl
         listed = _listed(blocks, *names)
         if length < longest:
             # Counts go back to the blocks in the same shuffle; a phrase has a row for each block at most.
-            counted = listed.withColumn("a", F.sum("times").over(Window.partitionBy(*names))).where(F.col("a") >= least)
-            marked = stored(counted.select("block", "number", "a", *names), "phrases")
-            found = marked.select(*names, "a").distinct()
+            same = Window.partitionBy(*names)
+            place = F.col("block") * (1 << 21) + F.col("number")  # the first one is the phrase's id
+            counted = listed.select("block", "number", *names, F.sum("times").over(same).alias("a"), F.min(place).over(same).alias("id"))
+            marked = stored(counted.where(F.col("a") >= least), "phrases")
+            found = marked.where(place == F.col("id")).select("id", *names, "a")
         else:
             found = listed.groupBy(*names).agg(F.sum("times").alias("a")).where(F.col("a") >= least)
         if length == 1:
@@ -139,13 +143,12 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> tupl
             begin = levels[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"), "heads")
             end = levels[-1].select(F.col("id").alias("last"), F.substring_index("phrase", " ", -1).alias("word"), "tails")
             phrases = found.join(begin, "first").join(end, "last").select(
-                "lang", F.concat_ws(" ", "begin", "word").alias("phrase"), "a",
+                *(["id"] if length < longest else []), "lang", F.concat_ws(" ", "begin", "word").alias("phrase"), "a",
                 F.array_append("heads", F.col("a")).alias("heads"), F.array_append("tails", F.col("a")).alias("tails"), *names,
             )
-        levels.append(stored(phrases.withColumn("id", F.monotonically_increasing_id()), "phrases"))
+        levels.append(stored(phrases, "phrases"))
         if length < longest:
-            frequent = marked.join(levels[-1].select("id", *names), names).select("block", "number", "id")
-            blocks = longer_blocks(blocks, frequent)
+            blocks = longer_blocks(blocks, marked.select("block", "number", "id"))
             if length + 1 < longest:
                 blocks = stored(blocks, "phrases", BLOCKS_AT_ONCE)
         names = ["first", "last"]
