@@ -18,6 +18,8 @@ from terratitle.functions.parcel_ids import LINK_PATTERN, budget_base, review_ba
 from terratitle.functions.text import (
     clean_county,
     clean_state,
+    fixed_text,
+    joined_list,
     norm,
     owner_key,
     sorted_set,
@@ -35,7 +37,9 @@ __all__ = [
     "clean_state",
     "county_prefix",
     "county_rows",
+    "fixed_text",
     "heirship_rate",
+    "joined_list",
     "link_county",
     "link_state",
     "literal_map",

@@ -80,3 +80,15 @@ def sorted_set(c: Column | str) -> Column:
     """Aggregate: sorted distinct non-NULL values, NULL instead of an empty list."""
     values = F.array_sort(F.collect_set(col(c)))
     return F.when(F.size(values) > 0, values)
+
+
+def joined_list(value: Column | str, order: Column | str, separator: str = ",") -> Column:
+    """Aggregate: all non-NULL values in ``order``, repeated ones included, joined as text; NULL without any."""
+    item = F.struct(col(order).alias("order"), col(value).cast("string").alias("value"))
+    items = F.array_sort(F.collect_list(F.when(col(value).isNotNull(), item)))
+    return F.when(F.size(items) > 0, F.array_join(F.transform(items, lambda i: i["value"]), separator))
+
+
+def fixed_text(c: Column | str, places: int = 2) -> Column:
+    """A number as text with exactly ``places`` decimals, rounded half away from zero, without a sign on zero."""
+    return F.round(col(c), places).cast(f"decimal(38,{places})").cast("string")

@@ -273,16 +273,17 @@ def owner_concentration(ownership: DataFrame, top: int = 10) -> DataFrame:
 
 def busiest_tracts(rights: DataFrame, tract_parcels: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` tracts by ownership rights, with owners and parcels."""
-    per_tract = rights.groupBy("tract_id").agg(
-        F.count(F.lit(1)).alias("rights"),
-        F.countDistinct(F.upper(F.trim("owner_name_text"))).alias("owners"),
-    )
-    # The top rows are a bounded report: rank the small per-tract table globally.
+    # Rank by plain counts first: owners and parcels are then counted for ``top`` tracts alone.
+    per_tract = rights.groupBy("tract_id").agg(F.count(F.lit(1)).alias("rights"))
     ranked = per_tract.orderBy(F.col("rights").desc(), F.col("tract_id").asc()).limit(top)
-    tracts = tract_parcels.groupBy("tract_id").agg(
+    chosen = F.broadcast(ranked.select(F.col("tract_id").alias("_chosen")))
+    of_chosen = lambda df: df.join(chosen, F.col("tract_id").eqNullSafe(F.col("_chosen")), "left_semi")
+    owners = of_chosen(rights).groupBy("tract_id").agg(F.countDistinct(F.upper(F.trim("owner_name_text"))).alias("owners"))
+    tracts = of_chosen(tract_parcels).groupBy("tract_id").agg(
         F.min("tract_name").alias("tract_name"), F.countDistinct("parcel_id").alias("parcels")
     )
-    out = ranked.join(tracts, "tract_id", "left")
+    owned = ranked.join(owners.withColumnRenamed("tract_id", "_tract"), F.col("tract_id").eqNullSafe(F.col("_tract"))).drop("_tract")
+    out = owned.join(tracts, "tract_id", "left")
     w = Window.orderBy(F.col("rights").desc(), F.col("tract_id").asc())
     return out.select(
         F.row_number().over(w).cast("int").alias("rank"),

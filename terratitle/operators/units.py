@@ -20,11 +20,21 @@ def _link_key(c: str) -> F.Column:
     return F.lower(F.rtrim(F.col(c)))
 
 
-def fee_in_unit(unit_parcels: DataFrame, agreements: DataFrame) -> DataFrame:
-    """Every unit parcel row paired with each active fee agreement on that parcel (bag semantics)."""
-    fees = agreements.where(
+def _active_fees(agreements: DataFrame) -> DataFrame:
+    return agreements.where(
         F.col("parcel_link").isNotNull() & text_is("arrangement_status", "Active") & text_is("agreement_type", "fee")
     ).select(_link_key("parcel_link").alias("_k"), *FEE_COLUMNS)
+
+
+def fee_parcels(unit_parcels: DataFrame, agreements: DataFrame) -> DataFrame:
+    """The unit parcels (unit_uid, parcel_link) with an active fee agreement, without pairing them with it."""
+    keyed = unit_parcels.select("unit_uid", "parcel_link", _link_key("parcel_link").alias("_k"))
+    return keyed.join(_active_fees(agreements).select("_k"), "_k", "left_semi").drop("_k")
+
+
+def fee_in_unit(unit_parcels: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Every unit parcel row paired with each active fee agreement on that parcel (bag semantics)."""
+    fees = _active_fees(agreements)
     units = unit_parcels.where(F.col("parcel_link").isNotNull()).select(
         "unit_uid", "unit_name", "parcel_link", _link_key("parcel_link").alias("_k")
     )

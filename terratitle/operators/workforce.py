@@ -6,12 +6,11 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terratitle.functions.text import text_contains, text_in
 from terratitle.operators.joins import STAFF_ROWS, bounded_broadcast
-from terratitle.operators.sequence import sequence_number
 from terratitle.policies import MINERAL_AND_WI, TeamRule, WorkdayPolicy
 
 ANALYST_SINCE = dt.datetime(2021, 1, 1)
@@ -165,7 +164,9 @@ def analyst_productivity(rights: DataFrame, staff: DataFrame, rules: Sequence[Te
     avg = F.round(
         F.col("rights_created").cast("decimal(20,0)") / F.col("active_days").cast("decimal(20,0)"), 4
     ).cast("decimal(10,4)")
-    labelled = sequence_number(teamed, [F.col("full_name").asc_nulls_first(), F.col("created_by").asc()], "_n")
+    # One row per staff account is left here, few enough for a single window.
+    by_name = Window.orderBy(F.col("full_name").asc_nulls_first(), F.col("created_by").asc())
+    labelled = teamed.withColumn("_n", F.row_number().over(by_name))
     return labelled.select(
         "created_by",
         "full_name",

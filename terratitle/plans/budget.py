@@ -34,6 +34,7 @@ from terratitle.operators import budget as bd
 from terratitle.operators.joins import RATE_CARD_ROWS, bounded_broadcast
 from terratitle.operators import parcels as pc
 from terratitle.operators import titles as tt
+from terratitle.operators.sequence import sequence_number
 from terratitle.operators import wells as wl
 from terratitle.policies import BUDGET_SCENARIOS, BUDGET_UNITS, CURRENT, NeedPolicy
 from terratitle.sources import LandTables
@@ -292,6 +293,27 @@ def draft_schedule_impact(t: LandTables, as_of: dt.date, scenarios: Sequence[Nee
     return totals.withColumn("cost_change", (F.col("draft_cost") - F.col("production_cost")).cast("decimal(28,2)"))
 
 
+QUEUE_COLUMNS = ("place", "base_parcel", "state", "county", "tier", "action", "order_by", "days_left", "cost", "running_cost")
+
+
+def title_order_queue(t: LandTables, as_of: dt.date, scenario: NeedPolicy = CURRENT) -> DataFrame:
+    """Every title order still to place under a policy, most urgent first, with its running cost.
+
+    An order is due three years ahead of the parcel's first drilling.  Parcels without a
+    date come last; ties go to the stronger exposure tier, then to the parcel's id.
+    """
+    rows = BudgetPlan(t, as_of).parcel_rows().withColumn("needed_rank", bd.needed_rank(scenario))
+    _, action, action_class = bd.action_columns(F.col("needed_rank"), F.coalesce("available_rank", F.lit(NO_TITLE_RANK)))
+    order_by = F.date_sub("prod_date", bd.DEFAULT_SPEND_LEAD_DAYS)
+    waiting = rows.where(action_class.isin("New", "Upgrade")).select(
+        "base_parcel", "state", "county", "tier", action.alias("action"), order_by.alias("order_by"),
+        F.datediff(order_by, F.lit(as_of)).alias("days_left"), bd.priced(action, "_").cast("decimal(18,2)").alias("cost"),
+    )
+    order = [F.col("order_by").asc_nulls_last(), F.col("tier").asc(), F.col("base_parcel").asc()]
+    queue = sequence_number(waiting, order, "place", totals={"running_cost": "cost"})
+    return queue.withColumn("running_cost", F.col("running_cost").cast("decimal(28,2)")).select(*QUEUE_COLUMNS)
+
+
 def dev_run_readiness(t: LandTables, as_of: dt.date) -> DataFrame:
     """Per development run with scheduled drilling: its start, and the clearances and parcels still open before it.
 
@@ -476,6 +498,24 @@ FROM p FULL JOIN d ON d.scenario = p.scenario AND d.spend_year IS NOT DISTINCT F
 """
 
 
+def title_order_queue_sql(as_of: dt.date, scenario: NeedPolicy = CURRENT) -> str:
+    from terratitle.functions import sql_fragments as sq
+    from terratitle.operators.wells import earliest_sql, tier_sql
+
+    return f"""
+WITH q AS (
+    SELECT c.base_parcel, {sq.link_state('c.base_parcel')} AS state, cn.county, t.tier, c.action, e.prod_date - {bd.DEFAULT_SPEND_LEAD_DAYS} AS order_by,
+           datediff('day', DATE '{as_of}', e.prod_date - {bd.DEFAULT_SPEND_LEAD_DAYS})::INTEGER AS days_left, c.unit_rate AS cost
+    FROM ({bd.cost_buckets_sql((scenario,), as_of)}) c JOIN ({tier_sql()}) t USING (base_parcel) JOIN ({earliest_sql()}) e USING (base_parcel)
+    LEFT JOIN (VALUES {sq.COUNTY_VALUES}) cn(prefix, st, county) ON cn.prefix = substr(c.base_parcel, 1, 6)
+    WHERE c.action_class IN ('New', 'Upgrade')
+)
+SELECT row_number() OVER o AS place, base_parcel, state, county, tier, action, order_by, days_left, cost,
+       coalesce(sum(cost) OVER o, 0) AS running_cost
+FROM q WINDOW o AS (ORDER BY order_by NULLS LAST, tier, base_parcel)
+"""
+
+
 def dev_run_readiness_sql(as_of: dt.date) -> str:
     from terratitle.operators.parcels import BEST_WORKFLOW_STATUS_SQL
     from terratitle.operators.wells import exposure_sql

@@ -266,7 +266,7 @@ def fee_in_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unit_fee_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit: distinct parcels, those with an active fee agreement, and the share."""
     t = _tables(spark, tables_dir)
-    return un.unit_fee_share(t.unit_parcels, un.fee_in_unit(t.unit_parcels, t.agreements))
+    return un.unit_fee_share(t.unit_parcels, un.fee_parcels(t.unit_parcels, t.agreements))
 
 
 def small_lot_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,6 +381,11 @@ def title_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bp.title_budget(_tables(spark, tables_dir), AS_OF, BUDGET_SCENARIOS)
 
 
+def title_order_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title order still to place, most urgent first, with its running cost."""
+    return bp.title_order_queue(_tables(spark, tables_dir), AS_OF)
+
+
 def draft_schedule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per budget scenario and spend year, what adopting the draft drilling schedule does to title cost."""
     return bp.draft_schedule_impact(_tables(spark, tables_dir), AS_OF)
@@ -548,6 +553,12 @@ def review_workload_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.review_workload_by_month(rv.combined_review(_tables(spark, tables_dir), AS_OF))
 
 
+def review_backlog_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All reviews in order of their deadlines, and which of them today's analysts finish too late."""
+    t = _tables(spark, tables_dir)
+    return rv.review_backlog_forecast(rv.combined_review(t, AS_OF), rv.title_analysts(t.staff).scalar(), AS_OF)
+
+
 # --- sources, streams and iterative jobs ----------------------------------------------
 
 def dangling_reference_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

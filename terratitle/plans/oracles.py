@@ -72,7 +72,9 @@ ORACLE_SQL: dict[str, str] = {
     "wbco_review": rv.review_report_sql(WBCO, AS_OF),
     "combined_review_rebuild": rv.combined_review_sql(AS_OF),
     "analyst_capacity_plan": rv.analyst_capacity_plan_sql(AS_OF),
+    "review_backlog_forecast": rv.review_backlog_forecast_sql(AS_OF),
     "review_workload_by_month": rv.review_workload_by_month_sql(AS_OF),
+    "title_order_queue": bp.title_order_queue_sql(AS_OF),
     "draft_schedule_impact": bp.draft_schedule_impact_sql(AS_OF),
     "dev_run_readiness": bp.dev_run_readiness_sql(AS_OF),
     "budget_by_year": bp.budget_by_year_sql(AS_OF),

@@ -15,16 +15,18 @@ factors, analyst rates) once, so the combined review reads each table once:
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terratitle.functions.geography import STATE_BY_COUNTY, link_county, link_state, literal_map
-from terratitle.functions.text import sorted_set
+from terratitle.functions.text import sorted_set, text_contains, text_is
 from terratitle.operators import ownership as own
 from terratitle.operators import wells as wl
 from terratitle.operators import workforce as wf
+from terratitle.operators.sequence import sequence_number
 from terratitle.policies import TIL, WBCO, ReviewPolicy, WorkdayPolicy
 from terratitle.sources import LandTables
 
@@ -266,6 +268,35 @@ def analyst_capacity_plan(combined: DataFrame) -> DataFrame:
     )
 
 
+def title_analysts(staff: DataFrame) -> DataFrame:
+    """One row with the number of active title analysts."""
+    active = staff.where(text_contains("job_title", "title") & text_is("contact_status", "TRUE"))
+    return active.agg(F.countDistinct("user_id").alias("analysts"))
+
+
+def review_backlog_forecast(combined: DataFrame, analysts: F.Column, as_of: dt.date, workdays: WorkdayPolicy = WorkdayPolicy()) -> DataFrame:
+    """All reviews in order of their deadlines, with the day on which ``analysts`` people finish each.
+
+    The team works through one queue, and each analyst on ``workdays.ratio`` of all days.
+    Reviews without a known effort are left out; without analysts nothing is finished.
+    """
+    effort = F.col("analyst_workdays_per_parcel").cast("decimal(18,4)")
+    rows = combined.where(F.col("analyst_workdays_per_parcel").isNotNull()).select(
+        "category", "parcel_number", "state", "county", F.col("review_date").alias("ooc_review_date"), effort.alias("effort")
+    )
+    queue = sequence_number(rows, [F.col(c).asc() for c in ("ooc_review_date", "category", "parcel_number")], "place", totals={"backlog": "effort"})
+    # In ten-thousandths, so that whole days are exact.
+    units = (F.col("backlog") * 10_000).cast("bigint")
+    per_day = analysts * int(Decimal(workdays.ratio) * 10_000)
+    finish = F.when(per_day > 0, F.date_add(F.lit(as_of), F.call_function("div", units + per_day - 1, per_day).cast("int")))
+    return queue.withColumn("finish_date", finish).select(
+        "place", "category", "parcel_number", "state", "county", "ooc_review_date",
+        F.col("backlog").cast("decimal(28,4)").alias("backlog_workdays"),
+        "finish_date",
+        F.when(F.col("finish_date").isNotNull(), F.greatest(F.lit(0), F.datediff("finish_date", "ooc_review_date"))).alias("days_late"),
+    )
+
+
 def review_workload_by_month(combined: DataFrame) -> DataFrame:
     """Analyst workdays due per review month and category, with the parcels behind them.
 
@@ -414,6 +445,24 @@ FROM ({combined_review_sql(as_of)}) GROUP BY 1, 2, 3, 4
 """
 
 
+def review_backlog_forecast_sql(as_of: dt.date, workdays: WorkdayPolicy = WorkdayPolicy()) -> str:
+    return f"""
+WITH a AS (SELECT count(DISTINCT user_id) * {int(Decimal(workdays.ratio) * 10_000)} AS per_day FROM staff
+           WHERE lower(job_title) LIKE '%title%' AND lower(trim(contact_status)) = 'true'),
+q AS (
+    SELECT row_number() OVER o AS place, category, parcel_number, state, county, review_date AS ooc_review_date,
+           sum(analyst_workdays_per_parcel::DECIMAL(18,4)) OVER o AS backlog_workdays
+    FROM ({combined_review_sql(as_of)}) WHERE analyst_workdays_per_parcel IS NOT NULL
+    WINDOW o AS (ORDER BY review_date, category, parcel_number)
+),
+f AS (
+    SELECT q.*, CASE WHEN per_day > 0 THEN DATE '{as_of}' + (((backlog_workdays * 10000)::BIGINT + per_day - 1) // per_day)::INTEGER END AS finish_date
+    FROM q CROSS JOIN a
+)
+SELECT *, CASE WHEN finish_date IS NOT NULL THEN greatest(0, finish_date - ooc_review_date)::INTEGER END AS days_late FROM f
+"""
+
+
 def review_workload_by_month_sql(as_of: dt.date) -> str:
     return f"""
 SELECT category, date_trunc('month', review_date)::DATE AS review_month, count(*) AS parcels,

@@ -13,7 +13,8 @@ from conftest import tables_dir
 EAGER = {
     "ingest_land_tables", "quarantine_bad_parcel_links", "milestone_upsert", "rights_daily_stream",
     "title_orders_weekly_stream", "schedule_change_stream", "unit_clusters", "reporting_chain",
-    "title_turnaround_model", "title_cost_model", "combined_review_rebuild", "publish_reports",
+    "title_turnaround_model", "title_cost_model", "combined_review_rebuild", "publish_reports", "title_order_queue",
+    "review_backlog_forecast",
 }
 REPORTS = sorted(
     n for n in dir(jobs)
