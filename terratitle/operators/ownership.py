@@ -147,9 +147,13 @@ def ownership_density(rights: DataFrame, tract_parcels: DataFrame, parcels: Data
         .where(F.col("parcel_count") > 0)
     )
     factors = tract_factor(tract_parcels)
-    f = factors.select(F.col("state").alias("_fs"), F.col("county").alias("_fc"), F.col("factor").alias("_f"))
-    # Plain equality: a group without state or county has no factor of its own.
-    joined = counts.join(f, (F.col("state") == F.col("_fs")) & (F.col("county") == F.col("_fc")), "left")
+    # A group without state or county has no factor of its own.
+    f = factors.where(F.col("state").isNotNull() & F.col("county").isNotNull()).select(
+        F.col("state").alias("_fs"), F.col("county").alias("_fc"), F.col("factor").alias("_f")
+    )
+    joined = counts.join(
+        f, F.col("state").eqNullSafe(F.col("_fs")) & F.col("county").eqNullSafe(F.col("_fc")), "left"
+    )
     ratio = F.col("rights_count").cast("decimal(20,0)") / F.col("parcel_count").cast("decimal(20,0)")
     factor = F.coalesce(F.col("_f"), F.lit(DEFAULT_TRACT_FACTOR).cast("decimal(10,5)")).cast("decimal(10,5)")
     return joined.select(
