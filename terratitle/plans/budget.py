@@ -19,6 +19,7 @@ column expressions over that row.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -37,7 +38,7 @@ from terratitle.operators import titles as tt
 from terratitle.operators.sequence import sequence_number
 from terratitle.operators import wells as wl
 from terratitle.policies import BUDGET_SCENARIOS, BUDGET_UNITS, CURRENT, NeedPolicy
-from terratitle.sources import LandTables
+from terratitle.sources import SCHEMAS, LandTables
 
 SENTINEL_TEXT = "BLANK"
 SENTINEL_DATE = dt.date(1900, 1, 1)
@@ -293,6 +294,54 @@ def draft_schedule_impact(t: LandTables, as_of: dt.date, scenarios: Sequence[Nee
     return totals.withColumn("cost_change", (F.col("draft_cost") - F.col("production_cost")).cast("decimal(28,2)"))
 
 
+def known_on(t: LandTables, day: dt.date) -> LandTables:
+    """The tables as they stood when ``day`` ended: without later schedule rows, title orders and invoices."""
+    after = F.lit(day + dt.timedelta(days=1))
+    invoiced = F.when(F.col("date_invoiced") <= F.lit(day), F.col("date_invoiced"))
+    changed = {
+        "milestones": t.milestones.where(F.col("loaded_at") < after),
+        "title_orders": t.title_orders.where(F.col("created_at") < after).withColumn("date_invoiced", invoiced),
+    }
+    return LandTables.from_frames(t.spark, {name: changed.get(name, t.table(name)) for name in SCHEMAS})
+
+
+def budget_changes(t: LandTables, since: dt.date, as_of: dt.date, scenarios: Sequence[NeedPolicy] = BUDGET_SCENARIOS) -> DataFrame:
+    """Per base parcel and scenario, how action and cost differ between the budgets known on two days.
+
+    ``change`` is "new" for parcels that only the later day has, else "action" or "cost";
+    rows that stayed the same are left out.  Schedules only gain rows, so no parcel of the
+    earlier day is missing later, and the changes add up to the difference of the totals.
+    """
+    if as_of < since:
+        raise ValueError(f"as_of {as_of} lies before since {since}")
+
+    def budget(day: dt.date, name: str) -> DataFrame:
+        def planned(needed: F.Column) -> F.Column:
+            covered, action, _ = bd.action_columns(needed, F.coalesce("available_rank", F.lit(NO_TITLE_RANK)))
+            order = [F.col(c) for c in ("cost_stage", "title_cost", "estimated_cost")]
+            return F.struct(action.alias("action"), bd.bucket_columns(action, covered, *order, "_")["consolidated_cost"].alias("cost"))
+
+        rows = BudgetPlan(known_on(t, day), day).parcel_rows()
+        return rows.select("base_parcel", F.transform(F.array(*[bd.needed_rank(p) for p in scenarios]), planned).alias(name))
+
+    def both(place: int, scenario: NeedPolicy) -> F.Column:
+        values = [F.col(day)[place][c].alias(f"{day}_{c}") for c in ("action", "cost") for day in ("old", "new")]
+        return F.struct(F.lit(scenario.name).alias("scenario"), *values)
+
+    days = budget(as_of, "new").join(budget(since, "old"), "base_parcel", "left")
+    rows = days.select("base_parcel", F.col("old").isNull().alias("_added"), F.inline(F.array(*[both(i, p) for i, p in enumerate(scenarios)])))
+    change = (
+        F.when(F.col("_added"), F.lit("new"))
+        .when(~F.col("old_action").eqNullSafe(F.col("new_action")), F.lit("action"))
+        .when(~F.col("old_cost").eqNullSafe(F.col("new_cost")), F.lit("cost"))
+    )
+    difference = F.coalesce("new_cost", F.lit(0)) - F.coalesce("old_cost", F.lit(0))
+    return rows.select(
+        "base_parcel", "scenario", change.alias("change"), "old_action", "new_action", "old_cost", "new_cost",
+        difference.cast("decimal(18,2)").alias("cost_change"),
+    ).where(F.col("change").isNotNull())
+
+
 QUEUE_COLUMNS = ("place", "base_parcel", "state", "county", "tier", "action", "order_by", "days_left", "cost", "running_cost")
 
 
@@ -498,6 +547,26 @@ FROM p FULL JOIN d ON d.scenario = p.scenario AND d.spend_year IS NOT DISTINCT F
 """
 
 
+def budget_changes_sql(since: dt.date, as_of: dt.date, scenarios: Sequence[NeedPolicy] = BUDGET_SCENARIOS) -> str:
+    def budget(day: dt.date) -> str:
+        buckets = re.sub(r"\b(milestones|title_orders)\b", r"known_\1", bd.cost_buckets_sql(scenarios, day))
+        return f"""
+    WITH known_milestones AS (SELECT * FROM milestones WHERE loaded_at < DATE '{day}' + 1),
+    known_title_orders AS (
+        SELECT * REPLACE (CASE WHEN date_invoiced <= DATE '{day}' THEN date_invoiced END AS date_invoiced)
+        FROM title_orders WHERE created_at < DATE '{day}' + 1)
+    SELECT base_parcel, scenario, action, consolidated_cost AS cost FROM ({buckets})"""
+
+    return f"""
+SELECT n.base_parcel, n.scenario,
+       CASE WHEN o.base_parcel IS NULL THEN 'new' WHEN o.action IS DISTINCT FROM n.action THEN 'action' ELSE 'cost' END AS change,
+       o.action AS old_action, n.action AS new_action, o.cost AS old_cost, n.cost AS new_cost,
+       coalesce(n.cost, 0) - coalesce(o.cost, 0) AS cost_change
+FROM ({budget(as_of)}) n LEFT JOIN ({budget(since)}) o ON o.base_parcel = n.base_parcel AND o.scenario = n.scenario
+WHERE o.base_parcel IS NULL OR o.action IS DISTINCT FROM n.action OR o.cost IS DISTINCT FROM n.cost
+"""
+
+
 def title_order_queue_sql(as_of: dt.date, scenario: NeedPolicy = CURRENT) -> str:
     from terratitle.functions import sql_fragments as sq
     from terratitle.operators.wells import earliest_sql, tier_sql

@@ -29,12 +29,14 @@ from terratitle.operators import workforce as wf
 from terratitle.plans import budget as bp
 from terratitle.plans import publishing as pb
 from terratitle.plans import reviews as rv
+from terratitle.plans import sheets as sh
 from terratitle.policies import (
     AS_OF,
     BUDGET_SCENARIOS,
     MEDIUM_LOW,
     REVIEW_POLICIES,
     SCENARIOS,
+    SINCE,
     UNIT_POLICIES,
     DonorRule,
     ProductivityPolicy,
@@ -391,6 +393,11 @@ def draft_schedule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bp.draft_schedule_impact(_tables(spark, tables_dir), AS_OF)
 
 
+def budget_changes_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per base parcel and scenario, what changed in the title budget since an earlier day."""
+    return bp.budget_changes(_tables(spark, tables_dir), SINCE, AS_OF)
+
+
 def title_budget_medium_low(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The title budget under the Medium Low scenario."""
     return bp.title_budget(_tables(spark, tables_dir), AS_OF, (MEDIUM_LOW,))
@@ -579,6 +586,14 @@ def publish_reports(spark: SparkSession, tables_dir: str, database: str = "land_
     return pb.publish(spark, reports, {"combined_review_rebuild": lambda: rv.combined_review(t, AS_OF)}, database)
 
 
+def export_planning_sheets(spark: SparkSession, tables_dir: str, database: str = "planning_sheets") -> DataFrame:
+    """Write the title budget and the combined review as comma-separated text; one row per written line."""
+    t = _tables(spark, tables_dir)
+    budget = sh.export_sheet(title_budget(spark, tables_dir), "title_budget", ["budget_key"], 2, database)
+    review = rv.combined_review(t, AS_OF)
+    return budget.unionByName(sh.export_sheet(review, "combined_review_rebuild", ["parcel_number", "category"], 4, database))
+
+
 def ingest_land_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw files with their declared schemas into managed tables; rows per table."""
     return ingest.ingest_land_tables(spark, tables_dir)

@@ -15,7 +15,7 @@ from terratitle.operators import titles as tt
 from terratitle.operators import units as un
 from terratitle.plans import budget as bp
 from terratitle.plans import reviews as rv
-from terratitle.policies import AS_OF, MEDIUM_LOW, SCENARIOS, TIL, WBCO
+from terratitle.policies import AS_OF, MEDIUM_LOW, SCENARIOS, SINCE, TIL, WBCO
 from terratitle.sources import ingest
 from terratitle.streaming import jobs as streams
 from terratitle.operators import wells as wl
@@ -75,6 +75,7 @@ ORACLE_SQL: dict[str, str] = {
     "review_backlog_forecast": rv.review_backlog_forecast_sql(AS_OF),
     "review_workload_by_month": rv.review_workload_by_month_sql(AS_OF),
     "title_order_queue": bp.title_order_queue_sql(AS_OF),
+    "budget_changes_since": bp.budget_changes_sql(SINCE, AS_OF),
     "draft_schedule_impact": bp.draft_schedule_impact_sql(AS_OF),
     "dev_run_readiness": bp.dev_run_readiness_sql(AS_OF),
     "budget_by_year": bp.budget_by_year_sql(AS_OF),

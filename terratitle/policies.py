@@ -26,6 +26,8 @@ BUDGET_EXCLUDED_STATUSES: tuple[str, ...] = REVIEW_EXCLUDED_STATUSES[1:]
 MINERAL_AND_WI: tuple[str, ...] = ("Mineral", "WI")
 
 AS_OF = dt.date(2023, 6, 30)
+# The earlier day that the budget of AS_OF is compared with.
+SINCE = dt.date(2022, 12, 31)
 
 
 @dataclass(frozen=True)
