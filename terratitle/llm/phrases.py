@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terratitle.llm.tables import read, stored
+from terratitle.llm.tables import read, shuffles_removed, stored
 from terratitle.llm.words import separators, slices, split_words
 
 BLOCK_POSITIONS = 1 << 20
@@ -28,6 +28,7 @@ BLOCKS_AT_ONCE = 8
 NONE = -1  # at positions without a frequent phrase, and between pieces
 _KINDS = separators(b" \t", b".,;:!?\n\x0b\x0c\r")
 _SALTS = 64
+_NUMBER_BITS = 21  # a number within a block needs no more
 
 
 def _one_row(block: dict[str, pa.Array | int]) -> pa.RecordBatch:
@@ -113,8 +114,14 @@ def longer_blocks(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def _listed(blocks: DataFrame, *names: str) -> DataFrame:
-    """What the numbers of each block stand for: a row per block and number."""
-    return blocks.select("block", F.posexplode(F.arrays_zip(*names, "times"))).select("block", F.col("pos").alias("number"), "col.*")
+    """What the numbers of each block stand for: a row per place, which is a block and a number in one."""
+    place = F.shiftleft("block", _NUMBER_BITS) + F.col("pos")
+    return blocks.select("block", F.posexplode(F.arrays_zip(*names, "times"))).select(place.alias("place"), "col.*")
+
+
+def _written(rows: DataFrame, rows_at_once: int | None = None) -> DataFrame:
+    with shuffles_removed(rows.sparkSession):
+        return stored(rows, "phrases", rows_at_once)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> tuple[DataFrame, list[DataFrame]]:
@@ -123,7 +130,7 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> tupl
     Phrases have id, lang, phrase, a (how often it occurs), and the counts of its
     beginnings and endings, by their length.
     """
-    blocks = stored(word_blocks(docs, longest), "phrases", BLOCKS_AT_ONCE)
+    blocks = _written(word_blocks(docs, longest), BLOCKS_AT_ONCE)
     names, levels = ["lang", "phrase"], []
     totals = _listed(blocks, "lang").groupBy("lang").agg(F.sum("times").alias("n"))
     for length in range(1, longest + 1):
@@ -131,10 +138,9 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> tupl
         if length < longest:
             # Counts go back to the blocks in the same shuffle; a phrase has a row for each block at most.
             same = Window.partitionBy(*names)
-            place = F.col("block") * (1 << 21) + F.col("number")  # the first one is the phrase's id
-            counted = listed.select("block", "number", *names, F.sum("times").over(same).alias("a"), F.min(place).over(same).alias("id"))
-            marked = stored(counted.where(F.col("a") >= least), "phrases")
-            found = marked.where(place == F.col("id")).select("id", *names, "a")
+            counted = listed.select("place", *names, F.sum("times").over(same).alias("a"), F.min("place").over(same).alias("id"))
+            marked = _written(counted.where(F.col("a") >= least))
+            found = marked.where(F.col("place") == F.col("id")).select("id", *names, "a")  # its first place is a phrase's id
         else:
             found = listed.groupBy(*names).agg(F.sum("times").alias("a")).where(F.col("a") >= least)
         if length == 1:
@@ -146,11 +152,12 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> tupl
                 *(["id"] if length < longest else []), "lang", F.concat_ws(" ", "begin", "word").alias("phrase"), "a",
                 F.array_append("heads", F.col("a")).alias("heads"), F.array_append("tails", F.col("a")).alias("tails"), *names,
             )
-        levels.append(stored(phrases, "phrases"))
+        levels.append(_written(phrases))
         if length < longest:
-            blocks = longer_blocks(blocks, marked.select("block", "number", "id"))
+            number = F.col("place").bitwiseAND(F.lit((1 << _NUMBER_BITS) - 1)).cast("int")
+            blocks = longer_blocks(blocks, marked.select(F.shiftright("place", _NUMBER_BITS).alias("block"), number.alias("number"), "id"))
             if length + 1 < longest:
-                blocks = stored(blocks, "phrases", BLOCKS_AT_ONCE)
+                blocks = _written(blocks, BLOCKS_AT_ONCE)
         names = ["first", "last"]
     return totals, levels
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,23 @@ def stored(df: DataFrame, job: str, rows_at_once: int | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark deletes what a query shuffled as soon as that query ends.
+
+    For jobs of several large steps that each read stored rows: no later step
+    needs the shuffles of an earlier one, which otherwise fill the disks until
+    the next garbage collection.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """``names`` with underscores before them where ``df`` has such columns."""
     taken, out = {c.lower() for c in df.columns}, []
