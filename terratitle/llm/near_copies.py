@@ -115,6 +115,19 @@ def _bucketed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(total // BUCKET_SHINGLES + 1)))
 
 
+def chosen_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is in ``ids``, repeated or not.
+
+    The ids are turned into bitmaps, one bit for a row of the corpus.  So they stay small
+    enough for the planner to send them to all tasks long after the ids themselves are not,
+    and the texts and sketches of all other rows are dropped where they are read.
+    """
+    part, bit = F.bitmap_bucket_number("id"), F.bitmap_bit_position("id")
+    bitmaps = stored(ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits")), "near-copies")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.withColumn("part", part).join(bitmaps, "part").where(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(*rows.columns)
+
+
 def confirmed_links(cells: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all similar sets within each cell, directly or through others.
 
@@ -147,9 +160,10 @@ def confirmed_links(cells: DataFrame, sets: DataFrame, texts: DataFrame, shingle
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    sketched = _bucketed(cells).join(sets.select("id", "sketch"), "id")
+    cells = stored(cells, "near-copies")
+    sketched = _bucketed(cells).join(chosen_rows(sets.select("id", "sketch"), cells), "id")
     kept = stored(sketched.groupBy("bucket").applyInArrow(promising, "cell long, id long, label long, size long"), "near-copies")
-    with_text = _bucketed(kept).join(texts.select("id", "sketch", "text"), "id")
+    with_text = _bucketed(kept).join(chosen_rows(texts.select("id", "sketch", "text"), kept), "id")
     return stored(with_text.groupBy("bucket").applyInArrow(compare, "a long, b long"), "near-copies")
 
 
@@ -241,7 +255,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     rows = stored(described.withColumn("id", F.monotonically_increasing_id()), "near-copies")
     # One document stands for all with the same set.
     same = stored(rows.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.min("doc_id").alias("first_doc")), "near-copies")
-    sets = stored(rows.select("id", "size", "sketch").join(same.select("id"), "id", "left_semi"), "near-copies")
+    sets = stored(chosen_rows(rows.select("id", "size", "sketch"), same), "near-copies")
 
     links = confirmed_links(_first_tree(sets), sets, rows, shingle_words, percent)
     labels = smallest_reachable(links).select(F.col("node").alias("id"), F.col("component").alias("label"))

@@ -140,6 +140,13 @@ def test_near_copies_equal_brute_force(docs, rows, monkeypatch, node_sets):
     assert _sorted(found.collect()) == _sorted(_components(rows, 4, 80))
 
 
+def test_rows_are_chosen_by_their_ids(spark):
+    ids = [0, 1, 7, 8, 32767, 32768, 32769, 65536, 65537, 1 << 33, (1 << 33) + 5, (3 << 33) + 40000]
+    rows = spark.createDataFrame([(i, str(i)) for i in ids + [2, 9, 32770, (1 << 33) + 1, 5 << 33]], "id long, text string")
+    chosen = near_copies.chosen_rows(rows, spark.createDataFrame([(i,) for i in ids + ids[:3]], "id long"))
+    assert sorted(chosen.collect()) == [(i, str(i)) for i in sorted(ids)]
+
+
 def test_similarity_at_the_limit():
     a = np.arange(9, dtype=np.uint64)
     assert near_copies.alike(a, a[:8], 80) and near_copies.alike(np.append(a, 20), np.append(a[1:], 21), 72)
