@@ -182,6 +182,33 @@ def test_dates_of_each_milestone(table):
     same(schedule.dev_run_start_dates(rows, names), (7, "a", FEB, 1))
 
 
+def test_parcels_near_the_wells_of_a_development_run(spark, table):
+    near = spark.createDataFrame(
+        [(1, "p_1", "Wellbore", 1), (2, "p_2", "Non_Wellbore", 4), (2, "q", "Wellbore Buffer", 3), (3, "p", "Non_Wellbore", 4), (4, "p", "Wellbore", 1), (5, "p", "Aircurve", 2), (5, "p_1", "Aircurve", 2)],
+        "well_uid long, parcel_link string, exposure string, exposure_rank int",
+    )
+    drilling = "Horizontal_Drilling"
+    dates = table(
+        "milestones", MILESTONES,
+        *[(well, drilling, "production", JAN, 7) for well in (1, 2, 2, 4)], (3, drilling, "draft", FEB, 7), (5, drilling, "production", None, 7), (5, "First_Sales", "draft", JAN, 7),
+    )
+    known = table(
+        "wells", "well_uid well_name dev_run_name status", (1, "w1", "north", None), (2, "w2", "north", None), (3, "w3", "south", None), (4, "w4", None, None), (5, "w5", "south", "3_Drilling")
+    )
+    same(schedule.dev_run_exposure_summary(near, dates, known), ("north", 2, 1, 1, 0), ("south", 1, 0, 0, 1))
+    same(schedule.unscheduled_exposed_wells(near, dates, known), (5, "w5", "3_Drilling", 2))
+    rollup = schedule.parcel_well_rollup(near, dates, known).select("base_parcel", "well_count", "dev_runs", "exposures", "pieces")
+    same(rollup, ("p", 4, ["north", "south"], ["Non_Wellbore", "Wellbore"], ["p", "p_1", "p_2"]), ("q", 1, ["north"], ["Wellbore Buffer"], ["q"]))
+
+
+def test_development_runs_by_the_names_of_wells(table):
+    found = schedule.well_dev_run_by_name(
+        table("crossings", "well_name layer", ("Ash 1", "lateral"), (" ash 1", "buffer"), ("Ash 1", "buffer"), ("Oak", "lateral"), ("Elm", "lateral"), (None, "lateral")),
+        table("wells", "well_name dev_run_id dev_run_name", ("ASH 1 ", 1, "b"), ("ash 1", 2, "a"), ("Oak", None, "c"), ("Ash 1", 3, None)),
+    )
+    same(found, ("Ash 1", "a"), (" ash 1", "a"), ("Oak", None), ("Elm", None))
+
+
 # --- title orders and costs -----------------------------------------------------------
 
 def test_the_rates_of_a_county(table):
@@ -221,6 +248,13 @@ def test_orders_past_their_deadline(table):
     same(found.select("order_id", "due_date", "days_overdue"), (1, yesterday, 1), (3, yesterday, 1))
 
 
+def test_vendors_with_overdue_orders(spark):
+    overdue = spark.createDataFrame(
+        [(1, "Ann", JAN, 5), (2, " ann ", FEB, 3), (3, None, MAR, 2), (4, "Bo", JAN, 1)], "order_id long, certifier string, due_date date, days_overdue int"
+    )
+    same(titles.vendor_overdue_summary(overdue), ("Ann", 2, 8, 5, JAN), ("Bo", 1, 1, 1, JAN), (None, 1, 2, 2, MAR))
+
+
 def test_days_from_order_to_receipt(table):
     after = lambda vendor, days: (vendor, JAN, JAN + dt.timedelta(days))
     rows = [after("Ann", 0), after(" ann", 1), after("ANN", 2), after("Ann", 9), after("Bo", 3), after("Bo", -1), after(None, 3), ("Bo", JAN, None)]
@@ -263,3 +297,16 @@ def test_owners_and_tracts_of_rights(table):
     same(ownership.rights_monthly_by_type(rights), (JAN, "Mineral", 2, 2, 1), (FEB, "WI", 1, 1, 1), (FEB, None, 2, 2, 1))
     links = table("tract_parcels", "tract_id tract_name parcel_id", (2, "b", 1), (2, "a", 1), (2, "c", None), (3, "x", 4))
     same(ownership.busiest_tracts(rights, links, top=2), (1, 2, "a", 3, 2, 1), (2, 1, None, 1, 1, 0))
+
+
+def test_the_owners_with_most_acreage_in_a_county(spark):
+    rows = [
+        ("PA", "Greene", "Ann  Lee", D("1.5"), 1), ("PA", "Greene", " ann lee", D("1.5"), 1), ("PA", "Greene", "Cy", D(3), 2), ("PA", "Greene", "Bo", D(4), 3), ("PA", "Greene", "Di", D(1), 4),
+        ("WV", "Greene", "Di", D(-1), 5), ("PA", None, "Bo", D(9), 6), ("PA", "Greene", None, D(9), 7), ("PA", "Greene", "Ed", None, 8),
+    ]
+    owned = spark.createDataFrame(rows, "state string, county string, owner_name_text string, net_acres decimal(20,8), right_id long")
+    same(
+        ownership.owner_concentration(owned, top=3),
+        ("PA", "Greene", 1, "BO", D("4.00000000"), 1), ("PA", "Greene", 2, "ANN LEE", D("3.00000000"), 1), ("PA", "Greene", 3, "CY", D("3.00000000"), 1),
+        ("WV", "Greene", 1, "DI", D("-1.00000000"), 1),
+    )
