@@ -31,8 +31,8 @@ from terratitle.llm.tables import read, stored
 SEQUENCE_LENGTH = 2048
 UNIT = 16  # lengths in the linear program are multiples of this
 END_ID = 1
-ROOM_TOKENS = 4_000_000  # a task packs about so many tokens at a time
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+ENCODED_ROWS = 500  # a task hands on so many encoded texts at a time, and uses their memory again
+PLACES = "array<struct<start: long, length: long, sequence_id: long, offset: long>>"
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -56,7 +56,8 @@ def byte_level_encoder(path: str):
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in piece): rank for piece, rank in vocabulary.items() if piece not in special}
-    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    # The format's own pattern with possessive repeats: the same pieces, found without stepping back.
+    pattern = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
     return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
@@ -80,7 +81,7 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFram
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4")
-        for batch in batches:
+        for batch in (b.slice(at, ENCODED_ROWS) for b in batches for at in range(0, b.num_rows, ENCODED_ROWS)):
             ids = [np.concatenate([encode_text(text.as_py(), vocabulary), end]) for text in batch.column(1)]
             yield pa.record_batch(
                 [batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([len(x) for x in ids], pa.int64())],
@@ -166,7 +167,7 @@ def pack(tokens: DataFrame, length: int = SEQUENCE_LENGTH, unit: int = UNIT) ->
     """Pieces of documents in sequences of at most ``length`` tokens; each id lies in exactly one piece.
 
     ``tokens`` has doc_id, ids and tokens, as ``tokenize`` returns them, and must
-    give the same partitions when read again.  The ids of a piece are those from
+    give the same rows when read again.  The ids of a piece are those from
     ``start`` on in its document, and lie from ``offset`` on in their sequence.
     Repeated rows and NULL ids are documents of their own; no rows give no rows.
     """
@@ -177,58 +178,45 @@ def pack(tokens: DataFrame, length: int = SEQUENCE_LENGTH, unit: int = UNIT) ->
     documents = sum(r["count"] for r in histogram)
     patterns = cutting_patterns({r["width"]: r["count"] for r in histogram}, length // unit)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(PLACES)
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         next_id = TaskContext.get().partitionId() << 32
-        waiting: list[tuple] = []  # (doc_id, start, ids, doc_tokens) of pieces shorter than a sequence
-        held = 0
-
-        def emit(sequences: list[list[tuple]]) -> Iterator[pa.RecordBatch]:
-            nonlocal next_id
-            rows = []
-            for pieces in sequences:
+        open_id = filled = 0  # the sequence that takes what no pattern takes, and how full it is
+        for batch in batches:
+            counts = batch.to_numpy(zero_copy_only=False)
+            rests = counts % length
+            pieces: list[list[tuple]] = [[] for _ in counts]  # (start, length, sequence_id, offset)
+            for i in np.flatnonzero(counts >= length):
+                for start in range(0, int(counts[i] - rests[i]), length):
+                    pieces[i].append((start, length, next_id, 0))
+                    next_id += 1
+            short = np.flatnonzero(rests)
+            dealt, left = _deal(rests[short], patterns, len(short) / max(documents, 1), length // unit, unit)
+            for members in dealt:
                 offset = 0
-                for doc_id, start, ids, doc_tokens in pieces:
-                    rows.append((doc_id, start, len(ids) // 4, ids, doc_tokens, next_id, offset))
-                    offset += len(ids) // 4
+                for i in short[members]:
+                    pieces[i].append((counts[i] - rests[i], rests[i], next_id, offset))
+                    offset += rests[i]
                 next_id += 1
-            if rows:
-                kinds = [pa.binary() if k == 3 else pa.int64() for k in range(7)]
-                names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
-
-        def settle(last: bool) -> list[list[tuple]]:
-            """Sequences from the waiting pieces; an unfinished one goes on waiting unless it is the last."""
-            nonlocal waiting
-            lengths = np.array([len(p[2]) // 4 for p in waiting], np.int64)
-            dealt, left = _deal(lengths, patterns, len(waiting) / max(documents, 1), length // unit, unit)
-            sequences, current, room = [[waiting[i] for i in s] for s in dealt], [], length
-            for i in left:
-                doc_id, start, ids, doc_tokens = waiting[i]
-                while len(ids) // 4 >= room:
-                    current.append((doc_id, start, ids[: 4 * room], doc_tokens))
-                    sequences.append(current)
-                    start, ids, current, room = start + room, ids[4 * room :], [], length
-                if ids:
-                    current.append((doc_id, start, ids, doc_tokens))
-                    room -= len(ids) // 4
-            waiting = [] if last else current
-            return sequences + ([current] if last and current else [])
-
-        for batch in batches:
-            whole = []
-            for doc_id, ids, count in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                cut = count - count % length
-                whole += [[(doc_id, at, ids[4 * at : 4 * (at + length)], count)] for at in range(0, cut, length)]
-                if count > cut:
-                    waiting.append((doc_id, cut, ids[4 * cut :], count))
-                    held += count - cut
-            yield from emit(whole)
-            if held >= ROOM_TOKENS:
-                yield from emit(settle(last=False))
-                held = sum(len(p[2]) // 4 for p in waiting)
-        yield from emit(settle(last=True))
-
-    return tokens.select("doc_id", "ids", "tokens").mapInArrow(place, PIECES)
+            for i in short[left]:
+                start = counts[i] - rests[i]
+                while start < counts[i]:
+                    if not filled:
+                        open_id, next_id = next_id, next_id + 1
+                    taken = min(counts[i] - start, length - filled)
+                    pieces[i].append((start, taken, open_id, filled))
+                    start, filled = start + taken, (filled + taken) % length
+            rows = np.array([piece for own in pieces for piece in own], np.int64).reshape(-1, 4)
+            ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+            columns = [pa.array(np.ascontiguousarray(column)) for column in rows.T]
+            yield pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["start", "length", "sequence_id", "offset"]))
+
+    # Only the counts go to Python: the ids are many times as large, and are cut where they lie.
+    placed = tokens.select("doc_id", "ids", F.col("tokens").alias("doc_tokens"), place.asNondeterministic()("tokens").alias("places"))
+    ids = F.substring("ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return placed.select("doc_id", "ids", "doc_tokens", F.inline("places")).select(
+        "doc_id", "start", "length", ids.alias("ids"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -32,6 +32,32 @@ def test_long_white_space_gets_the_librarys_ids():
     assert packing.encode_text("a  b", file).tolist() == packing._library_encoder(file).encode("a  b", add_special_tokens=False).ids
 
 
+def test_white_space_at_the_end_is_within_the_fast_encoder():
+    file = packing.tokenizer_file()
+    text = "don't  stop" + " " * 1_000_000
+    ids = packing.byte_level_encoder(file).encode(text, allowed_special="all")
+    assert ids == packing._library_encoder(file).encode(text, add_special_tokens=False).ids
+
+
+def test_packing_sends_only_counts_to_python(spark):
+    """Workers that exchange whole documents' ids with Spark can stall on large tables."""
+    whole = {i: np.arange(i, i + n, dtype="<u4").tobytes() for i, n in enumerate([1, 40, 16, 33, 7, 100, 32])}
+    tokens = spark.createDataFrame([(i, ids, len(ids) // 4) for i, ids in whole.items()], "doc_id long, ids binary, tokens long")
+    packed = packing.pack(tokens, 32, 16)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan
+    assert set(re.findall(r"place\((\w+)#", plan)) == {"tokens"}
+    pieces, sequences = {}, {}
+    for p in packed.collect():
+        assert len(p["ids"]) == 4 * p["length"] and p["doc_tokens"] == len(whole[p["doc_id"]]) // 4
+        pieces.setdefault(p["doc_id"], []).append((p["start"], bytes(p["ids"])))
+        sequences.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
+    assert {i: b"".join(ids for _, ids in sorted(own)) for i, own in pieces.items()} == whole
+    for places in sequences.values():
+        ends = np.cumsum([0, *(n for _, n in sorted(places))])
+        assert [at for at, _ in sorted(places)] == ends[:-1].tolist() and ends[-1] <= 32
+
+
 @pytest.mark.parametrize("lines", [0, 1, 127, 128, 129, 300])
 def test_spans_at_the_edges_of_chunks(spark, lines):
     text = _log(lines)
